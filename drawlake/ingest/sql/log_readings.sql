@@ -1,0 +1,10 @@
+-- The first-bracket and the whole value of every declared key in every log record.
+-- uses: log_lines
+SELECT
+    log_partition,
+    log_offset,
+    log_key,
+    short,
+    regexp_extract(line, '(?s)(?:^|,\s*)' || log_key || '\((.*?)\)(?:\s*$|,\s*\w+\()', 1) AS whole
+FROM (SELECT log_partition, log_offset, line, unnest(field) FROM log_lines)
+UNPIVOT INCLUDE NULLS (short FOR log_key IN (COLUMNS(* EXCLUDE (log_partition, log_offset, line))))

@@ -1,0 +1,30 @@
+"""Replacing a published partition without deleting a file.
+
+The partition's new content is written whole to ``releases/<number>/<folder>``, and a marker is
+added last. From then on that folder is the partition, for listings and for the catalog. Readers
+switch at once, an interrupted run leaves no trace, and superseded files stay for retention rules.
+"""
+
+import posixpath
+
+from pyspark.sql import SparkSession
+
+from drawlake.lake.layout import TABLES
+from drawlake.storage import child_names, glob, qualified
+
+RELEASES = "releases"
+MARKER = "_RELEASED"
+
+
+def next_release(spark: SparkSession, published_dir: str) -> str:
+    """The URI of a new release, later than all that were ever started."""
+    root = qualified(spark, posixpath.join(published_dir, RELEASES))
+    return f"{root}/{max(map(int, child_names(spark, root)), default=0) + 1:08d}/"
+
+
+def released_folders(spark: SparkSession, published_dir: str) -> dict[str, str]:
+    """The URI at which each partition that was ever replaced now lies, by its folder."""
+    root = qualified(spark, posixpath.join(published_dir, RELEASES)) + "/"
+    markers = [uri for table in TABLES.values() for uri in glob(spark, f"{root}*/{table.root}*/*/*/{MARKER}")]
+    locations = sorted(marker.removesuffix(MARKER) for marker in markers)
+    return {location.removeprefix(root).partition("/")[2]: location for location in locations}
