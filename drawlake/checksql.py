@@ -11,6 +11,11 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def has_statement(name: str) -> bool:
+    """Whether there is a statement of this name. Estimates and learned results have none."""
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """The named statement, complete with everything that it uses."""
     return completed(_FILES[name].read_text(encoding="utf-8"))

@@ -93,7 +93,8 @@ def json_member(text: Column, key: str) -> Column:
 
     Most lines lack the member, and text that has neither its name nor an escape is not parsed.
     """
-    return F.when(text.contains(key) | text.contains("\\"), parse_object(text, shape(key))[key])
+    member = F.try_variant_get(F.try_parse_json(text), f"$['{key}']", "string")
+    return F.when(text.contains(key) | text.contains("\\"), member)
 
 
 class LineField(NamedTuple):

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from drawlake.feeds.firewall import (
     ACCOUNT_HEADER,
-    ARRIVAL_ORDER,
     DEVICE_KEY,
     LOG_KEYS,
     entry_lines,
@@ -54,35 +53,35 @@ def flatten_entry_lines(records: DataFrame, account_header: str = ACCOUNT_HEADER
 
 
 def ingest_log(
-    records: DataFrame, output: str, checkpoint: str, interval: str | None = BATCH_INTERVAL
+    records: DataFrame,
+    output: str,
+    checkpoint: str,
+    interval: str | None = BATCH_INTERVAL,
+    account_header: str = ACCOUNT_HEADER,
 ) -> StreamingQuery:
     """Start appending the entry lines of a stream of log records to the table folder ``output``.
 
     Starting again with the same checkpoint resumes without losing or repeating a row. With
     ``interval`` None it stops once caught up.
     """
-    return start_query(day_appender(flatten_entry_lines(records), output), checkpoint, interval)
+    return start_query(day_appender(flatten_entry_lines(records, account_header), output), checkpoint, interval)
 
 
-def stream_log_from_latest(spark: SparkSession, data_dir: str, checkpoint: str) -> DataFrame:
-    """Stream the stored log without its backlog, as a topic is read from its latest offsets.
+def without_backlog(records: DataFrame, stored: DataFrame, checkpoint: str) -> DataFrame:
+    """A stream of a ``stored`` log that starts at the log's end, as a topic does from its latest offsets.
 
-    The first call notes the log's end beside the checkpoint. Later calls start from that note,
-    so whatever arrives while the job is stopped is still read.
+    The first call notes that end beside the checkpoint. Later calls start from the note, so
+    whatever arrives while the job is stopped is still read.
     """
-    position = F.struct(F.unix_micros("arrived_at").alias("arrived_at"), *ARRIVAL_ORDER[1:])
-    note = posixpath.join(checkpoint, "start")
-    end = read_table(spark, data_dir, "firewall_log").agg(F.max(position).alias("position"))
+    position = F.array(F.unix_micros("arrived_at"), "log_partition", "log_offset")
+    end, note = stored.agg(F.max(position).alias("position")), posixpath.join(checkpoint, "start")
     write_once(end, note)
-    start = spark.read.schema(end.schema).parquet(note).first().position
-    records = stream_table(spark, data_dir, "firewall_log")
+    start = stored.sparkSession.read.schema(end.schema).parquet(note).first().position
     if start is None:
         return records
     # The first filter reaches the scan and skips the backlog's row groups; the second settles ties.
-    recent = records.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(start.arrived_at)))
-    return recent.where(
-        position > F.struct(*[F.lit(start[name]).cast("bigint").alias(name) for name in ARRIVAL_ORDER])
-    )
+    recent = records.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(start[0])))
+    return recent.where(position > F.lit(start))
 
 
 def stage_log(
@@ -92,10 +91,9 @@ def stage_log(
     work_dir = work_dir or scratch_folder(spark, "log")
     staging_dir = posixpath.join(work_dir, "staging")
     checkpoint = posixpath.join(work_dir, "ingest-log", "checkpoint")
+    records = stream_table(spark, data_dir, "firewall_log")
     if from_latest:
-        records = stream_log_from_latest(spark, data_dir, checkpoint)
-    else:
-        records = stream_table(spark, data_dir, "firewall_log")
+        records = without_backlog(records, read_table(spark, data_dir, "firewall_log"), checkpoint)
     ingest_log(records, WAF_ENTRIES.location(staging_dir), checkpoint, interval=None).awaitTermination()
     return staging_dir
 

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drawlake.functions.text import DECIMAL_NUMBER, flag, matches, whole_number
-from drawlake.lake.catalog import declared_columns
+from drawlake.lake.catalog import file_columns
 from drawlake.lake.inventory import Lake, in_zone, open_lake, row_count, side_by_side
 from drawlake.lake.layout import PUBLISHED, STAGING, is_data_file, is_undated
+from drawlake.sources.tables import read_table
 
 # One bit per kind of value, so that the kinds in a column can be gathered with a bitwise or.
 _BOOLEAN, _WHOLE, _FRACTIONAL, _TEXT = 1, 2, 4, 8
@@ -85,7 +86,8 @@ def column_profile(lake: Lake, declared: DataFrame) -> DataFrame:
     # Every row has a first cell, so the fullest position of a table counts its rows.
     rows = F.zeroifnull(F.max("cell_count").over(Window.partitionBy("table_name")))
     return (
-        declared.join(positions, ["table_name", "column_no"], "full")
+        file_columns(declared)
+        .join(positions, ["table_name", "column_no"], "full")
         .withColumn("row_count", rows)
         .where(F.col("column_name").isNotNull())
         .select(
@@ -104,7 +106,7 @@ def column_profile(lake: Lake, declared: DataFrame) -> DataFrame:
 
 def lake_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every declared column of both published tables: nulls, distinct values and lengths."""
-    return column_profile(open_lake(spark, data_dir), declared_columns(spark, data_dir))
+    return column_profile(open_lake(spark, data_dir), read_table(spark, data_dir, "catalog_columns"))
 
 
 def _kind_bit(value: Column) -> Column:

@@ -84,14 +84,14 @@ class LakeCatalog:
         self.spark.catalog.refreshTable(self.name(table))
 
 
-def declared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_columns(declared: DataFrame) -> DataFrame:
     """The declared columns that files hold, which leaves out the partition keys."""
-    return read_table(spark, data_dir, "catalog_columns").where(~F.col("is_partition_key"))
+    return declared.where(~F.col("is_partition_key"))
 
 
-def declared_tables(spark: SparkSession, data_dir: str) -> list[LakeTable]:
-    """The lake's tables with the columns that ``catalog_columns`` declares for them."""
-    columns = declared_columns(spark, data_dir).where(F.col("table_name").isin(*TABLES)).collect()
+def declared_tables(declared: DataFrame) -> list[LakeTable]:
+    """The lake's tables with the columns that are declared for them."""
+    columns = file_columns(declared).where(F.col("table_name").isin(*TABLES)).collect()
     types = {"boolean": BooleanType()}
     return [
         LakeTable(
@@ -133,7 +133,7 @@ def catalog_discover_partitions(
     report = crawl(open_lake(spark, data_dir), read_table(spark, data_dir, "catalog_partitions"))
     # The catalog takes partitions as statements: one short row per table and day, never per file.
     partitions = report.where(is_partition(F.col("folder"))).select("folder", "state").collect()
-    for table in declared_tables(spark, data_dir):
+    for table in declared_tables(read_table(spark, data_dir, "catalog_columns")):
         catalog.declare(table)
         catalog.register(table, [row.folder for row in partitions if row.folder.startswith(table.root)])
         catalog.follow_releases(table)
@@ -149,7 +149,7 @@ def schema_drift(lake: Lake, declared: DataFrame) -> DataFrame:
         .groupBy("table_name", "header")
         .agg(F.count("*").alias("file_count"), F.min("object_key").alias("first_object_key"))
     )
-    tables = declared.groupBy("table_name").agg(
+    tables = file_columns(declared).groupBy("table_name").agg(
         F.map_from_entries(F.collect_list(F.struct("column_no", F.lower("column_name")))).alias("names")
     )
     positions = F.array_union(F.map_keys("names"), F.sequence(F.lit(1), F.size("header").cast("bigint")))
@@ -172,4 +172,4 @@ def catalog_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The tables bind cells by position, so such drift otherwise goes unnoticed.
     """
-    return schema_drift(open_lake(spark, data_dir), declared_columns(spark, data_dir))
+    return schema_drift(open_lake(spark, data_dir), read_table(spark, data_dir, "catalog_columns"))

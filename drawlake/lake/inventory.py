@@ -26,9 +26,11 @@ class Lake(ABC):
 
     ``objects`` has ``object_id``, ``lake_zone``, ``object_key``, ``size_bytes`` and ``modified_at``.
     It grows with the lake, so it is never collected and carries no broadcast hint.
+    ``published_dir`` is where the published zone lies, if that is known.
     """
 
     objects: DataFrame
+    published_dir: str | None = None
 
     @abstractmethod
     def copy(self, transfers: DataFrame) -> None:
@@ -130,6 +132,7 @@ class FolderLake(Lake):
     """A lake as its two folders are now. They are listed once, one partition per row of work."""
 
     def __init__(self, spark: SparkSession, staging_dir: str, published_dir: str):
+        self.published_dir = published_dir
         self._staging_uri = qualified(spark, staging_dir) + "/"
         storage, released = Storage(), released_folders(spark, published_dir)
         folders = [

@@ -151,6 +151,7 @@ def write_objects(records: DataFrame) -> None:
 
     Blocks of records are compressed all over the cluster. Gzip members may be concatenated, so
     the one task that owns an object only appends finished bytes, however large the object is.
+    A target that ends in a slash is an object store's folder marker, and is left out.
     """
 
     @F.pandas_udf("binary")
@@ -166,7 +167,8 @@ def write_objects(records: DataFrame) -> None:
 
     line = F.struct("record_no", F.concat("record_text", F.lit("\n")).alias("text"))
     blocks = (
-        records.groupBy("target", F.floor(F.col("record_no") / BLOCK_SIZE).alias("block"))
+        records.where(~F.col("target").endswith("/"))
+        .groupBy("target", F.floor(F.col("record_no") / BLOCK_SIZE).alias("block"))
         .agg(F.concat_ws("", F.sort_array(F.collect_list(line))["text"]).cast("binary").alias("text"))
         .select("target", "block", encoded("target", "text").alias("content"))
     )

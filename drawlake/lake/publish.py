@@ -19,6 +19,10 @@ def _with_committed(lake: Lake, keyed: DataFrame) -> DataFrame:
     return keyed.join(committed, "object_key", "left").fillna({"committed": False})
 
 
+def _destination(lake: Lake, published_dir: str | None) -> str:
+    return published_dir or lake.published_dir or scratch_folder(lake.objects.sparkSession, "published")
+
+
 def _is_copied() -> Column:
     return F.col("action").startswith("copy")
 
@@ -69,7 +73,7 @@ def sync_folders(
 def publish_incremental(spark: SparkSession, source: Lake | str, published_dir: str | None = None) -> DataFrame:
     """Sync staging to the published zone; report each object's action and its published records."""
     lake = open_lake(spark, source)
-    plan = sync(lake, published_dir or scratch_folder(spark, "published"))
+    plan = sync(lake, _destination(lake, published_dir))
     content = F.when(_is_copied(), F.col("staging.object_id")).otherwise(F.col("published.object_id"))
     published = plan.select("object_key", content.alias("object_id")).dropna()
     counted = lake.with_measures(published, published_records=F.count("*"))
@@ -99,7 +103,7 @@ def publish_committed_only(
         F.bool_or(changes).alias("changes"),
     )
     replaced = folders.where("changes").select("folder")
-    release = F.lit(next_release(spark, published_dir or scratch_folder(spark, "published")))
+    release = F.lit(next_release(spark, _destination(lake, published_dir)))
     taken = files.where(F.col("taken").isNotNull()).join(replaced, "folder", "left_semi")
     lake.copy(taken.select("taken.object_id", F.concat(release, "object_key").alias("target")))
     write_objects(

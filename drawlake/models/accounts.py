@@ -11,11 +11,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drawlake.feeds.changes import read_entries
 from drawlake.feeds.firewall import read_requests
 from drawlake.feeds.reviews import read_verdicts
 from drawlake.models import logistic
 from drawlake.operators.joins import skew_join
-from drawlake.plans.correlation import ACTIVITY_FIELDS, account_profiles, entry_activity, request_activity
+from drawlake.plans.correlation import ENTRY_FIELDS, REQUEST_FIELDS, account_profiles, entry_activity, request_activity
+from drawlake.sources.tables import read_table
 from drawlake.storage import materialize, scratch_folder, store
 
 logger = logging.getLogger(__name__)
@@ -33,12 +35,11 @@ def _device_sharing(requests: DataFrame) -> DataFrame:
     return crowds.groupBy("account_id").agg((F.max("count") - 1).alias("sharer_count"))
 
 
-def behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+def behaviour(requests: DataFrame, entries: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row of model features per account of either feed. No feature looks at a review."""
-    requests = read_requests(spark, data_dir, *ACTIVITY_FIELDS)
     requested = request_activity(requests).join(_device_sharing(requests), "account_id", "left")
     fastest = F.col("fastest_entry_ms")
-    return account_profiles(requested, entry_activity(spark, data_dir)).select(
+    return account_profiles(requested, entry_activity(entries, calendar)).select(
         "account_id",
         *[F.log1p(name).alias(name) for name in (*REQUEST_COUNTS, *ENTRY_COUNTS, "sharer_count")],
         F.try_divide("entry_request_count", "request_count").alias("submission_share"),
@@ -59,7 +60,11 @@ def bot_classifier(
     output = output or scratch_folder(spark, "bot-classifier")
     reviewed_at = F.col("reviewed_at")
     split = F.when(reviewed_at < cut_off, "train").when(reviewed_at >= cut_off, "test").otherwise("unlabelled")
-    accounts = behaviour(spark, data_dir)
+    accounts = behaviour(
+        read_requests(spark, data_dir, *REQUEST_FIELDS),
+        read_entries(spark, data_dir, *ENTRY_FIELDS),
+        read_table(spark, data_dir, "launch_calendar"),
+    )
     features = accounts.columns[1:]
     judged = accounts.join(read_verdicts(spark, data_dir), "account_id", "left")
     examples = materialize(judged.select(*accounts.columns, split.alias("split"), F.col("is_bot").alias("label")), "examples")
@@ -78,7 +83,7 @@ def account_behaviour_clusters(spark: SparkSession, data_dir: str, groups: int =
     K-means runs on the standardised logarithms of the counts. Accounts with equal counts are one
     weighted point, which leaves few points and makes it cheap to keep the best of several starts.
     """
-    activity = request_activity(read_requests(spark, data_dir, *ACTIVITY_FIELDS))
+    activity = request_activity(read_requests(spark, data_dir, *REQUEST_FIELDS))
     accounts = materialize(activity.select("account_id", *REQUEST_COUNTS), "activity")
     logs = [F.log1p(name) for name in REQUEST_COUNTS]
     moments = accounts.agg(*[F.array(F.avg(value), F.stddev_pop(value)) for value in logs]).first()

@@ -12,7 +12,8 @@ from drawlake.operators.proximity import count_nearby
 from drawlake.sources.tables import read_table
 from drawlake.storage import scratch_folder, store
 
-ACTIVITY_FIELDS = ("account_id", "ip", "device", "refused")
+REQUEST_FIELDS = ("account_id", "ip", "device", "refused")
+ENTRY_FIELDS = ("account_id", "launch_id", "status", "created_at")
 
 
 def request_entry_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +74,12 @@ def request_activity(requests: DataFrame) -> DataFrame:
     )
 
 
-def entry_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def entry_activity(entries: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per account: its entries, their outcomes, and how soon after an opening it has ever entered."""
     delay = millis_between(F.col("opens_at"), F.col("created_at"))
     return (
-        read_entries(spark, data_dir, "account_id", "launch_id", "status", "created_at")
-        .where(F.col("account_id").isNotNull())
-        .join(read_table(spark, data_dir, "launch_calendar"), "launch_id", "left")
+        entries.where(F.col("account_id").isNotNull())
+        .join(calendar, "launch_id", "left")
         .groupBy("account_id")
         .agg(
             F.count("*").alias("entry_count"),
@@ -99,6 +99,6 @@ def account_profiles(requested: DataFrame, entered: DataFrame) -> DataFrame:
 
 def account_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one behaviour profile per account of either feed, for analysts and models."""
-    requested = request_activity(read_requests(spark, data_dir, *ACTIVITY_FIELDS))
-    profiles = account_profiles(requested, entry_activity(spark, data_dir))
-    return store(profiles, output or scratch_folder(spark, "account-features"))
+    requested = request_activity(read_requests(spark, data_dir, *REQUEST_FIELDS))
+    entered = entry_activity(read_entries(spark, data_dir, *ENTRY_FIELDS), read_table(spark, data_dir, "launch_calendar"))
+    return store(account_profiles(requested, entered), output or scratch_folder(spark, "account-features"))

@@ -1,22 +1,5 @@
 -- uses: submissions
-WITH RECURSIVE declared (kind, pattern) AS (
-    VALUES
-        ('ARRAY', 'invoiceInfo'),
-        ('OBJECT', 'geolocation|retailPickupPerson|shipping(/recipient|/address|/getBy(/minDate|/maxDate)?)?'),
-        ('OBJECT', 'totals(/(items|valueAddedServices|fulfillment|taxes)(/details)?)?'),
-        ('OBJECT', 'totals/taxes/details/(items|shipping|valueAddedServices)'),
-        ('DOUBLE', 'geolocation/(latitude|longitude)'),
-        ('DOUBLE', 'totals/(items|valueAddedServices|fulfillment)/(total|details/price|details/discount)'),
-        ('DOUBLE', 'totals/taxes/(total|details/(items|shipping|valueAddedServices)/tax)'),
-        ('VARCHAR', 'totals/taxes/details/(items|shipping|valueAddedServices)/type'),
-        ('VARCHAR', 'launchId|skuId|locale|currency|paymentToken|channel|checkoutId|deviceId|previousEntryId'),
-        ('VARCHAR', 'offerId|postpayLink|storeId|retailPickupId|shipping/fulfillmentAnnotation'),
-        ('VARCHAR', 'invoiceInfo/(type|detail|taxId)|retailPickupPerson/(givenName|familyName)'),
-        ('VARCHAR', 'shipping/recipient/(firstName|altFirstName|lastName|altLastName|middleName|phoneNumber|email)'),
-        ('VARCHAR', 'shipping/address/(address1|address2|address3|city|state|postalCode|country|county)'),
-        ('VARCHAR', 'shipping/getBy/(minDate|maxDate)/(dateTime|timezone|precision)')
-),
-nodes (trace_id, requested_at, path, value, problem) AS (
+WITH RECURSIVE nodes (trace_id, requested_at, path, value, problem) AS (
     SELECT trace_id, requested_at, []::TEXT[], body, NULL::TEXT FROM submissions WHERE body IS NOT NULL
     UNION ALL
     SELECT
@@ -29,13 +12,36 @@ nodes (trace_id, requested_at, path, value, problem) AS (
             WHEN regexp_replace(json_type(value), 'U?BIGINT', 'DOUBLE') NOT IN ('NULL', kind) THEN 'wrong_type'
         END
     FROM (
-        SELECT trace_id, requested_at, list_append(nodes.path, member.key) AS path, member.value
+        SELECT
+            trace_id,
+            requested_at,
+            list_append(nodes.path, member.key) AS path,
+            member.value,
+            array_to_string(list_append(nodes.path, member.key), '/') AS place,
+            CASE
+                WHEN place = 'invoiceInfo' THEN 'ARRAY'
+                WHEN place SIMILAR TO 'geolocation|retailPickupPerson|shipping(/recipient|/address|/getBy(/minDate|/maxDate)?)?'
+                    OR place SIMILAR TO 'totals(/(items|valueAddedServices|fulfillment|taxes)(/details)?)?'
+                    OR place SIMILAR TO 'totals/taxes/details/(items|shipping|valueAddedServices)'
+                    THEN 'OBJECT'
+                WHEN place SIMILAR TO 'geolocation/(latitude|longitude)'
+                    OR place SIMILAR TO 'totals/(items|valueAddedServices|fulfillment)/(total|details/price|details/discount)'
+                    OR place SIMILAR TO 'totals/taxes/(total|details/(items|shipping|valueAddedServices)/tax)'
+                    THEN 'DOUBLE'
+                WHEN place SIMILAR TO 'launchId|skuId|locale|currency|paymentToken|channel|checkoutId|deviceId|previousEntryId'
+                    OR place SIMILAR TO 'offerId|postpayLink|storeId|retailPickupId|shipping/fulfillmentAnnotation'
+                    OR place SIMILAR TO 'invoiceInfo/(type|detail|taxId)|retailPickupPerson/(givenName|familyName)'
+                    OR place SIMILAR TO 'shipping/recipient/((first|altFirst|last|altLast|middle)Name|phoneNumber|email)'
+                    OR place SIMILAR TO 'shipping/address/(address[123]|city|state|postalCode|country|county)'
+                    OR place SIMILAR TO 'shipping/getBy/(minDate|maxDate)/(dateTime|timezone|precision)'
+                    OR place SIMILAR TO 'totals/taxes/details/(items|shipping|valueAddedServices)/type'
+                    THEN 'VARCHAR'
+            END AS kind
         FROM nodes,
-            unnest(if(json_type(nodes.value) = 'ARRAY', json_extract(nodes.value, '$[*]'), [nodes.value])) AS o (object),
+            unnest(list_append(json_extract(nodes.value, '$[*]'), nodes.value)) AS objects (object),
             json_each(object) AS member
         WHERE problem IS NULL AND json_type(object) = 'OBJECT'
     )
-    LEFT JOIN declared ON regexp_full_match(array_to_string(path, '/'), pattern)
 )
 SELECT
     array_to_string(nodes.path, '.') AS path,

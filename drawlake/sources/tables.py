@@ -1,9 +1,13 @@
 """The input tables: Parquet files or folders named ``<table>.parquet`` in one data folder."""
 
+import math
 import posixpath
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
+from drawlake.storage import file_sizes
+
 SCHEMAS = {
     "entry_changes": (
         "sequence_number bigint, shard_id string, partition_key string, arrived_at timestamp, data binary"
@@ -25,11 +29,19 @@ SCHEMAS = {
     "account_reviews": "review_id bigint, account_id string, reviewed_at timestamp, is_bot boolean",
 }
 
+# The feeds whose payloads are costly to parse, each with a column that tells its records apart.
+_POSITIONS = {"entry_changes": "sequence_number", "firewall_log": "log_offset", "entry_export": "line_id"}
+
+# Payloads compress ten- to twentyfold, so this much is already worth a task. Spark's scan does
+# not cut splits below the second size.
+_BYTES_PER_TASK = 256 << 10
+_SMALLEST_SPLIT = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema, or under its own if none is declared."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(posixpath.join(data_dir, f"{name}.parquet"))
+    return _on_enough_cores(reader.parquet(posixpath.join(data_dir, f"{name}.parquet")), data_dir, name)
 
 
 def stream_table(
@@ -40,4 +52,16 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream cannot start from a single file's path, but it can from a pattern that matches it.
-    return reader.parquet(posixpath.join(data_dir, f"{{{name}.parquet}}"))
+    return _on_enough_cores(reader.parquet(posixpath.join(data_dir, f"{{{name}.parquet}}")), data_dir, name)
+
+
+def _on_enough_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Spread a feed that is too small for its scan to use the cores. A large one is never shuffled."""
+    if name not in _POSITIONS:
+        return rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    sizes = list(islice(file_sizes(spark, posixpath.join(data_dir, f"{name}.parquet")), cores))
+    splits = sum(math.ceil(size / _SMALLEST_SPLIT) for size in sizes)
+    tasks = min(cores, sum(sizes) // _BYTES_PER_TASK)
+    return rows.repartition(tasks, _POSITIONS[name]) if tasks > 2 * splits else rows

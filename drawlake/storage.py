@@ -3,7 +3,7 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,20 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """Yield the size of each non-empty file at or below ``path``, listing only as far as is read."""
+    file_system, location = _resolve(spark, path)
+    pending = [location] if file_system.exists(location) else []
+    while pending:
+        statuses = file_system.listStatusIterator(pending.pop())
+        while statuses.hasNext():
+            status = statuses.next()
+            if status.isDirectory():
+                pending.append(status.getPath())
+            elif size := status.getLen():
+                yield size
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Return the qualified paths that match a pattern."""
     file_system, location = _resolve(spark, pattern)

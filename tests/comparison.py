@@ -57,3 +57,15 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
         }
         assert not differences, f"{differences} in {found[:3]}"
     assert len(actual) == len(expected)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a DataFrame and return the plan that was executed, without the plans that adaptation replaced."""
+    frame.collect()
+    kept, skipped_from = [], None
+    for text in frame._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(text) - len(text.lstrip(" :"))
+        if skipped_from is None or depth <= skipped_from:
+            skipped_from = depth if "== Initial Plan ==" in text else None
+            kept.append(text)
+    return "\n".join(kept)
