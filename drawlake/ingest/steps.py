@@ -14,7 +14,7 @@ from drawlake.functions.text import decode_utf8
 from drawlake.functions.times import date_parts, from_epoch_millis, written_date
 from drawlake.ingest.changes import FLAT_ATTRIBUTES, creation_date, envelope_columns, flatten_changes, flatten_image
 from drawlake.ingest.firewall import parse_entry_lines
-from drawlake.lake.layout import DOCUMENT_COLUMNS
+from drawlake.lake.layout import DOCUMENT_COLUMNS, partition_folder
 from drawlake.operators.flatten import flatten
 from drawlake.operators.projection import quoted
 from drawlake.sources.tables import read_table
@@ -91,8 +91,8 @@ def date_parts_from_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zero-padded folder names that the change records go to, with the number going to each."""
-    name = F.concat(F.lit("year="), "year", F.lit("/month="), "month", F.lit("/day="), "day")
-    return date_parts_from_epoch(spark, data_dir).groupBy(name.alias("folder")).agg(F.count("*").alias("record_count"))
+    days = date_parts_from_epoch(spark, data_dir)
+    return days.groupBy(partition_folder().alias("folder")).agg(F.count("*").alias("record_count"))
 
 
 def project_ordered(spark: SparkSession, data_dir: str) -> DataFrame:

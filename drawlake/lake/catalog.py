@@ -15,7 +15,7 @@ from drawlake.functions.documents import shape
 from drawlake.functions.times import DATE_PARTS
 from drawlake.lake.inventory import Lake, open_lake
 from drawlake.lake.layout import PUBLISHED, TABLES, LakeTable, is_partition, partition_values, table_of
-from drawlake.lake.releases import released_folders
+from drawlake.lake.replacements import released_folders
 from drawlake.operators.projection import quoted
 from drawlake.sources.tables import read_table
 from drawlake.storage import make_folder, qualified, scratch_folder

@@ -14,7 +14,7 @@ from drawlake.functions.text import flag
 from drawlake.lake import layout
 from drawlake.lake.layout import PUBLISHED, STAGING, LakeTable
 from drawlake.lake.objects import Folder, Storage, copy_objects, list_objects, read_objects, write_objects
-from drawlake.lake.releases import released_folders
+from drawlake.lake.replacements import released_folders
 from drawlake.operators.joins import skew_join
 from drawlake.operators.projection import with_computed
 from drawlake.sources.tables import read_table

@@ -127,3 +127,8 @@ def partition_values(folder: Column) -> list[Column]:
 def partition_date() -> Column:
     """The date that the columns year, month and day name; null if they name none."""
     return F.concat("year", F.lit("-"), "month", F.lit("-"), "day").try_cast("date")
+
+
+def partition_folder() -> Column:
+    """The folder, below its table's root, that the columns year, month and day name; null if undated."""
+    return F.concat(F.lit("year="), "year", F.lit("/month="), "month", F.lit("/day="), "day")

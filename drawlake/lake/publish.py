@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from drawlake.lake.inventory import FolderLake, Lake, open_lake, row_count, side_by_side
 from drawlake.lake.layout import COMMIT_LOG, folder_of, is_undated, table_of
 from drawlake.lake.objects import write_objects
-from drawlake.lake.releases import MARKER, next_release, released_folders
+from drawlake.lake.replacements import RELEASED, backfilled_folders, next_release, released_folders
+from drawlake.operators.projection import look_up
 from drawlake.storage import materialize, qualified, scratch_folder
 
 
@@ -39,10 +40,12 @@ def sync(lake: Lake, published_dir: str, committed_only: bool = False) -> DataFr
     staged = keyed.where(F.col("staging").isNotNull())
     staged = _with_committed(lake, staged) if committed_only else staged.withColumn("committed", F.lit(True))
     outdated = F.expr("staging.size_bytes != published.size_bytes OR staging.modified_at > published.modified_at")
+    backfilled_at = look_up(folder_of(key), backfilled_folders(spark, published_dir))
     action = (
         F.when(key.contains(COMMIT_LOG), "skip_metadata")
         .when(is_undated(key), "skip_undated")
         .when(~F.col("committed"), "skip_uncommitted")
+        .when(F.unix_millis("staging.modified_at") <= backfilled_at, "skip_backfilled")
         .when(F.col("published").isNull(), "copy_new")
         .when(outdated, "copy_changed")
         .otherwise("unchanged")
@@ -55,12 +58,8 @@ def sync(lake: Lake, published_dir: str, committed_only: bool = False) -> DataFr
 
 def _published_uri(spark: SparkSession, published_dir: str, key: Column) -> Column:
     """Where an object belongs: under its partition's current release, or else under the zone itself."""
-    root = F.lit(qualified(spark, published_dir) + "/")
-    if released := released_folders(spark, published_dir):
-        roots = [uri.removesuffix(folder) for folder, uri in released.items()]
-        by_folder = F.map_from_arrays(F.lit(list(released)), F.lit(roots))
-        root = F.coalesce(F.try_element_at(by_folder, folder_of(key)), root)
-    return F.concat(root, key)
+    roots = {folder: uri.removesuffix(folder) for folder, uri in released_folders(spark, published_dir).items()}
+    return F.concat(F.coalesce(look_up(folder_of(key), roots), F.lit(qualified(spark, published_dir) + "/")), key)
 
 
 def sync_folders(
@@ -89,10 +88,12 @@ def publish_committed_only(
 
     Files come from staging, or from the published zone if staging has lost them. Only partitions
     whose content changes are replaced, each by a new release, so leftovers of failed batches
-    vanish from them at once and a run that stops half-way can simply be repeated.
+    vanish from them at once and a run that stops half-way can simply be repeated. Backfilled
+    partitions don't stem from staging and are left as they are.
     """
     lake = open_lake(spark, source)
-    files = materialize(_committed_plan(lake), "publish-plan")
+    published_dir = _destination(lake, published_dir)
+    files = materialize(_committed_plan(lake, list(backfilled_folders(spark, published_dir))), "publish-plan")
     before, after = F.col("published.row_count"), F.col("taken.row_count")
     changes = ~F.struct(before, "published.digest").eqNullSafe(F.struct(after, "taken.digest"))
     folders = files.groupBy("folder").agg(
@@ -103,12 +104,12 @@ def publish_committed_only(
         F.bool_or(changes).alias("changes"),
     )
     replaced = folders.where("changes").select("folder")
-    release = F.lit(next_release(spark, _destination(lake, published_dir)))
+    release = F.lit(next_release(spark, published_dir))
     taken = files.where(F.col("taken").isNotNull()).join(replaced, "folder", "left_semi")
     lake.copy(taken.select("taken.object_id", F.concat(release, "object_key").alias("target")))
     write_objects(
         replaced.select(
-            F.concat(release, "folder", F.lit(MARKER)).alias("target"),
+            F.concat(release, "folder", F.lit(RELEASED)).alias("target"),
             F.lit(0).alias("record_no"),
             F.col("folder").alias("record_text"),
         )
@@ -116,12 +117,13 @@ def publish_committed_only(
     return folders.drop("changes").fillna(0)
 
 
-def _committed_plan(lake: Lake) -> DataFrame:
+def _committed_plan(lake: Lake, backfilled: list[str]) -> DataFrame:
     """Per data file key, the object that is ``published`` now and the one to be ``taken``, if any."""
     key = F.col("object_key")
     files = lake.with_measures(
         lake.data_files(), row_count=row_count(), digest=F.bit_xor(F.xxhash64("record_no", "record_text"))
     )
     keyed = _with_committed(lake, side_by_side(files, "row_count", "digest"))
-    taken = F.when(F.col("committed") & ~is_undated(key), F.coalesce("staging", "published"))
+    committed = F.when(F.col("committed") & ~is_undated(key), F.coalesce("staging", "published"))
+    taken = F.when(folder_of(key).isin(backfilled), F.col("published")).otherwise(committed)
     return keyed.select("object_key", folder_of(key).alias("folder"), "published", taken.alias("taken"))

@@ -1,0 +1,48 @@
+"""Published partitions that no longer simply mirror staging, and the markers that say so.
+
+A *release* replaces a partition without deleting a file. The new content is written whole to
+``releases/<number>/<folder>``, and its marker is added last. From then on that folder is the
+partition, for listings and for the catalog. Readers switch at once, an interrupted run shows
+nothing, and superseded files are left to the storage's retention rules.
+
+A *backfill* rewrites a partition in place from the archive. Its marker tells the publishers that
+whatever was staged for that day before then is already in the partition.
+"""
+
+import posixpath
+
+from pyspark.sql import SparkSession
+
+from drawlake.lake.layout import TABLES
+from drawlake.storage import child_names, modification_times, qualified
+
+RELEASES = "releases"
+RELEASED, BACKFILLED = "_RELEASED", "_BACKFILLED"
+
+
+def _marked(spark: SparkSession, root: str, below: str, marker: str) -> dict[str, int]:
+    """When each partition under ``root`` and the pattern ``below`` got a marker, by its relative path."""
+    return {
+        uri.removeprefix(f"{root}/").removesuffix(marker): time
+        for table in TABLES.values()
+        for uri, time in modification_times(spark, f"{root}/{below}{table.root}*/*/*/{marker}").items()
+    }
+
+
+def backfilled_folders(spark: SparkSession, published_dir: str) -> dict[str, int]:
+    """When each backfilled partition was written, in epoch milliseconds, by its folder."""
+    return _marked(spark, qualified(spark, published_dir), "", BACKFILLED)
+
+
+def released_folders(spark: SparkSession, published_dir: str) -> dict[str, str]:
+    """The URI of each partition's newest release, by its folder. A backfill takes precedence."""
+    root = qualified(spark, posixpath.join(published_dir, RELEASES))
+    newest = {path.partition("/")[2]: f"{root}/{path}" for path in sorted(_marked(spark, root, "*/", RELEASED))}
+    backfilled = backfilled_folders(spark, published_dir) if newest else {}
+    return {folder: uri for folder, uri in newest.items() if folder not in backfilled}
+
+
+def next_release(spark: SparkSession, published_dir: str) -> str:
+    """The URI of a new release, later than all that were ever started."""
+    root = qualified(spark, posixpath.join(published_dir, RELEASES))
+    return f"{root}/{max(map(int, child_names(spark, root)), default=0) + 1:08d}/"

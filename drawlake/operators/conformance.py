@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from drawlake.functions.documents import as_object, kind_of, members
-from drawlake.operators.projection import with_computed
+from drawlake.operators.projection import look_up, with_computed
 
 
 def structure_of(text: Column) -> Column:
@@ -39,14 +39,12 @@ def departures(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     examined. Documents are expanded one level at a time, as deep as the schema goes.
     """
     declared = dict(_declared(schema))
-    kinds = F.map_from_arrays(
-        F.lit([json.dumps(path, separators=(",", ":")) for path in declared]), F.lit([*declared.values()])
-    )
+    kinds = {json.dumps(path, separators=(",", ":")): kind for path, kind in declared.items()}
     node, member, problem = F.col(column), F.col("member"), F.col("problem")
     objects = F.coalesce(F.try_variant_get(node, "$", "array<variant>"), F.array(node))
     children = F.flatten(F.array_compact(F.transform(objects, lambda value: F.map_entries(members(value)))))
     path = F.when(member.isNull(), F.col("path")).otherwise(F.array_append("path", member["key"]))
-    expected = F.try_element_at(kinds, F.to_json(path))
+    expected = look_up(F.to_json(path), kinds)
     found = F.when(expected.isNull(), "undeclared").when(~kind_of(member["value"]).isin("null", expected), "wrong_type")
 
     nodes = rows.withColumns(

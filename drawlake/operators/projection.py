@@ -1,4 +1,6 @@
-"""Projections whose expressions are too costly to be evaluated twice."""
+"""Helpers for building projections."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,3 +26,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 def labelled(**values: Column) -> Column:
     """An array of structs of ``kind`` and ``value``, one per argument, to be turned into rows."""
     return F.array(*[F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in values.items()])
+
+
+def look_up(key: Column, table: Mapping[str, object]) -> Column:
+    """The value of a key in a small table that is written into the plan; null if it has none."""
+    return F.try_element_at(F.map_from_arrays(F.lit([*table]), F.lit([*table.values()])), key) if table else F.lit(None)

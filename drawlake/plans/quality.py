@@ -37,7 +37,7 @@ from drawlake.ingest.changes import creation_date
 from drawlake.lake.layout import LAUNCH_ENTRIES, WAF_ENTRIES
 from drawlake.operators.conformance import departures, structure_of
 from drawlake.operators.ordered import with_previous
-from drawlake.operators.projection import with_computed
+from drawlake.operators.projection import look_up, with_computed
 from drawlake.sources.tables import read_table
 from drawlake.storage import scratch_folder, store
 
@@ -103,7 +103,7 @@ def log_quarantine(spark: SparkSession, data_dir: str, output: str | None = None
 def cdc_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attribute and type tag in new images, showing what the fixed schema drops or nulls."""
     envelope = parse_object(F.col("data").cast("string"), shape(dynamodb=shape(NewImage=VariantType())))
-    declared_tag = F.try_element_at(F.map_from_arrays(F.lit([*TAGS]), F.lit([*TAGS.values()])), "attribute")
+    declared_tag = look_up(F.col("attribute"), TAGS)
     state = (
         F.when(declared_tag.isNull(), "undeclared")
         .when(F.col("tag") == declared_tag, "declared")

@@ -35,6 +35,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Return the sorted names directly under a folder, leaving out hidden ones."""
     file_system, location = _resolve(spark, path)
@@ -58,10 +64,11 @@ def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
                 yield size
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """Return the qualified paths that match a pattern."""
+def modification_times(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """Return the qualified paths that match a pattern, each with its time in epoch milliseconds."""
     file_system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    statuses = file_system.globStatus(location) or ()
+    return {status.getPath().toString(): status.getModificationTime() for status in statuses}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -17,8 +17,6 @@ from drawlake.session import session_settings
 from tests.comparison import final_plan, in_order, rows_of
 from tests.samples import at
 
-BY_KEY = Window.partitionBy("key").orderBy("time", "id")
-
 
 @pytest.fixture(scope="module")
 def events(spark):
@@ -30,11 +28,12 @@ def events(spark):
 
 @pytest.mark.parametrize("width", [1, 7, 1000])
 def test_sliced_windows_equal_plain_ones(events, width):
+    by_key = Window.partitionBy("key").orderBy("time", "id")
     arguments, value = (events, ["key"], ["time", "id"], F.floor(F.col("time") / width)), F.col("value")
     linked = with_previous(*arguments, ["id"]).select("id", "previous.id")
-    assert rows_of(linked) == rows_of(events.select("id", F.lag("id").over(BY_KEY)))
+    assert rows_of(linked) == rows_of(events.select("id", F.lag("id").over(by_key)))
     for operator, aggregate, column in (with_running_sum, F.sum, value), (with_running_max, F.max, F.when(value > 80, value)):
-        plain = events.select("*", aggregate(column).over(BY_KEY), aggregate(column).over(Window.partitionBy("key")))
+        plain = events.select("*", aggregate(column).over(by_key), aggregate(column).over(Window.partitionBy("key")))
         assert rows_of(operator(*arguments, column)) == rows_of(plain)
 
 
