@@ -167,16 +167,21 @@ def parse_body(text: Column, schema: StructType = BODY) -> Column:
     )[0]
 
 
-def delivered_requests(records: DataFrame, *fields: str) -> DataFrame:
+def delivered_requests(records: DataFrame, *fields: str, submissions_only: bool = False) -> DataFrame:
     """Every delivery of a request, repeated ones too. Works on streams.
 
     Rows hold the arrival columns, ``trace_id``, ``requested_at``, ``is_entry`` and the given
-    fields. Bodies are parsed for entry lines only.
+    fields. Bodies are parsed for entry lines only, and with ``submissions_only`` so are all the
+    given fields. Other lines still come through, because one may be the first with its trace id.
     """
     from_line = {name: LINE_FIELDS[name] for name in ("trace_id", "requested_at", *fields) if name in LINE_FIELDS}
     from_body = {name: BODY_FIELDS[name] for name in fields if name not in LINE_FIELDS}
-    texts = {field.key: field.reading(F.col("line"), field.key) for field in from_line.values()}
-    lines = with_line(records).withColumns({"is_entry": is_entry_line(), **texts})
+    wanted_line = F.when(F.col("is_entry"), F.col("line")) if submissions_only else F.col("line")
+    texts = {
+        field.key: field.reading(wanted_line if name in fields else F.col("line"), field.key)
+        for name, field in from_line.items()
+    }
+    lines = with_line(records).withColumn("is_entry", is_entry_line()).withColumns(texts)
     if from_body:
         body = F.when(F.col("is_entry"), short_value(F.col("line"), "request_body"))
         lines = lines.withColumn("_body", parse_body(body, narrowed(BODY, from_body.values())))
@@ -201,4 +206,5 @@ def read_requests(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame
 
 def read_submissions(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     """One row per submission of the stored log, with the given fields."""
-    return read_requests(spark, data_dir, *fields).where("is_entry").drop("is_entry", "arrived_at")
+    delivered = delivered_requests(read_table(spark, data_dir, "firewall_log"), *fields, submissions_only=True)
+    return first_arrivals(delivered).where("is_entry").drop("is_entry", "arrived_at")

@@ -26,7 +26,7 @@ def split_cells(record: Column) -> Column:
 
 def header_names(header: Column) -> Column:
     """The names in a header record as an array: its texts between commas, trimmed of spaces."""
-    return F.split(F.trim(header), " *, *")
+    return F.transform(F.split(header, ","), lambda name: F.trim(name))
 
 
 def cell_at(cells: Column, position: Column | int) -> Column:

@@ -34,8 +34,8 @@ def cdc_old_image(spark: SparkSession, data_dir: str) -> DataFrame:
 def _amount(totals: Column, path: str) -> Column:
     """A JSON number or quoted plain decimal as money, taken from its digits and not via a double."""
     value = F.try_variant_get(totals, path, "variant")
-    text, kind = value.try_cast("string"), kind_of(value)
-    return F.when((kind == "number") | matches(text, PLAIN_DECIMAL), text.try_cast(MONEY))
+    text = value.try_cast("string")
+    return F.when(matches(text, PLAIN_DECIMAL) | (kind_of(value) == "number"), text.try_cast(MONEY))
 
 
 def cdc_totals_decimal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ Jobs with a ``source`` take a ``Lake``, or the data folder whose inventory table
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from drawlake.functions.csvcells import header_names
 from drawlake.functions.text import DECIMAL_NUMBER, flag, matches, whole_number
 from drawlake.lake.catalog import file_columns
 from drawlake.lake.inventory import Lake, in_zone, open_lake, row_count, side_by_side
@@ -127,6 +128,7 @@ def csv_schema_inference(spark: SparkSession, source: Lake | str) -> DataFrame:
     columns = (
         files.groupBy("table_name", "layout", "header")
         .agg(F.count("*").alias("file_count"))
+        .withColumn("header", header_names(F.col("header")))
         .select("*", F.posexplode("header").alias("index", "column_name"))
         .where("column_name != '' AND array_position(header, column_name) = index + 1")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
 from drawlake.dialects import LAKE_CSV
-from drawlake.functions.csvcells import cell_at
+from drawlake.functions.csvcells import cell_at, header_names
 from drawlake.functions.documents import shape
 from drawlake.functions.times import DATE_PARTS
 from drawlake.lake.inventory import Lake, open_lake
@@ -148,6 +148,7 @@ def schema_drift(lake: Lake, declared: DataFrame) -> DataFrame:
         lake.with_headers(lake.data_files(PUBLISHED))
         .groupBy("table_name", "header")
         .agg(F.count("*").alias("file_count"), F.min("object_key").alias("first_object_key"))
+        .withColumn("header", header_names(F.lower("header")))
     )
     tables = file_columns(declared).groupBy("table_name").agg(
         F.map_from_entries(F.collect_list(F.struct("column_no", F.lower("column_name")))).alias("names")
@@ -159,7 +160,7 @@ def schema_drift(lake: Lake, declared: DataFrame) -> DataFrame:
         headers.join(tables, "table_name", "left")
         .withColumn("names", F.coalesce("names", F.create_map()))
         .withColumn("column_no", F.explode(positions))
-        .withColumn("found_name", F.lower(cell_at(F.col("header"), F.col("column_no").try_cast("int"))))
+        .withColumn("found_name", cell_at(F.col("header"), F.col("column_no").try_cast("int")))
         .withColumn("declared_name", F.try_element_at("names", "column_no"))
         .where(~found.eqNullSafe(expected))
         .groupBy("table_name", "column_no", "found_name", "declared_name", kind.alias("kind"))

@@ -69,17 +69,17 @@ class Lake(ABC):
         return objects.join(measured, "object_id", "left").fillna(0, list(measures))
 
     def with_headers(self, files: DataFrame) -> DataFrame:
-        """The data files that have a header, with its names as the array ``header``."""
+        """The data files that have a header, with its text as ``header``."""
         headers = self._records(files).where(F.col("record_no") == 0).join(files, "object_id")
-        return headers.select(*files.columns, header_names(F.col("record_text")).alias("header"))
+        return headers.select(*files.columns, F.col("record_text").alias("header"))
 
-    def rows(self, files: DataFrame) -> DataFrame:
-        """One row per record after the header, with the file's columns, ``record_text`` and ``cells``.
+    def raw_rows(self, files: DataFrame) -> DataFrame:
+        """One row per record after the header, with the file's columns and ``record_text``."""
+        return skew_join(self._records(files).where(F.col("record_no") > 0), files, ["object_id"])
 
-        Records are split into cells after the join, so only those of the given files are parsed.
-        """
-        rows = skew_join(self._records(files).where(F.col("record_no") > 0), files, ["object_id"])
-        return rows.withColumn("cells", split_cells(F.col("record_text")))
+    def rows(self, files: DataFrame) -> DataFrame:
+        """Those rows with their ``cells``. They are split after the join, so no other file is parsed."""
+        return with_computed(self.raw_rows(files), cells=split_cells(F.col("record_text")))
 
     def by_position(self, files: DataFrame, table: LakeTable, columns: Sequence[str] = ()) -> DataFrame:
         """The files' rows as ``folder`` and the given or all columns, whatever their headers say."""
@@ -89,7 +89,7 @@ class Lake(ABC):
     def by_header(self, files: DataFrame, table: LakeTable, columns: Sequence[str] = ()) -> DataFrame:
         """Like ``by_position``, but each file's own header names its cells, in any case."""
         columns = list(columns or table.columns.names)
-        headed = with_computed(self.with_headers(files), header=F.transform("header", lambda name: F.lower(name)))
+        headed = with_computed(self.with_headers(files), header=header_names(F.lower("header")))
         wanted = F.lit([name.lower() for name in columns])
         found = F.transform(wanted, lambda name: F.array_position("header", name).cast("int"))
         rows = self.rows(headed.select("object_id", "folder", found.alias("positions")))
@@ -101,7 +101,7 @@ def _bound(rows: DataFrame, table: LakeTable, positions: dict[str, Column | int]
         cell = cell_at(F.col("cells"), positions[name])
         return (flag(cell) if table.columns[name].dataType == BooleanType() else cell).alias(name)
 
-    return with_computed(rows, cells=F.col("cells")).select("folder", *map(column, positions))
+    return rows.select("folder", *map(column, positions))
 
 
 def _after(text: Column, prefix: Column) -> Column:

@@ -6,7 +6,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawlake.feeds.firewall import read_submissions
 from drawlake.feeds.reviews import read_verdicts
 from drawlake.models import logistic
 from drawlake.models.accounts import CUT_OFF
@@ -14,7 +13,7 @@ from drawlake.models.clients import product_name
 from drawlake.operators.joins import skew_join
 from drawlake.sources.tables import read_table
 from drawlake.storage import create_once, materialize
-from drawlake.streaming.clean import request_feed
+from drawlake.streaming.clean import submission_feed
 from drawlake.streaming.job import StreamJob
 
 FIELDS = ("account_id", "launch_id", "user_agent", "has_cookie", "device", "refused", "channel", "location")
@@ -59,15 +58,16 @@ def stream_bot_scoring(
     The model is saved in the job's folder on the first run, and a restart scores with that same model.
     """
     job = StreamJob(spark, work_dir)
+    submissions = submission_feed(job, data_dir, *FIELDS)
     calendar = read_table(spark, data_dir, "launch_calendar")
     labels = read_verdicts(spark, data_dir).select("account_id", F.col("is_bot").alias("label"))
 
     def train(path: str) -> None:
-        past = read_submissions(spark, data_dir, *FIELDS).where(F.col("requested_at") < cut_off)
+        past = job.relayed("submissions").where(F.col("requested_at") < cut_off)
         train_scorer(skew_join(past, labels, ["account_id"]), calendar).save(path)
 
     create_once(spark, job.path("model"), train)
-    recent = request_feed(job, data_dir, *FIELDS).where(F.col("is_entry") & (F.col("requested_at") >= cut_off))
+    recent = submissions.where(F.col("requested_at") >= cut_off)
     scores = score_submissions(PipelineModel.load(job.path("model")), recent, calendar)
     labelled = skew_join(scores, labels, ["account_id"], "left")
     return job.append("scores", labelled.select("trace_id", "account_id", "label", "bot_score"))

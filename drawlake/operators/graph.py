@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drawlake.operators.joins import skew_join
-from drawlake.storage import materialize, scratch_folder, store_counting
+from drawlake.storage import materialize, scratch_folder, store
 
 # A task merges the edges of this many Arrow batches at a time, which bounds its memory.
 _BATCHES_PER_MERGE = 50
@@ -88,10 +88,10 @@ def follow_parents(links: DataFrame) -> DataFrame:
     has_parent = links.select(F.col("node").alias("root"), F.lit(True).alias("open"))
     walks = links.select("node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth"))
     walks = skew_join(walks, has_parent, ["root"], "left")
-    folder, still_open = scratch_folder(links.sparkSession, "walks"), None
-    for iteration in count():
-        was_open = still_open
-        walks, still_open = store_counting(walks, posixpath.join(folder, str(iteration)), F.col("open"))
+    still_open = None
+    while True:
+        walks = materialize(walks, "walks")
+        was_open, still_open = still_open, walks.where("open").count()
         if still_open in (0, was_open):
             break
         onward = walks.select(F.col("node").alias("root"), F.struct("root", "depth", "open").alias("next"))
@@ -114,8 +114,8 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     start = sources.join(memberships, "member", "left_semi").select("member", F.col("member").alias("source"))
     folder, reached, recent = scratch_folder(spark, "frontiers"), start, []
     for hops in count():
-        frontier, size = store_counting(reached.withColumn("hops", F.lit(hops)), posixpath.join(folder, str(hops)))
-        if size == 0:
+        frontier = store(reached.withColumn("hops", F.lit(hops)), posixpath.join(folder, str(hops)))
+        if frontier.isEmpty():
             return spark.read.schema(frontier.schema).parquet(folder, recursiveFileLookup=True)
         recent = [frontier, *recent[:1]]
         groups = skew_join(memberships, frontier, ["member"]).groupBy("group").agg(F.min("source").alias("source"))

@@ -1,12 +1,24 @@
-"""An exact similarity join on the trigrams of short texts."""
+"""An exact similarity join on the trigrams of short texts.
 
-from pyspark.sql import Column, DataFrame, Window
+With each text's trigrams ordered from the rarest in its block, two similar texts must share one
+near the front of both (prefix and position filtering; Xiao et al., 2008). Only those trigrams
+serve as join signatures, so common ones, such as those of "road", pair nothing up. In a very large
+block even rare trigrams draw a crowd. Such a signature is split by the next trigram that a similar
+text would also have to share. None of this can lose a pair.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drawlake.operators.joins import skew_join
+from drawlake.operators.joins import skew_join, spread
 from drawlake.operators.projection import with_computed
 from drawlake.storage import materialize
 
+# Texts that still crowd together on this many rare trigrams are mostly similar, so splitting stops.
+LONGEST_SIGNATURE = 4
+
 # Keeps the filters on the safe side of floating-point error.
 _SLACK = 1e-9
 
@@ -16,37 +28,64 @@ def trigrams(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))."), 1))
 
 
-def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+def similar_pairs(texts: DataFrame, threshold: float, crowd: int = 2000) -> DataFrame:
     """Pairs of different ``text`` in one ``block`` whose trigram sets reach a Jaccard similarity.
 
-    The result has the block, the smaller and the larger text, and the similarity. No pair is missed.
-
-    With each text's trigrams ordered from the rarest in its block, two similar texts must share
-    one near the front of both (prefix and position filtering; Xiao et al., 2008). Only those are
-    joined on, so common trigrams, such as those of "road", pair nothing up.
+    The result has the block, the smaller and the larger text, and the similarity. A signature that
+    more than ``crowd`` texts have is split further.
     """
-    grams = (
-        texts.distinct()
-        .withColumn("grams", trigrams(F.col("text")))
-        .select("block", "text", F.size("grams").alias("size"), F.explode_outer("grams").alias("gram"))
-        .dropna()
-    )
-    frequencies = grams.groupBy("block", "gram").count().where(F.col("count") > 1)
-    # Counted from the commonest, a trigram's place is the most overlap that a match on it can lead to.
-    commonest_first = Window.partitionBy("block", "text").orderBy(F.desc("count"), "gram")
-    shared = skew_join(grams, frequencies, ["block", "gram"]).withColumn(
-        "reach", F.row_number().over(commonest_first) + _SLACK
-    )
-    prefixes = shared.where(F.col("reach") >= threshold * F.col("size"))
-    prefixes = materialize(prefixes.select("block", "gram", F.struct("size", "text", "reach").alias("a")), "grams")
-
-    overlap_needed = threshold / (1 + threshold) * (F.col("a.size") + F.col("b.size"))
+    signed = _signatures(materialize(_ranked(texts), "ranked"), threshold - _SLACK, crowd)
+    needed = (threshold / (1 + threshold) - _SLACK) * (F.col("a.size") + F.col("b.size"))
+    # Every bit in which two bitmaps differ stands for a trigram that only one of the texts has.
+    unshared = F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap")))
+    possible = F.least("a.reach", "b.reach", (F.col("a.size") + F.col("b.size") - unshared) / 2)
     candidates = (
-        prefixes.join(prefixes.withColumnRenamed("a", "b"), ["block", "gram"])
-        .where((F.col("a.text") < F.col("b.text")) & (F.least("a.reach", "b.reach") >= overlap_needed))
+        spread(signed, "text")
+        .alias("a")
+        .join(signed.alias("b"), ["block", "signature"])
+        .where((possible >= needed) & (F.col("a.text") < F.col("b.text")))
         .select("block", F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b"))
-        .distinct()
     )
     a, b = trigrams(F.col("text_a")), trigrams(F.col("text_b"))
     similarity = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    return with_computed(candidates, similarity=similarity).where(F.col("similarity") >= threshold)
+    return with_computed(candidates.distinct(), similarity=similarity).where(F.col("similarity") >= threshold)
+
+
+def _ranked(texts: DataFrame) -> DataFrame:
+    """Each text's number of trigrams and, as a bitmap and rarest first, those that another text has too."""
+    grams = with_computed(texts.dropna().distinct(), grams=trigrams(F.col("text"))).select(
+        "block", "text", F.size("grams").alias("size"), F.explode("grams").alias("gram")
+    )
+    frequencies = grams.groupBy("block", "gram").count().where(F.col("count") > 1)
+    return (
+        skew_join(grams, frequencies, ["block", "gram"])
+        .withColumn("code", F.hash("gram"))
+        .groupBy("block", "text", "size")
+        .agg(
+            F.bit_or(F.expr("shiftleft(1L, code)")).alias("bitmap"),
+            F.sort_array(F.collect_list(F.struct("count", "gram", "code")))["code"].alias("rest"),
+        )
+    )
+
+
+def _signatures(ranked: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """Each text once per ``signature``, with ``reach``: the most overlap that a match on it can lead to."""
+    least_overlap, crowded = threshold * F.col("size"), F.col("count") > crowd
+    pending, settled = ranked.withColumn("signature", F.lit(0)), []
+    for length in range(1, LONGEST_SIGNATURE + 1):
+        extended = (
+            pending.select("*", F.posexplode("rest").alias("index", "code"))
+            .withColumn("reach", length + F.size("rest") - F.col("index") - 1)
+            .where(F.col("reach") >= least_overlap)
+            .withColumn("signature", F.xxhash64("signature", "code"))
+            .withColumn("rest", F.slice("rest", F.col("index") + 2, F.size("rest")))
+            .select(*ranked.columns, "signature", "reach")
+        )
+        sizes = extended.groupBy("block", "signature").count().where(F.col("count") > 1)
+        shared = materialize(skew_join(extended, sizes, ["block", "signature"]), "signatures")
+        if length == LONGEST_SIGNATURE or shared.where(crowded).isEmpty():
+            break
+        # A very short text may have no further trigram in common with its partner.
+        settled.append(shared.where(~crowded | (least_overlap <= length)))
+        pending = shared.where(crowded)
+    return reduce(DataFrame.union, settled, shared).drop("rest", "count")

@@ -47,6 +47,12 @@ def new_requests(records: DataFrame, *fields: str) -> DataFrame:
     return first_seen(delivered_requests(records, *fields), "trace_id", ARRIVAL_ORDER)
 
 
+def new_submissions(records: DataFrame, *fields: str) -> DataFrame:
+    """Like ``new_requests`` for monitors that ignore browsing, whose fields are then not even read."""
+    delivered = delivered_requests(records, *fields, submissions_only=True)
+    return first_seen(delivered, "trace_id", ARRIVAL_ORDER).where("is_entry")
+
+
 def change_feed(job: StreamJob, data_dir: str, *fields: str) -> DataFrame:
     """Clean the stored change stream inside a job, and return the clean feed as a stream."""
     job.relay(changes=new_changes(stream_table(job.spark, data_dir, "entry_changes"), *fields))
@@ -59,6 +65,12 @@ def request_feed(job: StreamJob, data_dir: str, *fields: str) -> DataFrame:
     return job.feed("requests")
 
 
+def submission_feed(job: StreamJob, data_dir: str, *fields: str) -> DataFrame:
+    """Like ``request_feed``, with the submissions alone."""
+    job.relay(submissions=new_submissions(stream_table(job.spark, data_dir, "firewall_log"), *fields))
+    return job.feed("submissions")
+
+
 def stream_change_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append each change that was not seen before to the clean feed, and return the whole feed."""
     job = StreamJob(spark, work_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from drawlake.functions.times import time_slot
 from drawlake.sinks.keyed import KeyedTable
-from drawlake.streaming.clean import aggregate_marking_new, request_feed
+from drawlake.streaming.clean import aggregate_marking_new, request_feed, submission_feed
 from drawlake.streaming.job import StreamJob, each_batch
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -118,4 +118,4 @@ def stream_device_sessions(spark: SparkSession, data_dir: str, work_dir: str | N
 def stream_shared_device_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring the alerts on devices that three or more accounts submit from up to date with the log."""
     job = StreamJob(spark, work_dir)
-    return alert_on_shared_devices(job, request_feed(job, data_dir, "device", "account_id")).read()
+    return alert_on_shared_devices(job, submission_feed(job, data_dir, "device", "account_id")).read()

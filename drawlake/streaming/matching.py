@@ -7,7 +7,7 @@ from drawlake.functions.times import millis_between, time_slot
 from drawlake.operators.ordered import last_per_key
 from drawlake.sinks.keyed import KeyedTable
 from drawlake.sources.tables import stream_table
-from drawlake.streaming.clean import new_changes, new_requests
+from drawlake.streaming.clean import new_changes, new_submissions
 from drawlake.streaming.job import StreamJob, each_batch
 
 MATCH_SECONDS = 5 * 60
@@ -50,7 +50,7 @@ def stream_request_entry_join(spark: SparkSession, data_dir: str, work_dir: str
     """Bring the pairs of accepted submissions and inserted entries up to date with both feeds."""
     job = StreamJob(spark, work_dir)
     job.relay(
-        requests=new_requests(stream_table(spark, data_dir, "firewall_log"), "accepted", "checkout_id"),
+        submissions=new_submissions(stream_table(spark, data_dir, "firewall_log"), "accepted", "checkout_id"),
         changes=new_changes(stream_table(spark, data_dir, "entry_changes"), "checkout_id"),
     )
-    return match_entries(job, job.feed("requests"), job.feed("changes")).read()
+    return match_entries(job, job.feed("submissions"), job.feed("changes")).read()

@@ -8,7 +8,7 @@ from drawlake.functions.times import time_slot
 from drawlake.operators.joins import skew_join
 from drawlake.sinks.keyed import KeyedTable
 from drawlake.sources.tables import read_table
-from drawlake.streaming.clean import request_feed
+from drawlake.streaming.clean import submission_feed
 from drawlake.streaming.job import StreamJob
 
 BURST_REQUESTS = 10
@@ -74,18 +74,18 @@ def flag_known_bots(requests: DataFrame, verdicts: DataFrame, calendar: DataFram
 def stream_launch_traffic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring the figures per launch and minute up to date with the log. Late requests correct old minutes."""
     job = StreamJob(spark, work_dir)
-    return measure_traffic(job, request_feed(job, data_dir, "launch_id", "account_id", "accepted", "refused")).read()
+    return measure_traffic(job, submission_feed(job, data_dir, "launch_id", "account_id", "accepted", "refused")).read()
 
 
 def stream_ip_rate_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring the alerts on bursts of submissions from one address up to date with the log."""
     job = StreamJob(spark, work_dir)
-    return alert_on_bursts(job, request_feed(job, data_dir, "ip", "refused")).read()
+    return alert_on_bursts(job, submission_feed(job, data_dir, "ip", "refused")).read()
 
 
 def stream_flagged_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append an alert for each new submission of a known bot, and return all alerts."""
     job = StreamJob(spark, work_dir)
-    requests = request_feed(job, data_dir, "account_id", "ip", "launch_id")
+    requests = submission_feed(job, data_dir, "account_id", "ip", "launch_id")
     calendar = read_table(spark, data_dir, "launch_calendar")
     return job.append("flagged_requests", flag_known_bots(requests, read_verdicts(spark, data_dir), calendar))

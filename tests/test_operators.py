@@ -106,11 +106,11 @@ def texts():
     return [(chance.choice(["hot"] * 4 + ["x", None]), altered(chance.choice(stems))) for _ in range(600)] + [("x", None)]
 
 
-@pytest.mark.parametrize("threshold", [0.6, 0.3])
-def test_similarity_join_misses_nothing(spark, texts, threshold):
+@pytest.mark.parametrize(("threshold", "crowd"), [(0.6, 2000), (0.3, 2000), (0.6, 1), (0.5, 6)])
+def test_similarity_join_misses_nothing(spark, texts, threshold, crowd):
     expected = _similar_by_brute_force(texts, threshold)
     assert any(similarity == threshold for *_, similarity in expected)
-    assert rows_of(similar_pairs(spark.createDataFrame(texts, "block string, text string"), threshold)) == expected
+    assert rows_of(similar_pairs(spark.createDataFrame(texts, "block string, text string"), threshold, crowd)) == expected
 
 
 def test_inference_follows_all_values_of_a_path(spark):
