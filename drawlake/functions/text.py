@@ -48,3 +48,8 @@ def flag(text: Column) -> Column:
     """The words true and false, in any case, as a boolean; null for anything else."""
     word = F.lower(text)
     return F.when(word == "true", True).when(word == "false", False)
+
+
+def digest(text: Column) -> Column:
+    """The 32 bytes of a text's SHA-256, which stand in for a long text in shuffles and comparisons."""
+    return F.unhex(F.sha2(text, 256))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drawlake.functions.csvcells import header_names
-from drawlake.functions.text import DECIMAL_NUMBER, flag, matches, whole_number
+from drawlake.functions.text import DECIMAL_NUMBER, digest, flag, matches, whole_number
 from drawlake.lake.catalog import file_columns
 from drawlake.lake.inventory import Lake, in_zone, open_lake, row_count, side_by_side
 from drawlake.lake.layout import PUBLISHED, STAGING, is_data_file, is_undated
@@ -41,10 +41,9 @@ def lake_zone_reconciliation(spark: SparkSession, source: Lake | str) -> DataFra
     """Compare each day's staged and published rows as multisets, to show what SQL users are missing."""
     lake = open_lake(spark, source)
     files = lake.data_files().where(F.col("lake_zone").isin(STAGING, PUBLISHED) & ~is_undated(F.col("folder")))
-    # Rows are compared by their SHA-256, so 32 bytes of each are shuffled instead of its text.
     copies = (
-        lake.rows(files.select("object_id", "lake_zone", "folder"))
-        .groupBy("folder", F.unhex(F.sha2("record_text", 256)))
+        lake.raw_rows(files, files.select("object_id", "lake_zone", "folder"))
+        .groupBy("folder", digest(F.col("record_text")))
         .agg(*[F.count_if(F.col("lake_zone") == zone).alias(zone) for zone in (STAGING, PUBLISHED)])
     )
     shared = F.least(STAGING, PUBLISHED)
@@ -68,7 +67,8 @@ def lake_zone_reconciliation(spark: SparkSession, source: Lake | str) -> DataFra
 def column_profile(lake: Lake, declared: DataFrame) -> DataFrame:
     """Nulls, exact distinct values and lengths of each ``declared`` column, in one pass over the rows."""
     value, occurrences = F.col("value"), F.col("count")
-    cells = lake.rows(lake.data_files(PUBLISHED).select("object_id", "table_name")).select(
+    files = lake.data_files(PUBLISHED)
+    cells = lake.rows(files, files.select("object_id", "table_name")).select(
         "table_name", F.posexplode("cells").alias("index", "value")
     )
     positions = (
@@ -122,18 +122,17 @@ def csv_schema_inference(spark: SparkSession, source: Lake | str) -> DataFrame:
     Every file's own header names its cells, so files that disagree are still read correctly.
     """
     lake = open_lake(spark, source)
-    files = lake.with_headers(lake.data_files(PUBLISHED)).withColumn(
-        "layout", F.unhex(F.md5(F.concat_ws(",", "table_name", "header")))
-    )
+    files = lake.data_files(PUBLISHED)
+    headed = lake.with_headers(files).withColumn("layout", digest(F.concat_ws(",", "table_name", "header")))
     columns = (
-        files.groupBy("table_name", "layout", "header")
+        headed.groupBy("table_name", "layout", "header")
         .agg(F.count("*").alias("file_count"))
         .withColumn("header", header_names(F.col("header")))
         .select("*", F.posexplode("header").alias("index", "column_name"))
         .where("column_name != '' AND array_position(header, column_name) = index + 1")
     )
     values = (
-        lake.rows(files.select("object_id", "layout"))
+        lake.rows(files, headed.select("object_id", "layout"))
         .select("layout", F.posexplode("cells").alias("index", "cell"))
         .withColumn("value", F.trim("cell"))
         .where(F.col("value") != "")

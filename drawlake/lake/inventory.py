@@ -20,12 +20,14 @@ from drawlake.operators.projection import with_computed
 from drawlake.sources.tables import read_table
 from drawlake.storage import materialize, qualified
 
+# The details of a file take at most about 350 bytes, so their broadcast stays below 200 MB.
+BROADCAST_FILES = 500_000
+
 
 class Lake(ABC):
     """A snapshot of the two zones.
 
     ``objects`` has ``object_id``, ``lake_zone``, ``object_key``, ``size_bytes`` and ``modified_at``.
-    It grows with the lake, so it is never collected and carries no broadcast hint.
     ``published_dir`` is where the published zone lies, if that is known.
     """
 
@@ -37,7 +39,7 @@ class Lake(ABC):
         """Write the content of each ``object_id`` to the URI ``target``."""
 
     @abstractmethod
-    def _records(self, objects: DataFrame) -> DataFrame:
+    def _records(self, objects: DataFrame, headers_only: bool = False) -> DataFrame:
         """``object_id``, ``record_no`` and ``record_text`` of at least the given objects."""
 
     @abstractmethod
@@ -70,21 +72,27 @@ class Lake(ABC):
 
     def with_headers(self, files: DataFrame) -> DataFrame:
         """The data files that have a header, with its text as ``header``."""
-        headers = self._records(files).where(F.col("record_no") == 0).join(files, "object_id")
+        headers = self._records(files, headers_only=True).join(files, "object_id")
         return headers.select(*files.columns, F.col("record_text").alias("header"))
 
-    def raw_rows(self, files: DataFrame) -> DataFrame:
-        """One row per record after the header, with the file's columns and ``record_text``."""
-        return skew_join(self._records(files).where(F.col("record_no") > 0), files, ["object_id"])
+    def raw_rows(self, files: DataFrame, details: DataFrame) -> DataFrame:
+        """The ``record_text`` of each row of the files, beside the file's one short row of ``details``.
+
+        The content is by far the larger side, so up to a counted number of files it is not shuffled.
+        """
+        rows = self._records(files).where(F.col("record_no") > 0)
+        if files.count() <= BROADCAST_FILES:
+            return rows.join(F.broadcast(details), "object_id")
+        return skew_join(rows, details, ["object_id"])
 
-    def rows(self, files: DataFrame) -> DataFrame:
+    def rows(self, files: DataFrame, details: DataFrame) -> DataFrame:
         """Those rows with their ``cells``. They are split after the join, so no other file is parsed."""
-        return with_computed(self.raw_rows(files), cells=split_cells(F.col("record_text")))
+        return with_computed(self.raw_rows(files, details), cells=split_cells(F.col("record_text")))
 
     def by_position(self, files: DataFrame, table: LakeTable, columns: Sequence[str] = ()) -> DataFrame:
         """The files' rows as ``folder`` and the given or all columns, whatever their headers say."""
         positions = {name: table.position(name) for name in columns or table.columns.names}
-        return _bound(self.rows(files.select("object_id", "folder")), table, positions)
+        return _bound(self.rows(files, files.select("object_id", "folder")), table, positions)
 
     def by_header(self, files: DataFrame, table: LakeTable, columns: Sequence[str] = ()) -> DataFrame:
         """Like ``by_position``, but each file's own header names its cells, in any case."""
@@ -92,7 +100,7 @@ class Lake(ABC):
         headed = with_computed(self.with_headers(files), header=header_names(F.lower("header")))
         wanted = F.lit([name.lower() for name in columns])
         found = F.transform(wanted, lambda name: F.array_position("header", name).cast("int"))
-        rows = self.rows(headed.select("object_id", "folder", found.alias("positions")))
+        rows = self.rows(files, headed.select("object_id", "folder", found.alias("positions")))
         return _bound(rows, table, {name: F.col("positions")[n] for n, name in enumerate(columns)})
 
 
@@ -121,8 +129,8 @@ class TableLake(Lake):
         records = skew_join(self._content, targets, ["object_id"])
         write_objects(records.unionByName(targets, allowMissingColumns=True))
 
-    def _records(self, objects: DataFrame) -> DataFrame:
-        return self._content
+    def _records(self, objects: DataFrame, headers_only: bool = False) -> DataFrame:
+        return self._content.where(F.col("record_no") == 0) if headers_only else self._content
 
     def _staging_key(self, uri: Column) -> Column:
         return _after(uri, F.lit(self._staging_uri))
@@ -148,8 +156,8 @@ class FolderLake(Lake):
     def copy(self, transfers: DataFrame) -> None:
         copy_objects(transfers)
 
-    def _records(self, objects: DataFrame) -> DataFrame:
-        return read_objects(objects)
+    def _records(self, objects: DataFrame, headers_only: bool = False) -> DataFrame:
+        return read_objects(objects, headers_only)
 
     def _staging_key(self, uri: Column) -> Column:
         def path(text: Column) -> Column:

@@ -117,13 +117,15 @@ def split_records(lines: Iterable[str]) -> Iterator[str]:
         yield "".join(pending)
 
 
-def read_objects(objects: DataFrame) -> DataFrame:
+def read_objects(objects: DataFrame, headers_only: bool = False) -> DataFrame:
     """The numbered records of listed objects: CSV records for data files, else lines."""
 
     def records_of(storage: Storage, uri: str) -> Iterator[tuple[str, int, str]]:
         with io.TextIOWrapper(storage.reading(uri, decompress=True), "utf-8", "replace", "\n") as lines:
             for number, text in enumerate(split_records(lines) if uri.endswith(".csv.gz") else lines):
                 yield uri, number, text.removesuffix("\n")
+                if headers_only:
+                    break
 
     def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         storage = Storage()

@@ -67,7 +67,9 @@ def bot_classifier(
     )
     features = accounts.columns[1:]
     judged = accounts.join(read_verdicts(spark, data_dir), "account_id", "left")
-    examples = materialize(judged.select(*accounts.columns, split.alias("split"), F.col("is_bot").alias("label")), "examples")
+    examples = materialize(
+        judged.select(*accounts.columns, split.alias("split"), F.col("is_bot").alias("label")), "examples"
+    )
 
     model_dir = posixpath.join(output, "model")
     logistic.fit(examples.where("split = 'train'"), features, regularization=0.05).save(model_dir)

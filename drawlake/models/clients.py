@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from drawlake.feeds.changes import read_entries
 from drawlake.feeds.firewall import read_requests
+from drawlake.functions.text import digest
 from drawlake.operators.joins import skew_join
 from drawlake.storage import materialize
 
@@ -37,7 +38,7 @@ def learn_families(sightings: DataFrame) -> DataFrame:
         sightings.where(F.col("user_agent") != "")
         .groupBy("user_agent")
         .agg(F.count("trace_id").alias("request_count"), F.count("entry_id").alias("entry_count"))
-        .withColumns({"agent_id": F.unhex(F.md5("user_agent")), "product": product_name(F.col("user_agent"))}),
+        .withColumns({"agent_id": digest(F.col("user_agent")), "product": product_name(F.col("user_agent"))}),
         "user-agents",
     )
     words = agents.select("agent_id", "product", F.explode(words_of(F.col("user_agent"))).alias("word"))

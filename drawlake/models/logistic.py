@@ -22,7 +22,7 @@ def fit(examples: DataFrame, features: Sequence[str], regularization: float) ->
     Two featureless examples, one of each label, keep the model defined on a new installation,
     where analysts have so far judged nobody, or only bots.
     """
-    neutral = examples.sparkSession.range(2).select(F.col("id").cast("double").alias("target"))
+    neutral = examples.sparkSession.range(0, 2, numPartitions=1).select(F.col("id").cast("double").alias("target"))
     targets = examples.select(*features, F.col("label").cast("double").alias("target"))
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS),
@@ -45,8 +45,9 @@ def quality(scores: DataFrame) -> DataFrame:
         F.count_if("label").alias("bots"), F.count_if(~F.col("label")).alias("humans")
     )
     beaten = F.sum("humans").over(Window.orderBy("score")) - F.col("humans") / 2
+    pairs = F.sum("bots").cast("double") * F.sum("humans")
     return per_score.withColumn("beaten", beaten).agg(
         F.zeroifnull(F.sum("bots")).alias("bots"),
         F.zeroifnull(F.sum("humans")).alias("humans"),
-        F.try_divide(F.sum(F.col("bots") * F.col("beaten")), F.sum("bots").cast("double") * F.sum("humans")).alias("auc"),
+        F.try_divide(F.sum(F.col("bots") * F.col("beaten")), pairs).alias("auc"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from drawlake.functions.documents import as_object, kind_of, members
+from drawlake.functions.text import digest
 from drawlake.operators.projection import look_up, with_computed
 
 
@@ -19,7 +20,7 @@ def structure_of(text: Column) -> Column:
     def exact(described: Column) -> Column:
         return F.when(described.contains("VARIANT"), text).otherwise(described)
 
-    return F.unhex(F.sha2(F.transform(F.array(schema), exact)[0], 256))
+    return digest(F.transform(F.array(schema), exact)[0])
 
 
 def _declared(data_type: DataType, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], str]]:

@@ -21,6 +21,9 @@ from drawlake.storage import materialize, scratch_folder, store
 # A task merges the edges of this many Arrow batches at a time, which bounds its memory.
 _BATCHES_PER_MERGE = 50
 
+# How often a walk is extended by another stored walk before it is stored again.
+_JUMPS = 3
+
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Label each ``member`` with the smallest member that a chain of shared groups leads to.
@@ -82,8 +85,8 @@ def _merge_locally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def follow_parents(links: DataFrame) -> DataFrame:
     """For each ``node`` with a ``parent``: its ``root`` and ``depth``, both null if the walk never ends.
 
-    Every iteration doubles the steps taken. Once one settles no node, the others can only be in
-    or behind a loop, so a chain of n links takes about log2(n) iterations.
+    Every iteration quadruples the steps taken. Once one settles no node, the others can only be in
+    or behind a loop, so a chain of n links takes about log4(n) iterations.
     """
     has_parent = links.select(F.col("node").alias("root"), F.lit(True).alias("open"))
     walks = links.select("node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth"))
@@ -95,9 +98,14 @@ def follow_parents(links: DataFrame) -> DataFrame:
         if still_open in (0, was_open):
             break
         onward = walks.select(F.col("node").alias("root"), F.struct("root", "depth", "open").alias("next"))
-        advanced = skew_join(walks.where("open"), onward, ["root"]).select(
-            "node", "next.root", (F.col("depth") + F.col("next.depth")).alias("depth"), "next.open"
-        )
+        advanced = walks.where("open")
+        for _ in range(_JUMPS):
+            advanced = skew_join(advanced, onward, ["root"], "left").select(
+                "node",
+                F.coalesce("next.root", "root").alias("root"),
+                (F.col("depth") + F.zeroifnull("next.depth")).alias("depth"),
+                "next.open",
+            )
         walks = walks.where(F.col("open").isNull()).unionByName(advanced)
     ends = F.col("open").isNull()
     return walks.select("node", *[F.when(ends, F.col(name)).alias(name) for name in ("root", "depth")])

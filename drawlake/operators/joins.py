@@ -9,15 +9,16 @@ from drawlake.operators.projection import with_computed
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose hot keys adaptive execution can always split over several tasks.
+    """An inner or left equi-join whose hot keys adaptive execution can always split over several tasks.
 
-    Spark splits a skewed partition only when both inputs come straight from a shuffle. An input
-    that was just grouped by the join key keeps its partitioning instead, which silently rules
-    the split out. Recomputing the keys gives each input its own shuffle. A side that Spark
-    measures to be small is still broadcast.
+    Spark splits a skewed partition only if both inputs come straight from a shuffle and nothing
+    downstream relies on the join's partitioning. Grouping by the key just before or after the join
+    silently rules that out. Joining on private copies of the keys meets both conditions. A side
+    that Spark measures to be small is still broadcast.
     """
-    keys = {key: F.col(key) for key in on}
-    return with_computed(rows, **keys).join(with_computed(other, **keys), list(on), how)
+    copies = {f"_join_{key}": F.col(key) for key in on}
+    joined = with_computed(rows, **copies).join(with_computed(other, **copies).drop(*on), list(copies), how)
+    return joined.drop(*copies)
 
 
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:

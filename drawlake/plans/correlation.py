@@ -100,5 +100,6 @@ def account_profiles(requested: DataFrame, entered: DataFrame) -> DataFrame:
 def account_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one behaviour profile per account of either feed, for analysts and models."""
     requested = request_activity(read_requests(spark, data_dir, *REQUEST_FIELDS))
-    entered = entry_activity(read_entries(spark, data_dir, *ENTRY_FIELDS), read_table(spark, data_dir, "launch_calendar"))
+    calendar = read_table(spark, data_dir, "launch_calendar")
+    entered = entry_activity(read_entries(spark, data_dir, *ENTRY_FIELDS), calendar)
     return store(account_profiles(requested, entered), output or scratch_folder(spark, "account-features"))

@@ -1,6 +1,6 @@
 """How good the raw feeds are: bad records, schema drift, lost records and late arrivals."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
@@ -31,7 +31,7 @@ from drawlake.feeds.firewall import (
 )
 from drawlake.functions.documents import as_object, members, parse_object, shape
 from drawlake.functions.logfields import full_value, short_value
-from drawlake.functions.text import null_if_empty
+from drawlake.functions.text import digest, null_if_empty
 from drawlake.functions.times import date_at, from_epoch_millis, from_iso_instant, written_date
 from drawlake.ingest.changes import creation_date
 from drawlake.lake.layout import LAUNCH_ENTRIES, WAF_ENTRIES
@@ -172,15 +172,10 @@ def log_extraction_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fingerprint(image: str) -> Column:
-    """The SHA-256 of an image, which stands in for its kilobytes in shuffles."""
-    return F.unhex(F.sha2(F.to_json(image), 256))
-
-
 def cdc_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes that don't follow from their entry's previous change, which points to a lost record."""
     delivered = delivered_changes(read_table(spark, data_dir, "entry_changes"), TAGS, TAGS)
-    changes = first_deliveries(delivered.withColumns({"new": _fingerprint("new"), "old": _fingerprint("old")}))
+    changes = first_deliveries(delivered.withColumns({image: digest(F.to_json(image)) for image in ("new", "old")}))
     is_insert, follows_remove = F.col("event_name") == "INSERT", F.col("previous.event_name") == "REMOVE"
     problem = (
         F.when(F.col("previous").isNull(), F.when(~is_insert, "no_history"))

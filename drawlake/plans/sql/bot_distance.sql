@@ -1,5 +1,7 @@
 -- uses: requests, verdicts
-WITH RECURSIVE used AS (SELECT DISTINCT account_id, device FROM requests WHERE account_id IS NOT NULL AND device IS NOT NULL),
+WITH RECURSIVE used AS (
+    SELECT DISTINCT account_id, device FROM requests WHERE account_id IS NOT NULL AND device IS NOT NULL
+),
 reached (account_id, hops, nearest_bot) USING KEY (account_id) AS (
     SELECT account_id, 0, account_id FROM verdicts SEMI JOIN used USING (account_id) WHERE is_bot
     UNION ALL

@@ -2,7 +2,8 @@
 SELECT * EXCLUDE (event_name)
 FROM (
     SELECT
-        entry_id, launch_id, account_id, status, payment_status, 'stream' AS source, changed_at AS version_at, event_name
+        entry_id, launch_id, account_id, status, payment_status,
+        'stream' AS source, changed_at AS version_at, event_name
     FROM changes
     WHERE step = steps
     UNION ALL

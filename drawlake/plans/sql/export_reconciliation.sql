@@ -11,7 +11,8 @@ SELECT
         WHEN event_name = 'REMOVE' AND item IS NULL THEN 'removed'
         WHEN event_name = 'REMOVE' THEN 'removed_but_exported'
         WHEN item IS NULL THEN 'not_exported'
-        WHEN [status, payment_status, shipping] IS DISTINCT FROM (item ->> ['$.status', '$.paymentStatus', '$.shipping'])
+        WHEN [status, payment_status, shipping]
+            IS DISTINCT FROM (item ->> ['$.status', '$.paymentStatus', '$.shipping'])
             THEN 'differs'
         ELSE 'equal'
     END AS outcome,

@@ -4,7 +4,11 @@ SELECT
     sum(record_count) OVER (PARTITION BY table_name, partition_date ORDER BY days_late)
         / sum(record_count) OVER (PARTITION BY table_name, partition_date) AS complete_share
 FROM (
-    SELECT table_name, partition_date, (arrived_at::DATE - partition_date)::INTEGER AS days_late, count(*) AS record_count
+    SELECT
+        table_name,
+        partition_date,
+        (arrived_at::DATE - partition_date)::INTEGER AS days_late,
+        count(*) AS record_count
     FROM (
         SELECT 'launch_entries' AS table_name, created_at::DATE AS partition_date, arrived_at
         FROM change_records

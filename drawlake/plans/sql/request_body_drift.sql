@@ -20,18 +20,22 @@ WITH RECURSIVE nodes (trace_id, requested_at, path, value, problem) AS (
             array_to_string(list_append(nodes.path, member.key), '/') AS place,
             CASE
                 WHEN place = 'invoiceInfo' THEN 'ARRAY'
-                WHEN place SIMILAR TO 'geolocation|retailPickupPerson|shipping(/recipient|/address|/getBy(/minDate|/maxDate)?)?'
+                WHEN place SIMILAR TO 'geolocation|retailPickupPerson'
+                    OR place SIMILAR TO 'shipping(/recipient|/address|/getBy(/minDate|/maxDate)?)?'
                     OR place SIMILAR TO 'totals(/(items|valueAddedServices|fulfillment|taxes)(/details)?)?'
                     OR place SIMILAR TO 'totals/taxes/details/(items|shipping|valueAddedServices)'
                     THEN 'OBJECT'
                 WHEN place SIMILAR TO 'geolocation/(latitude|longitude)'
-                    OR place SIMILAR TO 'totals/(items|valueAddedServices|fulfillment)/(total|details/price|details/discount)'
+                    OR place SIMILAR TO 'totals/(items|valueAddedServices|fulfillment)/total'
+                    OR place SIMILAR TO 'totals/(items|valueAddedServices|fulfillment)/details/(price|discount)'
                     OR place SIMILAR TO 'totals/taxes/(total|details/(items|shipping|valueAddedServices)/tax)'
                     THEN 'DOUBLE'
-                WHEN place SIMILAR TO 'launchId|skuId|locale|currency|paymentToken|channel|checkoutId|deviceId|previousEntryId'
+                WHEN place SIMILAR TO 'launchId|skuId|locale|currency|paymentToken|channel'
+                    OR place SIMILAR TO 'checkoutId|deviceId|previousEntryId'
                     OR place SIMILAR TO 'offerId|postpayLink|storeId|retailPickupId|shipping/fulfillmentAnnotation'
                     OR place SIMILAR TO 'invoiceInfo/(type|detail|taxId)|retailPickupPerson/(givenName|familyName)'
-                    OR place SIMILAR TO 'shipping/recipient/((first|altFirst|last|altLast|middle)Name|phoneNumber|email)'
+                    OR place SIMILAR TO 'shipping/recipient/(first|altFirst|last|altLast|middle)Name'
+                    OR place SIMILAR TO 'shipping/recipient/(phoneNumber|email)'
                     OR place SIMILAR TO 'shipping/address/(address[123]|city|state|postalCode|country|county)'
                     OR place SIMILAR TO 'shipping/getBy/(minDate|maxDate)/(dateTime|timezone|precision)'
                     OR place SIMILAR TO 'totals/taxes/details/(items|shipping|valueAddedServices)/type'

@@ -20,6 +20,11 @@ def create_session(name: str, settings: Mapping[str, str] | None = None) -> Spar
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in one process."""
+    return spark.conf.get("spark.master").split("[")[0] == "local"
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and restore the previous ones afterwards."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,10 +46,13 @@ class KeyedTable:
     keys: Sequence[str]
     schema: StructType | None = None
 
-    def read(self, before: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, wanted: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The current rows, or those from before a version.
 
         ``wanted`` restricts them to the given values of some key columns ahead of any shuffle.
+        ``where`` reaches the scan; once true of a key's row, it must stay true of its later versions.
         """
         parts = self._parts(before)
         if not parts and self.schema is None:
@@ -57,6 +60,8 @@ class KeyedTable:
         if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self._load(parts)
+        if where is not None:
+            rows = rows.where(where)
         if wanted is not None:
             rows = matching(rows, wanted)
         if len(parts) > 1:

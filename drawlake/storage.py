@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from drawlake.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -77,7 +79,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if not root:
-        if spark.conf.get("spark.master").split("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="drawlake-")
         spark.conf.set(CHECKPOINT_SETTING, root)

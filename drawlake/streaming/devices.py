@@ -48,7 +48,9 @@ def track_sessions(job: StreamJob, requests: DataFrame, gap_seconds: int = SESSI
 
     def apply(batch: DataFrame, batch_id: int) -> bool:
         fresh = _joined(batch, time_slot(F.col("session_start"), gap_seconds))
-        stored = sessions.read(batch_id, wanted=batch.select("device").distinct())
+        earliest = batch.agg(F.min(F.unix_seconds("session_start"))).first()[0]
+        in_reach = F.col("session_end") >= F.timestamp_seconds(F.lit(earliest) - gap_seconds)
+        stored = sessions.read(batch_id, wanted=batch.select("device").distinct(), where=in_reach)
         marked = fresh.unionByName(stored).withColumn("after_gap", after_gap)
         merged = _joined(marked.withColumn("gaps", F.count_if("after_gap").over(in_order)), F.col("gaps"))
         absorbed = stored.join(merged, key, "left_anti").withColumn("absorbed", F.lit(True))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from drawlake.session import session_settings
+from drawlake.session import is_local, session_settings
 from drawlake.sinks.keyed import KeyedTable
 from drawlake.storage import make_folder, scratch_folder, write_once
 
@@ -21,6 +21,15 @@ STATE_SETTINGS = {
 }
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings for stateful queries on which the session has no opinion of its own."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each shuffle partition opens a store, and Spark's default of 200 is meant for a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in settings.items() if not spark.conf.get(key, None)}
+
+
 def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a query with one batch per ``interval``, or with None until it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -74,9 +83,8 @@ class StreamJob:
 
     def run(self, **writers: DataStreamWriter) -> None:
         """Start one query per writer; unless the job is continuous, wait until they have caught up."""
-        unset = {key: value for key, value in STATE_SETTINGS.items() if not self.spark.conf.get(key, None)}
         try:
-            with session_settings(self.spark, unset):
+            with session_settings(self.spark, _state_settings(self.spark)):
                 for name, writer in writers.items():
                     self.queries.append(start_query(writer, self.path("checkpoints", name), self.interval))
         except BaseException:

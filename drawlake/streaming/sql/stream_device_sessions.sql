@@ -1,6 +1,8 @@
 -- uses: requests
 WITH gaps AS (
-    SELECT *, requested_at > lag(requested_at) OVER (PARTITION BY device ORDER BY requested_at) + INTERVAL 30 MINUTE AS gap
+    SELECT
+        *,
+        requested_at > lag(requested_at) OVER (PARTITION BY device ORDER BY requested_at) + INTERVAL 30 MINUTE AS gap
     FROM requests
     WHERE device IS NOT NULL
 )

@@ -1,6 +1,7 @@
 """Running check statements in DuckDB and comparing their rows with a job's."""
 
 import math
+import re
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
@@ -63,7 +64,7 @@ def final_plan(frame: DataFrame) -> str:
     """Run a DataFrame and return the plan that was executed, without the plans that adaptation replaced."""
     frame.collect()
     kept, skipped_from = [], None
-    for text in frame._jdf.queryExecution().executedPlan().toString().splitlines():
+    for text in re.split(r"\n(?=[ :+])", frame._jdf.queryExecution().executedPlan().toString()):
         depth = len(text) - len(text.lstrip(" :"))
         if skipped_from is None or depth <= skipped_from:
             skipped_from = depth if "== Initial Plan ==" in text else None

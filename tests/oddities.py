@@ -29,11 +29,17 @@ UNREADABLE_EPOCHS = ("", "-1", "1.5", "1e3", " 1", "1\n", "123456789012345", "
 
 
 def _shipping(address: str, postal_code: str = "0", phone: str = "") -> str:
-    return json.dumps({"recipient": {"phoneNumber": phone}, "address": {"address1": address, "postalCode": postal_code}})
+    place = {"address1": address, "postalCode": postal_code}
+    return json.dumps({"recipient": {"phoneNumber": phone}, "address": place})
+
+
+def _totals(total: str) -> str:
+    return '{"items":{"total":' + total + ',"details":{"price":1,"discount":0.99}}}'
 
 
 def _odd_changes() -> list[str | None]:
     amounts = ("0.005", "-0.005", '"10.5"', '"1,5"', "1e30", "1e2", "true", "[1]", "2.675")
+    chains = {"192.0.2.10": " , 192.0.2.10 ,,x", "2001:db8::1": "a,\t2001:db8::1", "a:b": " ", "::1": "x, ::1"}
     won, paid = image(status="WINNER"), image(status="WINNER", paymentStatus="PAID")
     return [
         None,
@@ -76,15 +82,10 @@ def _odd_changes() -> list[str | None]:
             change(f"epoch{n}", f"epoch{n}", creationTimestamp=text, ttl=text, rank=text)
             for n, text in enumerate((*UNREADABLE_EPOCHS, "0", millis(43_199.999), millis(43_200)))
         ],
+        *[change(f"sum{n}", f"sum{n}", totals=_totals(text)) for n, text in enumerate(amounts)],
         *[
-            change(f"sum{n}", f"sum{n}", totals=f'{{"items":{{"total":{text},"details":{{"price":1,"discount":0.99}}}}}}')
-            for n, text in enumerate(amounts)
-        ],
-        *[
-            change(f"hop{n}", f"hop{n}", trueClientIp=ip, forwardedFor=chain, upmId="", shipping=_shipping("ab", phone=ip))
-            for n, (ip, chain) in enumerate(
-                [("192.0.2.10", " , 192.0.2.10 ,,x"), ("2001:db8::1", "a,\t2001:db8::1"), ("a:b", " "), ("::1", "x, ::1")]
-            )
+            change(ip, ip, trueClientIp=ip, forwardedFor=chain, upmId="", shipping=_shipping("ab", phone=ip))
+            for ip, chain in chains.items()
         ],
         *[
             change(
@@ -118,7 +119,8 @@ def _odd_lines() -> list[str | bytes | None]:
         "2025-1-2",
         None,
     )
-    invoice_lists = ([], None, {"type": "A"}, "A", [None], [7, {"taxId": "T", "extra": 1}, [], {"taxId": "T", "type": 3}])
+    mixed = [7, {"taxId": "T", "extra": 1}, [], {"taxId": "T", "type": 3}]
+    invoice_lists = ([], None, {"type": "A"}, "A", [None], mixed)
     return [
         None,
         "",
@@ -163,6 +165,7 @@ def _odd_objects() -> list[tuple[str, str, list[str | None]]]:
     def commit(key: str, action: str = "add") -> str:
         return json.dumps({"path": f"lake://staging/{key}", "action": action})
 
+    sums = ["request_traceid,totals_items_total", "t,0.005", "t,0.01", "u,NaN", ",1"]
     commits = ["v1", "[]", commit(day + "lost.csv.gz"), commit("nowhere"), commit(day + "orphan.csv.gz", "delete")]
     return [
         ("staging", "launch-entries/_spark_metadata/odd", [*commits, commit(day + "empty.csv.gz")]),
@@ -176,7 +179,7 @@ def _odd_objects() -> list[tuple[str, str, list[str | None]]]:
         ("published", day + "headless.csv.gz", [None, "row,without,header"]),
         ("published", day + "wide.csv.gz", ["big,whole", "9223372036854775808, -007 ," + "x," * 90]),
         ("published", gone + "uncommitted.csv.gz", ["id", "y"]),
-        ("published", requests + "sums.csv.gz", ["request_traceid,totals_items_total", "t,0.005", "t,0.01", "u,NaN", ",1"]),
+        ("published", requests + "sums.csv.gz", sums),
     ]
 
 

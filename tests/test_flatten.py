@@ -14,7 +14,7 @@ def structs(members):
     return st.dictionaries(st.sampled_from(["a", "b.c", "d-e", "f`g"]), members, min_size=1).map(lambda d: shape(**d))
 
 
-SCHEMAS = structs(st.recursive(st.just(IntegerType()), lambda inner: structs(inner) | inner.map(ArrayType), max_leaves=3))
+TYPES = st.recursive(st.just(IntegerType()), lambda inner: structs(inner) | inner.map(ArrayType), max_leaves=3)
 
 
 def values(data_type):
@@ -41,7 +41,7 @@ def modelled(value, data_type, path=()):
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(st.data())
 def test_any_schema_flattens_like_the_model(spark, data):
-    schema = data.draw(SCHEMAS)
+    schema = data.draw(structs(TYPES))
     rows = data.draw(st.lists(values(schema), min_size=1, max_size=3))
     flat = flatten(spark.createDataFrame(rows, schema))
     expected = [tuple(part[name] for name in flat.columns) for row in rows for part in modelled(row, schema)]

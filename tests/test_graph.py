@@ -83,5 +83,6 @@ def test_propagation(spark):
     for _ in range(3):
         means = {group: fmean(scores[m] for m, g in memberships if g == group) for _, group in memberships}
         scores = {m: 0.2 * start[m] + 0.8 * fmean(means[g] for n, g in memberships if n == m) for m in start}
-    frame = spark.createDataFrame([(m, g, start[m]) for m, g in memberships], "member string, group string, start double")
+    rows = [(member, group, start[member]) for member, group in memberships]
+    frame = spark.createDataFrame(rows, "member string, group string, start double")
     assert dict(rows_of(propagate(frame, 3, 0.2).select("member", "score"))) == pytest.approx(scores)

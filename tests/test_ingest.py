@@ -88,7 +88,7 @@ def test_each_delivered_file_is_read_once(spark, tmp_path):
 
 def test_any_text_survives_csv(spark, tmp_path):
     texts = [*random_texts(3000), None, "x" * 100_000]
-    payloads = [change(str(n).zfill(4), "k", id=text, userAgent=text, geolocation="end") for n, text in enumerate(texts)]
+    payloads = [change(f"{n:04}", "k", id=text, userAgent=text, geolocation="end") for n, text in enumerate(texts)]
     data_dir = write_tables(tmp_path, entry_changes=change_records(*payloads))
 
     lossless = csv_lossless_round_trip(spark, data_dir).select("sequence_number", "user_agent", "geolocation")
@@ -96,7 +96,7 @@ def test_any_text_survives_csv(spark, tmp_path):
 
     staged = cdc_ingest_stream(spark, data_dir).select("metadata_eventId", "id", "userAgent")
     trimmed = [(text or "").strip() or None for text in texts]
-    assert rows_of(staged) == [(str(n).zfill(4), text, text) for n, text in enumerate(trimmed)]
+    assert rows_of(staged) == [(f"{n:04}", text, text) for n, text in enumerate(trimmed)]
 
 
 def test_amounts_keep_more_digits_than_a_double(spark, tmp_path):

@@ -127,7 +127,8 @@ def test_serving_again_adds_new_days_and_no_leftover(spark, tmp_path):
     entries_lake_to_sql(spark, write_tables(data, entry_changes=change_records(change("1", "a"))), str(work))
     put(work / "staging", folder(2) + "leftover.csv.gz", "leftover")
     write_tables(data, entry_changes=change_records(change("2", "b", creationTimestamp=millis(DAY)), first=1))
-    assert rows_of(entries_lake_to_sql(spark, str(data), str(work)).select("day", "row_count")) == [("02", 1), ("03", 1)]
+    counts = entries_lake_to_sql(spark, str(data), str(work))
+    assert rows_of(counts.select("day", "row_count")) == [("02", 1), ("03", 1)]
     audit = staging_commit_audit(spark, FolderLake(spark, str(work / "staging"), str(work / "published")))
     assert rows_of(audit.drop("object_key")) == [("committed", 1, True), ("committed", 1, True), ("orphan", 1, False)]
 

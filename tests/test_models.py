@@ -35,7 +35,9 @@ def test_classifier_covers_every_account_and_ignores_test_labels(spark, data_dir
     expected = sql_rows(
         data_dir,
         """-- uses: account_features, verdicts
-        SELECT account_id, CASE WHEN is_bot IS NULL THEN 'unlabelled' ELSE if(year(reviewed_at) < 2025, 'train', 'test') END,
+        SELECT
+            account_id,
+            CASE WHEN is_bot IS NULL THEN 'unlabelled' ELSE if(year(reviewed_at) < 2025, 'train', 'test') END,
             is_bot
         FROM account_features LEFT JOIN verdicts USING (account_id)""",
     )
@@ -54,7 +56,7 @@ def test_stream_scores_are_accurate_and_depend_on_the_request_alone(spark, test_
     first = stream_bot_scoring(spark, data_dir, work_dir).collect()
     assert area_under_curve(first) >= 0.65
 
-    twins = log_records(line("one", 0, "someone"), line("two", 0, "another"), line("one"), line("cut", request_body="{"))
+    twins = log_records(line("one", 0, "this"), line("two", 0, "that"), line("one"), line("cut", request_body="{"))
     scores = stream_bot_scoring(spark, write_tables(tmp_path, firewall_log=twins), work_dir)
     by_trace = dict(rows_of(scores.select("trace_id", "bot_score")))
     assert by_trace["one"] == by_trace["two"] and all(0 <= score <= 1 for score in by_trace.values())

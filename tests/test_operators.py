@@ -32,22 +32,24 @@ def test_sliced_windows_equal_plain_ones(events, width):
     arguments, value = (events, ["key"], ["time", "id"], F.floor(F.col("time") / width)), F.col("value")
     linked = with_previous(*arguments, ["id"]).select("id", "previous.id")
     assert rows_of(linked) == rows_of(events.select("id", F.lag("id").over(by_key)))
-    for operator, aggregate, column in (with_running_sum, F.sum, value), (with_running_max, F.max, F.when(value > 80, value)):
+    mostly_null = F.when(value > 80, value)
+    for operator, aggregate, column in (with_running_sum, F.sum, value), (with_running_max, F.max, mostly_null):
         plain = events.select("*", aggregate(column).over(by_key), aggregate(column).over(Window.partitionBy("key")))
         assert rows_of(operator(*arguments, column)) == rows_of(plain)
 
 
-def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark):
+def test_a_hot_key_is_split_even_between_two_aggregates(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     rows = spark.range(0, 60_000, numPartitions=8).withColumn("key", F.expr("if(id % 20 > 0, 0, id)"))
     sizes = rows.groupBy("key").count()
     with session_settings(spark, settings):
-        assert "skew=true" not in final_plan(rows.join(sizes, "key").agg(F.sum(F.col("id") + F.col("count"))))
-        assert "skew=true" in final_plan(skew_join(rows, sizes, ["key"]).agg(F.sum(F.col("id") + F.col("count"))))
+        assert "skew=true" not in final_plan(rows.join(sizes, "key").groupBy("key").sum("id", "count"))
+        assert "skew=true" in final_plan(skew_join(rows, sizes, ["key"]).groupBy("key").sum("id", "count"))
 
 
 def test_nearby_counts_include_both_ends(spark):
@@ -79,7 +81,9 @@ def test_recurring_pairs_are_the_same_on_every_route(spark, crowd, busy):
     for (a, occasion, place, time), (b, *where, other_time) in combinations(sorted(visits), 2):
         if a != b and [occasion, place] == where and abs(time - other_time) <= 5:
             met[a, b].append((occasion, abs(time - other_time)))
-    expected = [(*pair, len(dict(gaps)), min(gap for _, gap in gaps)) for pair, gaps in met.items() if len(dict(gaps)) > 1]
+    expected = [
+        (*pair, len(dict(gaps)), min(gap for _, gap in gaps)) for pair, gaps in met.items() if len(dict(gaps)) > 1
+    ]
     frame = spark.createDataFrame(visits, "actor string, occasion int, place string, time long")
     assert len(expected) > 50
     assert rows_of(recurring_pairs(frame, 5, crowd, busy)) == in_order(expected)
@@ -103,14 +107,16 @@ def texts():
         cut = chance.randrange(len(text) + 1)
         return text[:cut] + chance.choice(["", "a", "xy"]) + text[cut + chance.randrange(2) :]
 
-    return [(chance.choice(["hot"] * 4 + ["x", None]), altered(chance.choice(stems))) for _ in range(600)] + [("x", None)]
+    blocks = ["hot"] * 4 + ["x", None]
+    return [(chance.choice(blocks), altered(chance.choice(stems))) for _ in range(600)] + [("x", None)]
 
 
 @pytest.mark.parametrize(("threshold", "crowd"), [(0.6, 2000), (0.3, 2000), (0.6, 1), (0.5, 6)])
 def test_similarity_join_misses_nothing(spark, texts, threshold, crowd):
     expected = _similar_by_brute_force(texts, threshold)
     assert any(similarity == threshold for *_, similarity in expected)
-    assert rows_of(similar_pairs(spark.createDataFrame(texts, "block string, text string"), threshold, crowd)) == expected
+    frame = spark.createDataFrame(texts, "block string, text string")
+    assert rows_of(similar_pairs(frame, threshold, crowd)) == expected
 
 
 def test_inference_follows_all_values_of_a_path(spark):

@@ -6,12 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from drawlake.checksql import statement
+from drawlake.sources.tables import stream_table
 from drawlake.streaming.clean import change_feed
 from drawlake.streaming.entries import track_entries
 from drawlake.streaming.job import StreamJob
 from drawlake.streaming.monitors import CHANGE_FIELDS, start_monitors
 from drawlake.streaming.traffic import stream_flagged_requests
-from drawlake.sources.tables import stream_table
 from tests.comparison import assert_matches_sql, rows_of
 from tests.samples import add_file, at, change, change_records, line, log_records, write_tables
 
@@ -72,8 +72,11 @@ def monitored(spark, test_data, tmp_path_factory):
     """The data folder and tables after three runs, with generated records in scrambled order and a replay."""
     data, work = tmp_path_factory.mktemp("feeds"), tmp_path_factory.mktemp("monitors")
     for number, (changes, lines) in enumerate(INSTALMENTS):
-        first = 100 * number
-        write_tables(data, entry_changes=change_records(*changes, first=first), firewall_log=log_records(*lines, first=first))
+        write_tables(
+            data,
+            entry_changes=change_records(*changes, first=100 * number),
+            firewall_log=log_records(*lines, first=100 * number),
+        )
         for name in ("entry_changes", "firewall_log"):
             add_file(data, name, pq.read_table(test_data / "sf0.01" / f"{name}.parquet")[number :: len(INSTALMENTS)])
         streams = [stream_table(spark, str(data), name) for name in ("entry_changes", "firewall_log")]
