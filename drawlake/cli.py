@@ -1,6 +1,5 @@
 """The command line: long-running ingestion and monitoring, lake upkeep, and any job by name."""
 
-import argparse
 import inspect
 import logging
 import typing
@@ -11,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from drawlake.functions.logfields import full_value, short_value
 from drawlake.ingest import changes, deliveries, firewall
 from drawlake.jobs import Job, find_jobs
 from drawlake.lake.catalog import LakeCatalog
@@ -27,6 +27,7 @@ from drawlake.streaming.job import StreamJob
 from drawlake.streaming.monitors import start_monitors
 
 DATA_DIR_HELP = "folder of the input tables, each named <table>.parquet"
+KEEP_DELETES_HELP = "fill a delete from its old image, so that it reaches a dated partition"
 
 
 def _require(args: Namespace, *names: str) -> None:
@@ -61,7 +62,8 @@ def _log_records(spark: SparkSession, args: Namespace) -> DataFrame:
 def ingest_changes(spark: SparkSession, args: Namespace) -> None:
     """Stream change records into launch-entries/ of the staging zone."""
     records = _change_records(spark, args)
-    changes.ingest_changes(records, args.job_name, args.temp_dir, args.output_dir, args.interval).awaitTermination()
+    locations = args.job_name, args.temp_dir, args.output_dir
+    changes.ingest_changes(records, *locations, args.interval, args.keep_deletes).awaitTermination()
 
 
 def ingest_log(spark: SparkSession, args: Namespace) -> None:
@@ -69,7 +71,8 @@ def ingest_log(spark: SparkSession, args: Namespace) -> None:
     records = _log_records(spark, args)
     if args.from_latest and not args.topic:
         records = firewall.without_backlog(records, read_table(spark, args.data_dir, "firewall_log"), args.checkpoint)
-    firewall.ingest_log(records, args.output, args.checkpoint, args.interval, args.account_header).awaitTermination()
+    log_format = firewall.LogFormat(args.account_header, full_value if args.strict else short_value)
+    firewall.ingest_log(records, args.output, args.checkpoint, args.interval, log_format).awaitTermination()
 
 
 def ingest_files(spark: SparkSession, args: Namespace) -> None:
@@ -180,7 +183,7 @@ def _add_feeds(parser: ArgumentParser, stream: bool = False, topic: bool = False
 
 def build_parser() -> ArgumentParser:
     """The parser of all commands. Each takes its help from the function that it runs."""
-    parser = argparse.ArgumentParser(prog="drawlake", description=__doc__)
+    parser = ArgumentParser(prog="drawlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def described(parsers, name: str, function: Callable) -> ArgumentParser:
@@ -195,18 +198,20 @@ def build_parser() -> ArgumentParser:
         return subparser
 
     changes_parser = command(ingest_changes, "--job-name", "--temp-dir", "--output-dir")
+    changes_parser.add_argument("--keep-deletes", action="store_true", help=KEEP_DELETES_HELP)
     _add_feeds(changes_parser, stream=True)
     _add_pace(changes_parser, changes.BATCH_INTERVAL)
 
     log_parser = command(ingest_log, "--output", "--checkpoint")
     log_parser.add_argument("--from-latest", action="store_true", help="skip a stored log's backlog on the first run")
     log_parser.add_argument("--account-header", default=firewall.ACCOUNT_HEADER, help="default: %(default)s")
+    log_parser.add_argument("--strict", action="store_true", help="keep brackets inside values, and match whole keys")
     _add_feeds(log_parser, topic=True)
     _add_pace(log_parser, firewall.BATCH_INTERVAL)
 
     _add_pace(command(ingest_files, "--input", "--output", "--checkpoint"), changes.BATCH_INTERVAL)
     command(archive, "--data-dir", "--archive")
-    command(replay, "--archive", "--output").add_argument("--keep-deletes", action="store_true")
+    command(replay, "--archive", "--output").add_argument("--keep-deletes", action="store_true", help=KEEP_DELETES_HELP)
     command(backfill, "--archive", "--published", "--first-day", "--last-day")
     command(publish, "--staging", "--published").add_argument("--committed-only", action="store_true")
     command(catalog, "--published", "--database")

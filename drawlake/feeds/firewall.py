@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType, VariantType
 
 from drawlake.functions.documents import narrowed, parse_object, shape
-from drawlake.functions.logfields import full_value, log_line, short_value
+from drawlake.functions.logfields import Reading, full_value, log_line, short_value
 from drawlake.functions.text import null_if_empty
 from drawlake.functions.times import from_iso_instant
 from drawlake.operators.ordered import first_per_key
@@ -102,7 +102,7 @@ class LineField(NamedTuple):
 
     key: str
     convert: Callable[[Column], Column] = null_if_empty
-    reading: Callable[[Column, str], Column] = short_value
+    reading: Reading = short_value
 
 
 LINE_FIELDS = {
@@ -136,22 +136,20 @@ def with_line(records: DataFrame) -> DataFrame:
     return records.withColumn("line", log_line(F.col("value")))
 
 
-def log_fields(
-    keys: Iterable[str] = LOG_KEYS, reading: Callable[[Column, str], Column] = short_value
-) -> dict[str, Column]:
+def log_fields(keys: Iterable[str] = LOG_KEYS, reading: Reading = short_value) -> dict[str, Column]:
     """The value of each key in the column ``line``."""
     return {key: reading(F.col("line"), key) for key in keys}
 
 
-def is_entry_line() -> Column:
+def is_entry_line(reading: Reading = short_value) -> Column:
     """Whether ``line`` posts to the entries endpoint. Case matters."""
-    method, path = log_fields(["request_method", "request_path"]).values()
+    method, path = log_fields(["request_method", "request_path"], reading).values()
     return (method == ENTRY_METHOD) & path.startswith(ENTRY_PATH)
 
 
-def entry_lines(records: DataFrame) -> DataFrame:
+def entry_lines(records: DataFrame, reading: Reading = short_value) -> DataFrame:
     """The records that are entry lines, with ``line`` added. Works on streams."""
-    marked = with_computed(with_line(records), _is_entry=is_entry_line())
+    marked = with_computed(with_line(records), _is_entry=is_entry_line(reading))
     return marked.where("_is_entry").drop("_is_entry")
 
 

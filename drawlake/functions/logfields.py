@@ -1,12 +1,16 @@
 """Two readings of a ``key(value), key(value), ...`` log line."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from drawlake.functions.text import delete_characters
 
+# A way to read the value of a key from a line.
+Reading = Callable[[Column, str], Column]
+
 # A look-behind needs a bound on its length. No text in a Spark row comes near this one.
 _LONGEST_LINE = 2_000_000_000
 

@@ -73,6 +73,7 @@ def ingest_changes(
     temp_dir: str,
     output_dir: str,
     interval: str | None = BATCH_INTERVAL,
+    keep_deletes: bool = False,
 ) -> StreamingQuery:
     """Start appending a stream of change records to the staging zone ``output_dir``.
 
@@ -82,7 +83,7 @@ def ingest_changes(
     for name, value in {"job_name": job_name, "temp_dir": temp_dir, "output_dir": output_dir}.items():
         if not value:
             raise ValueError(f"{name} is required")
-    writer = day_appender(flatten_changes(records), LAUNCH_ENTRIES.location(output_dir))
+    writer = day_appender(flatten_changes(records, keep_deletes), LAUNCH_ENTRIES.location(output_dir))
     return start_query(writer, posixpath.join(temp_dir, job_name, "checkpoint"), interval)
 
 

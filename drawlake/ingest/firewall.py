@@ -5,6 +5,7 @@ line's time field names, whatever its offset; lines without one go to the null p
 """
 
 import posixpath
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from drawlake.feeds.firewall import (
     log_fields,
     parse_body,
 )
+from drawlake.functions.logfields import Reading, short_value
 from drawlake.functions.times import date_parts, written_date
 from drawlake.lake.layout import WAF_ENTRIES
 from drawlake.operators.flatten import flatten
@@ -33,9 +35,20 @@ from drawlake.streaming.job import start_query
 BATCH_INTERVAL = "0 seconds"
 
 
-def parse_entry_lines(records: DataFrame, account_header: str = ACCOUNT_HEADER) -> DataFrame:
+class LogFormat(NamedTuple):
+    """The request header that names the account, and how values are read from a line."""
+
+    account_header: str = ACCOUNT_HEADER
+    reading: Reading = short_value
+
+
+DEFAULT_FORMAT = LogFormat()
+
+
+def parse_entry_lines(records: DataFrame, log_format: LogFormat = DEFAULT_FORMAT) -> DataFrame:
     """One nested row per entry line: its body's members, device, account and the raw fields."""
-    fields = entry_lines(records.select("value")).withColumns(log_fields())
+    account_header, reading = log_format
+    fields = entry_lines(records.select("value"), reading).withColumns(log_fields(reading=reading))
     parsed = fields.withColumns(
         {
             "body": parse_body(F.col("request_body")),
@@ -46,9 +59,9 @@ def parse_entry_lines(records: DataFrame, account_header: str = ACCOUNT_HEADER)
     return parsed.select("body.*", DEVICE_KEY, quoted(account_header), *LOG_KEYS)
 
 
-def flatten_entry_lines(records: DataFrame, account_header: str = ACCOUNT_HEADER) -> DataFrame:
+def flatten_entry_lines(records: DataFrame, log_format: LogFormat = DEFAULT_FORMAT) -> DataFrame:
     """The flat rows of the entry lines in the column ``value``. Works on streams."""
-    flat = flatten(parse_entry_lines(records, account_header))
+    flat = flatten(parse_entry_lines(records, log_format))
     return flat.select("*", *date_parts(written_date(F.col("time"))))
 
 
@@ -57,14 +70,14 @@ def ingest_log(
     output: str,
     checkpoint: str,
     interval: str | None = BATCH_INTERVAL,
-    account_header: str = ACCOUNT_HEADER,
+    log_format: LogFormat = DEFAULT_FORMAT,
 ) -> StreamingQuery:
     """Start appending the entry lines of a stream of log records to the table folder ``output``.
 
     Starting again with the same checkpoint resumes without losing or repeating a row. With
     ``interval`` None it stops once caught up.
     """
-    return start_query(day_appender(flatten_entry_lines(records, account_header), output), checkpoint, interval)
+    return start_query(day_appender(flatten_entry_lines(records, log_format), output), checkpoint, interval)
 
 
 def without_backlog(records: DataFrame, stored: DataFrame, checkpoint: str) -> DataFrame:

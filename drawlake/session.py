@@ -1,5 +1,6 @@
 """Creating a session, and changing its settings for the length of one block."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -13,6 +14,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Settings belong to the whole session, so threads take turns at changing them.
+_SETTINGS_LOCK = threading.RLock()
+
 
 def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the settings that suit these jobs. No result depends on them."""
@@ -28,14 +32,15 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside the block and restore the previous ones afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    with _SETTINGS_LOCK:
+        previous = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

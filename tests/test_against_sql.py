@@ -1,5 +1,7 @@
 """Every job that a plain SQL statement can describe returns exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from drawlake.checksql import has_statement, statement
@@ -9,6 +11,19 @@ from tests.comparison import assert_matches_sql
 JOBS = {name: job for name, job in find_jobs().items() if has_statement(name)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, a few at a time. On small tables one job alone keeps one core busy."""
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement(name))
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement(name))
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -7,10 +7,11 @@ from decimal import Decimal
 
 import pytest
 
+from drawlake.functions.logfields import full_value
 from drawlake.ingest.changes import cdc_ingest_stream, flatten_changes, ingest_changes
 from drawlake.ingest.deliveries import file_delivery_ingest_stream
 from drawlake.ingest.extracts import cdc_totals_decimal, csv_lossless_round_trip
-from drawlake.ingest.firewall import flatten_entry_lines, read_staged_log, stage_log
+from drawlake.ingest.firewall import LogFormat, flatten_entry_lines, read_staged_log, stage_log
 from drawlake.lake.layout import LAUNCH_ENTRIES, NULL_PARTITION, WAF_ENTRIES
 from drawlake.sources.connectors import ChangeStream, LogTopic
 from drawlake.sources.files import read_csv_inferred, read_json_inferred
@@ -71,11 +72,12 @@ def test_starting_from_the_latest_position_applies_to_the_first_run_only(spark,
     assert rows_of(staged.select("request_traceid", "day")) == [("new", "02"), ("new", "02"), ("tied", "01")]
 
 
-def test_flat_lines_have_the_tables_columns_under_any_account_header(spark, tmp_path):
-    data_dir = write_tables(tmp_path, firewall_log=log_records(line("t", request_header='{"x-member":"m"}')))
-    records = read_table(spark, data_dir, "firewall_log")
+def test_flat_lines_have_the_tables_columns_in_any_log_format(spark, tmp_path):
+    payload = line("t", request_header='{"x-member":"m"}', body={"launchId": "a (b)"})
+    records = read_table(spark, write_tables(tmp_path, firewall_log=log_records(payload)), "firewall_log")
     assert flatten_entry_lines(records).columns == WAF_ENTRIES.schema.names
-    assert flatten_entry_lines(records, "x-member").first()[WAF_ENTRIES.position("x-user-id") - 1] == "m"
+    row = flatten_entry_lines(records, LogFormat("x-member", full_value)).first()
+    assert (row.launchId, row[WAF_ENTRIES.position("x-user-id") - 1]) == ("a (b)", "m")
 
 
 def test_each_delivered_file_is_read_once(spark, tmp_path):
