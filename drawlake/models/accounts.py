@@ -1,6 +1,7 @@
 """Models of whole accounts: a bot classifier, and behaviour groups found without labels."""
 
 import logging
+import math
 import posixpath
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -8,14 +9,17 @@ from datetime import UTC, datetime
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawlake.feeds.changes import read_entries
 from drawlake.feeds.firewall import read_requests
 from drawlake.feeds.reviews import read_verdicts
+from drawlake.functions.times import millis_between
 from drawlake.models import logistic
+from drawlake.models.clients import product_name
 from drawlake.operators.joins import skew_join
+from drawlake.operators.projection import labelled
 from drawlake.plans.correlation import ENTRY_FIELDS, REQUEST_FIELDS, account_profiles, entry_activity, request_activity
 from drawlake.sources.tables import read_table
 from drawlake.storage import materialize, scratch_folder, store
@@ -27,27 +31,54 @@ CUT_OFF = datetime(2025, 1, 1, tzinfo=UTC)
 REQUEST_COUNTS = ("request_count", "entry_request_count", "refused_count", "ip_count", "device_count")
 ENTRY_COUNTS = ("entry_count", "launch_count", "win_count", "rejected_count")
 
+# How many accounts use one device or address. A pair is a household and a multitude is a gateway,
+# so sharing is not suspicious in proportion to its size and each band gets a weight of its own.
+CROWDS = {"pair": (2, 2), "handful": (3, 15), "dozens": (16, 63), "multitude": (64, math.inf)}
 
-def _device_sharing(requests: DataFrame) -> DataFrame:
-    """Per account, the most other accounts that any of its devices has seen."""
-    uses = requests.select("account_id", "device").dropna().distinct()
-    crowds = skew_join(uses, uses.groupBy("device").count(), ["device"])
-    return crowds.groupBy("account_id").agg((F.max("count") - 1).alias("sharer_count"))
+
+def _sharing(requests: DataFrame) -> DataFrame:
+    """Per account, the share of its requests that come from a device or address with each size of crowd."""
+    kinds = {kind: F.col(kind) for kind in ("device", "ip")}
+    used = requests.select("account_id", F.inline(labelled(**kinds))).dropna()
+    uses = used.groupBy("account_id", "kind", "value").agg(F.count("*").alias("requests"))
+    crowds = uses.groupBy("kind", "value").agg(F.count("*").alias("crowd"))
+
+    def share(kind: str, size: tuple[float, float]) -> Column:
+        requests_of_kind = F.when(F.col("kind") == kind, F.col("requests"))
+        return F.sum(F.when(F.col("crowd").between(*size), requests_of_kind)) / F.sum(requests_of_kind)
+
+    return (
+        skew_join(uses, crowds, ["kind", "value"])
+        .groupBy("account_id")
+        .agg(*[share(kind, size).alias(f"{kind}_of_{name}") for kind in kinds for name, size in CROWDS.items()])
+    )
+
+
+def _entry_habits(entries: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per account, how promptly after the opening it enters on average, and with which client."""
+    delay = F.abs(millis_between(F.col("opens_at"), F.col("created_at"))) / 1000
+    return (
+        entries.join(calendar, "launch_id", "left")
+        .groupBy("account_id")
+        .agg(
+            F.avg(F.exp(-delay / 10)).alias("enters_within_seconds"),
+            F.avg(F.exp(-delay / 100)).alias("enters_within_minutes"),
+            F.max(product_name(F.col("user_agent"))).alias("client"),
+        )
+    )
 
 
 def behaviour(requests: DataFrame, entries: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row of model features per account of either feed. No feature looks at a review."""
-    requested = request_activity(requests).join(_device_sharing(requests), "account_id", "left")
-    fastest = F.col("fastest_entry_ms")
-    return account_profiles(requested, entry_activity(entries, calendar)).select(
+    volumes = account_profiles(request_activity(requests), entry_activity(entries, calendar)).select(
         "account_id",
-        *[F.log1p(name).alias(name) for name in (*REQUEST_COUNTS, *ENTRY_COUNTS, "sharer_count")],
+        *[F.log1p(name).alias(name) for name in (*REQUEST_COUNTS, *ENTRY_COUNTS)],
         F.try_divide("entry_request_count", "request_count").alias("submission_share"),
         F.try_divide("refused_count", "request_count").alias("refused_share"),
         F.try_divide("rejected_count", "entry_count").alias("rejected_share"),
-        F.exp(-fastest / 10_000).alias("entered_within_seconds"),
-        F.exp(-fastest / 60_000).alias("entered_within_a_minute"),
     )
+    shared = volumes.join(_sharing(requests), "account_id", "left")
+    return shared.join(_entry_habits(entries, calendar), "account_id", "left")
 
 
 def bot_classifier(
@@ -62,7 +93,7 @@ def bot_classifier(
     split = F.when(reviewed_at < cut_off, "train").when(reviewed_at >= cut_off, "test").otherwise("unlabelled")
     accounts = behaviour(
         read_requests(spark, data_dir, *REQUEST_FIELDS),
-        read_entries(spark, data_dir, *ENTRY_FIELDS),
+        read_entries(spark, data_dir, *ENTRY_FIELDS, "user_agent"),
         read_table(spark, data_dir, "launch_calendar"),
     )
     features = accounts.columns[1:]

@@ -9,8 +9,8 @@ from drawlake.functions.text import digest
 from drawlake.operators.joins import skew_join
 from drawlake.storage import materialize
 
-# A word belongs to a family's name if at least this share of the product's strings hold it.
-CORE_SHARE = 0.2
+# A word belongs to a family's name if at least this share of the product's sightings hold it.
+CORE_SHARE = 0.15
 # A family is rare if it has less than this share of all sightings.
 RARE_SHARE = 0.01
 
@@ -29,7 +29,7 @@ def product_name(user_agent: Column) -> Column:
 def learn_families(sightings: DataFrame) -> DataFrame:
     """One row per distinct ``user_agent`` with its counts, its learned ``family`` and that family's share.
 
-    No list of clients is needed. Among the strings that name one product, a word that many of them
+    No list of clients is needed. Among the sightings of one product, a word that many of them
     hold describes the client, such as its platform; one that few hold is a device name or padding.
     A family is the product with the descriptive words that a string has, so a script that only
     borrows a known product's name falls into a small family of its own.
@@ -41,10 +41,11 @@ def learn_families(sightings: DataFrame) -> DataFrame:
         .withColumns({"agent_id": digest(F.col("user_agent")), "product": product_name(F.col("user_agent"))}),
         "user-agents",
     )
-    words = agents.select("agent_id", "product", F.explode(words_of(F.col("user_agent"))).alias("word"))
-    strings = agents.groupBy("product").agg(F.count("*").alias("strings"))
-    core = skew_join(words.groupBy("product", "word").count(), strings, ["product"]).where(
-        (F.col("count") >= CORE_SHARE * F.col("strings")) & (F.col("word") != F.col("product"))
+    seen = F.sum(F.col("request_count") + F.col("entry_count"))
+    words = agents.withColumn("word", F.explode(words_of(F.col("user_agent"))))
+    products = agents.groupBy("product").agg(seen.alias("product_seen"))
+    core = skew_join(words.groupBy("product", "word").agg(seen.alias("seen")), products, ["product"]).where(
+        (F.col("seen") >= CORE_SHARE * F.col("product_seen")) & (F.col("word") != F.col("product"))
     )
     described = (
         skew_join(words, core, ["product", "word"], "left_semi")
@@ -52,7 +53,6 @@ def learn_families(sightings: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("word")).alias("words"))
     )
     named = agents.join(described, "agent_id", "left").withColumn("family", F.concat_ws(" ", "product", "words"))
-    seen = F.sum(F.col("request_count") + F.col("entry_count"))
     families = named.groupBy("family").agg(F.count("*").alias("family_variants"), seen.alias("seen"))
     share = F.col("seen") / agents.agg(seen).scalar()
     return skew_join(named, families.withColumn("family_share", share), ["family"]).select(
