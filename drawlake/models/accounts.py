@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from drawlake.feeds.changes import read_entries
 from drawlake.feeds.firewall import read_requests
 from drawlake.feeds.reviews import read_verdicts
+from drawlake.functions.text import digits_of
 from drawlake.functions.times import millis_between
 from drawlake.models import logistic
 from drawlake.models.clients import product_name
 from drawlake.operators.joins import skew_join
 from drawlake.operators.projection import labelled
-from drawlake.plans.correlation import ENTRY_FIELDS, REQUEST_FIELDS, account_profiles, entry_activity, request_activity
+from drawlake.plans.correlation import ENTRY_FIELDS, REQUEST_FIELDS, request_activity
 from drawlake.sources.tables import read_table
 from drawlake.storage import materialize, scratch_folder, store
 
@@ -29,56 +30,58 @@ logger = logging.getLogger(__name__)
 CUT_OFF = datetime(2025, 1, 1, tzinfo=UTC)
 
 REQUEST_COUNTS = ("request_count", "entry_request_count", "refused_count", "ip_count", "device_count")
-ENTRY_COUNTS = ("entry_count", "launch_count", "win_count", "rejected_count")
 
-# How many accounts use one device or address. A pair is a household and a multitude is a gateway,
+# How many accounts use one identifier. A pair is a household and a multitude is a gateway,
 # so sharing is not suspicious in proportion to its size and each band gets a weight of its own.
 CROWDS = {"pair": (2, 2), "handful": (3, 15), "dozens": (16, 63), "multitude": (64, math.inf)}
 
 
-def _sharing(requests: DataFrame) -> DataFrame:
-    """Per account, the share of its requests that come from a device or address with each size of crowd."""
-    kinds = {kind: F.col(kind) for kind in ("device", "ip")}
-    used = requests.select("account_id", F.inline(labelled(**kinds))).dropna()
-    uses = used.groupBy("account_id", "kind", "value").agg(F.count("*").alias("requests"))
+def _sharing(requests: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per account, how much of its use of devices, addresses and phones is shared with each size of crowd."""
+    sent = {kind: F.col(kind) for kind in ("device", "ip")}
+    given = {"phone": digits_of(F.col("shipping.recipient.phoneNumber"))}
+    uses = (
+        requests.select("account_id", F.inline(labelled(**sent)))
+        .union(entries.select("account_id", F.inline(labelled(**given))))
+        .dropna()
+        .groupBy("account_id", "kind", "value")
+        .agg(F.count("*").alias("uses"))
+    )
     crowds = uses.groupBy("kind", "value").agg(F.count("*").alias("crowd"))
 
     def share(kind: str, size: tuple[float, float]) -> Column:
-        requests_of_kind = F.when(F.col("kind") == kind, F.col("requests"))
-        return F.sum(F.when(F.col("crowd").between(*size), requests_of_kind)) / F.sum(requests_of_kind)
+        uses_of_kind = F.when(F.col("kind") == kind, F.col("uses"))
+        return F.sum(F.when(F.col("crowd").between(*size), uses_of_kind)) / F.sum(uses_of_kind)
+
+    shares = [share(kind, size).alias(f"{kind}_of_{name}") for kind in sent | given for name, size in CROWDS.items()]
+    return skew_join(uses, crowds, ["kind", "value"]).groupBy("account_id").agg(*shares)
 
-    return (
-        skew_join(uses, crowds, ["kind", "value"])
-        .groupBy("account_id")
-        .agg(*[share(kind, size).alias(f"{kind}_of_{name}") for kind in kinds for name, size in CROWDS.items()])
-    )
 
+def _share_of(condition: Column) -> Column:
+    return F.avg(condition.cast("double"))
 
-def _entry_habits(entries: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per account, how promptly after the opening it enters on average, and with which client."""
+
+def behaviour(requests: DataFrame, entries: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row of model features per account of either feed. No feature looks at a review."""
+    requesting = requests.groupBy("account_id").agg(
+        F.log1p(F.count("*")).alias("request_volume"),
+        _share_of(F.col("is_entry")).alias("submission_share"),
+        _share_of(F.col("refused")).alias("refused_share"),
+    )
     delay = F.abs(millis_between(F.col("opens_at"), F.col("created_at"))) / 1000
-    return (
+    entering = (
         entries.join(calendar, "launch_id", "left")
         .groupBy("account_id")
         .agg(
+            F.log1p(F.count("*")).alias("entry_volume"),
+            _share_of(F.col("status") == "REJECTED").alias("rejected_share"),
             F.avg(F.exp(-delay / 10)).alias("enters_within_seconds"),
             F.avg(F.exp(-delay / 100)).alias("enters_within_minutes"),
             F.max(product_name(F.col("user_agent"))).alias("client"),
         )
     )
-
-
-def behaviour(requests: DataFrame, entries: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row of model features per account of either feed. No feature looks at a review."""
-    volumes = account_profiles(request_activity(requests), entry_activity(entries, calendar)).select(
-        "account_id",
-        *[F.log1p(name).alias(name) for name in (*REQUEST_COUNTS, *ENTRY_COUNTS)],
-        F.try_divide("entry_request_count", "request_count").alias("submission_share"),
-        F.try_divide("refused_count", "request_count").alias("refused_share"),
-        F.try_divide("rejected_count", "entry_count").alias("rejected_share"),
-    )
-    shared = volumes.join(_sharing(requests), "account_id", "left")
-    return shared.join(_entry_habits(entries, calendar), "account_id", "left")
+    habits = requesting.join(entering, "account_id", "full").where(F.col("account_id").isNotNull())
+    return habits.join(_sharing(requests, entries), "account_id", "left")
 
 
 def bot_classifier(
@@ -93,7 +96,7 @@ def bot_classifier(
     split = F.when(reviewed_at < cut_off, "train").when(reviewed_at >= cut_off, "test").otherwise("unlabelled")
     accounts = behaviour(
         read_requests(spark, data_dir, *REQUEST_FIELDS),
-        read_entries(spark, data_dir, *ENTRY_FIELDS, "user_agent"),
+        read_entries(spark, data_dir, *ENTRY_FIELDS, "user_agent", "shipping"),
         read_table(spark, data_dir, "launch_calendar"),
     )
     features = accounts.columns[1:]
