@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from drawlake.functions.logfields import full_value, short_value
 from drawlake.ingest import changes, deliveries, firewall
 from drawlake.jobs import Job, find_jobs
-from drawlake.lake.catalog import LakeCatalog
+from drawlake.lake.catalog import LakeCatalog, refresh_catalog
 from drawlake.lake.inventory import FolderLake
-from drawlake.lake.layout import LAUNCH_ENTRIES, TABLES
+from drawlake.lake.layout import LAUNCH_ENTRIES
 from drawlake.lake.publish import sync_folders
 from drawlake.lake.rewrites import backfill_days
 from drawlake.session import create_session
@@ -26,6 +26,8 @@ from drawlake.sources.tables import read_table, stream_table
 from drawlake.streaming.job import StreamJob
 from drawlake.streaming.monitors import start_monitors
 
+SHOWN_ROWS = 100
+
 DATA_DIR_HELP = "folder of the input tables, each named <table>.parquet"
 KEEP_DELETES_HELP = "fill a delete from its old image, so that it reaches a dated partition"
 
@@ -94,7 +96,8 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Replace a range of days of the published launch_entries table from an archive."""
     records, table_dir = read_lines(spark, args.archive, "data"), LAUNCH_ENTRIES.location(args.published)
-    backfill_days(records, table_dir, args.first_day, args.last_day).where("backfilled").show(truncate=False)
+    report = backfill_days(records, table_dir, args.first_day, args.last_day)
+    report.where("backfilled").show(SHOWN_ROWS, truncate=False)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -104,11 +107,9 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def catalog(spark: SparkSession, args: Namespace) -> None:
-    """Declare both external tables over the published zone and register their partitions."""
-    database = LakeCatalog(spark, args.published, args.database)
-    for table in TABLES.values():
-        database.declare(table)
-        database.discover(table)
+    """Declare both external tables, register new partitions, and show vanished ones and schema drift."""
+    for report in refresh_catalog(LakeCatalog(spark, args.published, args.database)):
+        report.show(SHOWN_ROWS, truncate=False)
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
@@ -128,7 +129,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(truncate=40)
+        result.show(SHOWN_ROWS, truncate=40)
 
 
 def _options(job: Job) -> list[inspect.Parameter]:

@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Iterable
+from functools import reduce
 from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from drawlake.dialects import LAKE_CSV
 from drawlake.functions.csvcells import cell_at, header_names
 from drawlake.functions.documents import shape
 from drawlake.functions.times import DATE_PARTS
-from drawlake.lake.inventory import Lake, open_lake
-from drawlake.lake.layout import PUBLISHED, TABLES, LakeTable, is_partition, partition_values, table_of
+from drawlake.lake.inventory import FolderLake, Lake, open_lake
+from drawlake.lake.layout import NULL_PARTITION, PUBLISHED, TABLES, LakeTable, is_partition, partition_values, table_of
 from drawlake.lake.replacements import released_folders
 from drawlake.operators.projection import quoted
 from drawlake.sources.tables import read_table
@@ -83,6 +84,20 @@ class LakeCatalog:
         self.follow_releases(table)
         self.spark.catalog.refreshTable(self.name(table))
 
+    def partitions(self, table: LakeTable) -> DataFrame:
+        """The table's registered partitions, in the form that ``crawl`` takes."""
+        shown = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}")
+        folder = F.concat(F.lit(table.root), F.replace("partition", F.lit("=null"), F.lit(f"={NULL_PARTITION}")))
+        return shown.select(F.concat(folder, F.lit("/")).alias("folder"), F.lit(table.name).alias("table_name"))
+
+    def columns(self, table: LakeTable) -> DataFrame:
+        """The table's declared columns, in the form that ``schema_drift`` takes."""
+        names = self.spark.table(self.name(table)).columns
+        return self.spark.createDataFrame(
+            [(table.name, number, name, name in DATE_PARTS) for number, name in enumerate(names, 1)],
+            "table_name string, column_no bigint, column_name string, is_partition_key boolean",
+        )
+
 
 def file_columns(declared: DataFrame) -> DataFrame:
     """The declared columns that files hold, which leaves out the partition keys."""
@@ -174,3 +189,17 @@ def catalog_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     The tables bind cells by position, so such drift otherwise goes unnoticed.
     """
     return schema_drift(open_lake(spark, data_dir), read_table(spark, data_dir, "catalog_columns"))
+
+
+def refresh_catalog(catalog: LakeCatalog) -> tuple[DataFrame, DataFrame]:
+    """Declare both tables and register what the published folder holds now.
+
+    Returns what needs a person's attention: the partitions that have vanished, and the schema drift.
+    """
+    for table in TABLES.values():
+        catalog.declare(table)
+        catalog.discover(table)
+    lake = FolderLake(catalog.spark, None, catalog.published_dir)
+    registered = reduce(DataFrame.union, map(catalog.partitions, TABLES.values()))
+    declared = reduce(DataFrame.union, map(catalog.columns, TABLES.values()))
+    return crawl(lake, registered).where("state = 'vanished'"), schema_drift(lake, declared)

@@ -137,15 +137,16 @@ class TableLake(Lake):
 
 
 class FolderLake(Lake):
-    """A lake as its two folders are now. They are listed once, one partition per row of work."""
+    """A lake as its folders are now. Tasks list them once, partition by partition. Staging is optional."""
 
-    def __init__(self, spark: SparkSession, staging_dir: str, published_dir: str):
-        self.published_dir = published_dir
-        self._staging_uri = qualified(spark, staging_dir) + "/"
+    def __init__(self, spark: SparkSession, staging_dir: str | None, published_dir: str):
+        zones = {STAGING: staging_dir, PUBLISHED: published_dir}
+        uris = {zone: qualified(spark, folder) + "/" for zone, folder in zones.items() if folder}
+        self.published_dir, self._staging_uri = published_dir, uris.get(STAGING)
         storage, released = Storage(), released_folders(spark, published_dir)
         folders = [
             folder
-            for zone, uri in ((STAGING, self._staging_uri), (PUBLISHED, qualified(spark, published_dir)))
+            for zone, uri in uris.items()
             for table in layout.TABLES.values()
             for folder in _folders_below(storage, zone, uri, table.root)
             if zone == STAGING or folder.prefix not in released

@@ -11,10 +11,13 @@ from drawlake.functions.documents import as_object, kind_of, members
 from drawlake.functions.text import digest
 from drawlake.operators.projection import look_up, with_computed
 
+# Keeping only the first group drops a decimal's precision from a schema, but not from a quoted name.
+_NAME_OR_PRECISION = r"(`[^`]*`)|\(\d+,\d+\)"
+
 
 def structure_of(text: Column) -> Column:
     """A digest that JSON objects share only if they have the same kinds of value under the same keys."""
-    schema = F.schema_of_variant(as_object(text))
+    schema = F.regexp_replace(F.schema_of_variant(as_object(text)), _NAME_OR_PRECISION, "$1")
 
     # A list of mixed kinds hides its elements' structure, so such a document stands for itself.
     def exact(described: Column) -> Column:

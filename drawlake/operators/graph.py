@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins.
 
 Members are linked through the groups they share, never to each other, so a group of a million
-members costs a million rows. Each iteration is written to shared scratch space, which keeps
+members costs a million rows. Iterations are written to shared scratch space, which keeps
 plans short and lets a job lose any executor.
 """
 
@@ -24,6 +24,9 @@ _BATCHES_PER_MERGE = 50
 # How often a walk is extended by another stored walk before it is stored again.
 _JUMPS = 3
 
+# Iterations in one plan share their shuffles of the memberships, but a long plan is slow to optimise.
+_ITERATIONS_PER_PLAN = 2
+
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Label each ``member`` with the smallest member that a chain of shared groups leads to.
@@ -121,13 +124,15 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     memberships = materialize(memberships.select("member", "group").distinct(), "memberships")
     start = sources.join(memberships, "member", "left_semi").select("member", F.col("member").alias("source"))
     folder, reached, recent = scratch_folder(spark, "frontiers"), start, []
+    nearest = F.min("source").alias("source")
     for hops in count():
         frontier = store(reached.withColumn("hops", F.lit(hops)), posixpath.join(folder, str(hops)))
         if frontier.isEmpty():
             return spark.read.schema(frontier.schema).parquet(folder, recursiveFileLookup=True)
         recent = [frontier, *recent[:1]]
-        groups = skew_join(memberships, frontier, ["member"]).groupBy("group").agg(F.min("source").alias("source"))
-        reached = skew_join(memberships, groups, ["group"]).groupBy("member").agg(F.min("source").alias("source"))
+        # Once stored, a narrow frontier is known to be small, and the memberships are not shuffled for it.
+        groups = materialize(skew_join(memberships, frontier, ["member"]).groupBy("group").agg(nearest), "groups")
+        reached = skew_join(memberships, groups, ["group"]).groupBy("member").agg(nearest)
         for known in recent:
             reached = reached.join(known, "member", "left_anti")
 
@@ -138,15 +143,22 @@ def propagate(memberships: DataFrame, iterations: int, restart: float) -> DataFr
     In each iteration a group takes the mean score of its members. A member then takes ``restart``
     times its start value, and for the rest the mean of its groups.
     """
-    memberships = materialize(memberships.select("member", "group", "start").distinct(), "memberships")
-    scored = memberships.withColumnRenamed("start", "score")
-    for _ in range(iterations):
-        means = scored.groupBy("group").agg(F.avg("score").alias("mean"))
+    rows = memberships.select("member", "group", "start").distinct().withColumn("row", F.monotonically_increasing_id())
+    numbered = named = materialize(rows, "memberships")
+    # The iterations shuffle numbers instead of names: each member and group takes that of its first row.
+    for name in ("member", "group"):
+        numbered = skew_join(numbered, named.groupBy(name).agg(F.min("row").alias(f"{name}_no")), [name])
+    numbered = materialize(numbered.select("member_no", "group_no", "start"), "memberships")
+
+    scored = numbered.withColumnRenamed("start", "score")
+    for iteration in range(1, iterations + 1):
+        means = scored.groupBy("group_no").agg(F.avg("score").alias("mean"))
         scores = (
-            skew_join(memberships, means, ["group"])
-            .groupBy("member", "start")
-            .agg((restart * F.col("start") + (1 - restart) * F.avg("mean")).alias("score"))
+            skew_join(numbered, means, ["group_no"])
+            .groupBy("member_no")
+            .agg((restart * F.max("start") + (1 - restart) * F.avg("mean")).alias("score"))
         )
-        scores = materialize(scores, "scores")
-        scored = skew_join(memberships.drop("start"), scores, ["member"])
-    return scores
+        if iteration % _ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores, "scores")
+        scored = skew_join(numbered, scores, ["member_no"])
+    return named.join(scores.withColumnRenamed("member_no", "row"), "row").select("member", "start", "score")

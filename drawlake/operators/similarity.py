@@ -19,6 +19,9 @@ from drawlake.storage import materialize
 # Texts that still crowd together on this many rare trigrams are mostly similar, so splitting stops.
 LONGEST_SIGNATURE = 4
 
+# Each text has a bitmap of its trigrams, of this many 64-bit words.
+_BITMAP_WORDS = 4
+
 # Keeps the filters on the safe side of floating-point error.
 _SLACK = 1e-9
 
@@ -35,35 +38,47 @@ def similar_pairs(texts: DataFrame, threshold: float, crowd: int = 2000) -> Data
     more than ``crowd`` texts have is split further.
     """
     signed = _signatures(materialize(_ranked(texts), "ranked"), threshold - _SLACK, crowd)
-    needed = (threshold / (1 + threshold) - _SLACK) * (F.col("a.size") + F.col("b.size"))
+    share = threshold / (1 + threshold) - _SLACK
+    sizes = F.col("a.size") + F.col("b.size")
     # Every bit in which two bitmaps differ stands for a trigram that only one of the texts has.
-    unshared = F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap")))
-    possible = F.least("a.reach", "b.reach", (F.col("a.size") + F.col("b.size") - unshared) / 2)
+    unshared = sum(F.expr(f"bit_count(a.bits{word} ^ b.bits{word})") for word in range(_BITMAP_WORDS))
+    may_overlap_enough = F.least("a.reach", "b.reach", (sizes - unshared) / 2) >= share * sizes
+    # As the smaller text of a pair, a text needs more overlap for its size, so fewer signatures can match.
+    smaller = signed.where(F.col("reach") >= share * 2 * F.col("size"))
     candidates = (
         spread(signed, "text")
         .alias("a")
-        .join(signed.alias("b"), ["block", "signature"])
-        .where((possible >= needed) & (F.col("a.text") < F.col("b.text")))
-        .select("block", F.col("a.text").alias("text_a"), F.col("b.text").alias("text_b"))
+        .join(smaller.alias("b"), ["signature", "block"])
+        .where(may_overlap_enough & F.expr("b.size < a.size OR b.size = a.size AND b.text < a.text"))
+        .select(
+            "block",
+            F.least("a.text", "b.text").alias("text_a"),
+            F.greatest("a.text", "b.text").alias("text_b"),
+            sizes.alias("sizes"),
+        )
+    )
+    overlap = F.size(F.array_intersect(trigrams(F.col("text_a")), trigrams(F.col("text_b"))))
+    return (
+        with_computed(candidates.distinct(), overlap=overlap)
+        .selectExpr("block", "text_a", "text_b", "overlap / (sizes - overlap) AS similarity")
+        .where(F.col("similarity") >= threshold)
     )
-    a, b = trigrams(F.col("text_a")), trigrams(F.col("text_b"))
-    similarity = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    return with_computed(candidates.distinct(), similarity=similarity).where(F.col("similarity") >= threshold)
 
 
 def _ranked(texts: DataFrame) -> DataFrame:
     """Each text's number of trigrams and, as a bitmap and rarest first, those that another text has too."""
-    grams = with_computed(texts.dropna().distinct(), grams=trigrams(F.col("text"))).select(
+    grams = with_computed(spread(texts.dropna().distinct(), "text"), grams=trigrams(F.col("text"))).select(
         "block", "text", F.size("grams").alias("size"), F.explode("grams").alias("gram")
     )
-    frequencies = grams.groupBy("block", "gram").count().where(F.col("count") > 1)
+    coded = grams.withColumn("code", F.xxhash64("block", "gram"))
+    frequencies = coded.groupBy("code").count().where(F.col("count") > 1)
+    word, bit = F.pmod(F.shiftright("code", 6), _BITMAP_WORDS), F.expr("shiftleft(1L, int(code & 63))")
     return (
-        skew_join(grams, frequencies, ["block", "gram"])
-        .withColumn("code", F.hash("gram"))
-        .groupBy("block", "text", "size")
+        skew_join(coded, frequencies, ["code"])
+        .groupBy("text", "block", "size")
         .agg(
-            F.bit_or(F.expr("shiftleft(1L, code)")).alias("bitmap"),
-            F.sort_array(F.collect_list(F.struct("count", "gram", "code")))["code"].alias("rest"),
+            *[F.bit_or(F.when(word == n, bit).otherwise(0)).alias(f"bits{n}") for n in range(_BITMAP_WORDS)],
+            F.sort_array(F.collect_list(F.struct("count", "code")))["code"].alias("rest"),
         )
     )
 
@@ -81,8 +96,8 @@ def _signatures(ranked: DataFrame, threshold: float, crowd: int) -> DataFrame:
             .withColumn("rest", F.slice("rest", F.col("index") + 2, F.size("rest")))
             .select(*ranked.columns, "signature", "reach")
         )
-        sizes = extended.groupBy("block", "signature").count().where(F.col("count") > 1)
-        shared = materialize(skew_join(extended, sizes, ["block", "signature"]), "signatures")
+        sizes = extended.groupBy("signature").count().where(F.col("count") > 1)
+        shared = materialize(skew_join(extended, sizes, ["signature"]), "signatures")
         if length == LONGEST_SIGNATURE or shared.where(crowded).isEmpty():
             break
         # A very short text may have no further trigram in common with its partner.

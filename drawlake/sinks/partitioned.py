@@ -17,9 +17,9 @@ def _configured(writer: DataFrameWriter | DataStreamWriter, file_format: str):
     return writer.format(file_format).options(**options).partitionBy(*DATE_PARTS)
 
 
-def day_appender(rows: DataFrame, path: str, file_format: str = "csv") -> DataStreamWriter:
-    """A stream writer that appends each row to its own day, however late it is, without a shuffle."""
-    return _configured(rows.writeStream, file_format).outputMode("append").option("path", path)
+def day_appender(rows: DataFrame, path: str) -> DataStreamWriter:
+    """A CSV stream writer that appends each row to its own day, however late it is, without a shuffle."""
+    return _configured(rows.writeStream, "csv").outputMode("append").option("path", path)
 
 
 def _balanced_writer(rows: DataFrame, file_format: str) -> DataFrameWriter:

@@ -12,7 +12,7 @@ from drawlake.checksql import statement
 from drawlake.ingest.changes import flatten_changes
 from drawlake.lake import publish
 from drawlake.lake.audits import staging_commit_audit
-from drawlake.lake.catalog import LakeCatalog, catalog_discover_partitions
+from drawlake.lake.catalog import LakeCatalog, catalog_discover_partitions, refresh_catalog
 from drawlake.lake.inventory import FolderLake
 from drawlake.lake.layout import LAUNCH_ENTRIES, NULL_PARTITION
 from drawlake.lake.objects import BLOCK_SIZE, Storage, split_records
@@ -162,6 +162,18 @@ def test_crawling_registers_every_partition_and_logs_vanished_ones(spark, test_d
     assert {("retrypermitted", "boolean"), ("month", "string")} < set(spark.table("crawled.launch_entries").dtypes)
 
 
+def test_refreshing_reports_vanished_partitions_and_drift(spark, tmp_path):
+    catalog = LakeCatalog(spark, str(tmp_path))
+    catalog.declare(LAUNCH_ENTRIES)
+    catalog.register(LAUNCH_ENTRIES, [folder(1)])
+    put(tmp_path, folder(2) + "narrow.csv.gz", "x")
+    put(tmp_path, UNDATED + "narrow.csv.gz", "y")
+    vanished, drift = refresh_catalog(catalog)
+    assert rows_of(vanished.select("folder")) == [(folder(1),)]
+    assert rows_of(drift.select("column_no", "kind", "file_count")) == [(n, "missing", 2) for n in range(2, 50)]
+    assert catalog.partitions(LAUNCH_ENTRIES).count() == 3
+
+
 def test_backfill_replaces_only_its_range(spark, tmp_path):
     payloads = [change(str(n), "k", creationTimestamp=millis(day * DAY)) for n, day in enumerate((0, 1, 0, 1, 2, 3))]
     records = read_table(spark, write_tables(tmp_path, entry_changes=change_records(*payloads)), "entry_changes")
