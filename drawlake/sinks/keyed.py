@@ -16,6 +16,9 @@ from drawlake.storage import child_names, write_once
 # Every eighth version folds the last 8 into one folder, every 64th the last 64, and so on.
 FOLD = 8
 
+# The folders of this many versions share a parent, which keeps listings short as history grows.
+GROUP = 64
+
 
 class _Part(NamedTuple):
     """A folder that holds the net effect of the versions ``first`` to ``last``."""
@@ -25,7 +28,7 @@ class _Part(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"{self.first:010d}-{self.last:010d}"
+        return f"{self.last // GROUP:08d}/{self.first:010d}-{self.last:010d}"
 
 
 @dataclass(frozen=True)
@@ -97,16 +100,26 @@ class KeyedTable:
         return self._write(_stamped(rows, version, None), _Part(0, version))
 
     def _next_version(self) -> int:
-        return max((part.last + 1 for part in self._parts(None)), default=0)
+        groups = child_names(self.spark, self.path)
+        newest = self._newest((int(groups[-1]) + 1) * GROUP) if groups else None
+        return newest.last + 1 if newest else 0
+
+    def _newest(self, before: int) -> _Part | None:
+        """The folder of the last version before the given one."""
+        for group in range((before - 1) // GROUP, -1, -1):
+            names = child_names(self.spark, posixpath.join(self.path, f"{group:08d}"))
+            parts = [_Part(*map(int, name.split("-"))) for name in names]
+            if earlier := [part for part in parts if part.last < before]:
+                return max(earlier, key=lambda part: (part.last, -part.first))
+        return None
 
     def _parts(self, before: int | None) -> list[_Part]:
-        """The fewest folders that cover all versions before the given one, newest first."""
-        stored = [_Part(*map(int, name.split("-"))) for name in child_names(self.spark, self.path)]
+        """The fewest folders that cover all versions, or those before the given one, newest first."""
         covering = []
-        for part in sorted(stored, key=lambda part: (-part.last, part.first)):
-            if before is None or part.last < before:
-                covering.append(part)
-                before = part.first
+        part = self._newest(self._next_version() if before is None else before)
+        while part:
+            covering.append(part)
+            part = self._newest(part.first)
         return covering
 
     def _load(self, parts: Sequence[_Part]) -> DataFrame:

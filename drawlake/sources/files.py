@@ -18,7 +18,10 @@ def watch_lines(spark: SparkSession, path: str, column: str = "value") -> DataFr
 
 
 def read_json_inferred(spark: SparkSession, *paths: str) -> DataFrame:
-    """Load JSON lines under the nested schema that all of them imply, skipping malformed ones."""
+    """Load JSON lines under the nested schema that all of them imply, skipping malformed ones.
+
+    A line that is a list of objects gives one row for each.
+    """
     return spark.read.json(list(paths), mode="DROPMALFORMED", allowSingleQuotes=False)
 
 

@@ -52,6 +52,7 @@ def test_a_failed_creation_leaves_nothing_visible(spark, tmp_path):
 
 def test_a_keyed_table_behaves_like_a_dict_across_folds(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("drawlake.sinks.keyed.FOLD", 2)
+    monkeypatch.setattr("drawlake.sinks.keyed.GROUP", 3)
     chance, table, states = random.Random(6), KeyedTable(spark, str(tmp_path), ["key"]), [{}]
     for version in range(11):
         rows = [(key, version, chance.random() < 0.3) for key in chance.sample([None, *range(9)], 4)]
