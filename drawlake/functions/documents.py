@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+OBJECT_START = r"^\s*\{"
+
 _SUSPECT = "_suspect_text"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -36,7 +38,7 @@ def narrowed(schema: StructType, paths: Iterable[str]) -> StructType:
 
 def as_object(text: Column) -> Column:
     """A well-formed JSON object as a variant; null for any other text."""
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+    return F.when(text.rlike(OBJECT_START), F.try_parse_json(text))
 
 
 def members(value: Column) -> Column:

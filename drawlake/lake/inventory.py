@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from drawlake.functions.csvcells import cell_at, header_names, split_cells
-from drawlake.functions.documents import parse_object, shape
+from drawlake.functions.documents import OBJECT_START, parse_object, shape
 from drawlake.functions.text import flag
 from drawlake.lake import layout
 from drawlake.lake.layout import PUBLISHED, STAGING, LakeTable
@@ -20,8 +20,8 @@ from drawlake.operators.projection import with_computed
 from drawlake.sources.tables import read_table
 from drawlake.storage import materialize, qualified
 
-# The details of a file take at most about 350 bytes, so their broadcast stays below 200 MB.
-BROADCAST_FILES = 500_000
+# The details of an object take at most about 350 bytes, so their broadcast stays below 200 MB.
+BROADCAST_OBJECTS = 500_000
 
 
 class Lake(ABC):
@@ -59,7 +59,9 @@ class Lake(ABC):
     def committed_keys(self) -> DataFrame:
         """The distinct ``object_key`` of every staging file that a commit log has added."""
         logs = self.objects.where((F.col("lake_zone") == STAGING) & layout.is_commit_log(F.col("object_key")))
-        records = self._records(logs).join(logs, "object_id", "left_semi")
+        # Leaving out what cannot be JSON keeps the data files' rows away from the join.
+        documents = self._records(logs).where(F.col("record_text").rlike(OBJECT_START))
+        records = documents.join(logs, "object_id", "left_semi")
         commits = with_computed(records, commit=parse_object(F.col("record_text"), shape("action", "path")))
         added = commits.where(F.col("commit.action") == "add")
         return added.select(self._staging_key(F.col("commit.path")).alias("object_key")).dropna().distinct()
@@ -76,14 +78,8 @@ class Lake(ABC):
         return headers.select(*files.columns, F.col("record_text").alias("header"))
 
     def raw_rows(self, files: DataFrame, details: DataFrame) -> DataFrame:
-        """The ``record_text`` of each row of the files, beside the file's one short row of ``details``.
-
-        The content is by far the larger side, so up to a counted number of files it is not shuffled.
-        """
-        rows = self._records(files).where(F.col("record_no") > 0)
-        if files.count() <= BROADCAST_FILES:
-            return rows.join(F.broadcast(details), "object_id")
-        return skew_join(rows, details, ["object_id"])
+        """The ``record_text`` of each row of the files, beside the file's one short row of ``details``."""
+        return _beside(self._records(files).where(F.col("record_no") > 0), details, files.count())
 
     def rows(self, files: DataFrame, details: DataFrame) -> DataFrame:
         """Those rows with their ``cells``. They are split after the join, so no other file is parsed."""
@@ -104,6 +100,13 @@ class Lake(ABC):
         return _bound(rows, table, {name: F.col("positions")[n] for n, name in enumerate(columns)})
 
 
+def _beside(records: DataFrame, details: DataFrame, object_count: int) -> DataFrame:
+    """Join records to their object's details. Unless the objects are very many, the content is not shuffled."""
+    if object_count <= BROADCAST_OBJECTS:
+        return records.join(F.broadcast(details), "object_id")
+    return skew_join(records, details, ["object_id"])
+
+
 def _bound(rows: DataFrame, table: LakeTable, positions: dict[str, Column | int]) -> DataFrame:
     def column(name: str) -> Column:
         cell = cell_at(F.col("cells"), positions[name])
@@ -126,7 +129,7 @@ class TableLake(Lake):
 
     def copy(self, transfers: DataFrame) -> None:
         targets = transfers.select("object_id", "target")
-        records = skew_join(self._content, targets, ["object_id"])
+        records = _beside(self._content, targets, targets.count())
         write_objects(records.unionByName(targets, allowMissingColumns=True))
 
     def _records(self, objects: DataFrame, headers_only: bool = False) -> DataFrame:

@@ -122,7 +122,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """
     spark = memberships.sparkSession
     memberships = materialize(memberships.select("member", "group").distinct(), "memberships")
-    start = sources.join(memberships, "member", "left_semi").select("member", F.col("member").alias("source"))
+    start = sources.join(memberships.select("member").distinct(), "member").selectExpr("member", "member AS source")
     folder, reached, recent = scratch_folder(spark, "frontiers"), start, []
     nearest = F.min("source").alias("source")
     for hops in count():

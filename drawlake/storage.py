@@ -77,7 +77,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     Only a local session may leave that setting unset; it then gets a temporary folder.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")

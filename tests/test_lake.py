@@ -18,11 +18,13 @@ from drawlake.lake.layout import LAUNCH_ENTRIES, NULL_PARTITION
 from drawlake.lake.objects import BLOCK_SIZE, Storage, split_records
 from drawlake.lake.publish import publish_committed_only, publish_incremental, sync_folders
 from drawlake.lake.rewrites import backfill_days, lake_compaction, lake_repartition_local_day
+from drawlake.lake.scans import request_totals_by_launch
 from drawlake.lake.serving import entries_lake_to_sql
+from drawlake.session import session_settings
 from drawlake.sinks.partitioned import write_days
 from drawlake.sources.files import read_csv_table
 from drawlake.sources.tables import read_table
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, final_plan, rows_of
 from tests.samples import change, change_records, lake_tables, millis, write_tables
 
 DAY = 86_400
@@ -198,6 +200,14 @@ def test_compacting_twice_leaves_one_file_per_day(spark, data_dir, tmp_path):
     assert {len(list(day.glob("*.parquet"))) for day in tmp_path.glob("*/*/day=*")} == {1}
 
 
+def test_a_listing_too_large_to_broadcast_gives_the_same_rows(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("drawlake.lake.inventory.BROADCAST_OBJECTS", 3)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        totals = request_totals_by_launch(spark, data_dir)
+        assert "Broadcast" not in final_plan(totals)
+    assert_matches_sql(totals, data_dir, statement("request_totals_by_launch"))
+
+
 def test_repartitioning_writes_the_rows_that_it_reports(spark, data_dir, tmp_path):
     output = str(tmp_path / "local")
     report = lake_repartition_local_day(spark, data_dir, output, zone="Pacific/Honolulu")

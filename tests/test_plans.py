@@ -1,6 +1,7 @@
 """Properties of the executed plans that the jobs' cost at scale depends on."""
 
 import re
+import shutil
 
 import pytest
 
@@ -44,6 +45,17 @@ def test_each_feed_is_scanned_once_and_nothing_is_cross_joined(spark, small, job
     assert not re.search("CartesianProduct|NestedLoopJoin", plan)
 
 
+def test_only_a_feed_with_too_few_splits_is_spread(spark, test_data, tmp_path):
+    def is_spread(data_dir):
+        return "Exchange" in final_plan(read_table(spark, str(data_dir), "firewall_log").select("log_offset"))
+
+    (tmp_path / "firewall_log.parquet").mkdir()
+    for number in range(spark.sparkContext.defaultParallelism):
+        shutil.copyfile(test_data / "sf0.01/firewall_log.parquet", tmp_path / f"firewall_log.parquet/{number}")
+    assert is_spread(test_data / "sf0.1") == (spark.sparkContext.defaultParallelism > 2)
+    assert not is_spread(tmp_path)
+
+
 def test_top_addresses_are_limited_before_the_shuffle(spark, small):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(launches.top_ips_per_launch(spark, small)))
 

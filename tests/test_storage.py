@@ -18,7 +18,8 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
-    cluster = SimpleNamespace(conf={"spark.master": "yarn"})
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={"spark.master": "yarn"}, sparkContext=context)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         scratch_folder(cluster, "example")
 
