@@ -99,9 +99,12 @@ def own_image() -> Column:
 
 
 def delivered_changes(
-    records: DataFrame, new: Collection[str] = (), old: Collection[str] = ()
+    records: DataFrame, new: Collection[str] = (), old: Collection[str] = (), keep: Collection[str] = ()
 ) -> DataFrame:
-    """Every delivery of a change, repeated ones too, with its time as ``changed_at``. Works on streams."""
+    """Every delivery of a change, repeated ones too, with its time as ``changed_at``. Works on streams.
+
+    Of the record's own columns, only its position, its arrival and those in ``keep`` remain.
+    """
     parsed = parse_records(records, new or ["id"], old)
     timed = parsed.withColumn("changed_at", from_epoch_millis(F.col("change_time")))
     return timed.where(
@@ -113,6 +116,7 @@ def delivered_changes(
     ).select(
         "sequence_number",
         "arrived_at",
+        *keep,
         "event_id",
         "entry_id",
         "event_name",

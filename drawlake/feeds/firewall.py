@@ -165,12 +165,14 @@ def parse_body(text: Column, schema: StructType = BODY) -> Column:
     )[0]
 
 
-def delivered_requests(records: DataFrame, *fields: str, submissions_only: bool = False) -> DataFrame:
+def delivered_requests(
+    records: DataFrame, *fields: str, submissions_only: bool = False, keep: Iterable[str] = ()
+) -> DataFrame:
     """Every delivery of a request, repeated ones too. Works on streams.
 
-    Rows hold the arrival columns, ``trace_id``, ``requested_at``, ``is_entry`` and the given
-    fields. Bodies are parsed for entry lines only, and with ``submissions_only`` so are all the
-    given fields. Other lines still come through, because one may be the first with its trace id.
+    Rows hold the arrival columns and those in ``keep``, then ``trace_id``, ``requested_at``, the given
+    fields and ``is_entry``. Bodies are parsed for entry lines only, and with ``submissions_only`` so are
+    all the given fields. Other lines still come through, because one may be the first with its trace id.
     """
     from_line = {name: LINE_FIELDS[name] for name in ("trace_id", "requested_at", *fields) if name in LINE_FIELDS}
     from_body = {name: BODY_FIELDS[name] for name in fields if name not in LINE_FIELDS}
@@ -188,7 +190,7 @@ def delivered_requests(records: DataFrame, *fields: str, submissions_only: bool
         **{name: F.col(f"_body.{path}") for name, path in from_body.items()},
         "is_entry": F.col("is_entry"),
     }
-    requests = with_computed(lines, **columns).select(*ARRIVAL_ORDER, *columns)
+    requests = with_computed(lines, **columns).select(*ARRIVAL_ORDER, *keep, *columns)
     return requests.dropna(subset=["trace_id", "requested_at"])
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from drawlake.functions.csvcells import header_names
 from drawlake.functions.text import DECIMAL_NUMBER, digest, flag, matches, whole_number
+from drawlake.functions.times import millis_between
 from drawlake.lake.catalog import file_columns
 from drawlake.lake.inventory import Lake, in_zone, open_lake, row_count, side_by_side
-from drawlake.lake.layout import PUBLISHED, STAGING, is_data_file, is_undated
+from drawlake.lake.layout import PUBLISHED, STAGING, folder_of, is_data_file, is_undated
 from drawlake.sources.tables import read_table
 
 # One bit per kind of value, so that the kinds in a column can be gathered with a bitwise or.
@@ -40,7 +41,7 @@ def staging_commit_audit(spark: SparkSession, source: Lake | str) -> DataFrame:
 def lake_zone_reconciliation(spark: SparkSession, source: Lake | str) -> DataFrame:
     """Compare each day's staged and published rows as multisets, to show what SQL users are missing."""
     lake = open_lake(spark, source)
-    files = lake.data_files().where(F.col("lake_zone").isin(STAGING, PUBLISHED) & ~is_undated(F.col("folder")))
+    files = lake.data_files().where(~is_undated(F.col("folder")))
     copies = (
         lake.raw_rows(files, files.select("object_id", "lake_zone", "folder"))
         .groupBy("folder", digest(F.col("record_text")))
@@ -64,6 +65,35 @@ def lake_zone_reconciliation(spark: SparkSession, source: Lake | str) -> DataFra
     )
 
 
+def lake_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each staged day waited to be published, and to become visible to SQL.
+
+    A day is visible once it has a published file and is registered. Waits are null until they end.
+    """
+    key, staged_at, published_at = F.col("object_key"), F.col("staging.modified_at"), F.col("published.modified_at")
+    is_current = (published_at >= staged_at).eqNullSafe(True)
+    wait = F.when(is_current, millis_between(staged_at, published_at))
+    days = (
+        side_by_side(open_lake(spark, data_dir).data_files().where(~is_undated(key)))
+        .where(staged_at.isNotNull())
+        .groupBy(folder_of(key).alias("folder"))
+        .agg(
+            F.count("*").alias("staged_files"),
+            F.count_if(~is_current).alias("waiting_files"),
+            F.avg(wait).alias("mean_publish_wait_ms"),
+            F.max(wait).alias("max_publish_wait_ms"),
+            F.min(staged_at).alias("first_staged_at"),
+            F.min(published_at).alias("first_published_at"),
+        )
+    )
+    registered = read_table(spark, data_dir, "catalog_partitions").select("folder", "registered_at")
+    is_visible = F.col("first_published_at").isNotNull() & F.col("registered_at").isNotNull()
+    visible_at = F.when(is_visible, F.greatest("first_staged_at", "first_published_at", "registered_at"))
+    return days.join(registered, "folder", "left").withColumn(
+        "visible_after_ms", millis_between(F.col("first_staged_at"), visible_at)
+    )
+
+
 def column_profile(lake: Lake, declared: DataFrame) -> DataFrame:
     """Nulls, exact distinct values and lengths of each ``declared`` column, in one pass over the rows."""
     value, occurrences = F.col("value"), F.col("count")

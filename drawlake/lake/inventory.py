@@ -49,9 +49,8 @@ class Lake(ABC):
     def data_files(self, zone: str | None = None, table: LakeTable | None = None) -> DataFrame:
         """The CSV files of one or all zones and tables, with ``table_name`` and ``folder`` added."""
         key = F.col("object_key")
-        files = self.objects.where(layout.is_data_file(key))
-        if zone:
-            files = files.where(F.col("lake_zone") == zone)
+        zones = [zone] if zone else [STAGING, PUBLISHED]
+        files = self.objects.where(F.col("lake_zone").isin(zones) & layout.is_data_file(key))
         if table:
             files = files.where(key.startswith(table.root))
         return files.withColumns({"table_name": layout.table_of(key), "folder": layout.folder_of(key)})

@@ -31,9 +31,10 @@ def _is_copied() -> Column:
 def sync(lake: Lake, published_dir: str, committed_only: bool = False) -> DataFrame:
     """Copy new and changed staging files to the same keys under ``published_dir``.
 
-    Commit logs and the null partition stay behind, and so do uncommitted files if asked. Each
-    copy appears whole under its own name, so a repeated or resumed run adds no row twice. Returns
-    one row per staging object with the ``action`` taken, beside what both zones held before.
+    Commit logs, the null partition and files that a backfill has covered stay behind, and so do
+    uncommitted files if asked. Each copy appears whole under its own name, so a repeated or resumed
+    run adds no row twice. Returns one row per staging object with the ``action`` taken, beside what
+    both zones held before.
     """
     spark, key = lake.objects.sparkSession, F.col("object_key")
     keyed = side_by_side(lake.objects.where(table_of(key).isNotNull()), "size_bytes")

@@ -22,6 +22,7 @@ from drawlake.feeds.firewall import (
     ACCOUNT_HEADER,
     BODY,
     LOG_KEYS,
+    delivered_requests,
     entry_lines,
     is_entry_line,
     json_member,
@@ -32,7 +33,7 @@ from drawlake.feeds.firewall import (
 from drawlake.functions.documents import as_object, members, parse_object, shape
 from drawlake.functions.logfields import full_value, short_value
 from drawlake.functions.text import digest, null_if_empty
-from drawlake.functions.times import date_at, from_epoch_millis, from_iso_instant, written_date
+from drawlake.functions.times import date_at, from_epoch_millis, from_iso_instant, millis_between, written_date
 from drawlake.ingest.changes import creation_date
 from drawlake.lake.layout import LAUNCH_ENTRIES, WAF_ENTRIES
 from drawlake.operators.conformance import departures, structure_of
@@ -245,3 +246,37 @@ def partition_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("record_count"))
         .withColumn("complete_share", records.over(partition.orderBy("days_late")) / records.over(partition))
     )
+
+
+def feed_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day of first arrival: how often events come again, how much later, and whether they differ.
+
+    The longest delay is how long a consumer must remember ids. Copies that differ point to a
+    producer that reuses ids, and make results depend on which copy is kept.
+    """
+
+    def described(delivered: DataFrame, feed: str, event: str, payload: str) -> DataFrame:
+        return delivered.select(
+            F.col(event).alias("event"), F.lit(feed).alias("feed"), "arrived_at", F.xxhash64(payload).alias("content")
+        )
+
+    changes = delivered_changes(read_table(spark, data_dir, "entry_changes"), keep=["data"])
+    requests = delivered_requests(read_table(spark, data_dir, "firewall_log"), keep=["value"])
+    events = (
+        described(changes, "changes", "event_id", "data")
+        .union(described(requests, "requests", "trace_id", "value"))
+        .groupBy("event", "feed")
+        .agg(
+            date_at(F.min("arrived_at")).alias("arrival_date"),
+            F.count("*").alias("deliveries"),
+            (F.min("content") != F.max("content")).alias("differs"),
+            millis_between(F.min("arrived_at"), F.max("arrived_at")).alias("delay"),
+        )
+    )
+    return events.groupBy("feed", "arrival_date").agg(
+        F.count("*").alias("event_count"),
+        F.sum("deliveries").alias("delivery_count"),
+        F.count_if(F.col("deliveries") > 1).alias("repeated_events"),
+        F.count_if("differs").alias("conflicting_events"),
+        F.max("delay").alias("longest_delay_ms"),
+    )
