@@ -1,4 +1,7 @@
-"""Ingestion: file layout, restarts, late records and the live connectors' settings."""
+"""Ingestion: file layout, restarts, late records and the live connectors' settings.
+
+All payloads are made up for the tests, some corrupt on purpose.
+"""
 
 import gzip
 import json

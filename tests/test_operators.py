@@ -120,6 +120,7 @@ def test_similarity_join_misses_nothing(spark, texts, threshold, crowd):
 
 
 def test_inference_follows_all_values_of_a_path(spark):
+    # Made up for the test; the last three are deliberately not JSON objects.
     documents = [
         '{"n":1,"f":1,"mix":1,"Mix":true,"void":null,"OBJECT":{"a.b":[1]},"shape":{"hidden":1},"none":{}}',
         '{"n":2,"f":0.5,"mix":"1","shape":[],"huge":12345678901234567890}',
