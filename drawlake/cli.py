@@ -15,7 +15,6 @@ from drawlake.ingest import changes, deliveries, firewall
 from drawlake.jobs import Job, find_jobs
 from drawlake.lake.catalog import LakeCatalog, refresh_catalog
 from drawlake.lake.inventory import FolderLake
-from drawlake.lake.layout import LAUNCH_ENTRIES
 from drawlake.lake.publish import sync_folders
 from drawlake.lake.rewrites import backfill_days
 from drawlake.session import create_session
@@ -95,8 +94,7 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Replace a range of days of the published launch_entries table from an archive."""
-    records, table_dir = read_lines(spark, args.archive, "data"), LAUNCH_ENTRIES.location(args.published)
-    report = backfill_days(records, table_dir, args.first_day, args.last_day)
+    report = backfill_days(read_lines(spark, args.archive, "data"), args.published, args.first_day, args.last_day)
     report.where("backfilled").show(SHOWN_ROWS, truncate=False)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from drawlake.lake.inventory import FolderLake, Lake, open_lake, row_count, side_by_side
 from drawlake.lake.layout import COMMIT_LOG, folder_of, is_undated, table_of
 from drawlake.lake.objects import write_objects
-from drawlake.lake.replacements import RELEASED, backfilled_folders, next_release, released_folders
+from drawlake.lake.releases import RELEASED, backfilled_folders, next_release, released_folders
 from drawlake.operators.projection import look_up
 from drawlake.storage import materialize, qualified, scratch_folder
 

@@ -1,0 +1,81 @@
+"""Overwriting partitions without deleting a file.
+
+A partition's new content is written whole to ``releases/<number>/<folder>`` in its zone, and a
+marker is added last. From then on that folder is the partition: for ``read_current``, for listings
+and for the catalog. Readers switch at once, an interrupted run shows nothing, and superseded files
+are left to the storage's retention rules.
+"""
+
+import posixpath
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from drawlake.dialects import LAKE_CSV
+from drawlake.lake.layout import TABLES, LakeTable
+from drawlake.sinks.partitioned import write_days
+from drawlake.storage import child_names, make_marker, modification_times, qualified
+
+RELEASES = "releases"
+RELEASED = "_RELEASED"
+
+# The marker of a release that was made from the archive. It tells the publishers that whatever
+# was staged for that day before then is already in the partition.
+BACKFILLED = "_RELEASED_FROM_ARCHIVE"
+
+_DAYS = "year=*/month=*/day=*"
+
+
+def _marked(spark: SparkSession, zone_dir: str, marker: str) -> dict[str, tuple[str, int]]:
+    """The URI and time of each partition's newest release with a matching marker, by its folder."""
+    root = qualified(spark, posixpath.join(zone_dir, RELEASES))
+    newest = {}
+    for table in TABLES.values():
+        for path, time in sorted(modification_times(spark, f"{root}/*/{table.root}{_DAYS}/{marker}").items()):
+            uri = posixpath.dirname(path) + "/"
+            newest[uri.removeprefix(f"{root}/").partition("/")[2]] = uri, time
+    return newest
+
+
+def released_folders(spark: SparkSession, zone_dir: str) -> dict[str, str]:
+    """The URI at which each partition that was ever overwritten now lies, by its folder."""
+    return {folder: uri for folder, (uri, _) in _marked(spark, zone_dir, f"{RELEASED}*").items()}
+
+
+def backfilled_folders(spark: SparkSession, zone_dir: str) -> dict[str, int]:
+    """When each backfilled partition was last written, in epoch milliseconds, by its folder."""
+    return {folder: time for folder, (_, time) in _marked(spark, zone_dir, BACKFILLED).items()}
+
+
+def next_release(spark: SparkSession, zone_dir: str) -> str:
+    """The URI of a new release, later than all that were ever started."""
+    root = qualified(spark, posixpath.join(zone_dir, RELEASES))
+    return f"{root}/{max(map(int, child_names(spark, root)), default=0) + 1:08d}/"
+
+
+def overwrite_days(
+    rows: DataFrame, zone_dir: str, table: LakeTable, file_format: str = "csv", marker: str = RELEASED
+) -> None:
+    """Make ``rows`` the content of the days that occur in them. All other days stay untouched."""
+    spark = rows.sparkSession
+    location = next_release(spark, zone_dir) + table.root
+    write_days(rows, location, file_format)
+    for folder in modification_times(spark, location + _DAYS):
+        make_marker(spark, posixpath.join(folder, marker))
+
+
+def read_current(spark: SparkSession, zone_dir: str, table: LakeTable, file_format: str = "csv") -> DataFrame:
+    """A table's rows as they are now, each day from its newest release. Later overwrites don't change them."""
+    zone = qualified(spark, zone_dir) + "/"
+    original = {f"{uri.removeprefix(zone)}/": f"{uri}/" for uri in modification_times(spark, zone + table.root + _DAYS)}
+    days_by_root = defaultdict(list)
+    for folder, uri in (original | released_folders(spark, zone_dir)).items():
+        if folder.startswith(table.root):
+            days_by_root[uri.removesuffix(folder) + table.root].append(uri)
+    options = LAKE_CSV.read_options if file_format == "csv" else {}
+    parts = [
+        spark.read.load(days, file_format, table.schema, basePath=root, **options)
+        for root, days in days_by_root.items()
+    ]
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], table.schema)

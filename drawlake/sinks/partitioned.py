@@ -22,17 +22,9 @@ def day_appender(rows: DataFrame, path: str) -> DataStreamWriter:
     return _configured(rows.writeStream, "csv").outputMode("append").option("path", path)
 
 
-def _balanced_writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
-    """Rebalancing gives a small day one file and spreads a large one over many tasks."""
-    return _configured(rows.hint("rebalance", *DATE_PARTS).write, file_format)
-
-
 def write_days(rows: DataFrame, path: str, file_format: str = "csv") -> None:
-    """Write a new partitioned folder. An existing ``path`` is an error."""
-    _balanced_writer(rows, file_format).save(path)
-
+    """Write a new partitioned folder. An existing ``path`` is an error.
 
-def replace_days(rows: DataFrame, path: str, file_format: str = "csv") -> None:
-    """Overwrite the days that occur in ``rows``; the files of all other days stay untouched."""
-    writer = _balanced_writer(rows, file_format).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").save(path)
+    Rebalancing gives a small day one file and spreads a large one over many tasks.
+    """
+    _configured(rows.hint("rebalance", *DATE_PARTS).write, file_format).save(path)

@@ -179,16 +179,16 @@ def test_refreshing_reports_vanished_partitions_and_drift(spark, tmp_path):
 def test_backfill_replaces_only_its_range(spark, tmp_path):
     payloads = [change(str(n), "k", creationTimestamp=millis(day * DAY)) for n, day in enumerate((0, 1, 0, 1, 2, 3))]
     records = read_table(spark, write_tables(tmp_path, entry_changes=change_records(*payloads)), "entry_changes")
-    table = tmp_path / "launch-entries"
-    write_days(flatten_changes(records.where("sequence_number < 2")), str(table))
+    write_days(flatten_changes(records.where("sequence_number < 2")), LAUNCH_ENTRIES.location(str(tmp_path)))
     untouched = snapshot(tmp_path / folder(2))
 
     def run():
-        return rows_of(backfill_days(records, str(table), date(2025, 1, 3), date(2025, 1, 4)).drop("year", "month"))
+        return rows_of(backfill_days(records, str(tmp_path), date(2025, 1, 3), date(2025, 1, 4)).drop("year", "month"))
 
     assert run() == [("02", 1, 1, False), ("03", 1, 2, True), ("04", 0, 1, True)]
     assert run() == [("02", 1, 1, False), ("03", 2, 2, True), ("04", 1, 1, True)]
-    assert snapshot(tmp_path / folder(2)) == untouched
+    assert snapshot(tmp_path / folder(2)) == untouched and not list(tmp_path.glob(f"releases/*/{folder(2)}"))
+    assert len(ids_in_sql(spark, tmp_path)) == 4
     commit(tmp_path)
     with pytest.raises(ValueError, match="belongs to a stream"):
         run()
@@ -197,7 +197,7 @@ def test_backfill_replaces_only_its_range(spark, tmp_path):
 def test_compacting_twice_leaves_one_file_per_day(spark, data_dir, tmp_path):
     lake_compaction(spark, data_dir, str(tmp_path))
     assert_matches_sql(lake_compaction(spark, data_dir, str(tmp_path)), data_dir, statement("lake_compaction"))
-    assert {len(list(day.glob("*.parquet"))) for day in tmp_path.glob("*/*/day=*")} == {1}
+    assert {len(list(day.glob("*.parquet"))) for day in tmp_path.rglob("day=*")} == {1}
 
 
 def test_a_listing_too_large_to_broadcast_gives_the_same_rows(spark, data_dir, monkeypatch):
