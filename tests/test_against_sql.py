@@ -19,9 +19,11 @@ def comparisons(request, spark, data_dir):
         assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement(name))
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(compare, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
+    # PySpark sets up its batch callbacks on first use without a lock, so the monitors share one thread.
+    monitors, others = ThreadPoolExecutor(1), ThreadPoolExecutor(4)
+    yield {name: (monitors if name.startswith("stream_") else others).submit(compare, name) for name in selected}
+    for pool in (monitors, others):
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)

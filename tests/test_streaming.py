@@ -117,6 +117,8 @@ def test_a_continuous_job_picks_up_new_files(spark, tmp_path):
         write_tables(tmp_path / "next", entry_changes=change_records(change("1", "k")))
         (tmp_path / "next/entry_changes.parquet/part-0.parquet").rename(tmp_path / "first/entry_changes.parquet/new")
         for query in job.queries:
+            # The first wait may end with a listing that began before the file was there.
+            query.processAllAvailable()
             query.processAllAvailable()
     finally:
         job.stop()
