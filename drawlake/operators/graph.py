@@ -33,20 +33,27 @@ _ITERATIONS_PER_PLAN = 2
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Label each ``member`` with the smallest member that a chain of shared groups leads to.
 
-    A null ``group`` links nothing. Alternating large-star and small-star steps (Kiveris et al.,
-    2014) need few iterations even for long chains, and each task first merges the edges it holds.
+    A null ``group`` links nothing.
     """
     memberships = materialize(memberships.select("member", "group").distinct(), "memberships")
     grouped = memberships.dropna()
     leaders = grouped.groupBy("group").agg(F.min("member").alias("label"))
     edges = skew_join(grouped, leaders, ["group"]).where("member != label").select("member", "label")
+    labelled = memberships.select("member").distinct().join(component_labels(edges), "member", "left")
+    return labelled.withColumn("label", F.coalesce("label", "member"))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """From edges of a ``member`` to a smaller ``label``, one edge of each member to its component's smallest node.
+
+    Alternating large-star and small-star steps (Kiveris et al., 2014) need few iterations even for
+    long chains, and each task first merges the edges it holds.
+    """
     while True:
         edges = materialize(edges.distinct().mapInArrow(_merge_locally, edges.schema), "components")
         if _are_stars(edges):
-            break
+            return edges
         edges = _small_star(_large_star(edges))
-    members = memberships.select("member").distinct()
-    return members.join(edges, "member", "left").withColumn("label", F.coalesce("label", "member"))
 
 
 def _lowest_labels(edges: DataFrame, name: str) -> DataFrame:
