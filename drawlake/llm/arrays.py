@@ -38,6 +38,17 @@ def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def list_array(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:
+    """Each row of a matrix as a list, or as null where it is ``missing``."""
+    offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=None if missing is None else pa.array(missing))
+
+
+def matrix_of(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), width)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drawlake.llm.arrays import Tokens, batch_function, offsets_of, scramble, struct_of
+from drawlake.llm.arrays import Tokens, batch_function, list_array, matrix_of, offsets_of, scramble, struct_of
 from drawlake.llm.tables import document_key, unpacked, whole_row
 from drawlake.operators.graph import component_labels
 from drawlake.operators.joins import skew_join
@@ -137,7 +137,7 @@ def _sign(ngram: int, banding: Banding, texts: pa.Array) -> pa.StructArray:
     return struct_of(
         digest=pa.array([row.tobytes() for row in digest], pa.binary()),
         size=sizes,
-        bands=pa.ListArray.from_arrays(np.arange(len(texts) + 1) * banding.bands, bands.view(np.int64).ravel()),
+        bands=list_array(bands.view(np.int64)),
     )
 
 
@@ -168,7 +168,7 @@ def _verify(tile: pa.Table, ngram: int, threshold: float) -> pa.Table:
     node, copies, owned, block, low, high = (
         tile[name].to_numpy() for name in ("node", "copies", "owned", "block", "low", "high")
     )
-    bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    bands = matrix_of(tile["bands"], -1)
     left, right = _candidates(bands, owned, np.flatnonzero(block == low), np.flatnonzero(block == high))
     if len(left):
         similar = _similarities(tile["text"].combine_chunks(), left, right, ngram) >= threshold

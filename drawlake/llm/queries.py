@@ -8,7 +8,16 @@ from drawlake.llm.language import identify_languages, train_language_model
 from drawlake.llm.line_chunks import remove_repeated_chunks
 from drawlake.llm.mixing import cyclic_weights, plan_mix, word_count
 from drawlake.llm.pieces import PieceModel
-from drawlake.llm.tables import read_corpus, with_fields
+from drawlake.llm.quality_ranking import (
+    label_preferences,
+    label_probability,
+    rank_documents,
+    reaches_quantile,
+    train_ranker,
+)
+from drawlake.llm.quality_rules import BASE_COUNTS, calibrate_threshold, fit_forest, is_kept, score_anomalies
+from drawlake.llm.tables import quality_labels, read_corpus, with_fields
+from drawlake.storage import materialize
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -16,6 +25,37 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's rule counts and anomaly score, and whether it is ``kept``."""
+    docs = read_corpus(spark, data_dir)
+    scored = score_anomalies(docs, fit_forest(docs)).select("doc_id", *BASE_COUNTS, "base_failed", "anomaly_score")
+    scored = materialize(scored, "anomaly-scores")
+    kept = is_kept(calibrate_threshold(scored, read_corpus(spark, data_dir, "labels")))
+    return scored.select("doc_id", *BASE_COUNTS, "base_failed", kept.alias("kept"), "anomaly_score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str, min_score: float = 0.3) -> DataFrame:
+    """Every document's probability of high quality, by a ranker that has not seen the ``held_out`` fifth's labels.
+
+    ``above_quantile`` is false for as large a share of the corpus as the training labels call low in quality.
+    """
+    docs = read_corpus(spark, data_dir)
+    labels = quality_labels(read_corpus(spark, data_dir, "labels").where(~_in_fold(0, 5)))
+    labels = materialize(labels, "training-labels")
+    ranker = train_ranker(docs, label_preferences(labels))
+    ranked = materialize(rank_documents(docs, ranker).select("doc_id", "strength"), "strengths")
+    score = label_probability(ranked, labels)
+    low_share = labels.select(F.avg((F.col("quality") <= 0).cast("int"))).first()[0] or 0.0
+    return ranked.select(
+        "doc_id",
+        _in_fold(0, 5).alias("held_out"),
+        score.alias("score"),
+        (score >= min_score).cast("int").alias("predicted"),
+        "strength",
+        reaches_quantile(ranked, low_share).alias("above_quantile"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the chunks of lines that occurred earlier in the corpus."""
     return remove_repeated_chunks(read_corpus(spark, data_dir).select("doc_id", "text"))
