@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cached_property
-from html.parser import HTMLParser
+from html import unescape
 
 import numpy as np
 
@@ -16,7 +16,7 @@ _INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr input link meta param source track".split())
-_INVISIBLE = frozenset("iframe noscript script select style svg template textarea title".split())
+_INVISIBLE = frozenset("iframe noscript select svg template".split())
 _IMPLIED_ENDS = {
     "body": ("head",),
     "dd": ("p", "dd", "dt"),
@@ -26,6 +26,18 @@ _IMPLIED_ENDS = {
     "th": ("p", "td", "th"),
     "tr": ("p", "td", "th", "tr"),
 }
+
+# A comment, an element of raw text, a tag, or a declaration. Each may be cut off by the end of the page, so a
+# match that has begun never fails, and the scan stays linear.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (?P<raw>script|style|textarea|title)(?=[\s>]).*?(?:</(?P=raw)[^>]*+>?|\Z)
+           | (?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+           | [!?/][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 _NAMING_ATTRIBUTES = frozenset(["aria-label", "class", "id", "itemprop", "role"])
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -47,9 +59,7 @@ class Forest:
         """Read whole pages, however broken. A null page is an empty one."""
         forest = cls()
         for html in pages:
-            builder = _TreeBuilder(forest)
-            builder.feed(html or "")
-            builder.close()
+            _TreeBuilder(forest).read(html or "")
         return forest
 
     def add(self, parent: int, marks: list[str], text: str = "", link_chars: int = 0) -> int:
@@ -87,31 +97,43 @@ class Forest:
         return totals
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Adds one page to a forest. An end tag closes whatever was left open inside it; a stray one is ignored."""
 
     def __init__(self, forest: Forest) -> None:
-        super().__init__()
         self.forest = forest
         self.open, self.open_tags = [("", forest.add(-1, ["#page"]))], Counter()
         self.invisible_depth, self.in_link = 0, False
         self.parts, self.link_chars, self.leading_marks = [], 0, []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        place = 0
+        for markup in _MARKUP.finditer(html):
+            self._text(html[place : markup.start()])
+            place = markup.end()
+            if markup["slash"]:
+                self._end_tag(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start_tag(markup["tag"].lower(), markup["attributes"])
+        self._text(html[place:])
+        self._end_block()
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _INLINE:
             self.in_link |= tag == "a"
             if not self.parts:
-                self.leading_marks += _marks(tag, attrs)
+                self.leading_marks += _marks(tag, attributes)
         elif tag in _INVISIBLE:
-            self._push(tag, self.open[-1][1])
+            if not attributes.endswith("/"):
+                self._push(tag, self.open[-1][1])
         elif not self.invisible_depth:
             self._end_block()
             if tag not in _VOID:
                 while self.open[-1][0] in _IMPLIED_ENDS.get(tag, ("p",)):
                     self._pop()
-                self._push(tag, self.forest.add(self.open[-1][1], _marks(tag, attrs)))
+                self._push(tag, self.forest.add(self.open[-1][1], _marks(tag, attributes)))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         self.in_link &= tag != "a"
         if self.open_tags[tag]:
             if tag not in _INVISIBLE:
@@ -120,15 +142,13 @@ class _TreeBuilder(HTMLParser):
             while self._pop() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, data: str) -> None:
+        if "&" in data:
+            data = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", data))
         if not self.invisible_depth and (self.parts or data.strip()):
             self.parts.append(data)
             self.link_chars += len(data) * self.in_link
 
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
     def _push(self, tag: str, node: int) -> None:
         self.open.append((tag, node))
         self.open_tags[tag] += 1
@@ -143,16 +163,18 @@ class _TreeBuilder(HTMLParser):
     def _end_block(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
-            self.forest.add(self.open[-1][1], ["#text", *self.leading_marks], text, min(self.link_chars, len(text)))
+            marks = ["#text", *self.leading_marks, *["#copyright"] * ("©" in text)]
+            self.forest.add(self.open[-1][1], marks, text, min(self.link_chars, len(text)))
         self.parts, self.link_chars, self.leading_marks = [], 0, []
 
 
-def _marks(tag: str, attributes: list[tuple[str, str | None]]) -> list[str]:
+def _marks(tag: str, attributes: str) -> list[str]:
     marks = [tag]
-    for name, value in attributes:
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
         if name in _NAMING_ATTRIBUTES:
-            for part in _NAME_PART.findall(value or ""):
+            for part in _NAME_PART.findall(value):
                 marks += [f".{part.lower()}", f"{part[:_STEM].lower()}*"]
-        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
+        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             marks.append(".hidden")
     return marks

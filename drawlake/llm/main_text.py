@@ -24,6 +24,7 @@ BOILERPLATE, WRAPPER, CONTENT = _STATES = range(3)
 
 _PAGES_PER_STEP = 40
 _MIN_PAGES_PER_MARK = 3
+_INDEPENDENT_CHILDREN = 8
 
 # The edges at which lengths, counts and shares are cut into features.
 _LENGTHS = (1, 8, 20, 50, 120, 300, 1000)
@@ -80,9 +81,9 @@ def train_tree_model(
     labelled: DataFrame,
     max_pages: int = 2000,
     max_page_chars: int = 200_000,
-    steps: int = 300,
-    learning_rate: float = 0.3,
-    penalty: float = 0.02,
+    steps: int = 450,
+    learning_rate: float = 0.4,
+    penalty: float = 0.01,
 ) -> TreeModel:
     """Maximise the likelihood of pages whose ``html`` comes with its ``main_text``, one block per line.
 
@@ -114,15 +115,18 @@ def train_tree_model(
 def edge_marginals(forest: Forest, potentials: np.ndarray) -> np.ndarray:
     """The joint probability of each node's parent state and own state, given log potentials of the same shape.
 
-    A root's parent is taken to be a wrapper.
+    A root's parent is taken to be a wrapper. Siblings resemble each other, so the messages of many are tempered
+    to weigh as much as those of a few. Otherwise an article's mere length could overrule all else about it.
     """
+    shifted_parents = np.array(forest.parents) + 1
+    tempering = np.minimum(_INDEPENDENT_CHILDREN / np.bincount(shifted_parents)[shifted_parents], 1)
     from_children = np.zeros((len(potentials) + 1, len(_STATES)))
     given_parent = np.empty_like(potentials)
     for nodes, parents in forest.levels[::-1]:
         beliefs = potentials[nodes] + from_children[nodes, None, :]
         messages = np.logaddexp.reduce(beliefs, axis=2)
         given_parent[nodes] = np.exp(beliefs - messages[:, :, None])
-        np.add.at(from_children, parents, messages)
+        np.add.at(from_children, parents, messages * tempering[nodes, None])
 
     marginals, joint = np.zeros_like(from_children), given_parent
     marginals[-1, WRAPPER] = 1
