@@ -37,36 +37,41 @@ class LanguageModel:
     sharpness: float = 1.0  # the inverse temperature of a very long text
     half_length: float = 0.0  # the length at which a text gets half of that
     threshold: float = _EVEN_ODDS
+    min_familiarity: float = 0.0  # the share of a text's subwords that training must have seen
 
     def probabilities(self, logits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The calibrated softmax. An average over few subwords is noisy, so short texts are tempered more."""
         return _softmax(logits * (self.sharpness * lengths / np.maximum(lengths + self.half_length, 1))[:, None])
 
-    def embed_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's sum of subword embeddings, as a column, and its number of subwords."""
-        buckets, positions = _subwords(words)
-        owners = np.repeat(np.arange(len(words)), positions)
-        sums = [np.bincount(owners, row.take(buckets).sum(axis=0), len(words)) for row in self.embeddings]
-        return np.array(sums), positions * _LONGEST_SUBWORD
+    def evidence(self, words: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text: the logits of its averaged embeddings, its number of subwords, and the familiar share of those."""
+        buckets, positions = _subwords(words.vocabulary)
+        owners, lengths = np.repeat(np.arange(len(positions)), positions), words.total(positions) * _LONGEST_SUBWORD
+
+        def average(table: np.ndarray) -> np.ndarray:
+            per_word = np.bincount(owners, table.take(buckets).sum(axis=0), len(positions))
+            return words.total(per_word) / np.maximum(lengths, 1)
+
+        averages = np.column_stack([average(row) for row in self.embeddings])
+        return averages @ self.weights, lengths, average(self.embeddings.any(axis=0))
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The columns of `identify_languages` for a batch of texts."""
-        words = Tokens.words(texts)
-        sums, sizes = self.embed_words(words.vocabulary)
-        lengths = words.total(sizes)
-        averages = np.array([words.total(row) for row in sums]) / np.maximum(lengths, 1)
-        probabilities = self.probabilities(averages.T @ self.weights, lengths)
+        logits, lengths, familiarity = self.evidence(Tokens.words(texts))
+        probabilities = self.probabilities(logits, lengths)
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
         names = np.where(has_letter, np.array(self.languages)[probabilities.argmax(axis=1)], UNDETERMINED)
         scores = np.where(names == UNDETERMINED, 0.0, probabilities.max(axis=1))
-        return struct_of(lang_pred=names, score=scores, rejected=scores <= self.threshold)
+        rejected = (scores <= self.threshold) | (familiarity < self.min_familiarity)
+        return struct_of(lang_pred=names, score=scores, rejected=rejected)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language of each ``text`` as ``lang_pred``, its probability ``score``, and ``rejected``.
 
-    A text is rejected unless its score exceeds the calibrated threshold. One that is null or has no letter
-    is ``und`` with score 0. Ties go to the first language by name, and equal texts get equal results.
+    A text is rejected if its score does not exceed the calibrated threshold, or if most of its subwords are new,
+    as in an unknown script. One that is null or has no letter is ``und`` with score 0. Ties go to the first
+    language by name, and equal texts get equal results.
     """
     predict = batch_function(model.predict, "lang_pred string, score double, rejected boolean")
     return with_fields(docs, predict("text"))
@@ -187,9 +192,7 @@ def _descend(passages: _Passages, weights: np.ndarray, rates: np.ndarray) -> tup
 
 def _calibrated(model: LanguageModel, passages: _Passages, precision: float) -> LanguageModel:
     windows, labels = passages.windows(_CALIBRATION_WINDOWS)
-    sums, sizes = model.embed_words(windows.vocabulary)
-    lengths = windows.total(sizes)
-    logits = (np.array([windows.total(row) for row in sums]) / np.maximum(lengths, 1)).T @ model.weights
+    logits, lengths, familiarity = model.evidence(windows)
 
     def loss(candidate: LanguageModel) -> float:
         return -np.log(candidate.probabilities(logits, lengths)[np.arange(len(labels)), labels] + 1e-3).mean()
@@ -202,6 +205,8 @@ def _calibrated(model: LanguageModel, passages: _Passages, precision: float) ->
     order = np.argsort(-scores, kind="stable")
     precisions = np.cumsum((probabilities.argmax(axis=1) == labels)[order]) / np.arange(1, len(order) + 1)
     accepted = np.flatnonzero(precisions >= precision).max(initial=-1) + 1
+    # Unknown subwords look familiar when they collide with a used bucket. The limit lies halfway above that.
+    model = replace(model, min_familiarity=(model.embeddings.any(axis=0).mean() + np.quantile(familiarity, 0.05)) / 2)
     # Wrong labels can put the precision out of reach; a text that is itself that probable is always accepted.
     return replace(model, threshold=min(scores[order[accepted:]].max(initial=_EVEN_ODDS), precision))
 
