@@ -51,12 +51,12 @@ class PieceModel:
 
     def encode(self, text: Column | str) -> Column:
         """The piece ids of a text, without control pieces: none for an empty text, and null for null."""
-        return batch_function(_Codec(self.serialized).encode, "array<int>", _BYTES_PER_TRIE)(text)
+        return batch_function(PieceCodec(self.serialized).encode, "array<int>", _BYTES_PER_TRIE)(text)
 
     def encode_checked(self, text: Column | str) -> Column:
         """A struct of a text's ``token_ids`` and ``round_trip``, which tells whether they decode to that text."""
         columns = "token_ids array<int>, round_trip boolean"
-        return batch_function(_Codec(self.serialized).encode_checked, columns, _BYTES_PER_TRIE)(text)
+        return batch_function(PieceCodec(self.serialized).encode_checked, columns, _BYTES_PER_TRIE)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of some piece ids; null for null.
@@ -65,10 +65,10 @@ class PieceModel:
         invalid bytes read as U+FFFD. A model with byte fallback and no normalisation gives back the encoded
         text exactly, except that the word mark U+2581 returns as a space.
         """
-        return batch_function(_Codec(self.serialized).decode, "string")(ids)
+        return batch_function(PieceCodec(self.serialized).decode, "string")(ids)
 
 
-class _Codec:
+class PieceCodec:
     """Encodes and decodes batches. Its tables are built on first use, inside the task."""
 
     def __init__(self, serialized: bytes) -> None:

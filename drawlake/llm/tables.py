@@ -40,10 +40,9 @@ def whole_row() -> Column:
 def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     """The columns packed by `whole_row`, followed by ``added``, which replace any of the same name."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    return rows.select(
-        *[F.col("row").getField(name).alias(name) for name in names],
-        *[column.alias(name) for name, column in added.items()],
-    )
+    # The new columns come first, on their own, or an unpacked column could hide a working column that they use.
+    rows = rows.select("row", F.struct(*[column.alias(name) for name, column in added.items()]).alias("added"))
+    return rows.select(*[rows["row"].getField(name).alias(name) for name in names], "added.*")
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
