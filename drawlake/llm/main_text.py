@@ -29,7 +29,7 @@ _INDEPENDENT_CHILDREN = 8
 # The edges at which lengths, counts and shares are cut into features.
 _LENGTHS = (1, 8, 20, 50, 120, 300, 1000)
 _COUNTS = (1, 2, 3, 5, 8, 15, 30)
-_SHARES = (0.001, 0.05, 0.2, 0.4, 0.6, 0.85, 0.999)
+_SHARES = (1e-9, 0.05, 0.2, 0.4, 0.6, 0.85, 0.999)
 _BINS = 8
 _MEASURES = 12
 
