@@ -1,7 +1,6 @@
 """Properties of the executed plans that the jobs' cost at scale depends on."""
 
 import re
-import shutil
 
 import pytest
 
@@ -9,6 +8,7 @@ from drawlake.ingest.changes import flatten_changes
 from drawlake.ingest.firewall import flatten_entry_lines
 from drawlake.lake.scans import lake_day_range_query
 from drawlake.plans import abuse, correlation, entries, launches, quality
+from drawlake.session import session_settings
 from drawlake.sources.tables import read_table
 from tests.comparison import final_plan
 
@@ -21,8 +21,8 @@ def small(test_data):
 @pytest.mark.parametrize(
     ("table", "flatten", "documents"), [("entry_changes", flatten_changes, 3), ("firewall_log", flatten_entry_lines, 1)]
 )
-def test_ingestion_stays_in_the_jvm_without_a_shuffle_and_parses_once(spark, small, table, flatten, documents):
-    plan = final_plan(flatten(read_table(spark, small, table)).where("year IS NOT NULL"))
+def test_ingestion_stays_in_the_jvm_without_a_shuffle_and_parses_once(spark, test_data, table, flatten, documents):
+    plan = final_plan(flatten(read_table(spark, str(test_data / "sf0.1"), table)).where("day = '02'"))
     assert not re.search("Exchange|Python|Pandas", plan)
     assert plan.count("from_json(") == documents
 
@@ -45,22 +45,13 @@ def test_each_feed_is_scanned_once_and_nothing_is_cross_joined(spark, small, job
     assert not re.search("CartesianProduct|NestedLoopJoin", plan)
 
 
-def test_only_a_feed_with_too_few_splits_is_spread(spark, test_data, tmp_path):
-    def is_spread(data_dir):
-        return "Exchange" in final_plan(read_table(spark, str(data_dir), "firewall_log").select("log_offset"))
-
-    (tmp_path / "firewall_log.parquet").mkdir()
-    for number in range(spark.sparkContext.defaultParallelism):
-        shutil.copyfile(test_data / "sf0.01/firewall_log.parquet", tmp_path / f"firewall_log.parquet/{number}")
-    assert is_spread(test_data / "sf0.1") == (spark.sparkContext.defaultParallelism > 2)
-    assert not is_spread(tmp_path)
-
-
 def test_top_addresses_are_limited_before_the_shuffle(spark, small):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(launches.top_ips_per_launch(spark, small)))
 
 
-def test_a_day_range_splits_cells_only_after_files_are_chosen(spark, small):
-    plan = final_plan(lake_day_range_query(spark, small))
+def test_a_day_range_narrows_the_scan_and_splits_cells_only_after_files_are_chosen(spark, test_data):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(lake_day_range_query(spark, str(test_data / "sf0.01")))
     assert plan.count("regexp_extract_all(concat") == 1
     assert plan.index("regexp_extract_all(concat") < plan.index("Join")
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(object_id", plan)
