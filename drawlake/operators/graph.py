@@ -6,12 +6,10 @@ plans short and lets a job lose any executor.
 """
 
 import posixpath
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import batched, count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -123,12 +121,11 @@ def follow_parents(links: DataFrame) -> DataFrame:
     return walks.select("node", *[F.when(ends, F.col(name)).alias(name) for name in ("root", "depth")])
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame, patience: int = 10, small: int = 200_000) -> DataFrame:
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``member`` that shared groups connect to a source: the fewest ``hops``, and that ``source``.
 
     Ties go to the smallest source. This is a breadth-first search from all sources at once, one
-    hop per iteration. What is unreached after ``patience`` hops is mostly long thin tails, so those
-    of at most ``small`` memberships are then finished side by side, each within one task.
+    hop per iteration.
     """
     spark = memberships.sparkSession
     memberships = materialize(memberships.select("member", "group").distinct(), "memberships")
@@ -136,19 +133,10 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, patience: int =
     folder, reached, recent = scratch_folder(spark, "frontiers"), start, []
     nearest = F.min("source").alias("source")
 
-    def found() -> DataFrame:
-        return spark.read.schema(frontier.schema).parquet(folder, recursiveFileLookup=True)
-
     for hops in count():
         frontier = store(reached.withColumn("hops", F.lit(hops)), posixpath.join(folder, str(hops)))
         if frontier.isEmpty():
-            return found()
-        if hops == patience:
-            ahead = skew_join(memberships, found().where(F.col("hops") < hops), ["member"], "left_anti")
-            parts = _reachable_parts(ahead, frontier)
-            tails = parts.where(F.col("size") <= small).groupBy("label").applyInPandas(_search_part, frontier.schema)
-            store(tails, posixpath.join(folder, "tails"))
-            memberships = parts.where(F.col("size") > small).select("member", "group")
+            return spark.read.schema(frontier.schema).parquet(folder, recursiveFileLookup=True)
         # Once stored, a narrow frontier is known to be small, and the memberships are not shuffled for it.
         groups = materialize(skew_join(memberships, frontier, ["member"]).groupBy("group").agg(nearest), "groups")
         reached = skew_join(memberships, groups, ["group"]).groupBy("member").agg(nearest)
@@ -157,30 +145,6 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, patience: int =
             reached = reached.join(known, "member", "left_anti")
 
 
-def _reachable_parts(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The memberships of the components that touch the frontier, with each one's ``label`` and ``size``."""
-    members = connected_components(memberships).join(frontier, "member", "left")
-    labelled = skew_join(memberships, members, ["member"])
-    parts = labelled.groupBy("label").agg(F.count("*").alias("size"), F.count("source").alias("starts"))
-    return materialize(skew_join(labelled, parts.where("starts > 0"), ["label"]), "parts")
-
-
-def _search_part(part: pd.DataFrame) -> pd.DataFrame:
-    """Continue the search through one component, from those of its members that have a source."""
-    groups_of, members_of = defaultdict(list), defaultdict(list)
-    for member, group in zip(part["member"], part["group"]):
-        groups_of[member].append(group)
-        members_of[group].append(member)
-    # Starting in the order of the sources, the first to reach a member is the smallest of its nearest.
-    starts = part[["source", "member", "hops"]].dropna().drop_duplicates()
-    queue, seen = sorted(starts.itertuples(index=False, name=None)), set(starts["member"])
-    for source, member, hops in queue:
-        neighbours = {other for group in groups_of[member] for other in members_of.pop(group, ())} - seen
-        seen |= neighbours
-        queue.extend((source, other, hops + 1) for other in neighbours)
-    return pd.DataFrame(queue[len(starts) :], columns=starts.columns)
-
-
 def propagate(memberships: DataFrame, iterations: int, restart: float) -> DataFrame:
     """Spread each ``member``'s ``start`` value over shared groups, and return it with the final ``score``.
 

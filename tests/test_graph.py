@@ -49,13 +49,8 @@ def test_components(spark, settings):
         assert rows_of(connected_components(frame)) == sorted(expected.items())
 
 
-@pytest.mark.parametrize(
-    ("chain_length", "limits"),
-    [(9, {}), (400, {"patience": 2}), (9, {"patience": 0, "small": 50})],
-    ids=["hop by hop", "long tails in tasks", "both"],
-)
-def test_nearest_sources_break_ties_by_name(spark, chain_length, limits):
-    memberships = tangle(chain_length)
+def test_nearest_sources_break_ties_by_name(spark):
+    memberships = tangle(17)
     sources = ["c001", "c004", "h9", "h3", "r1", "r2", "unknown"]
     offers = defaultdict(list)
     for source in set(sources) & {member for member, _ in memberships}:
@@ -64,7 +59,6 @@ def test_nearest_sources_break_ties_by_name(spark, chain_length, limits):
     nearest = nearest_sources(
         spark.createDataFrame(memberships, "member string, group string"),
         spark.createDataFrame([(source,) for source in sources], "member string"),
-        **limits,
     )
     assert rows_of(nearest.select("member", "hops", "source")) == sorted((m, *min(o)) for m, o in offers.items())
 
