@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawlake.feeds.attributes import attributes_behind, typed_fields, value_type
-from drawlake.functions.documents import parse_object, shape
+from drawlake.functions.documents import parse_verbatim, shape
 from drawlake.operators.ordered import last_per_key
 from drawlake.operators.projection import with_computed
 
 
 def parse_item(text: Column, attributes: Iterable[str]) -> Column:
     """The given attributes of an exported line as a struct; null if the line is malformed."""
-    return parse_object(text, shape(**{name: value_type(name) for name in attributes}))
+    return parse_verbatim(text, shape(**{name: value_type(name) for name in attributes}))
 
 
 def items_of(lines: DataFrame, *fields: str) -> DataFrame:

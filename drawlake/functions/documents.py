@@ -9,12 +9,10 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 OBJECT_START = r"^\s*\{"
 
-_SUSPECT = "_suspect_text"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _SUSPECT,
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# From the end of the last match: everything up to the next number that the parser would respell, and that number.
+_RESPELLED_NUMBER = r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
 
 
 def shape(*texts: str, **others: DataType) -> StructType:
@@ -63,11 +61,44 @@ def parse_object(text: Column, schema: StructType) -> Column:
     value and a syntax error alike and may keep fields in both cases, so the few texts that it
     reports are checked a second time.
     """
-    flagged = StructType([*schema.fields, StructField(_SUSPECT, StringType())])
+    flag = "_suspect_text"
+    while flag in map(str.lower, schema.names):
+        flag += "_"
+    flagged = StructType([*schema.fields, StructField(flag, StringType())])
+    parsed = F.from_json(text, flagged, _STRICT_JSON | {"columnNameOfCorruptRecord": flag})
 
-    def checked(parsed: Column) -> Column:
-        suspect = parsed[_SUSPECT]
-        return F.when(suspect.isNull() | as_object(suspect).isNotNull(), parsed.dropFields(_SUSPECT))
+    def checked(value: Column) -> Column:
+        return F.when(value[flag].isNull() | as_object(value[flag]).isNotNull(), value.dropFields(flag))
 
     # Binding the struct to a lambda variable parses the text once, however often it is used.
-    return F.transform(F.array(F.from_json(text, flagged, _STRICT_JSON)), checked)[0]
+    return F.transform(F.array(parsed), checked)[0]
+
+
+def parse_verbatim(text: Column, schema: StructType) -> Column:
+    """Like ``parse_object``, but a number that is read as text keeps its spelling, such as ``1.50``.
+
+    ``from_json`` passes it through a double. A text with such numbers is parsed again with quotes around them.
+    """
+    positional = numbered(schema)
+
+    def merged(plain: Column, spelled: Column, data_type: DataType) -> Column:
+        if isinstance(data_type, StructType) and data_type.fields:
+            fields = [merged(plain[field.name], spelled[field.name], field.dataType) for field in data_type]
+            return F.when(plain.isNotNull(), F.struct(*fields))
+        if isinstance(data_type, StringType):
+            return F.when(plain.substr(1, 1).isin("{", "["), plain).otherwise(F.coalesce(spelled, plain))
+        return plain
+
+    def reparsed(quoted: Column) -> Column:
+        return F.when(quoted != text, F.from_json(quoted, schema, _STRICT_JSON).cast(positional))
+
+    first = F.array(parse_object(text, schema).cast(positional))
+    second = F.transform(F.array(F.regexp_replace(text, _RESPELLED_NUMBER, '$1"$2"')), reparsed)
+    return F.zip_with(first, second, lambda plain, spelled: merged(plain, spelled, positional))[0].cast(schema)
+
+
+def numbered(data_type: DataType) -> DataType:
+    """A type with its fields named by position. Cast to it, keys that hold dots or differ only in case are safe."""
+    if not isinstance(data_type, StructType):
+        return data_type
+    return StructType([StructField(f"f{n}", numbered(field.dataType)) for n, field in enumerate(data_type)])

@@ -11,9 +11,6 @@ from drawlake.functions.text import delete_characters
 # A way to read the value of a key from a line.
 Reading = Callable[[Column, str], Column]
 
-# A look-behind needs a bound on its length. No text in a Spark row comes near this one.
-_LONGEST_LINE = 2_000_000_000
-
 
 def log_line(payload: Column) -> Column:
     """A payload as one line: line feeds and tabs are deleted, carriage returns stay.
@@ -38,7 +35,5 @@ def full_value(line: Column, key: str) -> Column:
     The key must start the line or follow a comma. The value ends at the first ``)`` that is
     followed by the next ``, word(`` or by the end of the line.
     """
-    opening = re.escape(key) + r"\("
-    # Finding the key first and then looking back is five times faster than trying every comma.
-    placed = rf"(?<![^,\s]{opening})(?<=\A{opening}|,\s{{0,{_LONGEST_LINE}}}{opening})"
-    return F.regexp_extract(line, rf"(?s){opening}{placed}(.*?)\)(?=\s*\z|,\s*\w+\()", 1)
+    # The value is optional so that the search ends at the first opening. If that is never closed, no later one is.
+    return F.regexp_extract(line, rf"(?s)(?:\A|,\s*+){re.escape(key)}\((?:(.*?)\)(?=\s*+\z|,\s*+\w++\())?", 1)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from drawlake.dialects import LAKE_CSV, CsvDialect
+from drawlake.operators.inference import load_inferred
 from drawlake.operators.projection import quoted
 
 
@@ -18,11 +19,12 @@ def watch_lines(spark: SparkSession, path: str, column: str = "value") -> DataFr
 
 
 def read_json_inferred(spark: SparkSession, *paths: str) -> DataFrame:
-    """Load JSON lines under the nested schema that all of them imply, skipping malformed ones.
+    """Load files or folders of JSON lines under the nested schema that all of them imply.
 
-    A line that is a list of objects gives one row for each.
+    Lines that are not well-formed objects are skipped. Keys may differ only in case; to name such
+    columns, set ``spark.sql.caseSensitive``.
     """
-    return spark.read.json(list(paths), mode="DROPMALFORMED", allowSingleQuotes=False)
+    return load_inferred(spark.read.text(list(paths), recursiveFileLookup=True), "value")
 
 
 def read_csv_table(

@@ -1,5 +1,6 @@
 """Column functions on awkward input. All texts are made up for the tests, many corrupt on purpose."""
 
+import time
 from datetime import UTC, date, datetime
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql.types import DoubleType
 
 from drawlake.functions import times
 from drawlake.functions.csvcells import header_names, split_cells
-from drawlake.functions.documents import narrowed, parse_object, shape
+from drawlake.functions.documents import narrowed, parse_object, parse_verbatim, shape
 from drawlake.functions.geo import great_circle_km
 from drawlake.functions.logfields import full_value, log_line, short_value
 from drawlake.functions.text import decode_utf8, flag, whole_number
@@ -126,3 +127,25 @@ def test_distances_including_opposite_points(spark):
     routes = [(point(0, 0), point(0, 90)), (point(8, 0), point(-8, 180)), (point(0, 179.5), point(0, -179.5))]
     distances = spark.range(1).select(*[great_circle_km(*route) for route in routes]).first()
     assert list(distances) == pytest.approx([10007.5, 20015.1, 111.2], abs=0.1)
+
+
+def test_false_and_unclosed_keys_do_not_slow_the_strict_reading(check):
+    started = time.monotonic()
+    lines = {f"http_cookie({'a status(' * 120_000}), status(201)": "201", ", status(" * 120_000: ""}
+    check(lambda line: full_value(line, "status"), lines)
+    assert time.monotonic() - started < 30
+
+
+def test_numbers_read_as_text_keep_their_spelling(check):
+    check(
+        lambda text: parse_verbatim(text, shape("n"))["n"],
+        {
+            '{"n":12345678.5}': "12345678.5",
+            '{"a":"x\\":2.0,","b":[1.0,-7],"n": 1.50}': "1.50",
+            '{"n":-1E+3}': "-1E+3",
+            '{"n":-0}': "-0",
+            '{"n":"1.0 and 2.50"}': "1.0 and 2.50",
+            '{"n":{"inner":0.5}}': '{"inner":0.5}',
+            '{"n":1.5.5}': None,
+        },
+    )

@@ -110,6 +110,11 @@ def test_amounts_keep_more_digits_than_a_double(spark, tmp_path):
     assert rows_of(amounts.select("items_total", "items_price")) == [(Decimal("1234567890123456.79"), None)]
 
 
+def test_delivered_numbers_keep_their_text(spark, tmp_path):
+    data_dir = write_tables(tmp_path, entry_export=[(1, at(0), '{"id":"k","rank":12345678.5,"sort":1.50}')])
+    assert rows_of(file_delivery_ingest_stream(spark, data_dir).select("rank", "sort")) == [("12345678.5", "1.50")]
+
+
 def test_files_load_without_a_schema(spark, tmp_path):
     (tmp_path / "rows.json").write_text('{"a":{"b":1}}\n{broken\n{"a":{"b":2.5}}\n')
     assert rows_of(read_json_inferred(spark, str(tmp_path / "rows.json")).select("a.b")) == [(1.0,), (2.5,)]
