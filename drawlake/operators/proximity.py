@@ -1,12 +1,15 @@
 """Finding what happened close together in time, without pairing up everything that shares a key."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawlake.operators.joins import skew_join
 from drawlake.operators.ordered import time_slice, with_running_sum
 from drawlake.storage import materialize
 
+# A slot of time at one place, short enough that any two visits in it are close.
+_SLOT = ("occasion", "place", "slot")
+
 
 def count_nearby(rows: DataFrame, events: DataFrame, key: str, time: str, seconds: int) -> DataFrame:
     """Add ``nearby`` to distinct rows: how many events of their key lie within ``seconds`` of their time.
@@ -38,54 +41,78 @@ def recurring_pairs(visits: DataFrame, within: int, crowd: int = 64, busy: int =
     ``visits`` has ``actor``, ``occasion``, ``place`` and a whole-number ``time``. The result has the
     smaller and the larger actor, the number of such occasions, and the smallest gap.
 
-    Visits are put in overlapping time cells, so that two close ones share a cell. A cell of at most
-    ``crowd`` visits is compared directly. In a crowded cell nearly all meetings are chance, but a
-    true pair also shares a cell of another occasion, so its visits are joined on both cells at once.
-    That is quadratic in one actor's cells, so an actor in more than ``busy`` is compared directly
-    too. The limits only choose the route: the result is exact.
+    An actor's first and last visit in a time slot decide whom it meets, so only those two are compared. They
+    are put in overlapping cells, so that two close ones share a cell. A cell of at most ``crowd`` is compared
+    directly. In a crowded cell nearly all meetings are chance, but a true pair also shares a cell of another
+    occasion, so its visits are joined on both cells at once. That is quadratic in one actor's cells, so an
+    actor in more than ``busy`` is compared directly too. The limits only choose the route: the result is exact.
     """
-    cells = materialize(_cells(visits, within, crowd, busy), "cells")
+    visits = materialize(visits.distinct().withColumn("slot", F.floor(F.col("time") / (within + 1))), "visits")
+    cells = materialize(_cells(visits, crowd, busy), "cells")
     direct = _meetings(cells.where("NOT crowded OR busy"), cells, ["cell"])
 
     ordinary = cells.where("NOT busy")
     elsewhere = ordinary.select("actor", F.col("cell").alias("witness")).distinct()
     witnessed = ordinary.where("crowded").join(elsewhere, "actor").where("cell.occasion != witness.occasion")
-    return (
+    pairs = (
         direct.union(_meetings(witnessed, witnessed, ["cell", "witness"]))
         .where(F.col("gap") <= within)
         .groupBy("actor_a", "actor_b")
-        .agg(F.countDistinct("occasion").alias("occasions"), F.min("gap").alias("min_gap"))
-        .where(F.col("occasions") >= 2)
+        .agg(
+            F.countDistinct("occasion").alias("occasions"),
+            F.min("gap").alias("gap"),
+            F.collect_set(F.when(F.col("may_be_closer"), F.struct(*_SLOT))).alias("unsettled"),
+        )
+    )
+    pairs = materialize(pairs.where(F.col("occasions") >= 2), "pairs")
+    return pairs.join(_inner_gaps(pairs, visits), ["actor_a", "actor_b"], "left").select(
+        "actor_a", "actor_b", "occasions", F.least("gap", "inner_gap").alias("min_gap")
     )
 
 
-def _cells(visits: DataFrame, within: int, crowd: int, busy: int) -> DataFrame:
-    """Each visit of an actor with several occasions, once in each of its two cells."""
-    visits = visits.distinct()
-    actors = visits.groupBy("actor").agg(
+def _cells(visits: DataFrame, crowd: int, busy: int) -> DataFrame:
+    """The first and last visit per slot of each actor with several occasions, once in each of their two cells."""
+    ends = (
+        visits.groupBy("actor", *_SLOT)
+        .agg(F.array(F.min("time"), F.max("time")).alias("ends"), (F.count("*") > 2).alias("has_more"))
+        .withColumn("time", F.explode(F.array_distinct("ends")))
+    )
+    actors = ends.groupBy("actor").agg(
         (F.min("occasion") != F.max("occasion")).alias("recurs"), (2 * F.count("*") > busy).alias("busy")
     )
-    slot = F.floor(F.col("time") / within)
 
-    def cell(number: Column) -> Column:
-        return F.struct("occasion", "place", number.alias("number"))
+    def cell(shift: int) -> Column:
+        return F.struct("occasion", "place", (F.col("slot") + shift).alias("number"))
 
-    placed = skew_join(visits, actors.where("recurs"), ["actor"]).select(
-        "actor", "time", "busy", F.explode(F.array(cell(slot), cell(slot + 1))).alias("cell")
+    placed = skew_join(ends, actors.where("recurs"), ["actor"]).select(
+        "actor", "time", "slot", "has_more", "busy", F.explode(F.array(cell(0), cell(1))).alias("cell")
+    )
+    shared = placed.groupBy("cell").agg(
+        (F.count("*") > crowd).alias("crowded"), (F.min("actor") != F.max("actor")).alias("mixed")
     )
-    shared = placed.groupBy("cell").count().where(F.col("count") > 1)
-    return skew_join(placed, shared.select("cell", (F.col("count") > crowd).alias("crowded")), ["cell"])
+    return skew_join(placed, shared.where("mixed").drop("mixed"), ["cell"])
 
 
 def _meetings(these: DataFrame, those: DataFrame, on: list[str]) -> DataFrame:
-    others = those.select(*on, F.col("actor").alias("other"), F.col("time").alias("other_time"))
+    others = those.select(*on, F.struct("actor", "time", "slot", "has_more").alias("other"))
     return (
         these.join(others, on)
-        .where(F.col("actor") != F.col("other"))
+        .where("actor != other.actor")
         .select(
-            F.least("actor", "other").alias("actor_a"),
-            F.greatest("actor", "other").alias("actor_b"),
-            "cell.occasion",
-            F.abs(F.col("time") - F.col("other_time")).alias("gap"),
+            F.least("actor", "other.actor").alias("actor_a"),
+            F.greatest("actor", "other.actor").alias("actor_b"),
+            *("cell.occasion", "cell.place", "slot"),
+            F.abs(F.col("time") - F.col("other.time")).alias("gap"),
+            F.expr("slot = other.slot AND (has_more OR other.has_more)").alias("may_be_closer"),
         )
     )
+
+
+def _inner_gaps(pairs: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each pair's smallest gap in the slots where visits were left out. It lies between two neighbours in time."""
+    pair = ["actor_a", "actor_b"]
+    sides = pairs.select(*pair, F.inline("unsettled")).withColumn("actor", F.explode(F.array(*pair)))
+    in_time = Window.partitionBy(*pair, *_SLOT).orderBy("time")
+    gap = F.when(F.lag("actor").over(in_time) != F.col("actor"), F.col("time") - F.lag("time").over(in_time))
+    merged = skew_join(sides, visits, ["actor", *_SLOT]).withColumn("gap", gap)
+    return merged.groupBy(*pair).agg(F.min("gap").alias("inner_gap"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from drawlake.operators.inference import describe_paths, load_inferred
+from drawlake.operators.inference import describe_paths, leaf_values, load_inferred
 from drawlake.operators.joins import skew_join
 from drawlake.operators.ordered import with_previous, with_running_max, with_running_sum
 from drawlake.operators.proximity import count_nearby, recurring_pairs
@@ -89,6 +89,12 @@ def test_recurring_pairs_are_the_same_on_every_route(spark, crowd, busy):
     assert rows_of(recurring_pairs(frame, 5, crowd, busy)) == in_order(expected)
 
 
+def test_a_busy_actor_is_not_paired_with_its_own_visits(spark):
+    busy = spark.range(200_000).selectExpr("'busy' AS actor", "id % 2 AS occasion", "'gate' AS place", "id * 5 AS time")
+    others = [("near", 0, "gate", 2503), ("near", 1, "gate", 7512), ("once", 0, "gate", 9), ("once", 1, "away", 9)]
+    assert rows_of(recurring_pairs(busy.union(spark.createDataFrame(others)), 5000)) == [("busy", "near", 2, 3)]
+
+
 def _similar_by_brute_force(texts, threshold):
     grams = {row: {row[1][i : i + 3] for i in range(len(row[1]) - 2)} for row in texts if None not in row}
     return in_order(
@@ -129,7 +135,7 @@ def test_inference_follows_all_values_of_a_path(spark):
         None,
     ]
     rows = spark.createDataFrame([(text,) for text in documents], "text string")
-    assert rows_of(describe_paths(load_inferred(rows, "text"), "text")) == [
+    assert rows_of(describe_paths(load_inferred(rows, "text"))) == [
         ("Mix", "boolean", 1),
         ("OBJECT", "struct", 1),
         ("OBJECT.a.b", "array", 1),
@@ -141,3 +147,28 @@ def test_inference_follows_all_values_of_a_path(spark):
         ("shape", "string", 2),
         ("void", "string", 0),
     ]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_no_key_is_lost_or_fails_the_load(spark, step):
+    documents = ['{"status":{"S":"x"}}', '{"status":{"s":"y"},"_suspect_text":1,"":2,"a`b":3}'][::step]
+    rows = spark.createDataFrame([(text,) for text in documents], "text string").coalesce(1)
+    paths = [row.path for row in describe_paths(load_inferred(rows, "text")).where("filled_count = 1").collect()]
+    assert sorted(paths) == ["", "_suspect_text", "a`b", "status.S", "status.s"]
+
+
+def test_leaves_come_under_the_type_that_all_records_imply(spark):
+    documents = ['{"id":1,"n":1,"mix":1.50,"in":{"on":true,"list":[1,2]}}', '{"n":0.5,"mix":{"a":1},"Mix":""}', "{"]
+    rows = spark.createDataFrame([(text,) for text in documents], "text string")
+    assert rows_of(leaf_values(load_inferred(rows, "text"))) == [
+        (None, "Mix", "string", "", None),
+        (None, "mix", "string", '{"a":1}', None),
+        (None, "n", "double", None, 0.5),
+        ("1", "id", "bigint", "1", None),
+        ("1", "in.list", "array", None, 2.0),
+        ("1", "in.on", "boolean", "true", None),
+        ("1", "mix", "string", "1.50", None),
+        ("1", "n", "double", None, 1.0),
+    ]
+    for report in (leaf_values, describe_paths):
+        assert report(load_inferred(rows.limit(0), "text")).isEmpty()
