@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import posixpath
 import typing
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -13,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from drawlake.functions.logfields import full_value, short_value
 from drawlake.ingest import changes, deliveries, firewall
 from drawlake.jobs import Job, find_jobs
+from drawlake.lake.backfill import backfill_days
 from drawlake.lake.catalog import LakeCatalog, refresh_catalog
 from drawlake.lake.inventory import FolderLake
-from drawlake.lake.publish import sync_folders
-from drawlake.lake.rewrites import backfill_days
-from drawlake.session import create_session
+from drawlake.lake.publish import sync, withdraw_uncommitted
+from drawlake.session import create_session, session_settings
 from drawlake.sinks.partitioned import write_days
 from drawlake.sources.connectors import ChangeStream, LogTopic
-from drawlake.sources.files import read_lines, watch_lines
+from drawlake.sources.files import read_json_inferred, read_lines, watch_lines
 from drawlake.sources.tables import read_table, stream_table
 from drawlake.streaming.job import StreamJob
 from drawlake.streaming.monitors import start_monitors
@@ -36,6 +37,15 @@ def _require(args: Namespace, *names: str) -> None:
         raise SystemExit("drawlake: missing " + ", ".join("--" + name.replace("_", "-") for name in missing))
 
 
+def _report(args: Namespace, **reports: DataFrame) -> None:
+    """Save or show whole reports. They have a row per day or column, not per record."""
+    for name, report in reports.items():
+        if args.save:
+            report.write.parquet(posixpath.join(args.save, name))
+        else:
+            report.show(report.count(), truncate=False)
+
+
 def _change_records(spark: SparkSession, args: Namespace) -> DataFrame:
     if not args.stream:
         _require(args, "data_dir")
@@ -95,19 +105,31 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Replace a range of days of the published launch_entries table from an archive."""
     report = backfill_days(read_lines(spark, args.archive, "data"), args.published, args.first_day, args.last_day)
-    report.where("backfilled").show(SHOWN_ROWS, truncate=False)
+    _report(args, days=report.where("backfilled"))
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Copy new and changed files of both tables from the staging zone to the published zone."""
-    actions = sync_folders(spark, args.staging, args.published, args.committed_only)
+    lake = FolderLake(spark, args.staging, args.published)
+    if args.withdraw:
+        withdraw_uncommitted(lake, args.published)
+    actions = sync(lake, args.published, args.committed_only or args.withdraw)
     actions.groupBy("action").agg({"object_key": "count", "copied_bytes": "sum"}).show()
 
 
 def catalog(spark: SparkSession, args: Namespace) -> None:
     """Declare both external tables, register new partitions, and show vanished ones and schema drift."""
-    for report in refresh_catalog(LakeCatalog(spark, args.published, args.database)):
-        report.show(SHOWN_ROWS, truncate=False)
+    vanished, drift = refresh_catalog(LakeCatalog(spark, args.published, args.database))
+    _report(args, vanished=vanished, drift=drift)
+
+
+def load_json(spark: SparkSession, args: Namespace) -> None:
+    """Load files of JSON lines without a declared schema; show the inferred one, and save the records if asked."""
+    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        records = read_json_inferred(spark, *args.paths)
+        records.printSchema()
+        if args.save:
+            records.write.parquet(args.save)
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
@@ -211,9 +233,17 @@ def build_parser() -> ArgumentParser:
     _add_pace(command(ingest_files, "--input", "--output", "--checkpoint"), changes.BATCH_INTERVAL)
     command(archive, "--data-dir", "--archive")
     command(replay, "--archive", "--output").add_argument("--keep-deletes", action="store_true", help=KEEP_DELETES_HELP)
-    command(backfill, "--archive", "--published", "--first-day", "--last-day")
-    command(publish, "--staging", "--published").add_argument("--committed-only", action="store_true")
-    command(catalog, "--published", "--database")
+    backfill_parser = command(backfill, "--archive", "--published", "--first-day", "--last-day")
+    for reporting in (backfill_parser, command(catalog, "--published", "--database")):
+        reporting.add_argument("--save", help="write the reports as Parquet into this folder instead of showing them")
+
+    publish_parser = command(publish, "--staging", "--published")
+    publish_parser.add_argument("--committed-only", action="store_true", help="leave uncommitted files behind")
+    publish_parser.add_argument("--withdraw", action="store_true", help="also set aside those published earlier")
+
+    json_parser = command(load_json)
+    json_parser.add_argument("paths", nargs="+", help="files or folders")
+    json_parser.add_argument("--save", help="write the records to this new Parquet folder")
 
     monitor_parser = command(monitor, "--work-dir")
     _add_feeds(monitor_parser, stream=True, topic=True)

@@ -10,7 +10,7 @@ from drawlake.functions.csvcells import header_names
 from drawlake.functions.text import DECIMAL_NUMBER, digest, flag, matches, whole_number
 from drawlake.functions.times import millis_between
 from drawlake.lake.catalog import file_columns
-from drawlake.lake.inventory import Lake, in_zone, open_lake, row_count, side_by_side
+from drawlake.lake.inventory import Lake, in_zone, open_lake, side_by_side
 from drawlake.lake.layout import PUBLISHED, STAGING, folder_of, is_data_file, is_undated
 from drawlake.sources.tables import read_table
 
@@ -21,9 +21,10 @@ _BOOLEAN, _WHOLE, _FRACTIONAL, _TEXT = 1, 2, 4, 8
 def staging_commit_audit(spark: SparkSession, source: Lake | str) -> DataFrame:
     """Compare staging with its commit logs: each key is committed, an orphan or missing."""
     lake = open_lake(spark, source)
-    relevant = lake.objects.where((F.col("lake_zone") == PUBLISHED) | is_data_file(F.col("object_key")))
-    keyed = side_by_side(lake.with_measures(relevant, row_count=row_count()), "row_count")
-    committed = lake.committed_keys().withColumn("committed", F.lit(True))
+    published = lake.objects.where(F.col("lake_zone") == PUBLISHED)
+    relevant = lake.with_counts(lake.data_files(STAGING)).unionByName(published, allowMissingColumns=True)
+    keyed = side_by_side(relevant, "row_count")
+    committed = lake.committed_keys.withColumn("committed", F.lit(True))
     is_staged = F.col("staging").isNotNull()
     state = F.when(~is_staged, "missing").when(F.col("committed"), "committed").otherwise("orphan")
     return (
@@ -44,7 +45,7 @@ def lake_zone_reconciliation(spark: SparkSession, source: Lake | str) -> DataFra
     files = lake.data_files().where(~is_undated(F.col("folder")))
     copies = (
         lake.raw_rows(files, files.select("object_id", "lake_zone", "folder"))
-        .groupBy("folder", digest(F.col("record_text")))
+        .groupBy("folder", digest(F.to_json(F.array("record"))))
         .agg(*[F.count_if(F.col("lake_zone") == zone).alias(zone) for zone in (STAGING, PUBLISHED)])
     )
     shared = F.least(STAGING, PUBLISHED)

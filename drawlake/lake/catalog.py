@@ -16,7 +16,6 @@ from drawlake.functions.documents import shape
 from drawlake.functions.times import DATE_PARTS
 from drawlake.lake.inventory import FolderLake, Lake, open_lake
 from drawlake.lake.layout import NULL_PARTITION, PUBLISHED, TABLES, LakeTable, is_partition, partition_values, table_of
-from drawlake.lake.releases import released_folders
 from drawlake.operators.projection import quoted
 from drawlake.sources.tables import read_table
 from drawlake.storage import make_folder, qualified, scratch_folder
@@ -69,19 +68,9 @@ class LakeCatalog:
             clauses = " ".join(_partition_clause(table, folder) for folder in batch)
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {clauses}")
 
-    def follow_releases(self, table: LakeTable) -> None:
-        """Point each partition that was replaced at its current release."""
-        released = released_folders(self.spark, self.published_dir)
-        folders = [folder for folder in released if folder.startswith(table.root)]
-        self.register(table, folders)
-        for folder in folders:
-            partition, location = _partition_clause(table, folder), _literal(released[folder])
-            self.spark.sql(f"ALTER TABLE {self.name(table)} {partition} SET LOCATION {location}")
-
     def discover(self, table: LakeTable) -> None:
         """Register every partition found under the table's folder. None is ever dropped."""
         self.spark.catalog.recoverPartitions(self.name(table))
-        self.follow_releases(table)
         self.spark.catalog.refreshTable(self.name(table))
 
     def partitions(self, table: LakeTable) -> DataFrame:
@@ -151,7 +140,6 @@ def catalog_discover_partitions(
     for table in declared_tables(read_table(spark, data_dir, "catalog_columns")):
         catalog.declare(table)
         catalog.register(table, [row.folder for row in partitions if row.folder.startswith(table.root)])
-        catalog.follow_releases(table)
     if vanished := sorted(row.folder for row in partitions if row.state == "vanished"):
         logger.warning("Registered partitions without files: %s", ", ".join(vanished))
     return report

@@ -2,26 +2,27 @@
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from drawlake.dialects import LAKE_CSV
 from drawlake.functions.csvcells import cell_at, header_names, split_cells
 from drawlake.functions.documents import OBJECT_START, parse_object, shape
 from drawlake.functions.text import flag
 from drawlake.lake import layout
 from drawlake.lake.layout import PUBLISHED, STAGING, LakeTable
-from drawlake.lake.objects import Folder, Storage, copy_objects, list_objects, read_objects, write_objects
-from drawlake.lake.releases import released_folders
+from drawlake.lake.objects import Folder, Storage, copy_objects, list_objects, read_lines_of, write_objects
 from drawlake.operators.joins import skew_join
 from drawlake.operators.projection import with_computed
 from drawlake.sources.tables import read_table
-from drawlake.storage import materialize, qualified
+from drawlake.storage import literal_path, materialize, qualified
 
-# The details of an object take at most about 350 bytes, so their broadcast stays below 200 MB.
-BROADCAST_OBJECTS = 500_000
+# Details of files are broadcast only while they are measured to take no more than this.
+BROADCAST_BYTES = 64 << 20
 
 
 class Lake(ABC):
@@ -39,8 +40,20 @@ class Lake(ABC):
         """Write the content of each ``object_id`` to the URI ``target``."""
 
     @abstractmethod
-    def _records(self, objects: DataFrame, headers_only: bool = False) -> DataFrame:
-        """``object_id``, ``record_no`` and ``record_text`` of at least the given objects."""
+    def _lines(self, objects: DataFrame, limit: int | None = None) -> DataFrame:
+        """``object_id``, ``record_no`` and ``record_text`` of at least the given objects, up to ``limit`` of each."""
+
+    @abstractmethod
+    def _rows(self, files: DataFrame, positions: Collection[int] | None = None) -> DataFrame:
+        """``object_id`` and ``record`` of the rows of at least these files. Only cells at ``positions`` are needed."""
+
+    @abstractmethod
+    def _cells(self, record: Column) -> Column:
+        """The array of the cells of such a record."""
+
+    @abstractmethod
+    def _records(self, objects: DataFrame) -> DataFrame:
+        """``object_id`` and ``is_row`` of every record of at least the given objects."""
 
     @abstractmethod
     def _staging_key(self, uri: Column) -> Column:
@@ -55,39 +68,40 @@ class Lake(ABC):
             files = files.where(key.startswith(table.root))
         return files.withColumns({"table_name": layout.table_of(key), "folder": layout.folder_of(key)})
 
+    @cached_property
     def committed_keys(self) -> DataFrame:
         """The distinct ``object_key`` of every staging file that a commit log has added."""
         logs = self.objects.where((F.col("lake_zone") == STAGING) & layout.is_commit_log(F.col("object_key")))
         # Leaving out what cannot be JSON keeps the data files' rows away from the join.
-        documents = self._records(logs).where(F.col("record_text").rlike(OBJECT_START))
+        documents = self._lines(logs).where(F.col("record_text").rlike(OBJECT_START))
         records = documents.join(logs, "object_id", "left_semi")
         commits = with_computed(records, commit=parse_object(F.col("record_text"), shape("action", "path")))
         added = commits.where(F.col("commit.action") == "add")
         return added.select(self._staging_key(F.col("commit.path")).alias("object_key")).dropna().distinct()
 
-    def with_measures(self, objects: DataFrame, **measures: Column) -> DataFrame:
-        """Add aggregates over each object's records; 0 for an object that has none."""
-        aggregates = [measure.alias(name) for name, measure in measures.items()]
-        measured = self._records(objects).groupBy("object_id").agg(*aggregates)
-        return objects.join(measured, "object_id", "left").fillna(0, list(measures))
+    def with_counts(self, objects: DataFrame) -> DataFrame:
+        """Add each object's ``record_count``, and its ``row_count``, which leaves out the header."""
+        counts = {"record_count": F.count("*"), "row_count": F.count_if("is_row")}
+        counted = self._records(objects).groupBy("object_id").agg(*[count.alias(name) for name, count in counts.items()])
+        return objects.join(counted, "object_id", "left").fillna(0, list(counts))
 
     def with_headers(self, files: DataFrame) -> DataFrame:
         """The data files that have a header, with its text as ``header``."""
-        headers = self._records(files, headers_only=True).join(files, "object_id")
+        headers = self._lines(files, limit=1).join(files, "object_id")
         return headers.select(*files.columns, F.col("record_text").alias("header"))
 
-    def raw_rows(self, files: DataFrame, details: DataFrame) -> DataFrame:
-        """The ``record_text`` of each row of the files, beside the file's one short row of ``details``."""
-        return _beside(self._records(files).where(F.col("record_no") > 0), details, files.count())
+    def raw_rows(self, files: DataFrame, details: DataFrame, positions: Collection[int] | None = None) -> DataFrame:
+        """Each row of the files as one comparable ``record``, beside the file's one short row of ``details``."""
+        return _beside(self._rows(files, positions), details)
 
-    def rows(self, files: DataFrame, details: DataFrame) -> DataFrame:
+    def rows(self, files: DataFrame, details: DataFrame, positions: Collection[int] | None = None) -> DataFrame:
         """Those rows with their ``cells``. They are split after the join, so no other file is parsed."""
-        return with_computed(self.raw_rows(files, details), cells=split_cells(F.col("record_text")))
+        return with_computed(self.raw_rows(files, details, positions), cells=self._cells(F.col("record")))
 
     def by_position(self, files: DataFrame, table: LakeTable, columns: Sequence[str] = ()) -> DataFrame:
         """The files' rows as ``folder`` and the given or all columns, whatever their headers say."""
         positions = {name: table.position(name) for name in columns or table.columns.names}
-        return _bound(self.rows(files, files.select("object_id", "folder")), table, positions)
+        return _bound(self.rows(files, files.select("object_id", "folder"), positions.values()), table, positions)
 
     def by_header(self, files: DataFrame, table: LakeTable, columns: Sequence[str] = ()) -> DataFrame:
         """Like ``by_position``, but each file's own header names its cells, in any case."""
@@ -99,9 +113,10 @@ class Lake(ABC):
         return _bound(rows, table, {name: F.col("positions")[n] for n, name in enumerate(columns)})
 
 
-def _beside(records: DataFrame, details: DataFrame, object_count: int) -> DataFrame:
-    """Join records to their object's details. Unless the objects are very many, the content is not shuffled."""
-    if object_count <= BROADCAST_OBJECTS:
+def _beside(records: DataFrame, details: DataFrame) -> DataFrame:
+    """Join records to their object's details. Unless those are very many, the content is not shuffled."""
+    size = details.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if (size or 0) <= BROADCAST_BYTES:
         return records.join(F.broadcast(details), "object_id")
     return skew_join(records, details, ["object_id"])
 
@@ -128,11 +143,23 @@ class TableLake(Lake):
 
     def copy(self, transfers: DataFrame) -> None:
         targets = transfers.select("object_id", "target")
-        records = _beside(self._content, targets, targets.count())
+        records = _beside(self._content, targets)
         write_objects(records.unionByName(targets, allowMissingColumns=True))
 
-    def _records(self, objects: DataFrame, headers_only: bool = False) -> DataFrame:
-        return self._content.where(F.col("record_no") == 0) if headers_only else self._content
+    def _lines(self, objects: DataFrame, limit: int | None = None) -> DataFrame:
+        return self._content.where(F.col("record_no").between(0, limit - 1)) if limit else self._content
+
+    def _rows(self, files: DataFrame, positions: Collection[int] | None = None) -> DataFrame:
+        # The range of the files' ids reaches the scan, which then skips the row groups of other files.
+        lowest, highest = files.select(F.min("object_id"), F.max("object_id")).first()
+        rows = self._content.where(F.col("object_id").between(lowest, highest) & (F.col("record_no") > 0))
+        return rows.select("object_id", F.col("record_text").alias("record"))
+
+    def _cells(self, record: Column) -> Column:
+        return split_cells(record)
+
+    def _records(self, objects: DataFrame) -> DataFrame:
+        return self._content.select("object_id", (F.col("record_no") > 0).alias("is_row"))
 
     def _staging_key(self, uri: Column) -> Column:
         return _after(uri, F.lit(self._staging_uri))
@@ -145,29 +172,54 @@ class FolderLake(Lake):
         zones = {STAGING: staging_dir, PUBLISHED: published_dir}
         uris = {zone: qualified(spark, folder) + "/" for zone, folder in zones.items() if folder}
         self.published_dir, self._staging_uri = published_dir, uris.get(STAGING)
-        storage, released = Storage(), released_folders(spark, published_dir)
+        storage = Storage(spark)
         folders = [
             folder
             for zone, uri in uris.items()
             for table in layout.TABLES.values()
             for folder in _folders_below(storage, zone, uri, table.root)
-            if zone == STAGING or folder.prefix not in released
         ]
-        folders += [Folder(PUBLISHED, uri, prefix, True) for prefix, uri in released.items()]
         self.objects = materialize(list_objects(spark, folders), "listing")
 
     def copy(self, transfers: DataFrame) -> None:
         copy_objects(transfers)
 
-    def _records(self, objects: DataFrame, headers_only: bool = False) -> DataFrame:
-        return read_objects(objects, headers_only)
+    def _lines(self, objects: DataFrame, limit: int | None = None) -> DataFrame:
+        return materialize(read_lines_of(objects, limit), "lines")
+
+    def _rows(self, files: DataFrame, positions: Collection[int] | None = None) -> DataFrame:
+        spark = files.sparkSession
+        if positions is None:
+            widest = self._lines(files, limit=1).select(F.max(F.size(header_names(F.col("record_text"))))).first()[0]
+            positions = range(1, max(widest or 0, *[len(table.columns) for table in layout.TABLES.values()]) + 1)
+        # The scan is given the files' folders: one short row per zone, table and day.
+        folders = files.select(layout.folder_of(F.col("object_id"))).distinct().collect()
+        names = {position: f"cell_{position}" for position in range(1, max(positions) + 1)}
+        reader = spark.read.schema(shape(*names.values())).options(**LAKE_CSV.read_options)
+        return reader.csv([literal_path(folder) for (folder,) in folders], pathGlobFilter="*.csv.gz").select(
+            _decoded(F.col("_metadata.file_path")).alias("object_id"),
+            F.array(*[name if position in positions else F.lit(None) for position, name in names.items()]).alias("record"),
+        )
+
+    def _cells(self, record: Column) -> Column:
+        return record
+
+    def _records(self, objects: DataFrame) -> DataFrame:
+        is_file = layout.is_data_file(F.col("object_key"))
+        lines = read_lines_of(objects.where(is_file), limit=1).union(read_lines_of(objects.where(~is_file)))
+        rows = self._rows(objects.where(is_file), [1]).select("object_id", F.lit(True).alias("is_row"))
+        return rows.union(lines.select("object_id", F.col("record_no") > 0))
 
     def _staging_key(self, uri: Column) -> Column:
         def path(text: Column) -> Column:
             return F.regexp_replace(text, r"^\w+:(//[^/]*)?", "")
 
-        decoded = F.try_url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        return _after(path(decoded), path(F.lit(self._staging_uri)))
+        return _after(path(_decoded(uri)), path(F.lit(self._staging_uri)))
+
+
+def _decoded(uri: Column) -> Column:
+    """A URI as the listing spells it: without escapes, and without an empty authority."""
+    return F.regexp_replace(F.try_url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"^(\w+):///", "$1:/")
 
 
 def _folders_below(storage: Storage, zone: str, zone_uri: str, prefix: str) -> Iterator[Folder]:
@@ -200,8 +252,3 @@ def side_by_side(objects: DataFrame, *columns: str) -> DataFrame:
     return objects.groupBy("object_key").agg(
         *[F.max(in_zone(zone, details)).alias(zone) for zone in (STAGING, PUBLISHED)]
     )
-
-
-def row_count() -> Column:
-    """The measure that counts a data file's rows, its header left out."""
-    return F.count_if(F.col("record_no") > 0)

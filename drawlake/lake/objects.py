@@ -1,7 +1,7 @@
-"""Listing, reading, copying and writing whole objects, spread over Spark tasks.
+"""Listing, copying, moving and writing whole objects, spread over Spark tasks.
 
 Publishing must keep each file's name and bytes, which Spark's own readers and writers cannot do.
-Tasks therefore reach the storage through Arrow's file systems, with the executors' credentials.
+Tasks therefore reach the storage through Arrow's file systems, under the session's own storage settings.
 """
 
 import gzip
@@ -10,9 +10,9 @@ import posixpath
 import re
 import shutil
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from itertools import batched, groupby
+from itertools import batched, groupby, islice
 from typing import NamedTuple
 
 import pandas as pd
@@ -22,12 +22,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from drawlake.operators.joins import spread
+from drawlake.storage import hadoop_settings
 
 # The most records or listing entries that a task holds in memory at once.
 BLOCK_SIZE = 4096
 
 _URI = re.compile(r"(\w+):(?://([^/]*))?(/.*)", re.DOTALL)
-_ESCAPED = re.compile(r"\\.")
+
+# Hadoop's S3 settings, by the name that Arrow has for each.
+_S3_PREFIX = "fs.s3a."
+_S3_LOCATION = {"endpoint_override": "endpoint", "region": "endpoint.region"}
+_S3_KEYS = {"access_key": "access.key", "secret_key": "secret.key", "session_token": "session.token"}
+_S3_ROLE = {"role_arn": "assumed.role.arn", "session_name": "assumed.role.session.name"}
 
 
 class Folder(NamedTuple):
@@ -42,15 +48,30 @@ class Folder(NamedTuple):
 class Storage:
     """Access to objects by qualified URI, with one connection per bucket."""
 
-    def __init__(self) -> None:
+    def __init__(self, spark: SparkSession) -> None:
+        self._s3_settings = hadoop_settings(spark, _S3_PREFIX)
         self._roots: dict[str, tuple[fs.FileSystem, str]] = {}
 
+    def s3_options(self, bucket: str) -> dict[str, str]:
+        """How the session reaches a bucket, in Arrow's terms. The bucket's own settings come first."""
+
+        def setting(name: str) -> str | None:
+            return self._s3_settings.get(f"bucket.{bucket}.{name}") or self._s3_settings.get(name)
+
+        def given(names: Mapping[str, str]) -> dict[str, str]:
+            return {option: setting(name) for option, name in names.items() if setting(name)}
+
+        scheme = "http" if setting("connection.ssl.enabled") == "false" else "https"
+        return {"scheme": scheme} | given(_S3_LOCATION) | given(_S3_ROLE if setting("assumed.role.arn") else _S3_KEYS)
+
     def _locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         scheme, authority, path = _URI.fullmatch(uri).groups("")
         if ".." in path.split("/"):
             raise ValueError(f"{uri} leads out of its folder")
-        root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
-        if root not in self._roots:
+        root = f"{scheme}://{authority}/"
+        if root not in self._roots and scheme in ("s3", "s3a"):
+            self._roots[root] = fs.S3FileSystem(**self.s3_options(authority)), authority
+        elif root not in self._roots:
             self._roots[root] = fs.FileSystem.from_uri(root)
         file_system, base = self._roots[root]
         return file_system, base.rstrip("/") + path.rstrip("/")
@@ -70,6 +91,13 @@ class Storage:
         file_system, path = self._locate(uri)
         return file_system.open_input_stream(path, compression="detect" if decompress else None)
 
+    def move(self, uri: str, target: str) -> None:
+        """Give an object another URI in its bucket. If it is gone, an earlier attempt has done that."""
+        (file_system, path), (_, target_path) = self._locate(uri), self._locate(target)
+        if file_system.get_file_info(path).is_file:
+            file_system.create_dir(posixpath.dirname(target_path))
+            file_system.move(path, target_path)
+
     @contextmanager
     def writing(self, uri: str) -> Iterator[pa.NativeFile]:
         """Write an object under a hidden name that it only gives up once it is complete.
@@ -86,9 +114,9 @@ class Storage:
 
 def list_objects(spark: SparkSession, folders: list[Folder]) -> DataFrame:
     """The objects in the given folders. An object's id is its URI; dot files are left out."""
+    storage = Storage(spark)
 
     def listed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        storage = Storage()
         found = (
             (posixpath.join(uri, name), zone, prefix + name, entry.size, entry.mtime_ns // 1000)
             for batch in batches
@@ -104,33 +132,21 @@ def list_objects(spark: SparkSession, folders: list[Folder]) -> DataFrame:
     return objects.withColumn("modified_at", F.timestamp_micros("modified_at"))
 
 
-def split_records(lines: Iterable[str]) -> Iterator[str]:
-    """Join the lines of a CSV file into records: a line feed inside quotes does not end one."""
-    pending, quotes = [], 0
-    for line in lines:
-        pending.append(line)
-        quotes += _ESCAPED.sub("", line).count('"')
-        if quotes % 2 == 0:
-            yield "".join(pending)
-            pending = []
-    if pending:
-        yield "".join(pending)
-
+def read_lines_of(objects: DataFrame, limit: int | None = None) -> DataFrame:
+    """The numbered lines of listed objects, or the first ``limit`` of each.
 
-def read_objects(objects: DataFrame, headers_only: bool = False) -> DataFrame:
-    """The numbered records of listed objects: CSV records for data files, else lines."""
+    This is for headers and commit logs, never for rows. Spark's readers cannot stop after a file's first
+    line, and they refuse any path inside a commit log's folder.
+    """
+    storage = Storage(objects.sparkSession)
 
-    def records_of(storage: Storage, uri: str) -> Iterator[tuple[str, int, str]]:
+    def lines_of(uri: str) -> Iterator[tuple[str, int, str]]:
         with io.TextIOWrapper(storage.reading(uri, decompress=True), "utf-8", "replace", "\n") as lines:
-            for number, text in enumerate(split_records(lines) if uri.endswith(".csv.gz") else lines):
-                yield uri, number, text.removesuffix("\n")
-                if headers_only:
-                    break
+            yield from ((uri, number, text.removesuffix("\n")) for number, text in enumerate(islice(lines, limit)))
 
     def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        storage = Storage()
-        records = (record for batch in batches for uri in batch.object_id for record in records_of(storage, uri))
-        yield from map(pd.DataFrame, batched(records, BLOCK_SIZE))
+        lines = (line for batch in batches for uri in batch.object_id for line in lines_of(uri))
+        yield from map(pd.DataFrame, batched(lines, BLOCK_SIZE))
 
     uris = spread(objects.select("object_id"), "object_id")
     return uris.mapInPandas(read, "object_id string, record_no bigint, record_text string")
@@ -138,14 +154,19 @@ def read_objects(objects: DataFrame, headers_only: bool = False) -> DataFrame:
 
 def copy_objects(transfers: DataFrame) -> None:
     """Copy each listed ``object_id`` to its ``target``, byte for byte."""
+    storage = Storage(transfers.sparkSession)
+
+    def copy(row: Row) -> None:
+        with storage.reading(row.object_id) as source, storage.writing(row.target) as target:
+            shutil.copyfileobj(source, target)
+
+    spread(transfers.select("object_id", "target"), "target").foreach(copy)
 
-    def copy(rows: Iterable[Row]) -> None:
-        storage = Storage()
-        for row in rows:
-            with storage.reading(row.object_id) as source, storage.writing(row.target) as target:
-                shutil.copyfileobj(source, target)
 
-    spread(transfers.select("object_id", "target"), "target").foreachPartition(copy)
+def move_objects(transfers: DataFrame) -> None:
+    """Move each listed ``object_id`` to its ``target``."""
+    storage = Storage(transfers.sparkSession)
+    spread(transfers.select("object_id", "target"), "target").foreach(lambda row: storage.move(*row))
 
 
 def write_objects(records: DataFrame) -> None:
@@ -155,13 +176,13 @@ def write_objects(records: DataFrame) -> None:
     the one task that owns an object only appends finished bytes, however large the object is.
     A target that ends in a slash is an object store's folder marker, and is left out.
     """
+    storage = Storage(records.sparkSession)
 
     @F.pandas_udf("binary")
     def encoded(targets: pd.Series, texts: pd.Series) -> pd.Series:
         return texts.combine(targets, lambda text, to: gzip.compress(text, 1) if to.endswith(".gz") else text)
 
     def write(rows: Iterable[Row]) -> None:
-        storage = Storage()
         for target, parts in groupby(rows, key=lambda row: row.target):
             with storage.writing(target) as stream:
                 for part in parts:

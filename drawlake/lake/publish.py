@@ -1,68 +1,62 @@
 """Bringing staged files to the published zone, which SQL users read.
 
 Entries are partitioned by the day they were created, so any old day can receive files at any time.
-Both publishers therefore compare the zones whole. Neither changes staging or deletes a file.
+Both publishers therefore compare the zones whole, by their listings. Neither changes staging or deletes a file.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawlake.lake.inventory import FolderLake, Lake, open_lake, row_count, side_by_side
-from drawlake.lake.layout import COMMIT_LOG, folder_of, is_undated, table_of
-from drawlake.lake.objects import write_objects
-from drawlake.lake.releases import RELEASED, backfilled_folders, next_release, released_folders
-from drawlake.operators.projection import look_up
+from drawlake.lake.backfill import FILE_PREFIX, settle_backfills
+from drawlake.lake.inventory import FolderLake, Lake, open_lake, side_by_side
+from drawlake.lake.layout import COMMIT_LOG, PUBLISHED, folder_of, is_undated, table_of
+from drawlake.lake.objects import move_objects
+from drawlake.lake.partitions import superseded_folder
 from drawlake.storage import materialize, qualified, scratch_folder
 
 
 def _with_committed(lake: Lake, keyed: DataFrame) -> DataFrame:
-    committed = lake.committed_keys().withColumn("committed", F.lit(True))
+    committed = lake.committed_keys.withColumn("committed", F.lit(True))
     return keyed.join(committed, "object_key", "left").fillna({"committed": False})
 
 
-def _destination(lake: Lake, published_dir: str | None) -> str:
-    return published_dir or lake.published_dir or scratch_folder(lake.objects.sparkSession, "published")
-
-
 def _is_copied() -> Column:
     return F.col("action").startswith("copy")
 
 
+def _is_outdated() -> Column:
+    return F.expr("staging.size_bytes != published.size_bytes OR staging.modified_at > published.modified_at")
+
+
+def _uri_in(spark: SparkSession, folder: str) -> Column:
+    return F.concat(F.lit(qualified(spark, folder) + "/"), "object_key")
+
+
 def sync(lake: Lake, published_dir: str, committed_only: bool = False) -> DataFrame:
     """Copy new and changed staging files to the same keys under ``published_dir``.
 
-    Commit logs, the null partition and files that a backfill has covered stay behind, and so do
-    uncommitted files if asked. Each copy appears whole under its own name, so a repeated or resumed
-    run adds no row twice. Returns one row per staging object with the ``action`` taken, beside what
-    both zones held before.
+    Commit logs and the null partition stay behind, and so do uncommitted files if asked. Each copy
+    appears whole under its own name, so a repeated or resumed run adds no row twice. Returns one row
+    per staging object with the ``action`` taken, beside what both zones held before.
     """
     spark, key = lake.objects.sparkSession, F.col("object_key")
     keyed = side_by_side(lake.objects.where(table_of(key).isNotNull()), "size_bytes")
     staged = keyed.where(F.col("staging").isNotNull())
     staged = _with_committed(lake, staged) if committed_only else staged.withColumn("committed", F.lit(True))
-    outdated = F.expr("staging.size_bytes != published.size_bytes OR staging.modified_at > published.modified_at")
-    backfilled_at = look_up(folder_of(key), backfilled_folders(spark, published_dir))
     action = (
         F.when(key.contains(COMMIT_LOG), "skip_metadata")
         .when(is_undated(key), "skip_undated")
         .when(~F.col("committed"), "skip_uncommitted")
-        .when(F.unix_millis("staging.modified_at") <= backfilled_at, "skip_backfilled")
         .when(F.col("published").isNull(), "copy_new")
-        .when(outdated, "copy_changed")
+        .when(_is_outdated(), "copy_changed")
         .otherwise("unchanged")
     )
     plan = staged.select("object_key", action.alias("action"), "staging", "published")
-    target = _published_uri(spark, published_dir, key).alias("target")
-    lake.copy(plan.where(_is_copied()).select("staging.object_id", target))
+    lake.copy(plan.where(_is_copied()).select("staging.object_id", _uri_in(spark, published_dir).alias("target")))
+    settle_backfills(spark, published_dir)
     return plan.withColumn("copied_bytes", F.when(_is_copied(), F.col("staging.size_bytes")).otherwise(0))
 
 
-def _published_uri(spark: SparkSession, published_dir: str, key: Column) -> Column:
-    """Where an object belongs: under its partition's current release, or else under the zone itself."""
-    roots = {folder: uri.removesuffix(folder) for folder, uri in released_folders(spark, published_dir).items()}
-    return F.concat(F.coalesce(look_up(folder_of(key), roots), F.lit(qualified(spark, published_dir) + "/")), key)
-
-
 def sync_folders(
     spark: SparkSession, staging_dir: str, published_dir: str, committed_only: bool = False
 ) -> DataFrame:
@@ -70,61 +64,64 @@ def sync_folders(
     return sync(FolderLake(spark, staging_dir, published_dir), published_dir, committed_only)
 
 
+def withdraw_uncommitted(lake: Lake, published_dir: str) -> DataFrame:
+    """Move uncommitted and undated published files out of their tables, and return their ``object_key``.
+
+    They are kept under ``_superseded``. A backfill's files stay, since they hold what staging never got.
+    """
+    spark, key = lake.objects.sparkSession, F.col("object_key")
+    files = _with_committed(lake, lake.data_files(PUBLISHED).select("object_key").distinct())
+    withdrawn = files.where((~F.col("committed") | is_undated(key)) & ~key.rlike(f"/{FILE_PREFIX}[^/]*$"))
+    places = (published_dir, superseded_folder(spark, published_dir))
+    move_objects(withdrawn.select(*[_uri_in(spark, place) for place in places]).toDF("object_id", "target"))
+    return withdrawn.select("object_key")
+
+
 def publish_incremental(spark: SparkSession, source: Lake | str, published_dir: str | None = None) -> DataFrame:
     """Sync staging to the published zone; report each object's action and its published records."""
     lake = open_lake(spark, source)
-    plan = sync(lake, _destination(lake, published_dir))
+    plan = sync(lake, published_dir or lake.published_dir or scratch_folder(spark, "published"))
     content = F.when(_is_copied(), F.col("staging.object_id")).otherwise(F.col("published.object_id"))
-    published = plan.select("object_key", content.alias("object_id")).dropna()
-    counted = lake.with_measures(published, published_records=F.count("*"))
+    counted = lake.with_counts(plan.select("object_key", content.alias("object_id")).dropna())
     return plan.join(counted, "object_key", "left").select(
-        "object_key", "action", "copied_bytes", "published_records"
+        "object_key", "action", "copied_bytes", F.col("record_count").alias("published_records")
     )
 
 
 def publish_committed_only(
     spark: SparkSession, source: Lake | str, published_dir: str | None = None
 ) -> DataFrame:
-    """Make the published zone hold exactly the committed, dated files; report the rows per folder.
+    """Make the published tables hold exactly the committed, dated files; report the rows per folder.
 
-    Files come from staging, or from the published zone if staging has lost them. Only partitions
-    whose content changes are replaced, each by a new release, so leftovers of failed batches
-    vanish from them at once and a run that stops half-way can simply be repeated. Backfilled
-    partitions don't stem from staging and are left as they are.
+    Files come from staging, or stay as they are if staging has lost them. Files move one by one and whole,
+    so a run that stops half-way can simply be repeated. Content is read for the report alone.
     """
     lake = open_lake(spark, source)
-    published_dir = _destination(lake, published_dir)
-    files = materialize(_committed_plan(lake, list(backfilled_folders(spark, published_dir))), "publish-plan")
-    before, after = F.col("published.row_count"), F.col("taken.row_count")
-    changes = ~F.struct(before, "published.digest").eqNullSafe(F.struct(after, "taken.digest"))
-    folders = files.groupBy("folder").agg(
-        F.sum(before).alias("rows_before"),
-        F.sum(after).alias("rows_after"),
-        F.sum(F.when(after.isNull(), before)).alias("rows_withdrawn"),
-        F.sum(F.when(before.isNull(), after)).alias("rows_new"),
-        F.bool_or(changes).alias("changes"),
-    )
-    replaced = folders.where("changes").select("folder")
-    release = F.lit(next_release(spark, published_dir))
-    taken = files.where(F.col("taken").isNotNull()).join(replaced, "folder", "left_semi")
-    lake.copy(taken.select("taken.object_id", F.concat(release, "object_key").alias("target")))
-    write_objects(
-        replaced.select(
-            F.concat(release, "folder", F.lit(RELEASED)).alias("target"),
-            F.lit(0).alias("record_no"),
-            F.col("folder").alias("record_text"),
+    published_dir = published_dir or lake.published_dir or _restored_zone(lake)
+    files = materialize(side_by_side(lake.with_counts(lake.data_files()), "row_count"), "publish-counts")
+    withdrawn = withdraw_uncommitted(lake, published_dir).withColumn("withdrawn", F.lit(True))
+    actions = sync(lake, published_dir, committed_only=True).select("object_key", "action")
+
+    before, is_taken = F.col("published.row_count"), ~F.col("action").startswith("skip")
+    after = F.when(is_taken, F.col("staging.row_count")).when(F.col("withdrawn").isNull(), before)
+    return (
+        files.join(actions, "object_key", "left")
+        .join(withdrawn, "object_key", "left")
+        .groupBy(folder_of(F.col("object_key")).alias("folder"))
+        .agg(
+            F.sum(before).alias("rows_before"),
+            F.sum(after).alias("rows_after"),
+            F.sum(F.when(after.isNull(), before)).alias("rows_withdrawn"),
+            F.sum(F.when(before.isNull(), after)).alias("rows_new"),
         )
+        .fillna(0)
     )
-    return folders.drop("changes").fillna(0)
 
 
-def _committed_plan(lake: Lake, backfilled: list[str]) -> DataFrame:
-    """Per data file key, the object that is ``published`` now and the one to be ``taken``, if any."""
-    key = F.col("object_key")
-    files = lake.with_measures(
-        lake.data_files(), row_count=row_count(), digest=F.bit_xor(F.xxhash64("record_no", "record_text"))
-    )
-    keyed = _with_committed(lake, side_by_side(files, "row_count", "digest"))
-    committed = F.when(F.col("committed") & ~is_undated(key), F.coalesce("staging", "published"))
-    taken = F.when(folder_of(key).isin(backfilled), F.col("published")).otherwise(committed)
-    return keyed.select("object_key", folder_of(key).alias("folder"), "published", taken.alias("taken"))
+def _restored_zone(lake: Lake) -> str:
+    """A new folder with the published files of a lake that exists only as an inventory."""
+    spark = lake.objects.sparkSession
+    folder = scratch_folder(spark, "published")
+    files = side_by_side(lake.data_files(PUBLISHED))
+    lake.copy(files.select("published.object_id", _uri_in(spark, folder).alias("target")))
+    return folder

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from drawlake.functions.text import DECIMAL_NUMBER, matches
 from drawlake.functions.times import from_epoch_millis
+from drawlake.lake.catalog import declared_tables
 from drawlake.lake.inventory import Lake, open_lake
 from drawlake.lake.layout import LAUNCH_ENTRIES, PUBLISHED, WAF_ENTRIES, partition_date, partition_values
-
-# The two columns that the existing catalog spells differently from the files' headers.
-CATALOG_SPELLINGS = {"reentryPermitted": "retrypermitted", "retailPickupPerson": "retailpickuperson"}
+from drawlake.sources.tables import read_table
 
 AMOUNT_COLUMNS = {
     "items_total": "totals_items_total",
@@ -24,11 +23,15 @@ AMOUNT_COLUMNS = {
 
 
 def entries_table_scan(spark: SparkSession, source: Lake | str) -> DataFrame:
-    """Every published ``launch_entries`` row as SQL users see it: by position, under the catalog's names."""
+    """Every published ``launch_entries`` row as SQL users see it: by position, under the declared names.
+
+    A data folder declares them in ``catalog_columns``. Otherwise they are those of the ingest job.
+    """
     lake = open_lake(spark, source)
-    rows = lake.by_position(lake.data_files(PUBLISHED, LAUNCH_ENTRIES), LAUNCH_ENTRIES)
-    names = [CATALOG_SPELLINGS.get(name, name.lower()) for name in LAUNCH_ENTRIES.columns.names]
-    return rows.toDF("folder", *names).select(*names, *partition_values(F.col("folder")))
+    declared = [] if lake is source else declared_tables(read_table(spark, source, "catalog_columns"))
+    table = next((table for table in declared if table.name == LAUNCH_ENTRIES.name), LAUNCH_ENTRIES)
+    rows = lake.by_position(lake.data_files(PUBLISHED, table), table)
+    return rows.toDF(*map(str.lower, rows.columns)).select("*", *partition_values(F.col("folder"))).drop("folder")
 
 
 def requests_table_scan(spark: SparkSession, source: Lake | str) -> DataFrame:

@@ -1,14 +1,16 @@
 """From a raw feed all the way to SQL: stage, publish, declare, discover, query."""
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drawlake.functions.times import DATE_PARTS
 from drawlake.ingest.changes import read_staged_changes, stage_changes
 from drawlake.ingest.firewall import stage_log
 from drawlake.lake.catalog import LakeCatalog
-from drawlake.lake.layout import LAUNCH_ENTRIES, WAF_ENTRIES, LakeTable
+from drawlake.lake.layout import LAUNCH_ENTRIES, TABLES, WAF_ENTRIES, LakeTable
 from drawlake.lake.publish import sync_folders
 from drawlake.storage import scratch_folder
 
@@ -38,6 +40,34 @@ def serve_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -
     return serve(spark, WAF_ENTRIES, staging_dir, posixpath.join(work_dir, "published"))
 
 
+def refresh_lake(spark: SparkSession, data_dir: str, work_dir: str, discover: bool = True) -> LakeCatalog:
+    """Run one cycle of the lake in ``work_dir``: stage what is new in both feeds, publish it, and return the catalog.
+
+    Without ``discover``, SQL sees further rows in the days it knows, but no new day.
+    """
+    stage_changes(spark, data_dir, work_dir)
+    staging_dir, published_dir = stage_log(spark, data_dir, work_dir), posixpath.join(work_dir, "published")
+    sync_folders(spark, staging_dir, published_dir, committed_only=True)
+    catalog = LakeCatalog(spark, published_dir)
+    for table in TABLES.values():
+        catalog.declare(table)
+        if discover:
+            catalog.discover(table)
+        spark.catalog.refreshTable(catalog.name(table))
+    return catalog
+
+
+def visible_rows(catalog: LakeCatalog) -> DataFrame:
+    """How many rows SQL finds in each table and registered day."""
+    counts = [
+        catalog.spark.table(catalog.name(table))
+        .groupBy(F.lit(name).alias("table_name"), *DATE_PARTS)
+        .agg(F.count("*").alias("row_count"))
+        for name, table in TABLES.items()
+    ]
+    return reduce(DataFrame.union, counts)
+
+
 def entries_lake_to_sql(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Take the change records through the lake, then count published changes per day and status."""
     return spark.sql(

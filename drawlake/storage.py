@@ -1,9 +1,12 @@
 """Folders on the cluster's shared storage: scratch space, stored results and atomic writes."""
 
+import json
 import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,25 +54,42 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
-    """Yield the size of each non-empty file at or below ``path``, listing only as far as is read."""
-    file_system, location = _resolve(spark, path)
-    pending = [location] if file_system.exists(location) else []
-    while pending:
-        statuses = file_system.listStatusIterator(pending.pop())
-        while statuses.hasNext():
-            status = statuses.next()
-            if status.isDirectory():
-                pending.append(status.getPath())
-            elif size := status.getLen():
-                yield size
-
-
-def modification_times(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """Return the qualified paths that match a pattern, each with its time in epoch milliseconds."""
-    file_system, location = _resolve(spark, pattern)
+def literal_path(path: str) -> str:
+    """Return a pattern that matches just this path, whatever characters it has."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """Return the sorted paths below a folder that match a pattern, each with its time in epoch milliseconds."""
+    file_system, location = _resolve(spark, posixpath.join(literal_path(folder), pattern))
     statuses = file_system.globStatus(location) or ()
-    return {status.getPath().toString(): status.getModificationTime() for status in statuses}
+    return dict(sorted((status.getPath().toString(), status.getModificationTime()) for status in statuses))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path, which must be free."""
+    file_system, location = _resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+@contextmanager
+def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new hidden folder for the length of a block, and then remove it with what the block left in it."""
+    path = posixpath.join(parent, f"_working-{uuid.uuid4().hex}")
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def hadoop_settings(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """Return the session's storage settings whose names start with a prefix, without that prefix."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf().getPropsWithPrefix(prefix)
+    return json.loads(spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().writeValueAsString(settings))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -81,8 +101,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if not is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="drawlake-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="drawlake-"))
+        root = spark.sparkContext.getCheckpointDir()
     return posixpath.join(root, f"{label}-{uuid.uuid4().hex}")
 
 

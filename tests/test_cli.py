@@ -1,5 +1,6 @@
 """The commands, run one after another as an operator would."""
 
+import gzip
 import json
 
 import pytest
@@ -23,8 +24,9 @@ def test_from_feeds_to_sql_and_through_a_backfill(spark, tmp_path, command):
     write_tables(tmp_path / "data", entry_changes=change_records(change("2", "missed"), first=1))
     command("archive --data-dir ~/data --archive ~/archive")
     command("backfill --archive ~/archive --published ~/published --first-day 2025-01-01 --last-day 2025-01-03")
-    command("publish --staging ~/staging --published ~/published --committed-only")
-    command("catalog --published ~/published --database shop")
+    command("publish --staging ~/staging --published ~/published --withdraw")
+    command("catalog --published ~/published --database shop --save ~/reports")
+    assert spark.read.parquet(str(tmp_path / "reports/drift")).isEmpty()
     assert rows_of(spark.sql("SELECT db_item_key, day FROM shop.launch_entries")) == [("a", "02"), ("missed", "02")]
     assert rows_of(spark.sql("SELECT request_traceid FROM shop.waf_entries WHERE month = '01'")) == [("t",)]
 
@@ -43,6 +45,23 @@ def test_delivered_files_and_replays(tmp_path, command):
         assert len(list((tmp_path / output).glob("year=2025/month=01/day=02/*.csv.gz"))) == 1
 
 
+def test_a_long_report_is_shown_whole(tmp_path, command, capsys):
+    for root in ("launch-entries", "waf-entry/data"):
+        (day := tmp_path / "published" / root / "year=2025/month=01/day=02").mkdir(parents=True)
+        (day / "narrow.csv.gz").write_bytes(gzip.compress(b"other\n"))
+    command("catalog --published ~/published --database drifted")
+    assert capsys.readouterr().out.count("narrow.csv.gz") == 49 + 74
+
+
+def test_json_files_load_from_several_paths(spark, tmp_path, command, capsys):
+    (tmp_path / "inbox/deep").mkdir(parents=True)
+    (tmp_path / "inbox/deep/a.json").write_text('{"order":{"n":1}}\nnot json')
+    (tmp_path / "b.json").write_text('{"order":{"n":2.5}}')
+    command("load-json ~/inbox ~/b.json --save ~/loaded")
+    assert "n: double" in capsys.readouterr().out
+    assert rows_of(spark.read.parquet(str(tmp_path / "loaded")).select("order.n")) == [(1.0,), (2.5,)]
+
+
 def test_a_job_shows_its_result(command, capsys):
     command("run forwarded_chain_check --data-dir ~/data")
     assert "unknown" in capsys.readouterr().out

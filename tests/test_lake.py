@@ -3,22 +3,24 @@
 import gzip
 import json
 import logging
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from drawlake.checksql import statement
-from drawlake.ingest.changes import flatten_changes
-from drawlake.lake import publish
-from drawlake.lake.audits import staging_commit_audit
+from drawlake.ingest.changes import flatten_changes, stage_changes
+from drawlake.lake.audits import csv_schema_inference, lake_zone_reconciliation, staging_commit_audit
+from drawlake.lake.backfill import backfill_days
 from drawlake.lake.catalog import LakeCatalog, catalog_discover_partitions, refresh_catalog
-from drawlake.lake.inventory import FolderLake
+from drawlake.lake.inventory import FolderLake, TableLake
 from drawlake.lake.layout import LAUNCH_ENTRIES, NULL_PARTITION
-from drawlake.lake.objects import BLOCK_SIZE, Storage, split_records
+from drawlake.lake.objects import BLOCK_SIZE, Storage
 from drawlake.lake.publish import publish_committed_only, publish_incremental, sync_folders
-from drawlake.lake.rewrites import backfill_days, lake_compaction, lake_repartition_local_day
-from drawlake.lake.scans import request_totals_by_launch
+from drawlake.lake.rewrites import lake_compaction, lake_repartition_local_day
+from drawlake.lake.scans import entries_table_scan, lake_day_range_query, request_totals_by_launch
 from drawlake.lake.serving import entries_lake_to_sql
 from drawlake.session import session_settings
 from drawlake.sinks.partitioned import write_days
@@ -59,6 +61,11 @@ def ids_in_sql(spark, published: Path) -> list[str]:
     return [row[0] for row in rows_of(spark.table(catalog.name(LAUNCH_ENTRIES)).select("id"))]
 
 
+def ids_in_folder(spark, published: Path) -> list[str]:
+    rows = read_csv_table(spark, LAUNCH_ENTRIES.location(str(published)), LAUNCH_ENTRIES.schema)
+    return [row[0] for row in rows_of(rows.select("id"))]
+
+
 @pytest.fixture
 def zones(tmp_path):
     return tmp_path / "staging", tmp_path / "published"
@@ -95,26 +102,26 @@ def test_committed_publishing_survives_a_crash_and_then_changes_nothing(spark, z
     put(staging, folder(4) + "new.csv.gz", "new")
     keys = [folder(1) + "settled", folder(2) + "lost", folder(4) + "new", UNDATED + "undated"]
     commit(staging, *[key + ".csv.gz" for key in keys])
-    before = snapshot(published)
+    before, staged = snapshot(published), snapshot(staging)
 
     def run():
         return publish_committed_only(spark, FolderLake(spark, str(staging), str(published)))
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(publish, "write_objects", lambda markers: 1 / 0)
+        patch.setattr(FolderLake, "copy", lambda lake, transfers: 1 / 0)
         run()
-    assert ids_in_sql(spark, published) == ["lost", "orphan", "stray", "two\nlines", "undated"]
+    assert ids_in_sql(spark, published) == ["lost", "two\nlines"]
 
+    put(published, folder(3) + "another.csv.gz", "stray")
     assert rows_of(run()) == [
         (folder(1), 1, 1, 0, 0),
-        (folder(2), 2, 1, 1, 0),
+        (folder(2), 1, 1, 0, 0),
         (folder(3), 1, 0, 1, 0),
         (folder(4), 0, 1, 0, 1),
-        (UNDATED, 1, 0, 1, 0),
     ]
-    assert ids_in_sql(spark, published) == ["lost", "new", "two\nlines"]
+    assert ids_in_sql(spark, published) == ids_in_folder(spark, published) == ["lost", "new", "two\nlines"]
     after = snapshot(published)
-    assert before.items() <= after.items() and not list(published.glob(f"releases/*/{folder(1)}"))
+    assert set(before.values()) <= set(after.values()) and snapshot(staging) == staged
     run()
     assert snapshot(published) == after
 
@@ -143,14 +150,57 @@ def test_objects_from_an_inventory_are_written_whole_and_in_order(spark, tmp_pat
     assert written == {"large.csv.gz": "\n".join([*records, ""]).encode(), "empty.csv.gz": b""}
 
 
-def test_a_key_cannot_lead_out_of_its_zone(tmp_path):
-    with pytest.raises(ValueError, match="leads out"), Storage().writing(f"{tmp_path.as_uri()}/zone/../escaped"):
+def test_a_key_cannot_lead_out_of_its_zone(spark, tmp_path):
+    with pytest.raises(ValueError, match="leads out"), Storage(spark).writing(f"{tmp_path.as_uri()}/zone/../escaped"):
         pass
 
 
-def test_records_end_at_line_feeds_outside_quotes():
-    lines = ['a,"b\\"\n', 'c\\\\"\n', "d\\\n", '"open\n']
-    assert list(split_records(lines)) == ['a,"b\\"\nc\\\\"\n', "d\\\n", '"open\n']
+def test_tasks_reach_a_bucket_as_the_session_does(spark):
+    # The address, keys and role are made up for the test.
+    settings = {
+        "fs.s3a.endpoint": "storage.example.com",
+        "fs.s3a.access.key": "name",
+        "fs.s3a.secret.key": "hush",
+        "fs.s3a.bucket.theirs.assumed.role.arn": "writer",
+    }
+    with session_settings(spark, settings):
+        storage = Storage(spark)
+    place = {"scheme": "https", "endpoint_override": "storage.example.com"}
+    assert storage.s3_options("ours") == place | {"access_key": "name", "secret_key": "hush"}
+    assert storage.s3_options("theirs") == place | {"role_arn": "writer"}
+
+
+@pytest.fixture(scope="module")
+def twin_lakes(spark, test_data, tmp_path_factory):
+    """One lake twice: as inventory tables, and written out to folders with awkward names."""
+    tables, root = TableLake(spark, str(test_data / "sf0.001")), tmp_path_factory.mktemp("twin") / "my lake+[1]%"
+    tables.copy(tables.objects.withColumn("target", F.concat_ws("/", F.lit(f"file:{root}"), "lake_zone", "object_key")))
+    return tables, FolderLake(spark, str(root / "staging"), str(root / "published"))
+
+
+@pytest.mark.parametrize(
+    "job", [entries_table_scan, request_totals_by_launch, csv_schema_inference, lake_zone_reconciliation]
+)
+def test_folders_and_inventory_tables_give_equal_rows(spark, twin_lakes, job):
+    file_times = "last_staged_at", "last_published_at"
+    from_tables, from_folders = (rows_of(job(spark, lake).drop(*file_times)) for lake in twin_lakes)
+    assert from_folders == from_tables != []
+
+
+def test_a_day_range_scans_only_its_folders_and_stays_in_the_jvm(spark, twin_lakes):
+    from_tables, from_folders = (lake_day_range_query(spark, lake, last_day=date(2024, 11, 30)) for lake in twin_lakes)
+    assert not re.search("Python|Pandas|Arrow", final_plan(from_folders))
+    days = {path.split("/")[-2] for path in from_folders.inputFiles() if path.endswith(".csv.gz")}
+    assert days and days <= {"day=28", "day=29", "day=30"}
+    assert rows_of(from_folders) == rows_of(from_tables)
+    assert lake_day_range_query(spark, twin_lakes[1], date(2001, 1, 1), date(2001, 1, 1)).isEmpty()
+
+
+def test_an_inventory_is_published_as_a_whole_zone(spark, test_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("drawlake.lake.publish.scratch_folder", lambda session, label: str(tmp_path))
+    report = publish_committed_only(spark, str(test_data / "sf0.001")).collect()
+    expected = sum(row.rows_after for row in report if row.folder.startswith(LAUNCH_ENTRIES.root))
+    assert len(ids_in_folder(spark, tmp_path)) == expected
 
 
 def test_crawling_registers_every_partition_and_logs_vanished_ones(spark, test_data, tmp_path, caplog):
@@ -176,32 +226,61 @@ def test_refreshing_reports_vanished_partitions_and_drift(spark, tmp_path):
     assert catalog.partitions(LAUNCH_ENTRIES).count() == 3
 
 
+def records_of(spark, data: Path, *payloads: str):
+    return read_table(spark, write_tables(data, entry_changes=change_records(*payloads)), "entry_changes")
+
+
+@pytest.mark.parametrize("publisher", [publish_incremental, publish_committed_only])
+def test_every_row_reaches_sql_once_whether_the_archive_or_the_stream_lags(spark, tmp_path, zones, publisher):
+    payloads = {name: change(name, name, id=name) for name in ("both", "not archived", "not yet staged", "never staged")}
+
+    def stage_and_publish(*names):
+        delivered = change_records(*map(payloads.get, names))
+        stage_changes(spark, write_tables(tmp_path / "feed", entry_changes=delivered), str(tmp_path))
+        publisher(spark, FolderLake(spark, *map(str, zones))).collect()
+        return ids_in_sql(spark, zones[1])
+
+    stage_and_publish("both", "not archived")
+    archive = records_of(spark, tmp_path / "archive", *map(payloads.get, payloads.keys() - {"not archived"}))
+    backfill_days(archive, str(zones[1]), date(2025, 1, 2), date(2025, 1, 2))
+    assert stage_and_publish() == stage_and_publish("not yet staged") == sorted(payloads)
+    settled = snapshot(zones[1])
+    sync_folders(spark, *map(str, zones))
+    assert snapshot(zones[1]) == settled
+
+
 def test_backfill_replaces_only_its_range(spark, tmp_path):
-    payloads = [change(str(n), "k", creationTimestamp=millis(day * DAY)) for n, day in enumerate((0, 1, 0, 1, 2, 3))]
-    records = read_table(spark, write_tables(tmp_path, entry_changes=change_records(*payloads)), "entry_changes")
-    write_days(flatten_changes(records.where("sequence_number < 2")), LAUNCH_ENTRIES.location(str(tmp_path)))
-    untouched = snapshot(tmp_path / folder(2))
+    days = enumerate((0, 1, 3, 0, 1, 2, 4))
+    records = records_of(spark, tmp_path, *[change(str(n), "k", creationTimestamp=millis(d * DAY)) for n, d in days])
+    write_days(flatten_changes(records.where("sequence_number < 3")), LAUNCH_ENTRIES.location(str(tmp_path)))
+    untouched, archive = snapshot(tmp_path / folder(2)), records.where("sequence_number != 2")
 
     def run():
-        return rows_of(backfill_days(records, str(tmp_path), date(2025, 1, 3), date(2025, 1, 4)).drop("year", "month"))
+        return rows_of(backfill_days(archive, str(tmp_path), date(2025, 1, 3), date(2025, 1, 5)).drop("year", "month"))
 
-    assert run() == [("02", 1, 1, False), ("03", 1, 2, True), ("04", 0, 1, True)]
+    assert run() == [("02", 1, 1, False), ("03", 1, 2, True), ("04", 0, 1, True), ("05", 1, 0, True)]
+    after_first = snapshot(tmp_path)
     assert run() == [("02", 1, 1, False), ("03", 2, 2, True), ("04", 1, 1, True)]
-    assert snapshot(tmp_path / folder(2)) == untouched and not list(tmp_path.glob(f"releases/*/{folder(2)}"))
-    assert len(ids_in_sql(spark, tmp_path)) == 4
+    assert snapshot(tmp_path) == after_first and snapshot(tmp_path / folder(2)) == untouched
+    assert len(ids_in_folder(spark, tmp_path)) == 4
     commit(tmp_path)
     with pytest.raises(ValueError, match="belongs to a stream"):
         run()
 
 
-def test_compacting_twice_leaves_one_file_per_day(spark, data_dir, tmp_path):
-    lake_compaction(spark, data_dir, str(tmp_path))
-    assert_matches_sql(lake_compaction(spark, data_dir, str(tmp_path)), data_dir, statement("lake_compaction"))
-    assert {len(list(day.glob("*.parquet"))) for day in tmp_path.rglob("day=*")} == {1}
+def test_compaction_replaces_the_days_of_its_table_and_then_adds_nothing(spark, data_dir, tmp_path):
+    stale = flatten_changes(records_of(spark, tmp_path / "data", change("1", "stale")))
+    write_days(stale, output := str(tmp_path / "table"), "parquet")
+    lake_compaction(spark, data_dir, output)
+    after_first = snapshot(tmp_path)
+    compacted = lake_compaction(spark, data_dir, output)
+    assert_matches_sql(compacted, data_dir, statement("lake_compaction"))
+    assert snapshot(tmp_path) == after_first and spark.read.parquet(output).count() == compacted.count()
+    assert max(len(list(day.glob("*.parquet"))) for day in tmp_path.glob("table/year=*/*/*/")) == 1
 
 
 def test_a_listing_too_large_to_broadcast_gives_the_same_rows(spark, data_dir, monkeypatch):
-    monkeypatch.setattr("drawlake.lake.inventory.BROADCAST_OBJECTS", 3)
+    monkeypatch.setattr("drawlake.lake.inventory.BROADCAST_BYTES", 3)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         totals = request_totals_by_launch(spark, data_dir)
         assert "Broadcast" not in final_plan(totals)
