@@ -71,11 +71,6 @@ class KeyedTable:
             rows = last_per_key(rows, self.keys, ["_version"])
         return rows.where(~F.col("_deleted")).drop("_version", "_deleted")
 
-    def written_by(self, version: int) -> DataFrame:
-        """The rows that a stored version inserted or updated."""
-        rows = self._load(self._parts(version + 1)[:1])
-        return rows.where((F.col("_version") == version) & ~F.col("_deleted")).drop("_version", "_deleted")
-
     def merge(self, rows: DataFrame, version: int | None = None, delete: str | None = None) -> bool:
         """Insert or update ``rows``, one per key, and remove those whose extra column ``delete`` is true.
 

@@ -35,11 +35,40 @@ def first_seen(delivered: DataFrame, key: str, order: Sequence[str]) -> DataFram
     return groups.where("is_new").select(key, "first.*").drop(*order)
 
 
+def _typed_changes(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    delivered = delivered_changes(records, attributes_behind(fields))
+    return delivered.select("*", *typed_fields(F.col("new"), fields)).drop("arrived_at", "new")
+
+
 def new_changes(records: DataFrame, *fields: str) -> DataFrame:
     """Each change of a stream of records once, with the given typed fields of its new image."""
-    delivered = delivered_changes(records, attributes_behind(fields))
-    typed = delivered.select("*", *typed_fields(F.col("new"), fields)).drop("arrived_at", "new")
-    return first_seen(typed, "event_id", ["sequence_number"])
+    return first_seen(_typed_changes(records, fields), "event_id", ["sequence_number"])
+
+
+def revised_changes(records: DataFrame, *fields: str) -> DataFrame:
+    """Like ``new_changes``, but a change is passed on again if a differing copy with a lower number arrives late.
+
+    Rows keep their ``sequence_number``. A revision lists in ``disputed`` the keys that any copy has named.
+    """
+    changes = _typed_changes(records, fields)
+    content = F.xxhash64(F.to_json(F.struct(*changes.drop("sequence_number").columns)))
+    stamped = changes.withColumn("batch_time", F.current_timestamp())
+    events = aggregate_marking_new(
+        stamped,
+        ["event_id"],
+        F.min(ordered_row(stamped, ["event_id"], ["sequence_number", "batch_time"])).alias("first"),
+        F.max("batch_time").alias("now"),
+        (F.min(content) != F.max(content)).alias("copies_differ"),
+        F.collect_set("entry_id").alias("keys"),
+    )
+    passed = events.where("is_new OR (copies_differ AND first.batch_time = now)")
+    disputed = F.when(~F.col("is_new"), F.col("keys")).alias("disputed")
+    return passed.select("event_id", "first.*", disputed).drop("batch_time")
+
+
+def without_revisions(changes: DataFrame) -> DataFrame:
+    """The rows of ``revised_changes`` that ``new_changes`` gives too."""
+    return changes.where(F.col("disputed").isNull()).drop("disputed", "sequence_number")
 
 
 def new_requests(records: DataFrame, *fields: str) -> DataFrame:

@@ -1,12 +1,17 @@
 """Monitors on the clean request feed that follow devices: their sessions and their accounts."""
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from drawlake.functions.times import time_slot
+from drawlake.operators.ordered import last_per_key
 from drawlake.sinks.keyed import KeyedTable
-from drawlake.streaming.clean import aggregate_marking_new, request_feed, submission_feed
+from drawlake.streaming.clean import request_feed, submission_feed
 from drawlake.streaming.job import StreamJob, each_batch
+from drawlake.streaming.state import fold_by_key
 
 SESSION_GAP_SECONDS = 30 * 60
 ALERT_ACCOUNTS = 3
@@ -68,49 +73,45 @@ def alert_on_shared_devices(job: StreamJob, requests: DataFrame) -> KeyedTable:
     are stored: a first use can only move earlier, so no other account can join them unseen.
     """
     pair = ["device", "account_id"]
-    submissions = requests.where("is_entry").dropna(subset=pair)
-    uses = aggregate_marking_new(submissions, pair, F.min("requested_at").alias("first_use")).select(
-        *pair, "first_use", F.col("is_new").cast("bigint").alias("accounts")
-    )
-
-    def summarized(first_users: DataFrame, counts: DataFrame) -> DataFrame:
-        firsts = first_users.groupBy("device").agg(
-            F.sort_array(F.collect_list(F.struct("first_use", "account_id"))).alias("first_users")
-        )
-        return counts.groupBy("device").agg(F.sum("accounts").alias("accounts")).join(firsts, "device")
-
-    def alerts_of(summaries: DataFrame) -> DataFrame:
-        third = F.get("first_users", ALERT_ACCOUNTS - 1)
-        return summaries.where(F.col("accounts") >= ALERT_ACCOUNTS).select(
-            "device",
-            third["account_id"].alias("third_account"),
-            third["first_use"].alias("crossed_at"),
-            F.col("accounts").alias("account_count"),
-        )
-
-    devices = job.table("device_accounts", ["device"], summarized(uses, uses))
-    alerts = job.table("shared_devices", ["device"], alerts_of(summarized(uses, uses)))
-    place = F.row_number().over(Window.partitionBy("device").orderBy("first_use", "account_id"))
+    uses = requests.where("is_entry").dropna(subset=pair).select(*pair, F.unix_micros("requested_at").alias("used_at"))
+    counted = uses.withColumn("newcomers", F.lit(0)).union(uses.dropDuplicates(pair).withColumn("newcomers", F.lit(1)))
+    raised = fold_by_key(
+        counted.mapInPandas(_earliest_users, counted.schema),
+        "device",
+        _with_users,
+        "revision bigint, accounts bigint, times array<bigint>, users array<string>",
+        "device string, third_account string, crossed_at bigint, account_count bigint, revision bigint",
+    ).withColumn("crossed_at", F.timestamp_micros("crossed_at"))
+    alerts = job.table("shared_devices", ["device"], raised.drop("revision"))
 
     def apply(batch: DataFrame, batch_id: int) -> bool:
-        touched = batch.select("device").distinct()
-        stored = devices.read(batch_id, wanted=touched)
-        first_users = (
-            stored.select("device", F.inline("first_users"))
-            .unionByName(batch.drop("accounts"))
-            .groupBy(*pair)
-            .agg(F.min("first_use").alias("first_use"))
-            .withColumn("place", place)
-            .where(F.col("place") <= ALERT_ACCOUNTS)
-        )
-        counts = stored.select("device", "accounts").union(batch.select("device", "accounts"))
-        devices.merge(summarized(first_users, counts), batch_id)
-        return alerts.merge(alerts_of(devices.written_by(batch_id)), batch_id)
+        return alerts.merge(last_per_key(batch, ["device"], ["revision"]).drop("revision"), batch_id)
 
-    job.run(shared_devices=each_batch(uses, apply, reused=True))
+    job.run(shared_devices=each_batch(raised, apply, "append"))
     return alerts
 
 
+def _earliest_users(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Shrink uses to each device's first few accounts ahead of the shuffle. The first carries all newcomers."""
+    for uses in chunks:
+        uses["newcomers"] = uses.groupby("device")["newcomers"].transform("sum")
+        firsts = uses.sort_values(["used_at", "account_id"]).drop_duplicates(["device", "account_id"])
+        firsts = firsts.groupby("device").head(ALERT_ACCOUNTS)
+        yield firsts.assign(newcomers=firsts["newcomers"].mask(firsts.duplicated("device"), 0))
+
+
+def _with_users(summary: tuple | None, uses: pd.DataFrame) -> tuple[tuple, list[tuple]]:
+    """A device's summary after some more uses, and its alert if it has enough accounts."""
+    revision, accounts, times, users = summary or (0, 0, [], [])
+    first_uses = dict(zip(users, times))
+    for device, account, used_at, newcomers in uses.to_numpy():
+        first_uses[account] = min(used_at, first_uses.get(account, used_at))
+        accounts += newcomers
+    times, users = zip(*sorted((time, user) for user, time in first_uses.items())[:ALERT_ACCOUNTS])
+    alerts = [(device, users[-1], times[-1], accounts, revision)] if accounts >= ALERT_ACCOUNTS else []
+    return (revision + 1, accounts, list(times), list(users)), alerts
+
+
 def stream_device_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring each device's sessions up to date with the log. A session of submissions alone is suspect."""
     job = StreamJob(spark, work_dir)

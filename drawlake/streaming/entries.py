@@ -1,66 +1,104 @@
 """Monitors on the clean change feed: current entries, live counts and unpaid winners."""
 
+from collections import Counter
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawlake.feeds.attributes import STATE_FIELDS
 from drawlake.feeds.changes import CHANGE_ORDER, is_paid, is_remove, is_winner, last_changes
+from drawlake.operators.ordered import first_per_key, last_per_key
 from drawlake.sinks.keyed import KeyedTable
-from drawlake.streaming.clean import change_feed
+from drawlake.sources.tables import stream_table
+from drawlake.streaming.clean import change_feed, revised_changes
 from drawlake.streaming.job import StreamJob, each_batch
+from drawlake.streaming.state import fold_by_key
 
 PAYMENT_MINUTES = 30
 
 
-def track_entries(job: StreamJob, changes: DataFrame) -> KeyedTable:
-    """Keep each key's last change in a table, a delete as a tombstone.
+def entry_updates(job: StreamJob, feed: str) -> DataFrame:
+    """From a relayed feed of ``revised_changes``, a stream of each touched key's last change, with a ``version``.
 
-    The query's state holds the last change so far, so a late one never overwrites it.
+    The query's state holds the last change so far, so a late one never overwrites it. A revision may retract
+    that very change, so the few disputed keys are worked out from the whole feed instead, whenever a batch
+    touches one. A key that is left without any change has a null ``event_id``.
     """
-    latest = last_changes(changes.select("entry_id", *CHANGE_ORDER, *STATE_FIELDS)).select(
+    values = [*CHANGE_ORDER, *STATE_FIELDS]
+    touched = job.feed(feed).withColumn("key", F.explode(F.coalesce("disputed", F.array("entry_id"))))
+    latest = touched.groupBy("key").agg(
+        F.max(F.struct(*values)).alias("last"), (F.count("disputed") > 0).alias("is_disputed")
+    )
+
+    def settled(batch: DataFrame, version: int) -> DataFrame:
+        disputed = batch.where("is_disputed").select("entry_id", "is_disputed")
+        if disputed.count():
+            counted = first_per_key(job.relayed(feed), ["event_id"], ["sequence_number"]).select("entry_id", *values)
+            corrected = disputed.join(last_changes(counted.join(disputed, "entry_id", "left_semi")), "entry_id", "left")
+            batch = batch.where("NOT is_disputed").unionByName(corrected, allowMissingColumns=True)
+        return batch.withColumn("version", F.lit(version).cast("bigint"))
+
+    job.relay(settled, entry_updates=latest.selectExpr("key AS entry_id", "last.*", "is_disputed", "0L AS version"))
+    return job.feed("entry_updates")
+
+
+def track_entries(job: StreamJob, updates: DataFrame) -> KeyedTable:
+    """Keep each key's last change, as ``entry_updates`` reports it, in a table; a delete as a tombstone."""
+    rows = updates.select(
         "entry_id",
         is_remove().alias("is_deleted"),
         *[F.when(~is_remove(), F.col(name)).alias(name) for name in STATE_FIELDS],
         "changed_at",
         F.col("event_id").alias("last_event_id"),
+        "version",
     )
-    return job.upsert("entries", ["entry_id"], latest)
+    table = job.table("entries", ["entry_id"], rows.drop("version"))
+
+    def apply(batch: DataFrame, batch_id: int) -> bool:
+        newest = last_per_key(batch, ["entry_id"], ["version"]).drop("version")
+        return table.merge(newest.withColumn("gone", F.col("last_event_id").isNull()), batch_id, delete="gone")
 
+    job.run(entries=each_batch(rows, apply, "append"))
+    return table
 
-def count_statuses(job: StreamJob, changes: DataFrame) -> KeyedTable:
-    """Keep the number of live and of paid entries per launch and status in a table.
 
-    A batch takes the keys it touches out of the groups where they were counted, and adds them to
-    their new ones. Only those keys and groups are written.
+def count_statuses(job: StreamJob, updates: DataFrame) -> KeyedTable:
+    """Keep the number of live and of paid entries per launch and status in a table, from ``entry_updates``.
+
+    The state store remembers where each key is counted. A batch takes the keys it touches out of those groups
+    and adds them to their new ones, so it reads nothing but those keys and the small table of counts.
     """
     group = ["launch_id", "status"]
-    changes = changes.select("entry_id", *CHANGE_ORDER, *group, is_paid().eqNullSafe(True).alias("paid"))
+    weight = (~is_remove()).eqNullSafe(True).cast("int").alias("weight")
+    places = updates.select("entry_id", "version", weight, *group, is_paid().eqNullSafe(True).alias("paid"))
+    place = "launch_id string, status string, paid boolean"
+    moves = fold_by_key(places, "entry_id", _moved, f"version bigint, weight int, {place}", f"weight int, {place}")
 
-    def weighted(entries: DataFrame, weight: int) -> DataFrame:
-        count = F.lit(weight).cast("bigint")
-        return entries.where(~is_remove()).select(
-            *group, count.alias("entry_count"), (count * F.col("paid").cast("int")).alias("paid_count")
-        )
+    def sums(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*group).agg(*[F.sum(name).alias(name) for name in ("entry_count", "paid_count")])
 
-    counted = job.table("counted_entries", ["entry_id"], changes)
-    counts = job.table("status_counts", group, weighted(changes, 1))
+    moves = moves.selectExpr(*group, "weight AS entry_count", "weight * int(paid) AS paid_count")
+    counts = job.table("status_counts", group, sums(moves))
 
     def apply(batch: DataFrame, batch_id: int) -> bool:
-        before = counted.read(batch_id, wanted=batch.select("entry_id"))
-        after = last_changes(batch.unionByName(before))
-        counted.merge(after, batch_id)
-        moves = weighted(after, 1).union(weighted(before, -1))
-        sums = (
-            moves.unionByName(counts.read(batch_id, wanted=moves.select(*group).distinct()))
-            .groupBy(*group)
-            .agg(F.sum("entry_count").alias("entry_count"), F.sum("paid_count").alias("paid_count"))
-        )
-        return counts.merge(sums.withColumn("empty", F.col("entry_count") == 0), batch_id, delete="empty")
+        totals = sums(batch.union(counts.read(batch_id, wanted=batch.select(*group).distinct())))
+        return counts.merge(totals.withColumn("empty", F.col("entry_count") == 0), batch_id, delete="empty")
 
-    job.run(status_counts=each_batch(changes, apply))
+    job.run(status_counts=each_batch(moves, apply, "append", reused=True))
     return counts
 
 
+def _moved(counted: tuple | None, updates: pd.DataFrame) -> tuple[tuple, list[tuple]]:
+    """A key's newest version, weight and place, and the weights that move it there from where it was counted."""
+    known = [tuple(row[1:]) for row in updates.to_numpy()] + ([counted] if counted else [])
+    newest = max(known, key=lambda row: row[0])
+    weights = Counter({newest[2:]: newest[1]})
+    if counted:
+        weights[counted[2:]] -= counted[1]
+    return newest, [(weight, *place) for place, weight in weights.items() if weight]
+
+
 def watch_payments(job: StreamJob, changes: DataFrame, minutes: int = PAYMENT_MINUTES) -> KeyedTable:
     """Keep an alert for each winner who has not paid within ``minutes`` of winning.
 
@@ -100,16 +138,22 @@ def watch_payments(job: StreamJob, changes: DataFrame, minutes: int = PAYMENT_MI
     return alerts
 
 
+def stored_entry_updates(job: StreamJob, data_dir: str) -> DataFrame:
+    """Clean the stored change stream inside a job, and return its ``entry_updates``."""
+    job.relay(changes=revised_changes(stream_table(job.spark, data_dir, "entry_changes"), *STATE_FIELDS))
+    return entry_updates(job, "changes")
+
+
 def stream_entry_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring the table of current entries, with tombstones, up to date with the change stream."""
     job = StreamJob(spark, work_dir)
-    return track_entries(job, change_feed(job, data_dir, *STATE_FIELDS)).read()
+    return track_entries(job, stored_entry_updates(job, data_dir)).read()
 
 
 def stream_launch_status_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring the counts of live entries per launch and status up to date with the change stream."""
     job = StreamJob(spark, work_dir)
-    return count_statuses(job, change_feed(job, data_dir, "launch_id", "status", "payment_status")).read()
+    return count_statuses(job, stored_entry_updates(job, data_dir)).read()
 
 
 def stream_unpaid_winners(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -104,13 +104,19 @@ class StreamJob:
         self.run(**{name: rows.writeStream.format("parquet").option("path", self.path(name))})
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def relay(self, **feeds: DataFrame) -> None:
-        """Append the rows that each stateful stream emits to a folder, one subfolder per batch."""
+    def relay(self, finish: Callable[[DataFrame, int], DataFrame] | None = None, /, **feeds: DataFrame) -> None:
+        """Append the rows that each stateful stream emits to a folder, one subfolder per batch.
+
+        ``finish`` gets each batch with its number before it is stored, and must keep its columns.
+        """
 
         def writer(name: str, rows: DataFrame) -> DataStreamWriter:
+            def apply(batch: DataFrame, number: int) -> bool:
+                return write_once(finish(batch, number) if finish else batch, self.path(name, f"{number:010d}"))
+
             make_folder(self.spark, self.path(name))
             self._feeds[name] = rows.schema
-            return each_batch(rows, lambda batch, number: write_once(batch, self.path(name, f"{number:010d}")))
+            return each_batch(rows, apply, reused=finish is not None)
 
         self.run(**{name: writer(name, rows) for name, rows in feeds.items()})
 

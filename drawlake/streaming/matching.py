@@ -20,16 +20,17 @@ def match_entries(
 
     A submission without one has a row with a null event id, which goes when a match arrives,
     however late. The join key includes a time slot, so a hot checkout id is spread over its day.
+    Each submission is stored under its own slot; inserts, which are fewer, also under the slot before theirs.
     """
-    slot = time_slot(F.col("requested_at"), seconds)
+    slot = time_slot(F.col("changed_at"), seconds)
     accepted = requests.where("is_entry AND accepted AND checkout_id IS NOT NULL").select(
         "trace_id", "checkout_id", "requested_at"
     )
     inserts = changes.where("event_name = 'INSERT'").select("event_id", "entry_id", "checkout_id", "changed_at")
     delay = millis_between(F.col("requested_at"), F.col("changed_at"))
     pairs = (
-        accepted.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .join(inserts.withColumn("slot", time_slot(F.col("changed_at"), seconds)), ["checkout_id", "slot"])
+        accepted.withColumn("slot", time_slot(F.col("requested_at"), seconds))
+        .join(inserts.withColumn("slot", F.explode(F.array(slot - 1, slot))), ["checkout_id", "slot"])
         .where(delay.between(0, seconds * 1000))
         .select("trace_id", "event_id", "checkout_id", "requested_at", "entry_id", delay.alias("delay_ms"))
     )

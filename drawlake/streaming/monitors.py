@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from drawlake.feeds.attributes import STATE_FIELDS
 from drawlake.sinks.keyed import KeyedTable
-from drawlake.streaming.clean import new_changes, new_requests
+from drawlake.streaming.clean import new_requests, revised_changes, without_revisions
 from drawlake.streaming.devices import alert_on_shared_devices, track_sessions
-from drawlake.streaming.entries import count_statuses, track_entries, watch_payments
+from drawlake.streaming.entries import count_statuses, entry_updates, track_entries, watch_payments
 from drawlake.streaming.job import StreamJob
 from drawlake.streaming.matching import match_entries
 from drawlake.streaming.traffic import alert_on_bursts, measure_traffic
@@ -17,11 +17,14 @@ REQUEST_FIELDS = ("ip", "account_id", "device", "accepted", "refused", "launch_i
 
 def start_monitors(job: StreamJob, change_records: DataFrame, log_records: DataFrame) -> dict[str, KeyedTable]:
     """Run every monitor on two raw streams, stored or live, and return the tables they keep by name."""
-    job.relay(changes=new_changes(change_records, *CHANGE_FIELDS), requests=new_requests(log_records, *REQUEST_FIELDS))
-    changes, requests = job.feed("changes"), job.feed("requests")
+    job.relay(
+        changes=revised_changes(change_records, *CHANGE_FIELDS), requests=new_requests(log_records, *REQUEST_FIELDS)
+    )
+    changes, requests = without_revisions(job.feed("changes")), job.feed("requests")
+    updates = entry_updates(job, "changes")
     return {
-        "entries": track_entries(job, changes),
-        "status_counts": count_statuses(job, changes),
+        "entries": track_entries(job, updates),
+        "status_counts": count_statuses(job, updates),
         "unpaid_winners": watch_payments(job, changes),
         "launch_traffic": measure_traffic(job, requests),
         "rate_alerts": alert_on_bursts(job, requests),

@@ -7,10 +7,9 @@ import pytest
 
 from drawlake.checksql import statement
 from drawlake.sources.tables import stream_table
-from drawlake.streaming.clean import change_feed
-from drawlake.streaming.entries import track_entries
+from drawlake.streaming.entries import stored_entry_updates, track_entries
 from drawlake.streaming.job import StreamJob
-from drawlake.streaming.monitors import CHANGE_FIELDS, start_monitors
+from drawlake.streaming.monitors import start_monitors
 from drawlake.streaming.traffic import stream_flagged_requests
 from tests.comparison import assert_matches_sql, rows_of
 from tests.samples import add_file, at, change, change_records, line, log_records, write_tables
@@ -59,6 +58,18 @@ INSTALMENTS = [
     ),
 ]
 
+# Copies of events that differ. Each instalment delivers them under lower sequence numbers than the one before.
+REVERSED_COPIES = [
+    [
+        change("early", "copy-time", 1, status="STANDS"),
+        change("retimed", "copy-time", 9, status="RETRACTED"),
+        change("rekeyed", "copy-wrong-key"),
+        change("revalued", "copy-value", status="THIRD"),
+    ],
+    [change("retimed", "copy-time", 0), change("revalued", "copy-value", status="SECOND")],
+    [change("rekeyed", "copy-key", status="MOVED"), change("revalued", "copy-value", status="FIRST")],
+]
+
 
 def forget_last_commit(checkpoint: Path) -> None:
     """Leave a checkpoint as if the process had died after writing a batch but before recording that."""
@@ -74,7 +85,8 @@ def monitored(spark, test_data, tmp_path_factory):
     for number, (changes, lines) in enumerate(INSTALMENTS):
         write_tables(
             data,
-            entry_changes=change_records(*changes, first=100 * number),
+            entry_changes=change_records(*changes, first=100 * number)
+            + change_records(*REVERSED_COPIES[number], first=-100 * (number + 1)),
             firewall_log=log_records(*lines, first=100 * number),
         )
         for name in ("entry_changes", "firewall_log"):
@@ -93,6 +105,11 @@ def test_tables_end_as_one_batch_would_leave_them(monitored, name):
     assert_matches_sql(tables[name].read(), data_dir, statement(STATEMENTS[name]))
 
 
+def test_a_late_copy_with_a_lower_number_corrects_the_current_entries(monitored):
+    entries = monitored[1]["entries"].read().where("entry_id LIKE 'copy-%'").select("entry_id", "status")
+    assert rows_of(entries) == [("copy-key", "MOVED"), ("copy-time", "STANDS"), ("copy-value", "FIRST")]
+
+
 def test_alerts_are_raised_when_due_and_withdrawn_by_a_late_payment(monitored):
     def alerted(**version):
         alerts = monitored[1]["unpaid_winners"].read(**version)
@@ -113,7 +130,7 @@ def test_appended_alerts_are_not_repeated_after_a_restart(spark, tmp_path):
 def test_a_continuous_job_picks_up_new_files(spark, tmp_path):
     job = StreamJob(spark, str(tmp_path / "work"), interval="100 milliseconds")
     try:
-        table = track_entries(job, change_feed(job, write_tables(tmp_path / "first"), *CHANGE_FIELDS))
+        table = track_entries(job, stored_entry_updates(job, write_tables(tmp_path / "first")))
         write_tables(tmp_path / "next", entry_changes=change_records(change("1", "k")))
         (tmp_path / "next/entry_changes.parquet/part-0.parquet").rename(tmp_path / "first/entry_changes.parquet/new")
         for query in job.queries:
