@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawlake.feeds.changes import read_entries
+from drawlake.feeds.changes import is_paid, is_winner, read_entries
 from drawlake.feeds.firewall import read_requests
 from drawlake.feeds.reviews import read_verdicts
 from drawlake.functions.text import digits_of
@@ -37,8 +37,8 @@ CROWDS = {"pair": (2, 2), "handful": (3, 15), "dozens": (16, 63), "multitude": (
 
 
 def _sharing(requests: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per account, how much of its use of devices, addresses and phones is shared with each size of crowd."""
-    sent = {kind: F.col(kind) for kind in ("device", "ip")}
+    """Per account, how much of its use of addresses and phones is shared with each size of crowd."""
+    sent = {"ip": F.col("ip")}
     given = {"phone": digits_of(F.col("shipping.recipient.phoneNumber"))}
     uses = (
         requests.select("account_id", F.inline(labelled(**sent)))
@@ -62,9 +62,15 @@ def _share_of(condition: Column) -> Column:
 
 
 def behaviour(requests: DataFrame, entries: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row of model features per account of either feed. No feature looks at a review."""
+    """One row of model features per account of either feed. No feature looks at a review.
+
+    The set is what backward elimination left, by cross-validation on the training accounts alone.
+    """
     requesting = requests.groupBy("account_id").agg(
         F.log1p(F.count("*")).alias("request_volume"),
+        F.log1p(F.count_if("is_entry")).alias("submission_volume"),
+        F.log1p(F.count_if("refused")).alias("refused_volume"),
+        F.log1p(F.countDistinct("ip")).alias("ip_volume"),
         _share_of(F.col("is_entry")).alias("submission_share"),
         _share_of(F.col("refused")).alias("refused_share"),
     )
@@ -74,6 +80,9 @@ def behaviour(requests: DataFrame, entries: DataFrame, calendar: DataFrame) -> D
         .groupBy("account_id")
         .agg(
             F.log1p(F.count("*")).alias("entry_volume"),
+            F.log1p(F.countDistinct("launch_id")).alias("launch_volume"),
+            _share_of(is_winner()).alias("winner_share"),
+            _share_of(is_paid().eqNullSafe(True)).alias("paid_share"),
             _share_of(F.col("status") == "REJECTED").alias("rejected_share"),
             F.avg(F.exp(-delay / 10)).alias("enters_within_seconds"),
             F.avg(F.exp(-delay / 100)).alias("enters_within_minutes"),
@@ -96,7 +105,7 @@ def bot_classifier(
     split = F.when(reviewed_at < cut_off, "train").when(reviewed_at >= cut_off, "test").otherwise("unlabelled")
     accounts = behaviour(
         read_requests(spark, data_dir, *REQUEST_FIELDS),
-        read_entries(spark, data_dir, *ENTRY_FIELDS, "user_agent", "shipping"),
+        read_entries(spark, data_dir, *ENTRY_FIELDS, "user_agent", "shipping", "payment_status"),
         read_table(spark, data_dir, "launch_calendar"),
     )
     features = accounts.columns[1:]
