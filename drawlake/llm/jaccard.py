@@ -3,8 +3,10 @@
 1. One pass signs every text. Texts with equal n-gram sets become one node, so copies cost nothing further.
 2. Nodes are shuffled on their band hashes. Buckets with the same lowest node form one cell, so a text
    travels to a near copy once and not once per shared band.
-3. A cell is cut into blocks of bounded size, and each pair of blocks is a tile. A task verifies a tile's
-   candidates on their full n-gram sets and returns link counts and a spanning forest, never the pairs.
+3. Each candidate is compared with the lowest node that it meets. Jaccard distance is a metric, so those within
+   half the allowed distance of one node are all linked to each other. Such a clique costs one comparison a member.
+4. The other pairs of a cell are verified in tiles of bounded size, on their full n-gram sets. A task returns
+   link counts and a spanning forest, never the pairs.
 
 A candidate pair belongs to the cell of the first band that it shares, so it is counted exactly once.
 """
@@ -28,6 +30,7 @@ from drawlake.storage import materialize
 _SMALLEST_WEIGHT = 1024
 _MATRIX_CELLS = 1 << 22
 _MOST_BANDS = 63
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -60,6 +63,7 @@ def jaccard_join(
     recall: float = 0.9999,
     max_hashes: int = 128,
     block_ngrams: int = 1 << 19,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_links``, ``class_id``, ``class_size``, ``document`` and ``is_first``.
 
@@ -69,6 +73,7 @@ def jaccard_join(
 
     A text of fewer words is its own single n-gram. A null or blank text is linked to nothing. Repeated rows are
     linked like any copies. ``block_ngrams`` bounds the memory of a task and has no effect on the result.
+    Without ``count_links`` there is no ``n_links``, and texts linked to the same node are not compared at all.
     """
     banding = Banding.for_recall(threshold, recall, max_hashes)
     sign = batch_function(partial(_sign, ngram, banding), "digest binary, size bigint, bands array<bigint>", 1 << 20)
@@ -79,15 +84,21 @@ def jaccard_join(
     nodes = sets.agg(F.min("document").alias("document"), F.count("*").alias("copies"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "ngram-sets")
 
+    cells = materialize(_cells(nodes), "cells")
+    candidates = materialize(_candidate_texts(docs, nodes, cells), "candidates")
+    closeness = (1 + threshold) / 2 + _ROUNDING_MARGIN if count_links else threshold
+    cliques = materialize(_cliques(candidates, ngram, closeness), "cliques")
+
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile, ngram, threshold)
 
-    tiles = _tiles(docs, nodes, block_ngrams).groupBy("cell", "low", "high")
-    links = materialize(tiles.applyInArrow(verify, "node bigint, label bigint, links bigint"), "links")
+    tiles = _tiles(cells.join(cliques, "node"), candidates, block_ngrams).groupBy("cell", "low", "high")
+    verified = tiles.applyInArrow(verify, "node bigint, label bigint, links bigint")
+    links = materialize(verified.union(_clique_links(cliques)), "links")
 
     rows = skew_join(signed.select("document", "digest"), _classes(nodes, links), ["digest"], "left")
     first = F.coalesce("first", "document")
-    return rows.select(
+    joined = rows.select(
         "document.doc_id",
         F.zeroifnull("n_links").alias("n_links"),
         first.doc_id.alias("class_id"),
@@ -95,11 +106,12 @@ def jaccard_join(
         "document",
         (first == F.col("document")).alias("is_first"),
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, **join_options) -> DataFrame:
     """Keep the first document of each class of `jaccard_join`, once."""
-    firsts = jaccard_join(docs, **join_options).where("is_first").select("document")
+    firsts = jaccard_join(docs, count_links=False, **join_options).where("is_first").select("document")
     documents = docs.select(document_key().alias("document"), whole_row()).dropDuplicates(["document"])
     return unpacked(documents.join(firsts, "document", "left_semi"))
 
@@ -141,35 +153,80 @@ def _sign(ngram: int, banding: Banding, texts: pa.Array) -> pa.StructArray:
     )
 
 
-def _tiles(docs: DataFrame, nodes: DataFrame, block_ngrams: int) -> DataFrame:
-    """Each candidate's text, once for every tile of its cells; ``owned`` has a bit for each band in that cell."""
+def _cells(nodes: DataFrame) -> DataFrame:
+    """The ``cell`` of each ``node`` for the buckets that it shares; ``owned`` has a bit for each band in that cell."""
     entries = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("cell"), F.count("*").alias("count"))
-    members = (
-        skew_join(entries, buckets.where(F.col("count") > 1), ["bucket"])
-        .groupBy("cell", "node")
-        .agg(F.expr("bit_or(shiftleft(1L, band))").alias("owned"))
-        .join(nodes.drop("digest"), "node")
-    )
-    members = materialize(members, "cells")
-    weight = F.sum(F.greatest("size", F.lit(_SMALLEST_WEIGHT)))
-    cells = members.groupBy("cell").agg(F.least(F.ceil(weight / block_ngrams), F.count("*")).alias("blocks"))
+    shared = skew_join(entries, buckets.where(F.col("count") > 1), ["bucket"])
+    return shared.groupBy("cell", "node").agg(F.expr("bit_or(shiftleft(1L, band))").alias("owned"))
+
+
+def _candidate_texts(docs: DataFrame, nodes: DataFrame, cells: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, each with its ``text`` and its ``leader``, the lowest node that it meets."""
+    leaders = cells.groupBy("node").agg(F.min("cell").alias("leader"))
     texts = docs.select(document_key().alias("document"), "text").dropDuplicates(["document"])
-    placed = skew_join(members, cells, ["cell"]).join(texts, "document").select(
-        *("cell", "node", "copies", "bands", "owned", "text"),
-        F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("facing"),
+    return nodes.join(leaders, "node").join(texts, "document").drop("document", "digest")
+
+
+def _cliques(candidates: DataFrame, ngram: int, closeness: float) -> DataFrame:
+    """Each candidate's ``clique``: its leader if it is that similar to it, or else a negative number of its own."""
+
+    def similarities(pairs: pa.StructArray) -> pa.Array:
+        (these, own), (those, other) = (_ngram_sets(texts, ngram) for texts in pairs.flatten())
+        sets = zip(np.split(these, own.cumsum()[:-1]), np.split(those, other.cumsum()[:-1]))
+        common = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in sets])
+        return pa.array(common / (own + other - common))
+
+    led = skew_join(candidates, candidates.selectExpr("node AS leader", "text AS leader_text"), ["leader"])
+    is_close = batch_function(similarities, "double")(F.struct("text", "leader_text")) >= closeness
+    clique = F.when(is_close, F.col("leader")).otherwise(-1 - F.col("node"))
+    return led.select("node", "copies", "size", clique.alias("clique"))
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    """What `_verify` would return for the pairs inside each clique."""
+    members = cliques.where(F.col("clique") >= 0)
+    totals = members.groupBy("clique").agg(F.sum("copies").alias("total"))
+    return skew_join(members, totals, ["clique"]).selectExpr("node", "clique AS label", "total - copies AS links")
+
+
+def _tiles(members: DataFrame, candidates: DataFrame, block_ngrams: int) -> DataFrame:
+    """Each member's text once for every tile that it is in. A tile is a ``low`` and a ``high`` block of a cell.
+
+    A cell's heaviest clique gets the last blocks to itself, and those do not face each other.
+    """
+    weight = F.sum(F.least(F.greatest("size", F.lit(_SMALLEST_WEIGHT)), F.lit(block_ngrams))).alias("weight")
+    layouts = (
+        members.groupBy("cell", "clique")
+        .agg(weight)
+        .groupBy("cell")
+        .agg(
+            F.max(F.struct("weight", "clique")).clique.alias("heaviest"),
+            F.ceil(F.max("weight") / block_ngrams).alias("closed"),
+            F.ceil((F.sum("weight") - F.max("weight")) / block_ngrams).alias("open"),
+        )
+    )
+    is_closed, spread = F.col("clique") == F.col("heaviest"), F.xxhash64("node")
+    block = F.when(is_closed, F.col("open") + F.pmod(spread, "closed")).otherwise(F.pmod(spread, "open"))
+    faced = F.col("open") + F.when(is_closed, 0).otherwise(F.col("closed"))
+    return (
+        skew_join(members, layouts.where(F.col("open") > 0), ["cell"])
+        .join(candidates.select("node", "bands", "text"), "node")
+        .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), faced - 1)).alias("facing"))
+        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+        .select("cell", "low", "high", "block", "node", "clique", "copies", "owned", "bands", "text")
     )
-    return placed.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
 
 
 def _verify(tile: pa.Table, ngram: int, threshold: float) -> pa.Table:
     """For each node with a link in this tile: the rows it is linked to, and the lowest node that it reaches here."""
-    node, copies, owned, block, low, high = (
-        tile[name].to_numpy() for name in ("node", "copies", "owned", "block", "low", "high")
+    node, clique, copies, owned, block, low, high = (
+        tile[name].to_numpy() for name in ("node", "clique", "copies", "owned", "block", "low", "high")
     )
     bands = matrix_of(tile["bands"], -1)
-    left, right = _candidates(bands, owned, np.flatnonzero(block == low), np.flatnonzero(block == high))
+    left, right = _candidate_pairs(bands, owned, np.flatnonzero(block == low), np.flatnonzero(block == high))
+    unsettled = clique[left] != clique[right]
+    left, right = left[unsettled], right[unsettled]
     if len(left):
         similar = _similarities(tile["text"].combine_chunks(), left, right, ngram) >= threshold
         left, right = left[similar], right[similar]
@@ -182,7 +239,7 @@ def _verify(tile: pa.Table, ngram: int, threshold: float) -> pa.Table:
     return pa.table({"node": node[linked], "label": label[linked], "links": links[linked].astype(np.int64)})
 
 
-def _candidates(
+def _candidate_pairs(
     bands: np.ndarray, owned: np.ndarray, rows: np.ndarray, columns: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of two blocks, or within one, whose first shared band belongs to this cell."""

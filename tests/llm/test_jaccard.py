@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from drawlake.llm.jaccard import Banding, drop_near_duplicates, jaccard_join
 from tests.comparison import rows_of
-from tests.llm.samples import AWKWARD_TEXTS, documents, prose, words_of
+from tests.llm.samples import AWKWARD_TEXTS, documents, paragraphs, prose, words_of
+
+
+def five_grams(text):
+    words = words_of(text)
+    return {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words)))}
 
 
 def joined_by_brute_force(texts):
-    sets = [{tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words)))} for words in map(words_of, texts)]
+    sets = list(map(five_grams, texts))
     links = [
         [m for m, other in enumerate(sets) if m != n and own and len(own & other) / len(own | other) >= 0.8]
         for n, own in enumerate(sets)
@@ -29,7 +34,7 @@ def texts():
     base, long = prose(chance, 120).split(), prose(chance, 400).split()
     crowd = [" ".join(prose(chance, 1) if chance.random() < 0.015 else word for word in base) for _ in range(150)]
     chain = [" ".join(long[start : start + 94]) for start in range(0, 300, 10)]
-    texts = [*crowd, *crowd[:1] * 60, *chain, *[prose(chance, 50) for _ in range(40)], "a b", "a\tb ", *AWKWARD_TEXTS * 2]
+    texts = [*crowd, *crowd[:1] * 60, *chain, *paragraphs(chance, 40, 50), "a b", "a\tb ", *AWKWARD_TEXTS * 2]
     return chance.sample(texts, len(texts))
 
 
@@ -39,6 +44,17 @@ def test_links_and_classes_equal_brute_force(spark, texts, block_ngrams):
     assert rows_of(joined.select("doc_id", "n_links", "class_id", "class_size")) == joined_by_brute_force(texts)
 
 
+def test_classes_are_the_same_without_counting_links(spark, texts):
+    joined = jaccard_join(documents(spark, enumerate(texts)), block_ngrams=10_000, count_links=False)
+    assert rows_of(joined.select("doc_id", "class_id")) == [(row[0], row[2]) for row in joined_by_brute_force(texts)]
+
+
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark):
+    crowd = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit(prose(random.Random(3), 40)).alias("text"))
+    joined = jaccard_join(crowd.withColumn("text", F.concat("text", "doc_id")))
+    assert joined.groupBy("class_id", "n_links").count().collect() == [(0, 29_999, 30_000)]
+
+
 def test_the_banding_is_the_most_selective_one_that_reaches_the_recall():
     assert Banding.for_recall(0.8, 0.9999, 128) == Banding(bands=24, rows=5)
     assert Banding(23, 5).recall(0.8) < 0.9999 and Banding(21, 6).recall(0.8) < 0.9999
