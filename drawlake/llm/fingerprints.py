@@ -69,10 +69,10 @@ def _checksums(paragraphs: np.ndarray, signs: np.ndarray) -> np.ndarray:
 def _add(tables: np.ndarray, owners: np.ndarray, paragraphs: np.ndarray, signs: np.ndarray) -> None:
     """Add each digest to its owner's table, or take it out if its sign is -1."""
     cells, width = tables.reshape(-1), tables.shape[2]
-    terms = {"digests": paragraphs * signs.astype(np.uint64), "checksums": _checksums(paragraphs, signs), "count": signs}
+    terms = paragraphs * signs.astype(np.uint64), _checksums(paragraphs, signs), signs
     for part in range(_PARTS):
         places = (owners * _PARTS + part) * width + _slots(paragraphs, part, width)
-        for field, values in terms.items():
+        for field, values in zip(_CELL.names, terms):
             np.add.at(cells[field], places, values)
 
 

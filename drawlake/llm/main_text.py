@@ -74,7 +74,8 @@ def label_plain_articles(pages: DataFrame, max_pages: int = 200) -> DataFrame:
         return pa.array(["\n".join(filter(None, blocks)) for blocks in texts], pa.string())
 
     sample = bounded_sample(pages.select("html").where(F.col("html").rlike(_PLAIN_ARTICLE)), max_pages)
-    return sample.withColumn("main_text", batch_function(visible, "string")(F.regexp_extract("html", _PLAIN_ARTICLE, 1)))
+    article = F.regexp_extract("html", _PLAIN_ARTICLE, 1)
+    return sample.withColumn("main_text", batch_function(visible, "string")(article))
 
 
 def train_tree_model(

@@ -86,52 +86,3 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, and the number of documents that it is linked to."""
     return jaccard_join(read_corpus(spark, data_dir)).select("doc_id", "class_id", "n_links", "class_size")
-
-
-# DuckDB statements of the columns that do not depend on a learned model or a seed. The tests compare with them.
-BASE_RULES_SQL = r"""
-WITH texts AS (
-    SELECT
-        doc_id,
-        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines,
-        len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols
-    FROM documents
-),
-windows AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
-),
-repeats AS (
-    SELECT doc_id, count(DISTINCT place + step) AS covered
-    FROM (FROM windows WHERE len(run) = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(8) AS steps (step)
-    GROUP BY doc_id
-)
-SELECT
-    doc_id,
-    len(words) AS n_words,
-    coalesce(length(array_to_string(words, '')), 0) AS word_chars,
-    n_symbols,
-    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-    coalesce(covered, 0) AS n_repeat_words,
-    n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
-FROM texts LEFT JOIN repeats USING (doc_id)
-"""
-
-MIX_TARGETS_SQL = r"""
-WITH sizes AS (
-    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents
-),
-sources AS (
-    SELECT source, sum(size)::BIGINT AS source_size, (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
-    FROM sizes GROUP BY source
-),
-levels AS (
-    SELECT
-        (sum(source_size) OVER () - 3 * (sum(source_size) OVER fuller - source_size))
-        / (sum(weight) OVER () - sum(weight) OVER fuller + weight) AS level
-    FROM sources WINDOW fuller AS (ORDER BY source_size / weight, source)
-)
-SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(level) FROM levels))::DOUBLE AS target
-FROM sizes JOIN sources ON sizes.source IS NOT DISTINCT FROM sources.source
-"""

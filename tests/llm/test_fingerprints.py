@@ -19,8 +19,9 @@ def versions(spark):
     chance, pairs = random.Random(1), [(old, new) for old in AWKWARD_TEXTS for new in AWKWARD_TEXTS[:5]]
     for shared, removed, added in [(500, 0, 0), (500, 1, 2), (0, 9, 9), (20, 40, 0), (3, 700, 2000)] * 3:
         common = paragraphs(chance, shared)
-        pairs.append(("\n".join(common * 2 + paragraphs(chance, removed)), "\n\n".join(paragraphs(chance, added) + common)))
-    return spark.createDataFrame(pairs, "new string, old string").toDF("before", "after")
+        old, new = common * 2 + paragraphs(chance, removed), paragraphs(chance, added) + common
+        pairs.append(("\n".join(old), "\n\n".join(new)))
+    return spark.createDataFrame(pairs, "before string, after string")
 
 
 def test_peeling_recovers_exactly_the_paragraphs_that_differ(versions):

@@ -53,7 +53,8 @@ def test_a_passage_is_recognised_wherever_it_stands(spark):
     texts = ["\n".join(own[: len(own) // 2] + passage + own[len(own) // 2 :]) for own in owns]
     first, *later = remove_repeated_chunks(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert first.text == texts[0]
-    assert all(row.removed_lines > 19_970 and set(own) <= set(row.text.split("\n")) for row, own in zip(later, owns[1:]))
+    for row, own in zip(later, owns[1:]):
+        assert row.removed_lines > 19_970 and set(own) <= set(row.text.split("\n"))
 
 
 def test_colliding_hashes_remove_nothing(spark, monkeypatch):
@@ -68,5 +69,5 @@ def test_odd_rows_and_clashing_columns(spark):
     docs = docs.withColumns(dict.fromkeys(["lines", "document", "a.b", "removed_lines"], F.lit("own")))
     result = remove_repeated_chunks(docs)
     assert rows_of(result.select("doc_id", "text")) == in_order([*untouched, (None, "")])
-    assert rows_of(result.select("lines", "`a.b`", "removed_lines").distinct()) == [("own", "own", 0), ("own", "own", 2)]
+    assert set(result.select("lines", "`a.b`", "removed_lines").collect()) == {("own", "own", 0), ("own", "own", 2)}
     assert remove_repeated_chunks(docs.limit(0)).isEmpty()

@@ -16,8 +16,12 @@ from tests.llm.samples import AWKWARD_TEXTS, prose
 def labelled_pages(spark, seed, count):
     """Pages whose article and comments consist of like paragraphs, so that only their ancestors tell them apart."""
     chance, rows = random.Random(seed), []
+
+    def blocks():
+        return [prose(chance, chance.choice([1, 30, 80])) for _ in range(chance.randint(1, 6))]
+
     for _ in range(count):
-        article, comments = ([prose(chance, chance.choice([1, 30, 80])) for _ in range(chance.randint(1, 6))] for _ in "ab")
+        article, comments = blocks(), blocks()
         regions = [
             f'<div class="story"><div><p>{"<p>".join(article)}</div></div>',
             f'<div id="readerComments"><div><p>{"<p>".join(comments)}</div></div>',

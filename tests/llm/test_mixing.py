@@ -42,7 +42,8 @@ def sizes(spark):
 
 @pytest.fixture(scope="module")
 def weights(spark):
-    return spark.createDataFrame([("hot", 6), ("tiny", 9), ("small", 2), ("void", 5), (None, 2)], "source string, weight int")
+    rows = [("hot", 6), ("tiny", 9), ("small", 2), ("void", 5), (None, 2)]
+    return spark.createDataFrame(rows, "source string, weight int")
 
 
 def test_capped_sources_pass_their_excess_on_until_none_is_above(sizes, weights):

@@ -56,7 +56,8 @@ def test_unigram_paths_score_as_well_as_any_segmentation(unigram, words):
 
 
 def test_whole_documents_and_odd_texts_make_the_round_trip(spark, test_data, model):
-    docs = read_corpus(spark, str(test_data / "sf0.001")).union(documents(spark, enumerate(AWKWARD_TEXTS * 2)).coalesce(1))
+    odd = documents(spark, enumerate(AWKWARD_TEXTS * 2)).coalesce(1)
+    docs = read_corpus(spark, str(test_data / "sf0.001")).union(odd)
     encoded = docs.select("text", model.encode("text").alias("ids"))
     library = sentencepiece.SentencePieceProcessor(model_proto=model.serialized)
     for text, ids, decoded in encoded.withColumn("decoded", model.decode("ids")).collect():

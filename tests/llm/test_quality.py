@@ -29,6 +29,7 @@ from drawlake.llm.quality_rules import (
 from drawlake.llm.text_statistics import count_text
 from tests.llm.samples import AWKWARD_TEXTS, documents, prose, words_of
 
+FRAGMENTS = st.sampled_from(["a "] * 9 + list("b\n\n\t\x0b\x1c\xa0#😀"))
 SPOILERS = [lambda text: text.replace(" ", " | "), lambda text: text.upper().replace(" ", "!! ")]
 
 
@@ -57,7 +58,7 @@ def odd_rows(spark):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.lists(st.sampled_from(["a "] * 9 + list("b\n\n\t\x0b\x1c\xa0#😀")), max_size=60).map("".join)))
+@given(st.lists(st.none() | st.lists(FRAGMENTS, max_size=60).map("".join)))
 def test_counts_equal_brute_force(texts):
     batch = pa.array(["skipped", *texts], pa.string())[1:]
     counts = count_text(batch, Tokens.words(batch))
@@ -83,7 +84,8 @@ def test_fixed_rules_hold_at_their_limits_and_on_odd_rows(spark, odd_rows):
     limits = score_anomalies(documents(spark, [(1, " ".join(words)) for words in texts]), forest)
     assert [row.base_failed for row in limits.collect()] == [True, False, False, True]
     for row in score_anomalies(odd_rows, fit_forest(odd_rows)).collect():
-        assert (tuple(row[name] for name in BASE_COUNTS), row.base_failed, row.row) == (base_counts(row.text), True, "own")
+        assert tuple(row[name] for name in BASE_COUNTS) == base_counts(row.text)
+        assert row.base_failed and row.row == "own"
     assert score_anomalies(odd_rows.limit(0), forest).isEmpty()
 
 

@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 
 import corpus_pipeline
+from drawlake.checksql import statement
 from drawlake.llm import queries
 from drawlake.llm.pieces import PieceModel
 from drawlake.llm.quality_rules import BASE_COUNTS
@@ -30,13 +31,15 @@ def corpus_dir(spark, test_data, tmp_path_factory):
 
 def test_quality_verdicts_count_as_sql_does_and_follow_the_labels(spark, corpus_dir):
     verdicts = queries.quality_verdicts(spark, corpus_dir)
-    assert_matches_sql(verdicts.select("doc_id", *BASE_COUNTS, "base_failed"), corpus_dir, queries.BASE_RULES_SQL)
+    counted = verdicts.select("doc_id", *BASE_COUNTS, "base_failed")
+    assert_matches_sql(counted, corpus_dir, statement("base_quality_rules"))
     judged = verdicts.join(read_corpus(spark, corpus_dir, "labels"), "doc_id")
     assert judged.where("kept != (quality = 1 AND NOT base_failed)").count() <= 4
 
 
 def test_quality_scores_predict_held_out_labels(spark, corpus_dir):
-    rows = queries.quality_scores(spark, corpus_dir).join(read_corpus(spark, corpus_dir, "labels"), "doc_id", "left").collect()
+    labels = read_corpus(spark, corpus_dir, "labels")
+    rows = queries.quality_scores(spark, corpus_dir).join(labels, "doc_id", "left").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     hits = [row.predicted == row.quality for row in rows if row.held_out and row.quality is not None]
@@ -51,7 +54,7 @@ def test_languages_of_held_out_documents(spark, corpus_dir):
 
 def test_the_mix_has_the_targets_of_sql_and_meets_them(spark, corpus_dir):
     mix = queries.source_mix(spark, corpus_dir)
-    assert_matches_sql(mix.select("doc_id", "size", "source_size", "target"), corpus_dir, queries.MIX_TARGETS_SQL)
+    assert_matches_sql(mix.drop("taken", "source", "copies"), corpus_dir, statement("source_mix_targets"))
     assert all(abs(target - taken) <= 1 for _, target, taken in mix.groupBy("source", "target").sum("taken").collect())
 
 

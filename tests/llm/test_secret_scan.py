@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from drawlake.llm.secret_scan import MASK, corpus_dictionary, list_candidates, scan_secrets, train_secret_forest
-from tests.comparison import final_plan, rows_of
+from tests.comparison import final_plan
 from tests.llm.samples import AWKWARD_TEXTS, documents, prose
 
 
@@ -79,4 +79,4 @@ def test_without_labelled_findings_every_candidate_is_reported(spark, findings):
     key = "-----BEGIN RSA PRIVATE KEY-----\nbm90IGEga2V5\n-----END RSA PRIVATE KEY-----"
     docs = documents(spark, [(1, f"key: {key} pw='hunter2!x' a=b https://example.com")])
     untrained = train_secret_forest(findings.limit(0), corpus_dictionary(docs.limit(0)))
-    assert rows_of(scan_secrets(docs, untrained).select("redacted")) == [(f"key: {MASK} pw='{MASK}' a=b https://example.com",)]
+    assert scan_secrets(docs, untrained).first().redacted == f"key: {MASK} pw='{MASK}' a=b https://example.com"
