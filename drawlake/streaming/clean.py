@@ -88,6 +88,12 @@ def change_feed(job: StreamJob, data_dir: str, *fields: str) -> DataFrame:
     return job.feed("changes")
 
 
+def relay_revised_changes(job: StreamJob, data_dir: str, *fields: str) -> str:
+    """Relay the stored change stream with its revisions inside a job, and return the feed's name."""
+    job.relay(changes=revised_changes(stream_table(job.spark, data_dir, "entry_changes"), *fields))
+    return "changes"
+
+
 def request_feed(job: StreamJob, data_dir: str, *fields: str) -> DataFrame:
     """Clean the stored firewall log inside a job, and return the clean feed as a stream."""
     job.relay(requests=new_requests(stream_table(job.spark, data_dir, "firewall_log"), *fields))

@@ -8,68 +8,77 @@ from pyspark.sql import functions as F
 
 from drawlake.feeds.attributes import STATE_FIELDS
 from drawlake.feeds.changes import CHANGE_ORDER, is_paid, is_remove, is_winner, last_changes
-from drawlake.operators.ordered import first_per_key, last_per_key
+from drawlake.operators.ordered import first_per_key
 from drawlake.sinks.keyed import KeyedTable
-from drawlake.sources.tables import stream_table
-from drawlake.streaming.clean import change_feed, revised_changes
+from drawlake.streaming.clean import change_feed, relay_revised_changes
 from drawlake.streaming.job import StreamJob, each_batch
 from drawlake.streaming.state import fold_by_key
 
 PAYMENT_MINUTES = 30
 
+_STATE = (*CHANGE_ORDER, *STATE_FIELDS)
 
-def entry_updates(job: StreamJob, feed: str) -> DataFrame:
-    """From a relayed feed of ``revised_changes``, a stream of each touched key's last change, with a ``version``.
 
-    The query's state holds the last change so far, so a late one never overwrites it. A revision may retract
-    that very change, so the few disputed keys are worked out from the whole feed instead, whenever a batch
-    touches one. A key that is left without any change has a null ``event_id``.
-    """
-    values = [*CHANGE_ORDER, *STATE_FIELDS]
+def _latest(job: StreamJob, feed: str) -> DataFrame:
+    """Each key's last change in a relayed feed of ``revised_changes``, and whether the key ``is_disputed``."""
     touched = job.feed(feed).withColumn("key", F.explode(F.coalesce("disputed", F.array("entry_id"))))
     latest = touched.groupBy("key").agg(
-        F.max(F.struct(*values)).alias("last"), (F.count("disputed") > 0).alias("is_disputed")
+        F.max(F.struct(*_STATE)).alias("last"), (F.count("disputed") > 0).alias("is_disputed")
     )
+    return latest.selectExpr("key AS entry_id", "last.*", "is_disputed")
 
-    def settled(batch: DataFrame, version: int) -> DataFrame:
-        disputed = batch.where("is_disputed").select("entry_id", "is_disputed")
-        if disputed.count():
-            counted = first_per_key(job.relayed(feed), ["event_id"], ["sequence_number"]).select("entry_id", *values)
-            corrected = disputed.join(last_changes(counted.join(disputed, "entry_id", "left_semi")), "entry_id", "left")
-            batch = batch.where("NOT is_disputed").unionByName(corrected, allowMissingColumns=True)
-        return batch.withColumn("version", F.lit(version).cast("bigint"))
-
-    job.relay(settled, entry_updates=latest.selectExpr("key AS entry_id", "last.*", "is_disputed", "0L AS version"))
-    return job.feed("entry_updates")
-
-
-def track_entries(job: StreamJob, updates: DataFrame) -> KeyedTable:
-    """Keep each key's last change, as ``entry_updates`` reports it, in a table; a delete as a tombstone."""
-    rows = updates.select(
-        "entry_id",
-        is_remove().alias("is_deleted"),
-        *[F.when(~is_remove(), F.col(name)).alias(name) for name in STATE_FIELDS],
-        "changed_at",
-        F.col("event_id").alias("last_event_id"),
-        "version",
-    )
-    table = job.table("entries", ["entry_id"], rows.drop("version"))
+
+def _settled(job: StreamJob, feed: str, batch: DataFrame) -> DataFrame:
+    """A batch of ``_latest`` in which the few disputed keys are worked out anew from the whole feed.
+
+    A revision may retract the very change that the state holds. A key left without any has a null ``event_id``.
+    """
+    disputed = batch.where("is_disputed").select("entry_id", "is_disputed")
+    if not disputed.count():
+        return batch
+    counted = first_per_key(job.relayed(feed), ["event_id"], ["sequence_number"]).select("entry_id", *_STATE)
+    corrected = disputed.join(last_changes(counted.join(disputed, "entry_id", "left_semi")), "entry_id", "left")
+    return batch.where("NOT is_disputed").unionByName(corrected, allowMissingColumns=True)
+
+
+def track_entries(job: StreamJob, feed: str) -> KeyedTable:
+    """Keep each key's last change in the named feed of ``revised_changes`` in a table, a delete as a tombstone.
+
+    The query's state holds the last change so far, so a late one never overwrites it.
+    """
+
+    def entries(latest: DataFrame) -> DataFrame:
+        return latest.select(
+            "entry_id",
+            is_remove().alias("is_deleted"),
+            *[F.when(~is_remove(), F.col(name)).alias(name) for name in STATE_FIELDS],
+            "changed_at",
+            F.col("event_id").alias("last_event_id"),
+        )
+
+    latest = _latest(job, feed)
+    table = job.table("entries", ["entry_id"], entries(latest))
 
     def apply(batch: DataFrame, batch_id: int) -> bool:
-        newest = last_per_key(batch, ["entry_id"], ["version"]).drop("version")
-        return table.merge(newest.withColumn("gone", F.col("last_event_id").isNull()), batch_id, delete="gone")
+        rows = entries(_settled(job, feed, batch))
+        return table.merge(rows.withColumn("gone", F.col("last_event_id").isNull()), batch_id, delete="gone")
 
-    job.run(entries=each_batch(rows, apply, "append"))
+    job.run(entries=each_batch(latest, apply, reused=True))
     return table
 
 
-def count_statuses(job: StreamJob, updates: DataFrame) -> KeyedTable:
-    """Keep the number of live and of paid entries per launch and status in a table, from ``entry_updates``.
+def count_statuses(job: StreamJob, feed: str) -> KeyedTable:
+    """Keep the number of live and of paid entries per launch and status in a table, from the same kind of feed.
 
     The state store remembers where each key is counted. A batch takes the keys it touches out of those groups
     and adds them to their new ones, so it reads nothing but those keys and the small table of counts.
     """
-    group = ["launch_id", "status"]
+
+    def numbered(batch: DataFrame, batch_id: int) -> DataFrame:
+        return _settled(job, feed, batch).withColumn("version", F.lit(batch_id).cast("bigint"))
+
+    job.relay(numbered, entry_updates=_latest(job, feed).selectExpr("*", "0L AS version"))
+    group, updates = ["launch_id", "status"], job.feed("entry_updates")
     weight = (~is_remove()).eqNullSafe(True).cast("int").alias("weight")
     places = updates.select("entry_id", "version", weight, *group, is_paid().eqNullSafe(True).alias("paid"))
     place = "launch_id string, status string, paid boolean"
@@ -138,22 +147,16 @@ def watch_payments(job: StreamJob, changes: DataFrame, minutes: int = PAYMENT_MI
     return alerts
 
 
-def stored_entry_updates(job: StreamJob, data_dir: str) -> DataFrame:
-    """Clean the stored change stream inside a job, and return its ``entry_updates``."""
-    job.relay(changes=revised_changes(stream_table(job.spark, data_dir, "entry_changes"), *STATE_FIELDS))
-    return entry_updates(job, "changes")
-
-
 def stream_entry_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring the table of current entries, with tombstones, up to date with the change stream."""
     job = StreamJob(spark, work_dir)
-    return track_entries(job, stored_entry_updates(job, data_dir)).read()
+    return track_entries(job, relay_revised_changes(job, data_dir, *STATE_FIELDS)).read()
 
 
 def stream_launch_status_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring the counts of live entries per launch and status up to date with the change stream."""
     job = StreamJob(spark, work_dir)
-    return count_statuses(job, stored_entry_updates(job, data_dir)).read()
+    return count_statuses(job, relay_revised_changes(job, data_dir, *STATE_FIELDS)).read()
 
 
 def stream_unpaid_winners(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

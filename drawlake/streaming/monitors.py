@@ -6,7 +6,7 @@ from drawlake.feeds.attributes import STATE_FIELDS
 from drawlake.sinks.keyed import KeyedTable
 from drawlake.streaming.clean import new_requests, revised_changes, without_revisions
 from drawlake.streaming.devices import alert_on_shared_devices, track_sessions
-from drawlake.streaming.entries import count_statuses, entry_updates, track_entries, watch_payments
+from drawlake.streaming.entries import count_statuses, track_entries, watch_payments
 from drawlake.streaming.job import StreamJob
 from drawlake.streaming.matching import match_entries
 from drawlake.streaming.traffic import alert_on_bursts, measure_traffic
@@ -21,10 +21,9 @@ def start_monitors(job: StreamJob, change_records: DataFrame, log_records: DataF
         changes=revised_changes(change_records, *CHANGE_FIELDS), requests=new_requests(log_records, *REQUEST_FIELDS)
     )
     changes, requests = without_revisions(job.feed("changes")), job.feed("requests")
-    updates = entry_updates(job, "changes")
     return {
-        "entries": track_entries(job, updates),
-        "status_counts": count_statuses(job, updates),
+        "entries": track_entries(job, "changes"),
+        "status_counts": count_statuses(job, "changes"),
         "unpaid_winners": watch_payments(job, changes),
         "launch_traffic": measure_traffic(job, requests),
         "rate_alerts": alert_on_bursts(job, requests),

@@ -7,9 +7,10 @@ import pytest
 
 from drawlake.checksql import statement
 from drawlake.sources.tables import stream_table
-from drawlake.streaming.entries import stored_entry_updates, track_entries
+from drawlake.streaming.clean import relay_revised_changes
+from drawlake.streaming.entries import track_entries
 from drawlake.streaming.job import StreamJob
-from drawlake.streaming.monitors import start_monitors
+from drawlake.streaming.monitors import CHANGE_FIELDS, start_monitors
 from drawlake.streaming.traffic import stream_flagged_requests
 from tests.comparison import assert_matches_sql, rows_of
 from tests.samples import add_file, at, change, change_records, line, log_records, write_tables
@@ -130,7 +131,7 @@ def test_appended_alerts_are_not_repeated_after_a_restart(spark, tmp_path):
 def test_a_continuous_job_picks_up_new_files(spark, tmp_path):
     job = StreamJob(spark, str(tmp_path / "work"), interval="100 milliseconds")
     try:
-        table = track_entries(job, stored_entry_updates(job, write_tables(tmp_path / "first")))
+        table = track_entries(job, relay_revised_changes(job, write_tables(tmp_path / "first"), *CHANGE_FIELDS))
         write_tables(tmp_path / "next", entry_changes=change_records(change("1", "k")))
         (tmp_path / "next/entry_changes.parquet/part-0.parquet").rename(tmp_path / "first/entry_changes.parquet/new")
         for query in job.queries:
