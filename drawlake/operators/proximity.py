@@ -24,10 +24,12 @@ def count_nearby(rows: DataFrame, events: DataFrame, key: str, time: str, second
         F.struct(F.timestamp_micros(micros - reach - 1).alias("at"), F.lit(-1).alias("sign")),
         F.struct(F.timestamp_micros(micros + reach).alias("at"), F.lit(1).alias("sign")),
     )
-    readings = rows.select(key, F.struct(*rows.columns).alias("row"), F.inline(ends))
+    # A null key has no events, so its rows need not meet.
+    stray = F.when(F.col(key).isNull(), F.xxhash64(*rows.columns)).alias("stray")
+    readings = rows.select(key, stray, F.struct(*rows.columns).alias("row"), F.inline(ends))
     timeline = readings.unionByName(counts, allowMissingColumns=True)
     return (
-        with_running_sum(timeline, [key], ["at", "sign"], time_slice("at"), F.zeroifnull("events"))
+        with_running_sum(timeline, [key, "stray"], ["at", "sign"], time_slice("at"), F.zeroifnull("events"))
         .where(F.col("sign").isNotNull())
         .groupBy("row")
         .agg(F.sum(F.col("sign") * F.col("running")).alias("nearby"))

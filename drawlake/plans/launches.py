@@ -137,8 +137,10 @@ def flagged_account_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = read_decisions(spark, data_dir).select(
         "account_id", F.col("reviewed_at").alias("at"), F.struct(*REVIEW_ORDER, "is_bot").alias("review")
     )
+    # Wins without an account have no reviews, so each gets a timeline of its own.
+    wins = wins.withColumn("stray", F.when(F.col("account_id").isNull(), F.col("entry_id")))
     timeline = wins.unionByName(reviews, allowMissingColumns=True)
-    known = with_running_max(timeline, ["account_id"], ["at", "entry_id"], time_slice("at"), F.col("review"))
+    known = with_running_max(timeline, ["account_id", "stray"], ["at", "entry_id"], time_slice("at"), F.col("review"))
     return (
         known.where(F.col("entry_id").isNotNull())
         .groupBy("launch_id", _verdict("running").alias("verdict_then"), _verdict("overall").alias("verdict_now"))
