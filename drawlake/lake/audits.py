@@ -11,7 +11,7 @@ from drawlake.functions.text import DECIMAL_NUMBER, digest, flag, matches, whole
 from drawlake.functions.times import millis_between
 from drawlake.lake.catalog import file_columns
 from drawlake.lake.inventory import Lake, in_zone, open_lake, side_by_side
-from drawlake.lake.layout import PUBLISHED, STAGING, folder_of, is_data_file, is_undated
+from drawlake.lake.layout import PUBLISHED, STAGING, folder_of, is_undated
 from drawlake.sources.tables import read_table
 
 # One bit per kind of value, so that the kinds in a column can be gathered with a bitwise or.

@@ -81,9 +81,9 @@ class Lake(ABC):
 
     def with_counts(self, objects: DataFrame) -> DataFrame:
         """Add each object's ``record_count``, and its ``row_count``, which leaves out the header."""
-        counts = {"record_count": F.count("*"), "row_count": F.count_if("is_row")}
-        counted = self._records(objects).groupBy("object_id").agg(*[count.alias(name) for name, count in counts.items()])
-        return objects.join(counted, "object_id", "left").fillna(0, list(counts))
+        counts = F.count("*").alias("record_count"), F.count_if("is_row").alias("row_count")
+        counted = self._records(objects).groupBy("object_id").agg(*counts)
+        return objects.join(counted, "object_id", "left").fillna(0, counted.columns[1:])
 
     def with_headers(self, files: DataFrame) -> DataFrame:
         """The data files that have a header, with its text as ``header``."""
@@ -196,10 +196,9 @@ class FolderLake(Lake):
         folders = files.select(layout.folder_of(F.col("object_id"))).distinct().collect()
         names = {position: f"cell_{position}" for position in range(1, max(positions) + 1)}
         reader = spark.read.schema(shape(*names.values())).options(**LAKE_CSV.read_options)
-        return reader.csv([literal_path(folder) for (folder,) in folders], pathGlobFilter="*.csv.gz").select(
-            _decoded(F.col("_metadata.file_path")).alias("object_id"),
-            F.array(*[name if position in positions else F.lit(None) for position, name in names.items()]).alias("record"),
-        )
+        rows = reader.csv([literal_path(folder) for (folder,) in folders], pathGlobFilter="*.csv.gz")
+        cells = F.array(*[name if position in positions else F.lit(None) for position, name in names.items()])
+        return rows.select(_decoded(F.col("_metadata.file_path")).alias("object_id"), cells.alias("record"))
 
     def _cells(self, record: Column) -> Column:
         return record

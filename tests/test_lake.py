@@ -232,7 +232,8 @@ def records_of(spark, data: Path, *payloads: str):
 
 @pytest.mark.parametrize("publisher", [publish_incremental, publish_committed_only])
 def test_every_row_reaches_sql_once_whether_the_archive_or_the_stream_lags(spark, tmp_path, zones, publisher):
-    payloads = {name: change(name, name, id=name) for name in ("both", "not archived", "not yet staged", "never staged")}
+    cases = ["both", "not archived", "not yet staged", "never staged"]
+    payloads = {name: change(name, name, id=name) for name in cases}
 
     def stage_and_publish(*names):
         delivered = change_records(*map(payloads.get, names))
