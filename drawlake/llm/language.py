@@ -5,6 +5,7 @@ pass without a shuffle, and embeds each distinct word of a batch once.
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -24,7 +25,6 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 _WINDOWS_PER_STEP = 64
 _CALIBRATION_WINDOWS = 4000
 _CALIBRATION_EVERY = 5
-_EVEN_ODDS = 0.5
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,6 @@ class LanguageModel:
     weights: np.ndarray  # dimensions x languages
     sharpness: float = 1.0  # the inverse temperature of a very long text
     half_length: float = 0.0  # the length at which a text gets half of that
-    threshold: float = _EVEN_ODDS
     min_familiarity: float = 0.0  # the share of a text's subwords that training must have seen
 
     def probabilities(self, logits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -55,26 +54,26 @@ class LanguageModel:
         averages = np.column_stack([average(row) for row in self.embeddings])
         return averages @ self.weights, lengths, average(self.embeddings.any(axis=0))
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
+    def predict(self, min_score: float, texts: pa.Array) -> pa.StructArray:
         """The columns of `identify_languages` for a batch of texts."""
         logits, lengths, familiarity = self.evidence(Tokens.words(texts))
         probabilities = self.probabilities(logits, lengths)
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
         names = np.where(has_letter, np.array(self.languages)[probabilities.argmax(axis=1)], UNDETERMINED)
         scores = np.where(names == UNDETERMINED, 0.0, probabilities.max(axis=1))
-        rejected = (scores <= self.threshold) | (familiarity < self.min_familiarity)
+        rejected = (scores <= min_score) | (familiarity < self.min_familiarity)
         return struct_of(lang_pred=names, score=scores, rejected=rejected)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
     """Add the likeliest language of each ``text`` as ``lang_pred``, its probability ``score``, and ``rejected``.
 
-    A text is rejected if its score does not exceed the calibrated threshold, or if most of its subwords are new,
-    as in an unknown script. One that is null or has no letter is ``und`` with score 0. Ties go to the first
-    language by name, and equal texts get equal results.
+    A text is rejected if that calibrated probability does not exceed ``min_score``, or if too many of its subwords
+    are new, as in an unknown script. One that is null or has no letter is ``und`` with score 0. Ties go to the
+    first language by name, and equal texts get equal results.
     """
-    predict = batch_function(model.predict, "lang_pred string, score double, rejected boolean")
-    return with_fields(docs, predict("text"))
+    columns = "lang_pred string, score double, rejected boolean"
+    return with_fields(docs, batch_function(partial(model.predict, min_score), columns)("text"))
 
 
 def train_language_model(
@@ -84,14 +83,12 @@ def train_language_model(
     dimensions: int = 16,
     steps_per_language: int = 150,
     learning_rate: float = 0.5,
-    precision: float = 0.99,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter; without any, every text is ``und``.
 
     The sample holds at most ``passages_per_language`` documents of a language, and ``passage_words`` words from
-    a random place in each. Every fifth passage is held back. On windows of those the temperature is fitted, and
-    the threshold is set as low as it can be while accepted windows are right with the given ``precision``.
+    a random place in each. Every fifth passage is held back to calibrate the probabilities.
     """
     sample = _sample_passages(docs, passages_per_language, passage_words, seed)
     if not len(sample):
@@ -109,7 +106,7 @@ def train_language_model(
     model = LanguageModel(tuple(languages), (directions.T @ embeddings.T).astype(np.float32), weights)
     if not held_back.any():
         return model
-    return _calibrated(model, replace(training, chosen=np.flatnonzero(held_back)), precision)
+    return _calibrated(model, replace(training, chosen=np.flatnonzero(held_back)))
 
 
 def _sample_passages(docs: DataFrame, limit: int, length: int, seed: int) -> pa.Table:
@@ -190,25 +187,22 @@ def _descend(passages: _Passages, weights: np.ndarray, rates: np.ndarray) -> tup
     return embeddings, weights
 
 
-def _calibrated(model: LanguageModel, passages: _Passages, precision: float) -> LanguageModel:
+def _calibrated(model: LanguageModel, passages: _Passages) -> LanguageModel:
+    """Fit the temperature by maximum likelihood, and set how familiar a text must be."""
     windows, labels = passages.windows(_CALIBRATION_WINDOWS)
     logits, lengths, familiarity = model.evidence(windows)
 
+    # A window from a foreign quotation carries a wrong label. The share of such windows is fitted too, or they
+    # would make the model doubt every clean text.
     def loss(candidate: LanguageModel) -> float:
-        return -np.log(candidate.probabilities(logits, lengths)[np.arange(len(labels)), labels] + 1e-3).mean()
+        right = candidate.probabilities(logits, lengths)[np.arange(len(labels)), labels]
+        noise = np.geomspace(1e-3, 0.5, 12)[:, None]
+        return -np.log((1 - noise) * right + noise / len(model.languages)).mean(axis=1).max()
 
     grid = product(np.geomspace(0.25, 8, 16), (0, 10, 30, 100, 300))
     model = min((replace(model, sharpness=sharpness, half_length=half) for sharpness, half in grid), key=loss)
-
-    probabilities = model.probabilities(logits, lengths)
-    scores = probabilities.max(axis=1)
-    order = np.argsort(-scores, kind="stable")
-    precisions = np.cumsum((probabilities.argmax(axis=1) == labels)[order]) / np.arange(1, len(order) + 1)
-    accepted = np.flatnonzero(precisions >= precision).max(initial=-1) + 1
     # Unknown subwords look familiar when they collide with a used bucket. The limit lies halfway above that.
-    model = replace(model, min_familiarity=(model.embeddings.any(axis=0).mean() + np.quantile(familiarity, 0.05)) / 2)
-    # Wrong labels can put the precision out of reach; a text that is itself that probable is always accepted.
-    return replace(model, threshold=min(scores[order[accepted:]].max(initial=_EVEN_ODDS), precision))
+    return replace(model, min_familiarity=(model.embeddings.any(axis=0).mean() + np.quantile(familiarity, 0.05)) / 2)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -45,6 +45,12 @@ def test_languages_that_cannot_be_told_apart_are_rejected(spark):
     assert rejected["north"] >= 90 and rejected["south"] == 0
 
 
+def test_wrong_labels_do_not_get_clean_texts_rejected(spark):
+    docs = corpus(spark, 6, (300, 300, 300), 80)
+    noisy = docs.withColumn("lang", F.expr("if(doc_id % 8 = 0, if(lang = 'east', 'north', 'east'), lang)"))
+    assert identify_languages(docs, train_language_model(noisy)).where("rejected OR lang_pred != lang").count() == 0
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     docs = documents(spark, [(None, text) for text in AWKWARD_TEXTS * 2]).withColumn("score", F.lit("own"))
     rows = identify_languages(docs, model).select("lang_pred", "score", "rejected").collect()
