@@ -14,13 +14,16 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def batch_function(
-    compute: Callable[[pa.Array], pa.Array], return_type: str, slice_bytes: int = 4 << 20
+    compute: Callable[[pa.Array], pa.Array], return_type: str, slice_bytes: int = 2 << 20
 ) -> Callable[[Column | str], Column]:
     """Make a column function that hands ``compute`` at most ``slice_bytes`` at a time, or one longer value."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, _slices(batch, slice_bytes))
+            for part in _slices(batch, slice_bytes):
+                yield compute(part)
+                # Workers outlive their tasks, and Arrow would keep what it has freed.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, return_type)
 

@@ -2,7 +2,7 @@
 
 A task cuts a batch of texts into marked words and sorts the distinct ones, which lays them out as the
 depth-first walk of their trie. The forward scores of the current branch lie on a stack, so every trie node
-is scored once, however many words pass through it. Nothing is shuffled.
+is scored once, however many words pass through it. Words from the task's earlier batches are looked up.
 
 A unigram model scores a path by the sum of its pieces. A BPE model allows a step from one piece to the next
 only if its merges, run on just those two, leave them apart. Exactly one path to each node has only such
@@ -10,9 +10,10 @@ steps, and it is the BPE encoding (Berglund and van der Merwe, 2023), so both ki
 """
 
 import os
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,8 @@ from drawlake.llm.arrays import batch_function, offsets_of, struct_of
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _MARK = "▁"
-_BYTES_PER_TRIE = 6 << 20
+_BYTES_PER_TRIE = 4 << 20
+_REMEMBERED_BYTES = 32 << 20
 _CACHED_ENTRIES = 1 << 18
 _FORBIDDEN = float("-inf")
 
@@ -73,6 +75,7 @@ class PieceCodec:
 
     def __init__(self, serialized: bytes) -> None:
         self.serialized = serialized
+        self.known_words, self.known_paths = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         specs = b"".join(value for number, value in _fields(serialized) if number == _TRAINER_SPEC)
         self.kind = dict(_fields(specs)).get(_MODEL_TYPE, _UNIGRAM)
         if self.kind not in (_UNIGRAM, _BPE):
@@ -109,11 +112,18 @@ class PieceCodec:
         ]
         words = pc.split_pattern(pa.array(spaced, pa.string()), " ")
         numbered = words.values.dictionary_encode()
-        order = pc.sort_indices(numbered.dictionary).to_numpy()
-        paths = self.search.best_paths(numbered.dictionary.take(order).to_numpy(zero_copy_only=False))
-        per_word = paths.take(np.argsort(order)).take(numbered.indices)
+        per_word = self._paths(numbered.dictionary).take(numbered.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values, mask=texts.is_null())
 
+    def _paths(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. New ones are searched, and remembered while there is room."""
+        new = words.filter(pc.invert(pc.is_in(words, self.known_words))).sort()
+        known = pa.concat_arrays([self.known_words, new])
+        paths = pa.concat_arrays([self.known_paths, self.search.best_paths(new.to_numpy(zero_copy_only=False))])
+        if known.nbytes + paths.nbytes <= _REMEMBERED_BYTES:
+            self.known_words, self.known_paths = known, paths
+        return paths.take(pc.index_in(words, known))
+
     def encode_checked(self, texts: pa.Array) -> pa.StructArray:
         ids = self.encode(texts)
         return struct_of(token_ids=ids, round_trip=pc.equal(self.decode(ids), texts).fill_null(True))
@@ -144,12 +154,12 @@ class _TrieSearch:
         self.scores = dict(zip(self.ids, model.get_score(numbers)))
         if any(_MARK in piece.lstrip(_MARK) for piece in self.ids):
             raise ValueError("The model has pieces that span words")
-        self.beginnings = {piece[:end] for piece in self.ids for end in range(1, len(piece) + 1)}
-        self.is_bpe = is_bpe
-        self.unknown_id, self.unknown_score = model.unk_id(), min(self.scores.values()) - _UNKNOWN_PENALTY
+        self.is_bpe, self.unknown_id = is_bpe, model.unk_id()
         self.byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self.advance = lru_cache(_CACHED_ENTRIES)(self._advance)
-        self.may_follow = lru_cache(_CACHED_ENTRIES)(self._may_follow)
+        beginnings = {piece[:end] for piece in self.ids for end in range(1, len(piece) + 1)}
+        unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
+        self.advance = lru_cache(_CACHED_ENTRIES)(partial(_advance, self.scores, beginnings, unknown_score))
+        self.may_follow = lru_cache(_CACHED_ENTRIES)(partial(_may_follow, self.scores))
 
     def best_paths(self, sorted_words: np.ndarray) -> pa.ListArray:
         """The ids on the best path through each word."""
@@ -179,23 +189,6 @@ class _TrieSearch:
             offsets.append(len(ids))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
-    def _advance(self, seen: str) -> tuple[str, list[tuple[str, int, float]]]:
-        """The longest end of ``seen`` that may begin a piece, and the pieces that end here, longest first."""
-        ends = [seen[start:] for start in range(len(seen))]
-        pieces = [end for end in ends[:-1] if end in self.ids] + ends[-1:]
-        state = next((end for end in ends if end in self.beginnings), "")
-        return state, [(piece, len(piece), self.scores.get(piece, self.unknown_score)) for piece in pieces]
-
-    def _may_follow(self, before: str, piece: str) -> bool:
-        """Whether merging the characters of two pieces, best score first, ends in just those pieces."""
-        symbols = list(before + piece)
-        while scores := [self.scores.get(left + right, _FORBIDDEN) for left, right in zip(symbols, symbols[1:])]:
-            if (best := max(scores)) == _FORBIDDEN:
-                break
-            place = scores.index(best)
-            symbols[place] += symbols.pop(place + 1)
-        return symbols == ([before, piece] if before else [piece])
-
     def _backtrack(self, branch: list[tuple[str, float, str]]) -> list[int]:
         """The best path's ids. Unknown characters become bytes if the model has them, else one id per run."""
         ids, depth = [], len(branch) - 1
@@ -211,6 +204,27 @@ class _TrieSearch:
         return ids[::-1]
 
 
+def _advance(
+    scores: dict[str, float], beginnings: set[str], unknown_score: float, seen: str
+) -> tuple[str, tuple[tuple[str, int, float], ...]]:
+    """The longest end of ``seen`` that may begin a piece, and the pieces that end here, longest first."""
+    ends = [sys.intern(seen[start:]) for start in range(len(seen))]
+    pieces = [end for end in ends[:-1] if end in scores] + ends[-1:]
+    state = next((end for end in ends if end in beginnings), "")
+    return state, tuple((piece, len(piece), scores.get(piece, unknown_score)) for piece in pieces)
+
+
+def _may_follow(scores: dict[str, float], before: str, piece: str) -> bool:
+    """Whether merging the characters of two pieces, best score first, ends in just those pieces."""
+    symbols = list(before + piece)
+    while merges := [scores.get(left + right, _FORBIDDEN) for left, right in zip(symbols, symbols[1:])]:
+        if (best := max(merges)) == _FORBIDDEN:
+            break
+        place = merges.index(best)
+        symbols[place] += symbols.pop(place + 1)
+    return symbols == ([before, piece] if before else [piece])
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbers and values of a protocol buffer's fields. The model's type is not exposed otherwise."""
     place = 0

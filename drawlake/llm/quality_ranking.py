@@ -59,7 +59,7 @@ def train_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = 16_00
     ids = pa.table({"doc_id": np.union1d(pairs["better"].to_numpy(), pairs["worse"].to_numpy())})
     # At most twice max_pairs ids are broadcast, so no text is shuffled.
     compared = docs.join(F.broadcast(docs.sparkSession.createDataFrame(ids)), "doc_id", "left_semi")
-    measure = batch_function(lambda texts: list_array(_measure(texts)), "array<double>", 2 << 20)
+    measure = batch_function(lambda texts: list_array(_measure(texts)), "array<double>")
     measured = compared.select("doc_id", measure("text").alias("values")).groupBy("doc_id").agg(F.min("values"))
     known, values = measured.toArrow().columns
 
@@ -73,7 +73,7 @@ def train_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = 16_00
 
 def rank_documents(docs: DataFrame, ranker: Ranker) -> DataFrame:
     """Add the ``strength`` of each ``text``. A null text counts as an empty one, and equal texts tie exactly."""
-    return with_fields(docs, batch_function(ranker.strengths, "strength double", 2 << 20)("text"))
+    return with_fields(docs, batch_function(ranker.strengths, "strength double")("text"))
 
 
 def reaches_quantile(ranked: DataFrame, share: float) -> Column:

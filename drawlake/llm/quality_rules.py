@@ -101,7 +101,7 @@ def score_anomalies(docs: DataFrame, forest: IsolationForest) -> DataFrame:
         )
 
     columns = [*(f"{name} bigint" for name in BASE_COUNTS), "base_failed boolean", "anomaly_score double"]
-    return with_fields(docs, batch_function(score, ", ".join(columns), 2 << 20)("text"))
+    return with_fields(docs, batch_function(score, ", ".join(columns))("text"))
 
 
 def calibrate_threshold(scored: DataFrame, labels: DataFrame) -> float:
