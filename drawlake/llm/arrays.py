@@ -16,12 +16,15 @@ WORD = r"[^\x20\x09-\x0D]+"
 def batch_function(
     compute: Callable[[pa.Array], pa.Array], return_type: str, slice_bytes: int = 2 << 20
 ) -> Callable[[Column | str], Column]:
-    """Make a column function that hands ``compute`` at most ``slice_bytes`` at a time, or one longer value."""
+    """Make a column function that hands ``compute`` at most ``slice_bytes`` at a time, or one longer value.
+
+    Invalid bytes in a column of text arrive as U+FFFD.
+    """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in _slices(batch, slice_bytes):
-                yield compute(part)
+                yield compute(_valid(part))
                 # Workers outlive their tasks, and Arrow would keep what it has freed.
                 pa.default_memory_pool().release_unused()
 
@@ -36,6 +39,16 @@ def _slices(values: pa.Array, limit: int) -> Iterator[pa.Array]:
         yield from _slices(values[len(values) // 2 :], limit)
 
 
+def _valid(values: pa.Array) -> pa.Array:
+    if values.type in (pa.string(), pa.large_string()):
+        try:
+            values.validate(full=True)
+        except pa.ArrowInvalid:
+            encoded = values.cast(pa.large_binary()).to_pylist()
+            return pa.array([None if data is None else data.decode(errors="replace") for data in encoded], values.type)
+    return values
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Arrays of one length as the fields of a struct."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -9,6 +9,7 @@ and repeats of paragraphs do not matter, and a null text is an empty one. Nothin
 """
 
 import base64
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -78,9 +79,11 @@ def _add(tables: np.ndarray, owners: np.ndarray, paragraphs: np.ndarray, signs:
 
 def _tables(texts: pa.Array, width: int) -> np.ndarray:
     lines = Tokens.lines(texts)
-    owners, ids, _ = lines.distinct()
+    # Lines count as equal by their digests, since one digest twice could never be peeled.
+    paragraphs, numbers = np.unique(digests(lines.vocabulary), return_inverse=True)
+    owners, ids, _ = replace(lines, ids=numbers[lines.ids]).distinct()
     tables = np.zeros((len(texts), _PARTS, width), _CELL)
-    _add(tables, owners, digests(lines.vocabulary)[ids], np.ones(len(ids), np.int32))
+    _add(tables, owners, paragraphs[ids], np.ones(len(ids), np.int32))
     return tables
 
 

@@ -60,9 +60,10 @@ def _words_in_repeated_windows(words: Tokens) -> np.ndarray:
     hashes = (words.window_hashes(REPEAT_WINDOW) + salts[words.owners])[starts]
     order = np.argsort(hashes)
     ties = np.flatnonzero(np.diff(hashes[order]) == 0)
-    first, second = (starts[order[places], None] + np.arange(REPEAT_WINDOW) for places in (ties, ties + 1))
-    equal = (words.ids[first] == words.ids[second]).all(axis=1)
-    equal &= words.owners[first[:, 0]] == words.owners[second[:, 0]]
-    covered = np.zeros(len(words.ids), bool)
-    covered[first[equal]] = covered[second[equal]] = True
+    first, second = starts[order[ties]], starts[order[ties + 1]]
+    equal, covered = words.owners[first] == words.owners[second], np.zeros(len(words.ids), bool)
+    for step in range(REPEAT_WINDOW):
+        equal &= words.ids[first + step] == words.ids[second + step]
+    for step in range(REPEAT_WINDOW):
+        covered[first[equal] + step] = covered[second[equal] + step] = True
     return np.bincount(words.owners[covered], minlength=len(words.counts))
