@@ -30,26 +30,29 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, spacing: int = 2) -
     suspects = (
         skew_join(chunks, repeated, ["hash"])
         .groupBy("document")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("suspects"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("suspects"))
     )
     marked = docs.select(whole_row(), document_key().alias("document")).join(suspects, "document", "left")
     # Reading the text through the whole row keeps both uses of these rows alike, so that they share one shuffle.
     marked = marked.withColumn("lines", F.transform(F.array("row"), lambda row: F.split(row.text, "\n"))[0])
 
-    nothing = F.array().cast(suspects.schema["suspects"].dataType)
-    removed = F.array_except(F.coalesce("suspects", nothing), F.coalesce("firsts", nothing))
-    judged = marked.join(_first_occurrences(marked), "document", "left").withColumn("removed", removed)
-    shortened = _without(F.col("lines"), F.col("removed"))
+    def removed(bound: str) -> Column:
+        return F.array_except(*[F.coalesce(f"{spans}.{bound}", F.array()) for spans in ("suspects", "firsts")])
+
+    judged = marked.join(_first_occurrences(marked), "document", "left")
+    judged = judged.withColumns({"starts": removed("start"), "ends": removed("end")})
+    kept = F.zip_with(F.array_prepend("ends", 0), F.array_append("starts", F.size("lines")), _lines_between)
+    lengths = F.zip_with("starts", "ends", lambda start, end: end - start)
     return unpacked(
         judged,
-        text=F.when(F.size("removed") > 0, shortened).otherwise(F.col("row.text")),
-        removed_chunks=F.size("removed"),
-        removed_lines=F.aggregate("removed.length", F.lit(0), lambda total, length: total + length),
+        text=F.when(F.size("starts") > 0, F.array_join(F.flatten(kept), "\n")).otherwise(F.col("row.text")),
+        removed_chunks=F.size("starts"),
+        removed_lines=F.aggregate(lengths, F.lit(0), lambda total, length: total + length),
     )
 
 
 def line_chunks(docs: DataFrame, window: int = 2, spacing: int = 2) -> DataFrame:
-    """The ``document``, ``start`` line (from 1), ``length`` and ``hash`` of each chunk with two non-blank lines."""
+    """Each chunk with two non-blank lines: its ``document``, its lines from ``start`` up to ``end``, and ``hash``."""
     texts = docs.select(document_key().alias("document"), F.split("text", "\n").alias("lines"))
     texts = texts.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
     texts = texts.withColumn("marks", _marks(F.col("hashes"), window, spacing))
@@ -57,11 +60,11 @@ def line_chunks(docs: DataFrame, window: int = 2, spacing: int = 2) -> DataFrame
     spans = F.zip_with(
         F.array_prepend("cuts", 0),
         F.array_append("cuts", F.size("lines")),
-        lambda before, last: F.struct((before + 1).alias("start"), (last - before).alias("length")),
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
     )
 
     def described(span: Column) -> Column:
-        lines = F.slice("lines", span.start, span.length)
+        lines = _lines_between(span.start, span.end)
         filled = F.size(F.filter(lines, lambda line: line.rlike(r"\S")))
         return span.withField("hash", F.when(filled >= 2, F.xxhash64(lines)))
 
@@ -101,7 +104,7 @@ def _first_occurrences(marked: DataFrame) -> DataFrame:
     bodies = F.transform(
         "suspects",
         lambda span: F.struct(
-            span.alias("span"), F.array_join(F.slice("lines", span.start, span.length), "\n").alias("body")
+            span.alias("span"), F.array_join(_lines_between(span.start, span.end), "\n").alias("body")
         ),
     )
     return (
@@ -113,11 +116,7 @@ def _first_occurrences(marked: DataFrame) -> DataFrame:
     )
 
 
-def _without(lines: Column, spans: Column) -> Column:
-    """The text of the lines outside some sorted spans."""
-    gaps = F.zip_with(
-        F.array_prepend(F.transform(spans, lambda span: span.start + span.length), 1),
-        F.array_append(spans.start, F.size(lines) + 1),
-        lambda start, end: F.slice(lines, start, end - start),
-    )
-    return F.array_join(F.flatten(gaps), "\n")
+def _lines_between(start: Column, end: Column) -> Column:
+    """A run of ``lines``. ``slice`` would copy the whole array for each run, which is quadratic in a long text."""
+    places = F.when(end > start, F.sequence(start, end - 1)).otherwise(F.array())
+    return F.transform(places, lambda place: F.col("lines")[place])

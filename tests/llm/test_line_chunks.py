@@ -48,13 +48,13 @@ def test_equals_a_sequential_pass(spark, window, spacing):
 
 def test_a_passage_is_recognised_wherever_it_stands(spark):
     chance = random.Random(4)
-    passage = paragraphs(chance, 20_000)
+    passage = [f"line {number}" for number in range(200_000)]
     owns = [paragraphs(chance, 2 * shift) for shift in range(4)]
     texts = ["\n".join(own[: len(own) // 2] + passage + own[len(own) // 2 :]) for own in owns]
     first, *later = remove_repeated_chunks(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert first.text == texts[0]
     for row, own in zip(later, owns[1:]):
-        assert row.removed_lines > 19_970 and set(own) <= set(row.text.split("\n"))
+        assert row.removed_lines > 199_970 and set(own) <= set(row.text.split("\n"))
 
 
 def test_colliding_hashes_remove_nothing(spark, monkeypatch):
