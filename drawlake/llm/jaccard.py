@@ -110,7 +110,7 @@ def jaccard_join(
 
 
 def drop_near_duplicates(docs: DataFrame, **join_options) -> DataFrame:
-    """Keep the first document of each class of `jaccard_join`, once."""
+    """Keep the first document of each class of `jaccard_join`. Of rows with equal id and text, one stays."""
     firsts = jaccard_join(docs, count_links=False, **join_options).where("is_first").select("document")
     documents = docs.select(document_key().alias("document"), whole_row()).dropDuplicates(["document"])
     return unpacked(documents.join(firsts, "document", "left_semi"))
@@ -193,24 +193,25 @@ def _clique_links(cliques: DataFrame) -> DataFrame:
 def _tiles(members: DataFrame, candidates: DataFrame, block_ngrams: int) -> DataFrame:
     """Each member's text once for every tile that it is in. A tile is a ``low`` and a ``high`` block of a cell.
 
-    A cell's heaviest clique gets the last blocks to itself, and those do not face each other.
+    If a cell's heaviest clique fills a block, it gets the last blocks to itself, and those do not face each other.
     """
     weight = F.sum(F.least(F.greatest("size", F.lit(_SMALLEST_WEIGHT)), F.lit(block_ngrams))).alias("weight")
-    layouts = (
+    cells = (
         members.groupBy("cell", "clique")
         .agg(weight)
         .groupBy("cell")
-        .agg(
-            F.max(F.struct("weight", "clique")).clique.alias("heaviest"),
-            F.ceil(F.max("weight") / block_ngrams).alias("closed"),
-            F.ceil((F.sum("weight") - F.max("weight")) / block_ngrams).alias("open"),
-        )
+        .agg(F.max(F.struct("weight", "clique")).alias("heaviest"), F.sum("weight").alias("weight"))
+        .where("weight > heaviest.weight")
+    )
+    apart = F.when(F.col("heaviest.weight") >= block_ngrams, F.col("heaviest.weight")).otherwise(0)
+    layouts = cells.withColumns(
+        {"closed": F.ceil(apart / block_ngrams), "open": F.ceil((F.col("weight") - apart) / block_ngrams)}
     )
-    is_closed, spread = F.col("clique") == F.col("heaviest"), F.xxhash64("node")
+    is_closed, spread = F.expr("closed > 0 AND clique = heaviest.clique"), F.xxhash64("node")
     block = F.when(is_closed, F.col("open") + F.pmod(spread, "closed")).otherwise(F.pmod(spread, "open"))
     faced = F.col("open") + F.when(is_closed, 0).otherwise(F.col("closed"))
     return (
-        skew_join(members, layouts.where(F.col("open") > 0), ["cell"])
+        skew_join(members, layouts, ["cell"])
         .join(candidates.select("node", "bands", "text"), "node")
         .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), faced - 1)).alias("facing"))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
