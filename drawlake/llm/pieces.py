@@ -11,9 +11,9 @@ steps, and it is the BPE encoding (Berglund and van der Merwe, 2023), so both ki
 
 import os
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -27,9 +27,8 @@ from drawlake.llm.arrays import batch_function, offsets_of, struct_of
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _MARK = "▁"
-_BYTES_PER_TRIE = 4 << 20
-_REMEMBERED_BYTES = 32 << 20
-_CACHED_ENTRIES = 1 << 18
+_REMEMBERED_BYTES = 6 << 20
+_REMEMBERED_STEPS = 1 << 19
 _FORBIDDEN = float("-inf")
 
 # From the SentencePiece model format: two field numbers, two model types, and the cost of an unknown character.
@@ -53,12 +52,12 @@ class PieceModel:
 
     def encode(self, text: Column | str) -> Column:
         """The piece ids of a text, without control pieces: none for an empty text, and null for null."""
-        return batch_function(PieceCodec(self.serialized).encode, "array<int>", _BYTES_PER_TRIE)(text)
+        return batch_function(PieceCodec(self.serialized).encode, "array<int>")(text)
 
     def encode_checked(self, text: Column | str) -> Column:
         """A struct of a text's ``token_ids`` and ``round_trip``, which tells whether they decode to that text."""
         columns = "token_ids array<int>, round_trip boolean"
-        return batch_function(PieceCodec(self.serialized).encode_checked, columns, _BYTES_PER_TRIE)(text)
+        return batch_function(PieceCodec(self.serialized).encode_checked, columns)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of some piece ids; null for null.
@@ -144,6 +143,17 @@ class PieceCodec:
         return pa.array(texts, pa.string(), mask=np.asarray(ids.is_null()))
 
 
+class _Memo(dict):
+    """The results of a function by its argument, computed on first use. Far leaner per entry than an LRU cache."""
+
+    def __init__(self, function: Callable) -> None:
+        self.function = function
+
+    def __missing__(self, key: str):
+        self[key] = value = self.function(key)
+        return value
+
+
 class _TrieSearch:
     """The Viterbi search over the trie of a batch's words."""
 
@@ -151,19 +161,22 @@ class _TrieSearch:
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         numbers = [number for number in range(len(model)) if not any(test(number) for test in special)]
         self.ids = dict(zip(model.id_to_piece(numbers), numbers))
-        self.scores = dict(zip(self.ids, model.get_score(numbers)))
+        self.scores = scores = dict(zip(self.ids, model.get_score(numbers)))
         if any(_MARK in piece.lstrip(_MARK) for piece in self.ids):
             raise ValueError("The model has pieces that span words")
         self.is_bpe, self.unknown_id = is_bpe, model.unk_id()
         self.byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         beginnings = {piece[:end] for piece in self.ids for end in range(1, len(piece) + 1)}
-        unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
-        self.advance = lru_cache(_CACHED_ENTRIES)(partial(_advance, self.scores, beginnings, unknown_score))
-        self.may_follow = lru_cache(_CACHED_ENTRIES)(partial(_may_follow, self.scores))
+        unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
+        self.may_follow = _Memo(lambda piece: _Memo(partial(_may_follow, scores, piece)))
+        self.advance = _Memo(partial(_advance, scores, beginnings, unknown_score))
 
     def best_paths(self, sorted_words: np.ndarray) -> pa.ListArray:
         """The ids on the best path through each word."""
         advance, may_follow, is_bpe = self.advance, self.may_follow, self.is_bpe
+        if len(advance) + sum(map(len, may_follow.values())) > _REMEMBERED_STEPS:
+            advance.clear()
+            may_follow.clear()
         # Per node of the current branch: the matcher's state, the forward score, and the best path's last piece.
         branch, previous = [("", 0.0, "")], ""
         ids, offsets = [], [0]
@@ -176,11 +189,11 @@ class _TrieSearch:
             del branch[shared + 1 :]
             state, previous = branch[-1][0], word
             for character in word[shared:]:
-                state, endings = advance(state + character)
+                state, endings = advance[state + character]
                 best, last = _FORBIDDEN, character
                 for piece, length, score in endings:
                     _, forward, before = branch[-length]
-                    if forward + score > best and (not is_bpe or may_follow(before, piece)):
+                    if forward + score > best and (not is_bpe or may_follow[piece][before]):
                         best, last = forward + score, piece
                         if is_bpe:
                             break
@@ -214,7 +227,7 @@ def _advance(
     return state, tuple((piece, len(piece), scores.get(piece, unknown_score)) for piece in pieces)
 
 
-def _may_follow(scores: dict[str, float], before: str, piece: str) -> bool:
+def _may_follow(scores: dict[str, float], piece: str, before: str) -> bool:
     """Whether merging the characters of two pieces, best score first, ends in just those pieces."""
     symbols = list(before + piece)
     while merges := [scores.get(left + right, _FORBIDDEN) for left, right in zip(symbols, symbols[1:])]:
