@@ -57,10 +57,10 @@ def uniform_draw(seed: int, *columns: Column | str) -> Column:
 
 
 def bounded_sample(rows: DataFrame, limit: int, seed: int = 0) -> DataFrame:
-    """A repeatable uniform sample of at most ``limit`` rows, for fitting a model.
+    """A repeatable uniform sample of at most ``limit`` distinct rows, for fitting a model.
 
     Rows are thinned where they lie, so about twice the limit travels however many partitions there are.
+    Equal rows are drawn together and count once, so a crowd of copies cannot take over the sample.
     """
-    draw = uniform_draw(seed, F.struct("*"))
-    thinned = rows.select(whole_row(), draw.alias("draw")).where(F.col("draw") < 2 * limit / max(rows.count(), 1))
-    return unpacked(thinned.orderBy("draw").limit(limit))
+    share, draw = 2 * limit / max(rows.count(), 1), uniform_draw(seed, F.struct(*rows.columns))
+    return rows.where(draw < share).distinct().orderBy(draw).limit(limit)
