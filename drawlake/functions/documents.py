@@ -92,9 +92,12 @@ def parse_verbatim(text: Column, schema: StructType) -> Column:
     def reparsed(quoted: Column) -> Column:
         return F.when(quoted != text, F.from_json(quoted, schema, _STRICT_JSON).cast(positional))
 
+    def chosen(plain: Column, spelled: Column) -> Column:
+        return F.when(spelled.isNull(), plain).otherwise(merged(plain, spelled, positional).cast(positional))
+
     first = F.array(parse_object(text, schema).cast(positional))
     second = F.transform(F.array(F.regexp_replace(text, _RESPELLED_NUMBER, '$1"$2"')), reparsed)
-    return F.zip_with(first, second, lambda plain, spelled: merged(plain, spelled, positional))[0].cast(schema)
+    return F.zip_with(first, second, chosen)[0].cast(schema)
 
 
 def numbered(data_type: DataType) -> DataType:

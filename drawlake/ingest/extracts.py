@@ -56,7 +56,7 @@ def cdc_totals_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the change records without a declared schema; list each path with its type and fill."""
     texts = read_table(spark, data_dir, "entry_changes").select(F.col("data").cast("string"))
-    return describe_paths(load_inferred(texts, "data"))
+    return describe_paths(load_inferred(texts, "data", keep_spelling=False))
 
 
 def log_extract_strict(spark: SparkSession, data_dir: str) -> DataFrame:
