@@ -2,7 +2,8 @@
 
 A source is first taken whole as often as its target allows. The remaining budget is a subset-sum problem over
 the counts of documents by exact length, so it grows with the number of lengths and not with the corpus.
-Its solution says how many documents of each length to add, and a seeded order says which.
+Its solution says how many documents of each length to add: those with the lowest seeded draws. Only the last
+draw that is taken has to be found. Each document then compares its own draw with that one, so none is sorted.
 """
 
 from functools import partial
@@ -13,10 +14,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawlake.llm.arrays import WORD
-from drawlake.llm.tables import unpacked, whole_row
-from drawlake.operators.joins import skew_join
+from drawlake.llm.tables import uniform_draw, unpacked, whole_row
+from drawlake.operators.joins import skew_join, spread
 from drawlake.storage import materialize
 
+# The documents of one source and length, which the knapsack does not tell apart.
+_STRATUM = ("pool", "size")
+
+# A crowd of equal rows is dealt out to tasks in portions of this many.
+_PORTION = 1 << 14
+
+# JSON options under which rows that differ by a microsecond differ, whatever the session's zone.
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_EXACT_JSON = {"timeZone": "UTC", "timestampFormat": _MICROSECONDS, "timestampNTZFormat": _MICROSECONDS}
+
 
 def word_count(text: Column | str = "text") -> Column:
     """The number of words between ASCII white space; 0 for null."""
@@ -29,16 +40,22 @@ def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> Dat
     return docs.select("source").distinct().withColumn("weight", F.lit(list(cycle))[place % len(cycle)])
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, size: Column | None = None, **plan_options) -> DataFrame:
-    """The rows of ``docs``, each as often as `plan_mix` takes it. ``size`` defaults to the words of ``text``."""
-    size = word_count() if size is None else size
-    # Unless the digest is known not to be null, the join computes it once more to find out.
-    content = F.coalesce(F.unhex(F.sha2(F.to_json(F.struct("*")), 256)), F.lit(b"")).alias("content")
-    plan = plan_mix(docs.select(content, "source", size.alias("size")), weights, **plan_options)
-    # Equal rows cannot be told apart, so one of them stands for all their copies.
-    copies = plan.groupBy("content").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
-    taken = docs.select(content, whole_row()).dropDuplicates(["content"]).join(copies, "content")
-    return unpacked(taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+def mix_sources(
+    docs: DataFrame,
+    weights: DataFrame,
+    size: Column | None = None,
+    budget_share: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows of ``docs``, each taken as often as the rules of `plan_mix` say. ``size`` defaults to `word_count`.
+
+    ``docs`` is read twice, and joined only to a table with one row per source and length.
+    """
+    rows = _drawn(docs, word_count() if size is None else size, seed)
+    strata = _strata(materialize(rows.drop("row"), "mix-draws"), weights, budget_share, max_epochs, seed)
+    repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+    return unpacked(_with_copies(rows, strata).select("row", repeats))
 
 
 def plan_mix(
@@ -51,28 +68,39 @@ def plan_mix(
     without a positive weight gets nothing. A null size is 0, and such a row is taken once per whole epoch.
     Repeated rows are separate documents. The result depends on the rows and the seed, not on partitioning.
     """
+    rows = materialize(_drawn(sizes, F.col("size"), seed), "mix-draws")
+    plan = _with_copies(rows, _strata(rows, weights, budget_share, max_epochs, seed))
+    return unpacked(plan, **{name: F.col(name) for name in ("source_size", "target", "copies")})
+
+
+def _content() -> Column:
+    """A packed row as text. Unlike the row itself, this can be hashed and grouped whatever its types are."""
+    return F.to_json("row", _EXACT_JSON)
+
+
+def _drawn(docs: DataFrame, size: Column, seed: int) -> DataFrame:
+    """Each packed ``row`` with its stratum and ``draw``. Wrapped in a struct, the null source joins like any other."""
+    rows = docs.select(whole_row(), F.struct("source").alias("pool"), F.zeroifnull(size).cast("bigint").alias("size"))
+    return rows.withColumn("draw", uniform_draw(seed, _content()))
+
+
+def _strata(rows: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int, seed: int) -> DataFrame:
+    """Per stratum: its whole ``epochs``, and the ``last`` draw that is taken once more, or -1 if none is.
+
+    That draw is ``held`` by one row or by several, of which ``quota`` are taken.
+    """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("The budget must not be negative, and at least one epoch must be allowed")
-    # Wrapped in a struct, the null source joins like any other.
-    pool = F.struct("source").alias("pool")
-    rows = sizes.select(whole_row(), pool, F.zeroifnull("size").cast("bigint").alias("size"))
-    rows = materialize(rows.withColumn("draw", F.xxhash64(F.lit(seed), F.to_json("row"))), "mix-sizes")
-
-    lengths = rows.groupBy("pool", "size").count()
-    sources = (
-        lengths.groupBy("pool")
-        .agg(
-            F.sum(F.col("size") * F.col("count")).alias("source_size"),
-            F.sort_array(F.collect_list(F.struct("size", "count"))).alias("lengths"),
-        )
-        .join(weights.groupBy(pool).agg(F.max("weight").cast("double").alias("weight")), "pool", "left")
+    weights = weights.groupBy(F.struct("source").alias("pool")).agg(F.max("weight").cast("double").alias("weight"))
+    lengths = rows.groupBy(*_STRATUM).count()
+    sources = lengths.groupBy("pool").agg(
+        F.sum(F.col("size") * F.col("count")).alias("source_size"),
+        F.sort_array(F.collect_list(F.struct("size", "count"))).alias("lengths"),
     )
-    sources = materialize(sources, "mix-sources")
+    sources = materialize(sources.join(weights, "pool", "left"), "mix-sources")
     quotas = materialize(_quotas(_with_targets(sources, budget_share, max_epochs), seed), "mix-quotas")
-
-    ranked = _ranked_within_length(skew_join(rows, quotas, ["pool", "size"]))
-    copies = F.col("epochs") + (F.col("rank") <= F.col("quota")).cast("int")
-    return unpacked(ranked, source_size=F.col("source_size"), target=F.col("target"), copies=copies)
+    strata = quotas.drop("count", "quota").join(_last_draws(rows, quotas), list(_STRATUM), "left")
+    return materialize(strata.fillna({"last": -1.0, "held": 0, "quota": 0}), "mix-strata")
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
@@ -147,11 +175,44 @@ def _knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) ->
     return taken
 
 
-def _ranked_within_length(rows: DataFrame) -> DataFrame:
-    """Add a seeded ``rank`` within source and length. A group of n rows is ranked in about sqrt(n) buckets."""
-    cell = ["pool", "size", "bucket"]
-    rows = rows.withColumn("bucket", F.pmod("draw", F.ceil(F.sqrt("count"))))
-    running = F.sum("held").over(Window.partitionBy("pool", "size").orderBy("bucket"))
-    buckets = rows.groupBy(*cell).agg(F.count("*").alias("held")).withColumn("before", running - F.col("held"))
-    rank = F.col("before") + F.row_number().over(Window.partitionBy(*cell).orderBy("draw"))
-    return rows.join(buckets, cell).withColumn("rank", rank)
+def _last_draws(rows: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Select the draw at which each quota ends: n draws are counted in sqrt(n) ranges, and one range is ordered."""
+    wanted = quotas.where(F.col("quota") > 0).select(*_STRATUM, "count", "quota")
+    draws = skew_join(rows.select(*_STRATUM, "draw"), wanted, _STRATUM)
+    draws = draws.withColumn("range", F.floor(F.col("draw") * F.sqrt("count")))
+    last_ranges = _end_of_quota(draws, "range").drop("held")
+    inside = skew_join(draws.drop("quota"), last_ranges, [*_STRATUM, "range"])
+    return _end_of_quota(inside, "draw").withColumnRenamed("draw", "last")
+
+
+def _end_of_quota(draws: DataFrame, step: str) -> DataFrame:
+    """Per stratum: the ``step`` at which its quota runs out, the rows ``held`` there, and the ``quota`` left."""
+    steps = draws.groupBy(*_STRATUM, "quota", step).agg(F.count("*").alias("held"))
+    before = F.sum("held").over(Window.partitionBy(*_STRATUM).orderBy(step)) - F.col("held")
+    return steps.withColumn("quota", F.col("quota") - before).where(F.col("quota").between(1, F.col("held")))
+
+
+def _with_copies(rows: DataFrame, strata: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``source_size``, ``target`` and ``copies``."""
+
+    def planned(placed: DataFrame, once_more: Column) -> DataFrame:
+        return placed.select("row", "source_size", "target", (F.col("epochs") + once_more.cast("int")).alias("copies"))
+
+    ends_in_tie = F.col("quota") < F.col("held")
+    decided = skew_join(rows, strata, _STRATUM).where(~ends_in_tie | (F.col("draw") != F.col("last")))
+    plan = planned(decided, F.col("draw") <= F.col("last"))
+    ties = strata.where(ends_in_tie).withColumnRenamed("last", "draw")
+    if ties.isEmpty():
+        return plan
+    tied = _numbered(skew_join(rows, ties, [*_STRATUM, "draw"]))
+    return plan.union(planned(tied, F.col("place") <= F.col("quota")))
+
+
+def _numbered(tied: DataFrame) -> DataFrame:
+    """Give rows that share a draw each a ``place``. Equal ones are counted, and then laid out again in portions."""
+    crowds = tied.groupBy(*tied.drop("row").columns, _content().alias("content"))
+    crowds = crowds.agg(F.first("row").alias("row"), F.count("*").alias("count"))
+    crowds = crowds.withColumn("end", F.sum("count").over(Window.partitionBy(*_STRATUM).orderBy("content")))
+    starts = F.sequence(F.col("end") - F.col("count") + 1, "end", F.lit(_PORTION))
+    portions = spread(crowds.withColumn("start", F.explode(starts)), *_STRATUM, "start")
+    return portions.withColumn("place", F.explode(F.sequence("start", F.least(F.col("start") + _PORTION - 1, "end"))))

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from drawlake.llm import mixing
 from drawlake.llm.mixing import cyclic_weights, fit_budget, mix_sources, plan_mix
 from tests.comparison import rows_of
 from tests.llm.samples import AWKWARD_TEXTS, documents
@@ -72,6 +73,26 @@ def test_rows_are_repeated_as_planned_even_if_they_are_equal(spark):
     assert Counter(row.text for row in mixed.collect()) == {"a b": 5, "c d e f": 5, None: 1}
 
 
+def test_a_crowd_of_equal_rows_is_cut_exactly_and_spread_over_tasks(spark):
+    crowd = spark.range(400_000, numPartitions=1).select(F.lit("a b").alias("text"), F.lit("x").alias("source"))
+    mixed = mix_sources(crowd, cyclic_weights(crowd), budget_share=1.3)
+    per_task = [count for _, count in mixed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 520_000 and len(per_task) >= min(spark.sparkContext.defaultParallelism, 4)
+
+
+def test_different_rows_with_one_draw_stay_different(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "uniform_draw", lambda seed, content: F.pmod(F.hash(content), 3) / 3)
+    docs = spark.range(100).selectExpr("timestamp_micros(id) AS at", "map('k', 1) AS tags", "'x' AS source")
+    mixed = mix_sources(docs, cyclic_weights(docs), F.lit(5), budget_share=1.5)
+    assert Counter(count for _, count in mixed.groupBy("at").count().collect()) == {1: 50, 2: 50}
+
+
+def test_texts_are_not_shuffled_while_the_strata_can_be_broadcast(spark, capsys):
+    docs = documents(spark, [(number, "a " * (number % 7), None, "xy"[number % 2]) for number in range(200)])
+    mix_sources(docs, cyclic_weights(docs)).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 def test_a_single_source_is_taken_once_and_an_empty_table_stays_empty(spark):
     docs = documents(spark, enumerate(AWKWARD_TEXTS))
     assert rows_of(mix_sources(docs, cyclic_weights(docs))) == rows_of(docs)
