@@ -4,6 +4,8 @@ Every stage is a function of the session, its predecessor's rows and the data fo
 return the columns of ``documents``.
 """
 
+import posixpath
+import uuid
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from drawlake.llm.mixing import cyclic_weights, mix_sources
 from drawlake.llm.pieces import PieceModel
 from drawlake.llm.tables import read_corpus
 from drawlake.session import create_session
-from drawlake.storage import materialize
+from drawlake.storage import matching_paths, scratch_folder, store
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -66,11 +68,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet under ``work_dir`` and read again.
+
+    By default that is a new folder in shared scratch space. Given the folder of an earlier run on the same
+    documents, the stages that it finished are not repeated, and what it left half written is ignored.
+    """
+    work_dir = work_dir or scratch_folder(spark, "pipeline")
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if markers := matching_paths(spark, work_dir, f"{name}-*/_SUCCESS"):
+            docs = spark.read.parquet(posixpath.dirname(min(markers)))
+        else:
+            docs = store(stage(spark, docs, sf_dir), posixpath.join(work_dir, f"{name}-{uuid.uuid4().hex}"))
     return docs
 
 
@@ -79,8 +89,9 @@ def main() -> None:
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new Parquet folder for the token ids")
+    parser.add_argument("--work-dir", help="shared folder for the stages' results; name it again to resume a run")
     args = parser.parse_args()
-    run(create_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+    run(create_session("corpus pipeline"), args.data_dir, args.work_dir).write.parquet(args.output)
 
 
 if __name__ == "__main__":
