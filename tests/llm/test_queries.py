@@ -14,7 +14,7 @@ from drawlake.llm.pieces import PieceModel
 from drawlake.llm.quality_rules import BASE_COUNTS
 from drawlake.llm.tables import SCHEMAS, read_corpus
 from drawlake.storage import materialize
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.samples import AWKWARD_TEXTS, documents, words_of
 
 
@@ -76,6 +76,20 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus_dir):
     assert sorted((row.doc_id, decode(row.token_ids)) for row in encoded) == sorted(row[:2] for row in mixed)
 
 
+def test_a_failed_pipeline_resumes_at_the_stage_that_failed(spark, corpus_dir, tmp_path, monkeypatch):
+    def renumbering(ids):
+        return lambda session, docs, folder: docs.selectExpr(f"{ids} AS doc_id")
+
+    def resumed(**new_ids):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, renumbering(ids)) for name, ids in new_ids.items()])
+        return corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+
+    with pytest.raises(Exception, match="interrupted"):
+        resumed(double="2 * doc_id", shift="if(doc_id < 10000, doc_id + 1, raise_error('interrupted'))")
+    result = resumed(double="bigint(raise_error('repeated'))", shift="doc_id + 1")
+    assert rows_of(result) == rows_of(read_corpus(spark, corpus_dir).selectExpr("2 * doc_id + 1"))
+
+
 @pytest.mark.parametrize(
     "query",
     [
