@@ -14,23 +14,31 @@ MATCH_SECONDS = 5 * 60
 
 
 def match_entries(
-    job: StreamJob, requests: DataFrame, changes: DataFrame, seconds: int = MATCH_SECONDS
+    job: StreamJob, requests: DataFrame, changes: DataFrame, seconds: int = MATCH_SECONDS, ways: int = 1
 ) -> KeyedTable:
     """Keep a row per accepted submission and insert of its checkout within ``seconds`` after it.
 
     A submission without one has a row with a null event id, which goes when a match arrives,
     however late. The join key includes a time slot, so a hot checkout id is spread over its day.
     Each submission is stored under its own slot; inserts, which are fewer, also under the slot before theirs.
+
+    Where one checkout id floods a slot, ``ways`` spreads its submissions over that many state keys, at the price
+    of storing each insert under all of them. It must stay the same for as long as the job's folder is used.
     """
+    if ways < 1:
+        raise ValueError("Submissions must be spread at least one way")
     slot = time_slot(F.col("changed_at"), seconds)
     accepted = requests.where("is_entry AND accepted AND checkout_id IS NOT NULL").select(
         "trace_id", "checkout_id", "requested_at"
     )
     inserts = changes.where("event_name = 'INSERT'").select("event_id", "entry_id", "checkout_id", "changed_at")
     delay = millis_between(F.col("requested_at"), F.col("changed_at"))
+    inserts = inserts.withColumn("slot", F.explode(F.array(slot - 1, slot)))
+    inserts = inserts.withColumn("way", F.explode(F.lit(list(range(ways)))))
     pairs = (
         accepted.withColumn("slot", time_slot(F.col("requested_at"), seconds))
-        .join(inserts.withColumn("slot", F.explode(F.array(slot - 1, slot))), ["checkout_id", "slot"])
+        .withColumn("way", F.pmod(F.hash("trace_id"), ways))
+        .join(inserts, ["checkout_id", "slot", "way"])
         .where(delay.between(0, seconds * 1000))
         .select("trace_id", "event_id", "checkout_id", "requested_at", "entry_id", delay.alias("delay_ms"))
     )
@@ -47,11 +55,13 @@ def match_entries(
     return table
 
 
-def stream_request_entry_join(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_request_entry_join(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, ways: int = 1
+) -> DataFrame:
     """Bring the pairs of accepted submissions and inserted entries up to date with both feeds."""
     job = StreamJob(spark, work_dir)
     job.relay(
         submissions=new_submissions(stream_table(spark, data_dir, "firewall_log"), "accepted", "checkout_id"),
         changes=new_changes(stream_table(spark, data_dir, "entry_changes"), "checkout_id"),
     )
-    return match_entries(job, job.feed("submissions"), job.feed("changes")).read()
+    return match_entries(job, job.feed("submissions"), job.feed("changes"), ways=ways).read()

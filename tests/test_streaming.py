@@ -10,6 +10,7 @@ from drawlake.sources.tables import stream_table
 from drawlake.streaming.clean import relay_revised_changes
 from drawlake.streaming.entries import track_entries
 from drawlake.streaming.job import StreamJob
+from drawlake.streaming.matching import match_entries
 from drawlake.streaming.monitors import CHANGE_FIELDS, start_monitors
 from drawlake.streaming.traffic import stream_flagged_requests
 from tests.comparison import assert_matches_sql, rows_of
@@ -142,3 +143,21 @@ def test_a_continuous_job_picks_up_new_files(spark, tmp_path):
         job.stop()
     assert rows_of(table.read().select("entry_id")) == [("k",)]
     assert not spark.streams.active
+
+
+def test_a_flooded_checkout_is_spread_and_each_submission_stored_once(spark, tmp_path):
+    def streamed(name, ids, *columns):
+        rows = ids.selectExpr("'hot' AS checkout_id", *columns)
+        rows.write.parquet(str(tmp_path / name))
+        return spark.readStream.schema(rows.schema).parquet(str(tmp_path / name))
+
+    submitted = "string(id) AS trace_id", "timestamp_seconds(id) AS requested_at", "true is_entry", "true accepted"
+    inserted = "'e' AS event_id", "'k' AS entry_id", "timestamp_seconds(350) AS changed_at", "'INSERT' AS event_name"
+    feeds = streamed("requests", spark.range(400), *submitted), streamed("changes", spark.range(1), *inserted)
+    job = StreamJob(spark, str(tmp_path / "job"))
+    delays = dict(match_entries(job, *feeds, ways=8).read().select("trace_id", "delay_ms").collect())
+    assert delays == {str(second): (350 - second) * 1000 if 50 <= second <= 350 else None for second in range(400)}
+
+    state = spark.read.load(job.path("checkpoints", "request_entries"), "statestore", joinSide="left")
+    held = [count for _, count in state.groupBy("partition_id").count().collect()]
+    assert sum(held) == 400 and max(held) < 200
