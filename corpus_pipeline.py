@@ -34,10 +34,10 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out chunks of lines that occurred earlier, and recount ``n_chars``.
 
-    A document that loses all its text goes. One that was null or empty before stays as it is.
+    A document that loses all its words goes. One that was null or blank before stays as it is.
     """
     shortened = remove_repeated_chunks(docs.select(*COLUMNS)).withColumn("n_chars", F.length("text").cast("bigint"))
-    return shortened.where((F.col("removed_lines") == 0) | (F.col("n_chars") > 0)).select(*COLUMNS)
+    return shortened.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")).select(*COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

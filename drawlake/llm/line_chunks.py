@@ -1,8 +1,11 @@
 """Removing passages that repeat across a corpus, found as content-defined chunks of lines.
 
 A rolling hash over the last few line hashes decides where a chunk ends, so a passage is cut at the same
-places wherever it stands. Only hashes are shuffled to find the suspects, and only the suspects' bytes are
-compared. Both steps aggregate before they shuffle, so a passage in a third of all documents is no hot key.
+places wherever it stands. Its edges, and all of a short passage, share a chunk with their neighbours, so every
+two successive non-blank lines are a chunk as well. These pairs cover any repeated passage from end to end.
+
+Only hashes are shuffled to find the suspects, and only the suspects' bytes are compared. Both steps aggregate
+before they shuffle, so a passage in a third of all documents is no hot key.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +19,10 @@ from drawlake.storage import materialize
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, spacing: int = 2) -> DataFrame:
     """Remove from ``text`` each chunk that equals an earlier one; add ``removed_chunks`` and ``removed_lines``.
 
-    Earlier means by ``doc_id``, null last, and then by place, so one occurrence always stays. Only chunks with
-    at least two non-blank lines count. All other lines keep their bytes and order: a null text stays null, and
-    a text that loses every line is empty. Rows with equal id and text are one document and get one result.
+    Earlier means by ``doc_id``, null last, and then by place, so each line's first occurrence stays. A passage with
+    at least two non-blank lines that occurred earlier goes from the first of those to the last. All other lines
+    keep their bytes and order: a null text stays null, and a text that loses every line is empty. Removed chunks
+    that touch or overlap count as one. Rows with equal id and text are one document and get one result.
 
     The rolling hash covers ``window`` lines and marks one line in ``spacing``. A chunk ends at each marked line
     that follows an unmarked one, which makes chunks four lines long on average by default.
@@ -36,18 +40,19 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, spacing: int = 2) -
     # Reading the text through the whole row keeps both uses of these rows alike, so that they share one shuffle.
     marked = marked.withColumn("lines", F.transform(F.array("row"), lambda row: F.split(row.text, "\n"))[0])
 
-    def removed(bound: str) -> Column:
-        return F.array_except(*[F.coalesce(f"{spans}.{bound}", F.array()) for spans in ("suspects", "firsts")])
+    def places_of(number: Column) -> Column:
+        return _places_between(F.col("suspects")[number].start, F.col("suspects")[number].end)
 
+    # Set operations on arrays take linear time only for plain values, so suspects and lines go by their numbers.
+    repeats = F.array_except(_places_between(F.lit(0), F.size("suspects")), F.coalesce("firsts", F.array()))
     judged = marked.join(_first_occurrences(marked), "document", "left")
-    judged = judged.withColumns({"starts": removed("start"), "ends": removed("end")})
-    kept = F.zip_with(F.array_prepend("ends", 0), F.array_append("starts", F.size("lines")), _lines_between)
-    lengths = F.zip_with("starts", "ends", lambda start, end: end - start)
+    judged = judged.withColumn("removed", F.array_distinct(F.flatten(F.transform(repeats, places_of))))
+    kept = _lines_at(F.array_except(_places_between(F.lit(0), F.size("lines")), "removed"))
     return unpacked(
         judged,
-        text=F.when(F.size("starts") > 0, F.array_join(F.flatten(kept), "\n")).otherwise(F.col("row.text")),
-        removed_chunks=F.size("starts"),
-        removed_lines=F.aggregate(lengths, F.lit(0), lambda total, length: total + length),
+        text=F.when(F.size("removed") > 0, F.array_join(kept, "\n")).otherwise(F.col("row.text")),
+        removed_chunks=F.size(F.array_except("removed", F.transform("removed", lambda place: place + 1))),
+        removed_lines=F.size("removed"),
     )
 
 
@@ -57,18 +62,28 @@ def line_chunks(docs: DataFrame, window: int = 2, spacing: int = 2) -> DataFrame
     texts = texts.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
     texts = texts.withColumn("marks", _marks(F.col("hashes"), window, spacing))
     texts = texts.withColumn("cuts", _cuts(F.col("marks")))
-    spans = F.zip_with(
-        F.array_prepend("cuts", 0),
-        F.array_append("cuts", F.size("lines")),
-        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
-    )
+    texts = texts.withColumn("filled", _places_matching(r"\S"))
+
+    def has_two_lines(span: Column) -> Column:
+        return F.size(F.filter(_lines_between(span.start, span.end), lambda line: line.rlike(r"\S"))) >= 2
 
     def described(span: Column) -> Column:
-        lines = _lines_between(span.start, span.end)
-        filled = F.size(F.filter(lines, lambda line: line.rlike(r"\S")))
-        return span.withField("hash", F.when(filled >= 2, F.xxhash64(lines)))
+        return span.withField("hash", F.xxhash64(_lines_between(span.start, span.end)))
+
+    between_cuts = F.zip_with(F.array_prepend("cuts", 0), F.array_append("cuts", F.size("lines")), _span)
+    pairs = F.transform(F.slice("filled", 2, F.size("lines")), lambda last, n: _span(F.col("filled")[n], last + 1))
+    # A chunk between two cuts that has just two lines is among the pairs already.
+    spans = F.concat(F.filter(between_cuts, lambda span: (span.end - span.start > 2) & has_two_lines(span)), pairs)
+    return texts.select("document", F.inline(F.transform(spans, described)))
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
 
-    return texts.select("document", F.inline(F.transform(spans, described))).where(F.col("hash").isNotNull())
+
+def _places_matching(pattern: str) -> Column:
+    """The numbers of the ``lines`` in which a pattern is found."""
+    return F.array_compact(F.transform("lines", lambda line, place: F.when(line.rlike(pattern), place)))
 
 
 def _shifted(values: Column, steps: int, filler: Column) -> Column:
@@ -100,23 +115,30 @@ def _cuts(marks: Column) -> Column:
 
 
 def _first_occurrences(marked: DataFrame) -> DataFrame:
-    """Per document, the suspects whose bytes occur nowhere earlier. So a hash collision removes nothing."""
+    """Per document, the numbers of the suspects whose bytes occur nowhere earlier. So a collision removes nothing."""
     bodies = F.transform(
         "suspects",
-        lambda span: F.struct(
-            span.alias("span"), F.array_join(_lines_between(span.start, span.end), "\n").alias("body")
+        lambda span, number: F.struct(
+            number.alias("number"), F.array_join(_lines_between(span.start, span.end), "\n").alias("body")
         ),
     )
     return (
         marked.select("document", F.inline(bodies))
         .groupBy("body")
-        .agg(F.min(F.struct("document", "span")).alias("first"))
+        .agg(F.min(F.struct("document", "number")).alias("first"))
         .groupBy(F.col("first.document").alias("document"))
-        .agg(F.collect_list("first.span").alias("firsts"))
+        .agg(F.collect_list("first.number").alias("firsts"))
     )
 
 
 def _lines_between(start: Column, end: Column) -> Column:
     """A run of ``lines``. ``slice`` would copy the whole array for each run, which is quadratic in a long text."""
-    places = F.when(end > start, F.sequence(start, end - 1)).otherwise(F.array())
+    return _lines_at(_places_between(start, end))
+
+
+def _places_between(start: Column, end: Column) -> Column:
+    return F.when(end > start, F.sequence(start, end - 1)).otherwise(F.array())
+
+
+def _lines_at(places: Column) -> Column:
     return F.transform(places, lambda place: F.col("lines")[place])

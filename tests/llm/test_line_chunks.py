@@ -1,10 +1,12 @@
 """Removal of repeated line chunks against a sequential pass."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import remove_repeated_lines
 from drawlake.llm import line_chunks as chunking
 from drawlake.llm.line_chunks import line_chunks, remove_repeated_chunks
 from tests.comparison import in_order, rows_of
@@ -12,7 +14,7 @@ from tests.llm.samples import AWKWARD_TEXTS, documents, paragraphs, words_of
 
 
 def deduplicated(texts, hashes, window, spacing):
-    """Each text without the chunks that came before, cut and compared one after the other."""
+    """Each text without the chunks and pairs of lines that came before, cut and compared one after the other."""
     seen, results = set(), []
     for text in texts:
         lines, chunks, was_marked = text.split("\n"), [[]], True
@@ -22,15 +24,18 @@ def deduplicated(texts, hashes, window, spacing):
                 value = hashes[older] % 2**64
                 rolling ^= (value << age | value >> 64 - age) % 2**64
             is_marked = (rolling - (rolling >> 63 << 64)) % spacing == 0
-            chunks[-1].append(line)
+            chunks[-1].append(place)
             if is_marked and not was_marked and place < len(lines) - 2:
                 chunks.append([])
             was_marked = is_marked
-        kept = []
-        for chunk in map(tuple, chunks):
-            if chunk not in seen or sum(bool(words_of(line)) for line in chunk) < 2:
-                kept += chunk
+        filled, removed = [place for place, line in enumerate(lines) if words_of(line)], set()
+        spans = {(chunk[0], chunk[-1]) for chunk in chunks if len(set(chunk) & set(filled)) >= 2}
+        for first, last in sorted(spans | set(pairwise(filled))):
+            chunk = tuple(lines[first : last + 1])
+            if chunk in seen:
+                removed.update(range(first, last + 1))
             seen.add(chunk)
+        kept = [line for place, line in enumerate(lines) if place not in removed]
         results.append(("\n".join(kept), len(lines) - len(kept)))
     return results
 
@@ -57,6 +62,30 @@ def test_a_passage_is_recognised_wherever_it_stands(spark):
         assert row.removed_lines > 199_970 and set(own) <= set(row.text.split("\n"))
 
 
+def planted_passages():
+    """Texts that share passages of 2 to 8 lines between lines of their own, and what should be left of each."""
+    chance, texts, wanted = random.Random(5), [], []
+    for length in [*range(2, 9)] * 5:
+        passage = chance.choice(["\n", "\n", "\n\n"]).join(paragraphs(chance, length, 27))
+        for copy in range(5):
+            before, after = (paragraphs(chance, chance.randint(0, 3)) for _ in range(2))
+            texts.append("\n".join([*before, passage, *after]))
+            wanted.append("\n".join(before + after) if copy else texts[-1])
+    return texts, wanted
+
+
+def test_short_passages_go_whole_between_any_neighbours(spark):
+    texts, wanted = planted_passages()
+    rows = remove_repeated_chunks(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == wanted
+    assert [row.removed_chunks for row in rows] == [int(text != left) for text, left in zip(texts, wanted)]
+
+
+def test_the_pipeline_drops_a_document_with_only_blank_lines_left(spark):
+    docs = documents(spark, enumerate(["a\nb", "\na\nb\n ", " \n", None]))
+    assert rows_of(remove_repeated_lines(spark, docs, "").select("doc_id")) == [(0,), (2,), (3,)]
+
+
 def test_colliding_hashes_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(chunking, "line_chunks", lambda *options: line_chunks(*options).withColumn("hash", F.lit(7)))
     docs = documents(spark, enumerate(["a\nb", "a\nB", "a\nb"]))
