@@ -3,6 +3,7 @@
 A rolling hash over the last few line hashes decides where a chunk ends, so a passage is cut at the same
 places wherever it stands. Its edges, and all of a short passage, share a chunk with their neighbours, so every
 two successive non-blank lines are a chunk as well. These pairs cover any repeated passage from end to end.
+A long line is a passage in itself, and so a chunk of its own.
 
 Only hashes are shuffled to find the suspects, and only the suspects' bytes are compared. Both steps aggregate
 before they shuffle, so a passage in a third of all documents is no hot key.
@@ -15,14 +16,18 @@ from drawlake.llm.tables import document_key, unpacked, whole_row
 from drawlake.operators.joins import skew_join
 from drawlake.storage import materialize
 
+# A line of up to so many words, such as a heading or a greeting, may recur without being a copied passage.
+SHORT_LINE_WORDS = 50
+
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, spacing: int = 2) -> DataFrame:
     """Remove from ``text`` each chunk that equals an earlier one; add ``removed_chunks`` and ``removed_lines``.
 
     Earlier means by ``doc_id``, null last, and then by place, so each line's first occurrence stays. A passage with
-    at least two non-blank lines that occurred earlier goes from the first of those to the last. All other lines
-    keep their bytes and order: a null text stays null, and a text that loses every line is empty. Removed chunks
-    that touch or overlap count as one. Rows with equal id and text are one document and get one result.
+    at least two non-blank lines that occurred earlier goes from the first of those to the last, and so does a single
+    line of more than `SHORT_LINE_WORDS` words. All other lines keep their bytes and order: a null text stays null,
+    and a text that loses every line is empty. Removed chunks that touch or overlap count as one. Rows with equal id
+    and text are one document and get one result.
 
     The rolling hash covers ``window`` lines and marks one line in ``spacing``. A chunk ends at each marked line
     that follows an unmarked one, which makes chunks four lines long on average by default.
@@ -57,7 +62,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, spacing: int = 2) -
 
 
 def line_chunks(docs: DataFrame, window: int = 2, spacing: int = 2) -> DataFrame:
-    """Each chunk with two non-blank lines: its ``document``, its lines from ``start`` up to ``end``, and ``hash``."""
+    """Each chunk with a long line or two non-blank ones: ``document``, lines from ``start`` up to ``end``, ``hash``."""
     texts = docs.select(document_key().alias("document"), F.split("text", "\n").alias("lines"))
     texts = texts.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
     texts = texts.withColumn("marks", _marks(F.col("hashes"), window, spacing))
@@ -74,6 +79,8 @@ def line_chunks(docs: DataFrame, window: int = 2, spacing: int = 2) -> DataFrame
     pairs = F.transform(F.slice("filled", 2, F.size("lines")), lambda last, n: _span(F.col("filled")[n], last + 1))
     # A chunk between two cuts that has just two lines is among the pairs already.
     spans = F.concat(F.filter(between_cuts, lambda span: (span.end - span.start > 2) & has_two_lines(span)), pairs)
+    long_lines = _places_matching(rf"^\s*+(?:\S++\s++){{{SHORT_LINE_WORDS}}}\S")
+    spans = F.concat(spans, F.transform(long_lines, lambda place: _span(place, place + 1)))
     return texts.select("document", F.inline(F.transform(spans, described)))
 
 

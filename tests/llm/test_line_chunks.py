@@ -10,7 +10,7 @@ from corpus_pipeline import remove_repeated_lines
 from drawlake.llm import line_chunks as chunking
 from drawlake.llm.line_chunks import line_chunks, remove_repeated_chunks
 from tests.comparison import in_order, rows_of
-from tests.llm.samples import AWKWARD_TEXTS, documents, paragraphs, words_of
+from tests.llm.samples import AWKWARD_TEXTS, documents, paragraphs, prose, words_of
 
 
 def deduplicated(texts, hashes, window, spacing):
@@ -30,6 +30,7 @@ def deduplicated(texts, hashes, window, spacing):
             was_marked = is_marked
         filled, removed = [place for place, line in enumerate(lines) if words_of(line)], set()
         spans = {(chunk[0], chunk[-1]) for chunk in chunks if len(set(chunk) & set(filled)) >= 2}
+        spans |= {(place, place) for place in filled if len(words_of(lines[place])) > 50}
         for first, last in sorted(spans | set(pairwise(filled))):
             chunk = tuple(lines[first : last + 1])
             if chunk in seen:
@@ -43,7 +44,7 @@ def deduplicated(texts, hashes, window, spacing):
 @pytest.mark.parametrize(("window", "spacing"), [(2, 2), (1, 3), (3, 4)])
 def test_equals_a_sequential_pass(spark, window, spacing):
     chance = random.Random(window)
-    pool = ["", " ", "é\r", *paragraphs(chance, 5)]
+    pool = ["", " ", "é\r", *paragraphs(chance, 5), *paragraphs(chance, 1, 51)]
     texts = ["\n".join(chance.choices(pool, k=chance.randint(1, 30))) for _ in range(150)]
     texts += texts[:1] * 75
     hashes = dict(spark.range(1).select(F.explode(F.lit(pool))).select("col", F.xxhash64("col")).collect())
@@ -81,6 +82,14 @@ def test_short_passages_go_whole_between_any_neighbours(spark):
     assert [row.removed_chunks for row in rows] == [int(text != left) for text, left in zip(texts, wanted)]
 
 
+def test_a_long_line_is_a_passage_of_its_own(spark):
+    chance = random.Random(6)
+    long, short = prose(chance, 51), f" {prose(chance, 50)} "
+    texts = [f"a\n{long}\nb\n{short}", long, f"c\n{long}\nd\n{long}", short]
+    rows = remove_repeated_chunks(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert rows.select("text", "removed_chunks").collect() == [(texts[0], 0), ("", 1), ("c\nd", 2), (short, 0)]
+
+
 def test_the_pipeline_drops_a_document_with_only_blank_lines_left(spark):
     docs = documents(spark, enumerate(["a\nb", "\na\nb\n ", " \n", None]))
     assert rows_of(remove_repeated_lines(spark, docs, "").select("doc_id")) == [(0,), (2,), (3,)]
