@@ -19,11 +19,6 @@ from drawlake.storage import materialize
 MASK = "[SECRET]"
 CONTEXT_CHARS = 48
 
-# A candidate is a private key block, a value of 8 or more characters after = or :, or any long token.
-_LEAD = r"""[=:][ \t]{0,2}["']?"""
-_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
-_CANDIDATE = rf"""{_KEY_BLOCK}|{_LEAD}(?!//|-----)[!-~&&[^"',;]]{{8,}}+|(?<![\w+/-])[\w+/-]{{16,}}+={{0,2}}"""
-
 _SHORTEST_WORD, _LONGEST_WORD = 3, 12
 
 # Words of placeholders and identifiers, which prose alone would not supply.
@@ -40,6 +35,21 @@ _HARMLESS_WORDS = r"(commit|sha\d*|md5|hash|digest|checksum|etag|integrity|uuid|
 _PLACEHOLDER_WORDS = r"\b(example|sample|dummy|fake|placeholder)\b(?!\.\w)"
 _PATH_KINDS = ("test|example|sample|mock|fixture|docs?/|readme", r"\.env|conf|secret|credential|deploy", r"lock|\.sum")
 
+# A candidate is a private key block, any long token, or a value after = or : that has 8 or more characters or is
+# named by a secret word. Runs of blanks are possessive and entered only at their start, which keeps the scan linear.
+_NAME_END = r"""["']?[ \t]*+"""
+_LEAD = r"""[=:](?:[=>]{1,2}(?=[ \t"']))?+[ \t]*+["']?"""
+_VALUE = r"""[!-~&&[^"',;]]"""
+_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+_LONG_VALUE = rf"{_LEAD}(?!//|-----){_VALUE}{{8,}}+"
+# Neither a short value nor a token's padding may swallow the separator that leads to the next value.
+_SHORT_VALUE = (
+    rf"(?<=[a-zA-Z])(?={_NAME_END}[=:])(?<=(?i:{_SECRET_WORDS})){_NAME_END}{_LEAD}"
+    rf"(?!//|{_VALUE}{{8}}){_VALUE}{{1,7}}(?<![=:])"
+)
+_TOKEN = rf"""(?<![\w+/-])[\w+/-]{{16,}}+(?:(?<!(?i:{_SECRET_WORDS}))={{1,2}}+(?!["']?{_VALUE}{{8}}))?"""
+_CANDIDATE = "|".join((_KEY_BLOCK, _LONG_VALUE, _SHORT_VALUE, _TOKEN))
+
 
 @dataclass(frozen=True)
 class SecretForest:
@@ -146,10 +156,12 @@ def _with_candidates(docs: DataFrame, path: str) -> DataFrame:
     ends = _running_sums(F.transform("matches", lambda match, n: F.length(F.col("gaps")[n]) + F.length(match)))
 
     def described(end: Column, n: Column) -> Column:
-        match, gaps = F.col("matches")[n], F.col("gaps")
-        lead, candidate = F.regexp_extract(match, f"^{_LEAD}", 0), F.regexp_replace(match, f"^{_LEAD}", "")
+        match, gaps, opening = F.col("matches")[n], F.col("gaps"), f"^{_NAME_END}{_LEAD}"
+        lead, candidate = F.regexp_extract(match, opening, 0), F.regexp_replace(match, opening, "")
         # The previous match belongs to the context, since a long setting's name is a candidate itself.
         earlier = F.concat_ws("", F.get("matches", n - 1), gaps[n], lead)
+        # Blanks that align a value would push its name out of the context.
+        earlier = F.regexp_replace(earlier, r"[ \t]{2,}+", " ")
         return F.struct(
             (end - F.length(candidate) + 1).alias("start"),
             lead.alias("lead"),

@@ -55,6 +55,16 @@ def test_secrets_are_found_and_redacted_and_look_alikes_stay(spark, forest):
         assert row.redacted == (row.text.replace(row.planted, MASK) if row.n_secrets else row.text)
 
 
+def test_aligned_and_short_values_are_candidates_beside_their_names(spark):
+    leads = ["password=", "password:     ", f"PWD{' ' * 100_000}={' ' * 100_000}", "token:\t\t\t'", '"secret" : "']
+    leads += ["DATABASE_ADMIN_PASSWORD=", 'passwd := "', "'password' => '", 'auth: key="']
+    settings = [(lead, value) for lead in leads for value in ("Zx9!kq2Lw", "Zx9!kq2", "7")]
+    texts = [*(f"{lead}{value}\n" for lead, value in settings), "width =     80, key://host"]
+    last = {row.doc_id: row for row in list_candidates(documents(spark, enumerate(texts))).orderBy("start").collect()}
+    assert [(last[n].start, last[n].candidate) for n in sorted(last)] == [(len(a) + 1, b) for a, b in settings]
+    assert all(re.search(r"(?i)(passw(or)?d|pwd|token|secret|key)\W+$", row.before) for row in last.values())
+
+
 def test_a_scan_uses_neither_python_nor_a_shuffle(spark, test_data, forest):
     docs = spark.read.parquet(str(test_data / "sf0.001" / "documents.parquet"))
     assert not re.search("Python|Pandas|Arrow|UDF|Exchange", final_plan(scan_secrets(docs, forest)))
