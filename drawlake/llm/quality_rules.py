@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawlake.llm.arrays import Tokens, batch_function, list_array, matrix_of, struct_of
-from drawlake.llm.tables import bounded_sample, quality_labels, with_fields
+from drawlake.llm.tables import quality_labels, uniform_draw, with_fields
 from drawlake.llm.text_statistics import RATIOS, count_text, rule_statistics
 from drawlake.operators.joins import skew_join
 
@@ -35,15 +35,21 @@ class IsolationForest:
 
     @classmethod
     def grow(cls, points: np.ndarray, trees: int, points_per_tree: int, seed: int) -> "IsolationForest":
-        """Split a subsample per tree at random values of random features. Without points every score is 0.5."""
+        """Grow each tree on a random subsample of points that are in memory."""
         random, size = np.random.default_rng(seed), min(points_per_tree, len(points))
+        return cls.from_subsamples([random.choice(points, size, replace=False) for _ in range(trees)], random)
+
+    @classmethod
+    def from_subsamples(cls, subsamples: list[np.ndarray], random: np.random.Generator) -> "IsolationForest":
+        """Split subsamples of one size at random values of random features. Without points every score is 0.5."""
+        trees, size = len(subsamples), len(subsamples[0])
         if size < 2:
             return cls(np.zeros((1, 1), np.intp), np.zeros((1, 1)), np.ones((1, 1)))
         height = math.ceil(math.log2(size))
         shape = (trees, 1 << height)
         forest = cls(np.zeros(shape, np.intp), np.full(shape, np.inf), np.zeros(shape))
-        for tree in range(trees):
-            pending = [(1, 0, points[random.choice(len(points), size, replace=False)])]
+        for tree, subsample in enumerate(subsamples):
+            pending = [(1, 0, subsample)]
             while pending:
                 node, depth, held = pending.pop()
                 low, high = held.min(axis=0), held.max(axis=0)
@@ -69,21 +75,42 @@ class IsolationForest:
         return 2 ** -self.path_lengths[trees, nodes - leaves].mean(axis=1)
 
 
-def fit_forest(
-    docs: DataFrame, sample_size: int = 4096, trees: int = 200, points_per_tree: int = 64, seed: int = 0
-) -> IsolationForest:
-    """Grow a forest on those of at most ``sample_size`` random texts that pass the fixed rules. It needs no labels.
+def fit_forest(docs: DataFrame, *, trees: int = 200, points_per_tree: int = 64, seed: int = 0) -> IsolationForest:
+    """Grow each tree on its own draw from all distinct texts that pass the fixed rules. It needs no labels.
 
     Small subsamples keep a frequent kind of junk from looking ordinary by hiding among its like.
     """
+    # A tree takes the texts with its lowest draws. Only a share of the draws is looked at, and a larger one if copies
+    # and failing texts leave any tree short, so the share has no effect on the result.
+    share = 2 * points_per_tree / max(docs.count(), 1)
+    drawn = _drawn_points(docs, trees, share, seed)
+    while share < 1 and min(map(len, drawn)) < points_per_tree:
+        share *= 4
+        drawn = _drawn_points(docs, trees, share, seed)
+    return IsolationForest.from_subsamples([points[:points_per_tree] for points in drawn], np.random.default_rng(seed))
+
+
+def _drawn_points(docs: DataFrame, trees: int, share: float, seed: int) -> list[np.ndarray]:
+    """Per tree, the statistics of the distinct passing texts whose draw for it is below ``share``, lowest first."""
 
     def statistics(texts: pa.Array) -> pa.Array:
         counts = count_text(texts, Tokens.words(texts))
         return list_array(rule_statistics(counts), missing=_fails_base_rules(counts))
 
-    sample = bounded_sample(docs.select("text"), sample_size, seed)
-    points = sample.select(batch_function(statistics, "array<double>")("text")).toArrow()[0].drop_null()
-    return IsolationForest.grow(matrix_of(points, len(RATIOS)), trees, points_per_tree, seed)
+    def low_draws(content: Column) -> Column:
+        draws = F.transform(
+            F.sequence(F.lit(0), F.lit(trees - 1)),
+            lambda tree: F.struct(tree.alias("tree"), uniform_draw(seed, tree, content).alias("draw")),
+        )
+        return F.filter(draws, lambda one: one.draw < share)
+
+    # Passing the hash through an array computes it once for all trees.
+    texts = docs.select("text", F.transform(F.array(F.xxhash64("text")), low_draws)[0].alias("draws"))
+    texts = texts.where(F.size("draws") > 0).withColumn("point", batch_function(statistics, "array<double>")("text"))
+    passing = texts.select("point", F.inline(F.when(F.col("point").isNotNull(), F.col("draws"))))
+    drawn = passing.distinct().toArrow().sort_by("draw")
+    points, owners = matrix_of(drawn["point"], len(RATIOS)), drawn["tree"].to_numpy()
+    return [points[owners == tree] for tree in range(trees)]
 
 
 def score_anomalies(docs: DataFrame, forest: IsolationForest) -> DataFrame:

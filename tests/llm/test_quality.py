@@ -78,6 +78,22 @@ def test_the_calibrated_forest_drops_unlabelled_junk_and_keeps_the_rest(corpus):
     assert calibrate_threshold(scored, corpus.where("quality = 1")) == 1
 
 
+def test_the_trees_draw_from_the_whole_corpus(spark, monkeypatch):
+    # The mean word length tells the texts apart.
+    text = F.concat(F.lit(prose(random.Random(3), 25)), F.repeat(F.lit("x"), F.col("id").cast("int")))
+    monkeypatch.setattr(IsolationForest, "from_subsamples", lambda subsamples, _: np.array(subsamples)[:, :, 0])
+    lengths = fit_forest(spark.range(10_000, numPartitions=4).select(text.alias("text")))
+    assert [len(set(tree)) for tree in lengths] == [64] * 200
+    assert len(np.unique(lengths)) == pytest.approx(10_000 * (1 - (1 - 64 / 10_000) ** 200), rel=0.03)
+
+
+def test_copies_and_failing_texts_do_not_change_the_forest(spark, corpus):
+    texts = corpus.select("text")
+    crowd = F.when(F.col("id") % 10 == 0, texts.first().text).otherwise(F.col("id").cast("string"))
+    alone, crowded = fit_forest(texts, trees=10), fit_forest(texts.union(spark.range(10_000).select(crowd)), trees=10)
+    assert np.array_equal(alone.cuts, crowded.cuts)
+
+
 def test_fixed_rules_hold_at_their_limits_and_on_odd_rows(spark, odd_rows):
     forest, filler = fit_forest(odd_rows.limit(0)), [f"w{n}" for n in range(42)]
     texts = [filler[:19], filler[:20], list("abcdefghi") * 2 + filler, list("abcdefghi") * 2 + filler[1:]]
