@@ -4,6 +4,7 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from drawlake.llm.fingerprints import DEFAULT_CELLS, compare_fingerprints, compare_versions, fingerprint
 from tests.llm.samples import AWKWARD_TEXTS, paragraphs, words_of
@@ -33,6 +34,30 @@ def test_peeling_recovers_exactly_the_paragraphs_that_differ(versions):
         assert len(old ^ new) <= difference.cells <= max(2 * DEFAULT_CELLS, 6 * len(old ^ new))
 
 
+def test_comparisons_of_one_text_take_one_pass_through_python(versions, capsys):
+    comparisons = compare_versions("before", "after"), compare_versions("before", F.concat("before", "after"))
+    together = versions.select(*comparisons)
+    together.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    apart = [[row[0] for row in versions.select(comparison).collect()] for comparison in comparisons]
+    assert together.collect() == list(zip(*apart))
+
+
+def test_many_large_differences_in_one_batch_stay_with_their_rows(spark):
+    texts = ["\n".join(f"{row} {line}" for line in range((0, 3, 1000)[row % 3])) for row in range(300)]
+    pairs = spark.createDataFrame(zip(texts, texts[1:]), "before string, after string").coalesce(1)
+    for before, after, found in pairs.select("*", compare_versions("before", "after").difference).collect():
+        assert (found.removed, found.added) == (sorted(paragraph_digests(before)), sorted(paragraph_digests(after)))
+
+
+def test_a_paragraph_needs_a_character_besides_ascii_white_space(spark):
+    # The bytes 0xFF are corrupt on purpose, made up for the test.
+    kept = [b"a\xff", *(character.encode() for character in "\x00\x1c\xa0\u2003\U0001f600")]
+    text = spark.createDataFrame([(b"\n".join([b" \t\v\f\r", b" \xff", *kept]),)], "data binary")
+    found = text.select(compare_versions(F.lit(None), "data").difference).first()[0]
+    assert found.added == sorted(int.from_bytes(xxhash.xxh3_64_digest(line), signed=True) for line in kept)
+
+
 def test_stored_fingerprints_decode_small_differences_and_own_up_to_large_ones(versions):
     stored = compare_fingerprints(fingerprint("before"), fingerprint("after"))
     rows = versions.select(stored, compare_versions("before", "after").difference).collect()
