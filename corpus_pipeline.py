@@ -1,7 +1,8 @@
 """From raw documents to token ids: keep known languages, remove repeats and near copies, mix, and encode.
 
 Every stage is a function of the session, its predecessor's rows and the data folder. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``. A stage that sends texts to Python limits the session's Arrow batches.
+Its rows are computed after it returns, so it leaves that limit in place; `run` takes it back at the end.
 """
 
 import posixpath
@@ -11,13 +12,14 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drawlake.llm.arrays import BATCH_SETTING, batch_limit
 from drawlake.llm.jaccard import drop_near_duplicates
 from drawlake.llm.language import identify_languages, train_language_model
 from drawlake.llm.line_chunks import remove_repeated_chunks
 from drawlake.llm.mixing import cyclic_weights, mix_sources
 from drawlake.llm.pieces import PieceModel
 from drawlake.llm.tables import read_corpus
-from drawlake.session import create_session
+from drawlake.session import create_session, session_settings
 from drawlake.storage import matching_paths, scratch_folder, store
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -28,6 +30,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Null texts and texts without a letter are rejected, and so is everything if no document has a label.
     """
+    spark.conf.set(BATCH_SETTING, batch_limit(spark))
     return identify_languages(docs, train_language_model(docs)).where(~F.col("rejected")).select(*COLUMNS)
 
 
@@ -42,6 +45,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of similar ones. Null and blank texts resemble nothing."""
+    spark.conf.set(BATCH_SETTING, batch_limit(spark))
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
@@ -55,6 +59,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ``token_ids`` and ``n_tokens``; a null text has null ids and 0 tokens."""
+    spark.conf.set(BATCH_SETTING, batch_limit(spark))
     encoded = docs.select("doc_id", "lang", "source", PieceModel.load().encode("text").alias("token_ids"))
     return encoded.withColumn("n_tokens", F.zeroifnull(F.array_size("token_ids")).cast("bigint"))
 
@@ -76,11 +81,12 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """
     work_dir = work_dir or scratch_folder(spark, "pipeline")
     docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
-        if markers := matching_paths(spark, work_dir, f"{name}-*/_SUCCESS"):
-            docs = spark.read.parquet(posixpath.dirname(min(markers)))
-        else:
-            docs = store(stage(spark, docs, sf_dir), posixpath.join(work_dir, f"{name}-{uuid.uuid4().hex}"))
+    with session_settings(spark, {BATCH_SETTING: batch_limit(spark)}):
+        for name, stage in STAGES:
+            if markers := matching_paths(spark, work_dir, f"{name}-*/_SUCCESS"):
+                docs = spark.read.parquet(posixpath.dirname(min(markers)))
+            else:
+                docs = store(stage(spark, docs, sf_dir), posixpath.join(work_dir, f"{name}-{uuid.uuid4().hex}"))
     return docs
 
 

@@ -10,7 +10,6 @@ steps, and it is the BPE encoding (Berglund and van der Merwe, 2023), so both ki
 """
 
 import os
-import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -36,6 +35,9 @@ _TRAINER_SPEC, _MODEL_TYPE = 2, 3
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10.0
 
+# The matcher's state, and the pieces that end there, each with its length and score.
+_Match = tuple[str, tuple[tuple[str, int, float], ...]]
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -116,12 +118,15 @@ class PieceCodec:
 
     def _paths(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. New ones are searched, and remembered while there is room."""
-        new = words.filter(pc.invert(pc.is_in(words, self.known_words))).sort()
-        known = pa.concat_arrays([self.known_words, new])
-        paths = pa.concat_arrays([self.known_paths, self.search.best_paths(new.to_numpy(zero_copy_only=False))])
-        if known.nbytes + paths.nbytes <= _REMEMBERED_BYTES:
-            self.known_words, self.known_paths = known, paths
-        return paths.take(pc.index_in(words, known))
+        # Only the batch's words go into hash tables; one of all known words would take several times their size.
+        recurs = pc.is_in(self.known_words, words)
+        old, old_paths = self.known_words.filter(recurs), self.known_paths.filter(recurs)
+        new = words.filter(pc.invert(pc.is_in(words, old))).sort()
+        new_paths = self.search.best_paths(new.to_numpy(zero_copy_only=False))
+        if sum(part.nbytes for part in (self.known_words, self.known_paths, new, new_paths)) <= _REMEMBERED_BYTES:
+            self.known_words = pa.concat_arrays([self.known_words, new])
+            self.known_paths = pa.concat_arrays([self.known_paths, new_paths])
+        return pa.concat_arrays([old_paths, new_paths]).take(pc.index_in(words, pa.concat_arrays([old, new])))
 
     def encode_checked(self, texts: pa.Array) -> pa.StructArray:
         ids = self.encode(texts)
@@ -169,14 +174,17 @@ class _TrieSearch:
         beginnings = {piece[:end] for piece in self.ids for end in range(1, len(piece) + 1)}
         unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self.may_follow = _Memo(lambda piece: _Memo(partial(_may_follow, scores, piece)))
-        self.advance = _Memo(partial(_advance, scores, beginnings, unknown_score))
+        endings = _Memo(lambda piece: (piece, len(piece), scores.get(piece, unknown_score)))
+        matches = _Memo(partial(_match, scores, beginnings, endings))
+        self.advance = _Memo(partial(_advance, beginnings, matches))
+        self.memos = (self.may_follow, endings, matches, self.advance)
 
     def best_paths(self, sorted_words: np.ndarray) -> pa.ListArray:
         """The ids on the best path through each word."""
         advance, may_follow, is_bpe = self.advance, self.may_follow, self.is_bpe
         if len(advance) + sum(map(len, may_follow.values())) > _REMEMBERED_STEPS:
-            advance.clear()
-            may_follow.clear()
+            for memo in self.memos:
+                memo.clear()
         # Per node of the current branch: the matcher's state, the forward score, and the best path's last piece.
         branch, previous = [("", 0.0, "")], ""
         ids, offsets = [], [0]
@@ -217,14 +225,20 @@ class _TrieSearch:
         return ids[::-1]
 
 
-def _advance(
-    scores: dict[str, float], beginnings: set[str], unknown_score: float, seen: str
-) -> tuple[str, tuple[tuple[str, int, float], ...]]:
-    """The longest end of ``seen`` that may begin a piece, and the pieces that end here, longest first."""
-    ends = [sys.intern(seen[start:]) for start in range(len(seen))]
-    pieces = [end for end in ends[:-1] if end in scores] + ends[-1:]
-    state = next((end for end in ends if end in beginnings), "")
-    return state, tuple((piece, len(piece), scores.get(piece, unknown_score)) for piece in pieces)
+def _advance(beginnings: set[str], matches: _Memo, seen: str) -> _Match:
+    """The longest end of ``seen`` that may begin a piece, and the pieces that end here, longest first.
+
+    What precedes that end makes no difference, so all steps that lead to it share one result.
+    """
+    while len(seen) > 1 and seen not in beginnings:
+        seen = seen[1:]
+    return matches[seen]
+
+
+def _match(scores: dict[str, float], beginnings: set[str], endings: _Memo, seen: str) -> _Match:
+    """The result of `_advance` for the beginning of a piece, or for a single character."""
+    ends = [seen[start:] for start in range(len(seen))]
+    return seen if seen in beginnings else "", tuple(endings[end] for end in ends if end in scores or len(end) == 1)
 
 
 def _may_follow(scores: dict[str, float], piece: str, before: str) -> bool:

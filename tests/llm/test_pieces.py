@@ -1,14 +1,17 @@
 """The trie search against the SentencePiece library's own encoder, and exact round trips."""
 
+import random
+
 import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from drawlake.llm import pieces
 from drawlake.llm.pieces import PieceCodec, PieceModel
 from drawlake.llm.tables import read_corpus
-from tests.llm.samples import AWKWARD_TEXTS, documents
+from tests.llm.samples import AWKWARD_TEXTS, documents, paragraphs
 
 FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\r", "the", "in", "ing", "aaa", "==", "<s>", "<0x41>", "ß", "雾", "😀"])
 TEXTS = st.lists(st.lists(FRAGMENTS | st.text(max_size=4), max_size=20).map("".join), min_size=1)
@@ -65,6 +68,20 @@ def test_whole_documents_and_odd_texts_make_the_round_trip(spark, test_data, mod
     assert docs.limit(0).select(model.encode_checked("text")).isEmpty()
 
 
+def test_steps_that_end_alike_are_held_once(bpe):
+    assert bpe.search.advance["😀ing"] is bpe.search.advance["ing"]
+
+
+def test_ids_stay_the_models_own_when_no_more_can_be_remembered(model, monkeypatch):
+    monkeypatch.setattr(pieces, "_REMEMBERED_BYTES", 5000)
+    monkeypatch.setattr(pieces, "_REMEMBERED_STEPS", 200)
+    codec, chance = PieceCodec(model.serialized), random.Random(0)
+    for _ in range(20):
+        texts = paragraphs(chance, 5)
+        assert codec.encode(pa.array(texts)).to_pylist() == codec.model.encode(texts, num_threads=1)
+        assert 0 < codec.known_words.nbytes + codec.known_paths.nbytes <= 5000
+
+
 def test_special_and_invalid_ids_decode_as_stated(bpe):
     word, space_byte, lone_byte = map(bpe.model.piece_to_id, ("▁the", "<0x20>", "<0xE9>"))
     valid = [[1, word, word, 2], [0, word], [space_byte, word], [word, lone_byte], []]

@@ -1,5 +1,6 @@
 """The corpus queries and the pipeline, on generated tables with odd rows added and on empty ones."""
 
+import random
 import zlib
 from collections import Counter
 from itertools import pairwise
@@ -9,13 +10,15 @@ import sentencepiece
 
 import corpus_pipeline
 from drawlake.checksql import statement
-from drawlake.llm import queries
+from drawlake.llm import arrays, queries
 from drawlake.llm.pieces import PieceModel
 from drawlake.llm.quality_rules import BASE_COUNTS
 from drawlake.llm.tables import SCHEMAS, read_corpus
 from drawlake.storage import materialize
 from tests.comparison import assert_matches_sql, rows_of
-from tests.llm.samples import AWKWARD_TEXTS, documents, words_of
+from tests.llm.samples import AWKWARD_TEXTS, documents, prose, words_of
+
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +79,32 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus_dir):
     assert sorted((row.doc_id, decode(row.token_ids)) for row in encoded) == sorted(row[:2] for row in mixed)
 
 
+@pytest.mark.parametrize("name", ["language_id", "jaccard_join", "sentencepiece"])
+def test_stages_send_all_texts_to_python_in_small_batches(spark, tmp_path, monkeypatch, name):
+    def refuse_large(batch, limit):
+        if batch.nbytes > 2 << 20:
+            raise ValueError(f"Received {batch.nbytes} bytes at once")
+        yield batch
+
+    monkeypatch.setattr(arrays, "_slices", refuse_large)
+    session, chance = spark.newSession(), random.Random(0)
+    docs = documents(session, [(number, prose(chance, 1000), "north") for number in range(500)])
+    docs = materialize(docs.coalesce(1), "documents")
+    result = materialize(dict(corpus_pipeline.STAGES)[name](session, docs, str(tmp_path)), name)
+    assert sorted(row.doc_id for row in result.select("doc_id").collect()) == list(range(500))
+
+
+@pytest.mark.parametrize("own_limit", [None, "64k"])
+def test_the_pipeline_leaves_the_sessions_batch_limit_as_it_was(spark, corpus_dir, monkeypatch, own_limit):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set(BATCH_BYTES, own_limit)
+        corpus_pipeline.encode_pieces(session, read_corpus(session, corpus_dir), corpus_dir)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.run(session, corpus_dir)
+    assert session.conf.get(BATCH_BYTES, None) == own_limit
+
+
 def test_a_failed_pipeline_resumes_at_the_stage_that_failed(spark, corpus_dir, tmp_path, monkeypatch):
     def renumbering(ids):
         return lambda session, docs, folder: docs.selectExpr(f"{ids} AS doc_id")
