stream_launch_status_counts: hand Python one column per key

Symptom: The live counts took 2,084 CPU seconds a GB, 1,690 of them in Python.
Evidence: The fold took 68 of 87 task seconds for 53,057 keys; PySpark builds a pandas series for each of six columns of every key.
Fix: Pass a key's version, weight and place as one struct. The stored state is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2089 -> 842 s, shuffle 0.45 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.59 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9398 -> 1777 s, shuffle 2.71 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.41 GB, longest task 62 -> 36 s, peak JVM execution memory of a task 185 -> 151 MB; with hot keys, at 1 GB of input CPU 1914 -> 853 s, shuffle 0.45 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.59 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -80,7 +80,8 @@ def count_statuses(job: StreamJob, feed: str) -> KeyedTable:
     job.relay(numbered, entry_updates=_latest(job, feed).selectExpr("*", "0L AS version"))
     group, updates = ["launch_id", "status"], job.feed("entry_updates")
     weight = (~is_remove()).eqNullSafe(True).cast("int").alias("weight")
-    places = updates.select("entry_id", "version", weight, *group, is_paid().eqNullSafe(True).alias("paid"))
+    # PySpark builds a pandas series for each column of each key, which costs far more than the fold's own work.
+    places = updates.select("entry_id", F.struct("version", weight, *group, is_paid().eqNullSafe(True)).alias("place"))
     place = "launch_id string, status string, paid boolean"
     moves = fold_by_key(places, "entry_id", _moved, f"version bigint, weight int, {place}", f"weight int, {place}")
 
@@ -100,7 +101,7 @@ def count_statuses(job: StreamJob, feed: str) -> KeyedTable:
 
 def _moved(counted: tuple | None, updates: pd.DataFrame) -> tuple[tuple, list[tuple]]:
     """A key's newest version, weight and place, and the weights that move it there from where it was counted."""
-    known = [tuple(row[1:]) for row in updates.to_numpy()] + ([counted] if counted else [])
+    known = [tuple(place.values()) for _, place in updates.to_numpy()] + ([counted] if counted else [])
     newest = max(known, key=lambda row: row[0])
     weights = Counter({newest[2:]: newest[1]})
     if counted:

@@ -1,6 +1,7 @@
 """The monitors end with the same tables however the feeds are cut, delayed, restarted or replayed."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,10 +9,11 @@ import pytest
 from drawlake.checksql import statement
 from drawlake.sources.tables import stream_table
 from drawlake.streaming.clean import relay_revised_changes
-from drawlake.streaming.entries import track_entries
+from drawlake.streaming.entries import stream_launch_status_counts, track_entries
 from drawlake.streaming.job import StreamJob
 from drawlake.streaming.matching import match_entries
 from drawlake.streaming.monitors import CHANGE_FIELDS, start_monitors
+from drawlake.streaming.state import fold_by_key
 from drawlake.streaming.traffic import stream_flagged_requests
 from tests.comparison import assert_matches_sql, rows_of
 from tests.samples import add_file, at, change, change_records, line, log_records, write_tables
@@ -112,6 +114,29 @@ def test_a_late_copy_with_a_lower_number_corrects_the_current_entries(monitored)
     assert rows_of(entries) == [("copy-key", "MOVED"), ("copy-time", "STANDS"), ("copy-value", "FIRST")]
 
 
+def test_python_gets_one_column_beside_the_key_of_a_counted_entry(spark, tmp_path):
+    with patch("drawlake.streaming.entries.fold_by_key", wraps=fold_by_key) as fold:
+        stream_launch_status_counts(spark, write_tables(tmp_path))
+    assert fold.call_args.args[0].columns == ["entry_id", "place"]
+
+
+def test_counts_are_right_after_every_batch_of_ties_copies_and_nulls(spark, tmp_path):
+    # The broken payloads are made up for the test.
+    unusable = [None, "", "{broken", change("keyless", None), change(None, "nameless")]
+    paid = change("paid", "payer", launchId="a", status="WINNER", paymentStatus="PAID")
+    tied = [change("tie-1", "tied", status="Z"), change("tie-2", "tied", status="A")]
+    batches = [
+        unusable,
+        [paid, paid, *tied, change("bare", "nulls"), change("gone", "deleted", 9, "REMOVE")],
+        [paid, change("late", "deleted"), change("blank", "nulls", 1, "MODIFY", launchId="", status="")],
+        [change("back", "deleted", 10), change("end", "payer", 1, "REMOVE"), change("tie-3", "tied", status="Z")],
+    ]
+    for number, changes in enumerate(batches):
+        data_dir = write_tables(tmp_path, entry_changes=change_records(*changes, first=100 * number))
+        counts = stream_launch_status_counts(spark, data_dir, str(tmp_path / "work"))
+        assert_matches_sql(counts, data_dir, statement("stream_launch_status_counts"))
+
+
 def test_alerts_are_raised_when_due_and_withdrawn_by_a_late_payment(monitored):
     def alerted(**version):
         alerts = monitored[1]["unpaid_winners"].read(**version)
