stream_launch_status_counts: count new entries without Python

Symptom: The live counts still took 1,537 CPU seconds a GB, 1,150 of them in Python.
Evidence: The fold took 47 of 66 task seconds, with one Python call for every key, also for new keys that have no group to leave.
Fix: A streaming aggregate counts a new key, and the fold takes over at its next update; a mark for new keys replaces the unused account id in the per-key state. Jobs begun earlier resume on their old state.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2089 -> 842 s, shuffle 0.45 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.59 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9398 -> 1777 s, shuffle 2.71 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.41 GB, longest task 62 -> 36 s, peak JVM execution memory of a task 185 -> 151 MB; with hot keys, at 1 GB of input CPU 1914 -> 853 s, shuffle 0.45 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.59 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,16 +1,18 @@
 """Monitors on the clean change feed: current entries, live counts and unpaid winners."""
 
 from collections import Counter
+from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawlake.feeds.attributes import STATE_FIELDS
 from drawlake.feeds.changes import CHANGE_ORDER, is_paid, is_remove, is_winner, last_changes
 from drawlake.operators.ordered import first_per_key
 from drawlake.sinks.keyed import KeyedTable
-from drawlake.streaming.clean import change_feed, relay_revised_changes
+from drawlake.storage import exists
+from drawlake.streaming.clean import aggregate_marking_new, change_feed, relay_revised_changes
 from drawlake.streaming.job import StreamJob, each_batch
 from drawlake.streaming.state import fold_by_key
 
@@ -19,13 +21,15 @@ PAYMENT_MINUTES = 30
 _STATE = (*CHANGE_ORDER, *STATE_FIELDS)
 
 
-def _latest(job: StreamJob, feed: str) -> DataFrame:
-    """Each key's last change in a relayed feed of ``revised_changes``, and whether the key ``is_disputed``."""
+def _latest(job: StreamJob, feed: str, fields: Sequence[str] = STATE_FIELDS, mark_new: bool = False) -> DataFrame:
+    """Each key's last change in a relayed feed of ``revised_changes``, and whether the key ``is_disputed``.
+
+    With ``mark_new``, also whether the key ``is_new`` in this batch.
+    """
     touched = job.feed(feed).withColumn("key", F.explode(F.coalesce("disputed", F.array("entry_id"))))
-    latest = touched.groupBy("key").agg(
-        F.max(F.struct(*_STATE)).alias("last"), (F.count("disputed") > 0).alias("is_disputed")
-    )
-    return latest.selectExpr("key AS entry_id", "last.*", "is_disputed")
+    values = F.max(F.struct(*CHANGE_ORDER, *fields)).alias("last"), (F.count("disputed") > 0).alias("is_disputed")
+    latest = aggregate_marking_new(touched, ["key"], *values) if mark_new else touched.groupBy("key").agg(*values)
+    return latest.selectExpr("key AS entry_id", "last.*", *latest.drop("key", "last").columns)
 
 
 def _settled(job: StreamJob, feed: str, batch: DataFrame) -> DataFrame:
@@ -33,12 +37,12 @@ def _settled(job: StreamJob, feed: str, batch: DataFrame) -> DataFrame:
 
     A revision may retract the very change that the state holds. A key left without any has a null ``event_id``.
     """
-    disputed = batch.where("is_disputed").select("entry_id", "is_disputed")
+    disputed = batch.where("is_disputed").drop(*_STATE)
     if not disputed.count():
         return batch
     counted = first_per_key(job.relayed(feed), ["event_id"], ["sequence_number"]).select("entry_id", *_STATE)
     corrected = disputed.join(last_changes(counted.join(disputed, "entry_id", "left_semi")), "entry_id", "left")
-    return batch.where("NOT is_disputed").unionByName(corrected, allowMissingColumns=True)
+    return batch.where("NOT is_disputed").union(corrected.select(*batch.columns))
 
 
 def track_entries(job: StreamJob, feed: str) -> KeyedTable:
@@ -72,18 +76,23 @@ def count_statuses(job: StreamJob, feed: str) -> KeyedTable:
 
     The state store remembers where each key is counted. A batch takes the keys it touches out of those groups
     and adds them to their new ones, so it reads nothing but those keys and the small table of counts.
+    Following a key from group to group costs a call to Python, so that only begins with the key's second batch.
     """
 
     def numbered(batch: DataFrame, batch_id: int) -> DataFrame:
         return _settled(job, feed, batch).withColumn("version", F.lit(batch_id).cast("bigint"))
 
-    job.relay(numbered, entry_updates=_latest(job, feed).selectExpr("*", "0L AS version"))
-    group, updates = ["launch_id", "status"], job.feed("entry_updates")
-    weight = (~is_remove()).eqNullSafe(True).cast("int").alias("weight")
-    # PySpark builds a pandas series for each column of each key, which costs far more than the fold's own work.
-    places = updates.select("entry_id", F.struct("version", weight, *group, is_paid().eqNullSafe(True)).alias("place"))
-    place = "launch_id string, status string, paid boolean"
-    moves = fold_by_key(places, "entry_id", _moved, f"version bigint, weight int, {place}", f"weight int, {place}")
+    def relayed(name: str, latest: DataFrame) -> DataFrame:
+        job.relay(numbered, **{name: latest.selectExpr("*", "0L AS version")})
+        return job.feed(name)
+
+    group = ["launch_id", "status"]
+    if exists(job.spark, job.path("checkpoints", "entry_updates")):
+        # This job's state does not tell new keys from known ones, and Spark cannot add to the state of a checkpoint.
+        moves, mode = _moves(relayed("entry_updates", _latest(job, feed))), "append"
+    else:
+        updates = relayed("entry_places", _latest(job, feed, [*group, "payment_status"], mark_new=True))
+        moves, mode = _first_stays(updates).union(_moves(updates.where("NOT is_new"))), "update"
 
     def sums(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*group).agg(*[F.sum(name).alias(name) for name in ("entry_count", "paid_count")])
@@ -92,13 +101,42 @@ def count_statuses(job: StreamJob, feed: str) -> KeyedTable:
     counts = job.table("status_counts", group, sums(moves))
 
     def apply(batch: DataFrame, batch_id: int) -> bool:
+        # Computing the batch first keeps the state's sorts and the hash table of the sums out of the same task.
+        batch.count()
         totals = sums(batch.union(counts.read(batch_id, wanted=batch.select(*group).distinct())))
         return counts.merge(totals.withColumn("empty", F.col("entry_count") == 0), batch_id, delete="empty")
 
-    job.run(status_counts=each_batch(moves, apply, "append", reused=True))
+    job.run(status_counts=each_batch(moves, apply, mode, reused=True))
     return counts
 
 
+def _place() -> Column:
+    """Where an update has its key counted, with its version and its weight, which is 0 for a deleted key."""
+    weight = (~is_remove()).eqNullSafe(True).cast("int").alias("weight")
+    return F.struct("version", weight, "launch_id", "status", is_paid().eqNullSafe(True).alias("paid"))
+
+
+def _first_stays(updates: DataFrame) -> DataFrame:
+    """The weights that add each new key to its first place, and take it out when it is next updated."""
+    stamped = updates.withColumn("returned_at", F.when(~F.col("is_new"), F.current_timestamp()))
+    keys = aggregate_marking_new(
+        stamped,
+        ["entry_id"],
+        F.max(F.when(F.col("is_new"), _place())).alias("first"),
+        (F.min("returned_at") == F.max("returned_at")).eqNullSafe(True).alias("is_leaving"),
+    )
+    weight = "first.weight * (int(is_new) - int(is_leaving)) AS weight"
+    return keys.selectExpr(weight, "first.launch_id", "first.status", "first.paid").where("weight != 0")
+
+
+def _moves(updates: DataFrame) -> DataFrame:
+    """The weights that count each key of the updates at the place of its newest one."""
+    # PySpark builds a pandas series for each column of each key, which costs far more than the fold's own work.
+    places = updates.select("entry_id", _place().alias("place"))
+    place = "weight int, launch_id string, status string, paid boolean"
+    return fold_by_key(places, "entry_id", _moved, f"version bigint, {place}", place)
+
+
 def _moved(counted: tuple | None, updates: pd.DataFrame) -> tuple[tuple, list[tuple]]:
     """A key's newest version, weight and place, and the weights that move it there from where it was counted."""
     known = [tuple(place.values()) for _, place in updates.to_numpy()] + ([counted] if counted else [])

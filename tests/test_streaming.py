@@ -9,7 +9,7 @@ import pytest
 from drawlake.checksql import statement
 from drawlake.sources.tables import stream_table
 from drawlake.streaming.clean import relay_revised_changes
-from drawlake.streaming.entries import stream_launch_status_counts, track_entries
+from drawlake.streaming.entries import count_statuses, stream_launch_status_counts, track_entries
 from drawlake.streaming.job import StreamJob
 from drawlake.streaming.matching import match_entries
 from drawlake.streaming.monitors import CHANGE_FIELDS, start_monitors
@@ -120,7 +120,43 @@ def test_python_gets_one_column_beside_the_key_of_a_counted_entry(spark, tmp_pat
     assert fold.call_args.args[0].columns == ["entry_id", "place"]
 
 
-def test_counts_are_right_after_every_batch_of_ties_copies_and_nulls(spark, tmp_path):
+def test_new_keys_are_counted_without_the_python_fold(spark, tmp_path):
+    inserts = [change(f"insert-{n}", f"key-{n}", status="PENDING") for n in range(20)]
+    later = [change("win", "key-0", 1, "MODIFY", status="WINNER"), change("join", "newcomer", status="PENDING")]
+    for number, changes in enumerate((inserts, later)):
+        data_dir = write_tables(tmp_path, entry_changes=change_records(*changes, first=100 * number))
+        counts = stream_launch_status_counts(spark, data_dir, str(tmp_path / "work"))
+    assert rows_of(counts) == [(None, "PENDING", 20, 0), (None, "WINNER", 1, 0)]
+    checkpoint = str(tmp_path / "work/checkpoints/status_counts")
+    fold = spark.read.load(checkpoint, "state-metadata").where("operatorName = 'applyInPandasWithState'").first()
+    assert spark.read.load(checkpoint, "statestore", operatorId=fold.operatorId).count() == 1
+
+
+def test_keys_that_are_disputed_in_their_first_batch_are_counted_once(spark, tmp_path):
+    job = StreamJob(spark, str(tmp_path / "work"))
+    for number, copies in enumerate(REVERSED_COPIES):
+        data_dir = write_tables(tmp_path, entry_changes=change_records(*copies, first=-100 * number))
+        feed = relay_revised_changes(job, data_dir, *CHANGE_FIELDS)
+    assert_matches_sql(count_statuses(job, feed).read(), data_dir, statement("stream_launch_status_counts"))
+
+
+def test_counts_that_lag_take_a_keys_first_and_later_updates_in_one_batch(spark, tmp_path):
+    work = str(tmp_path / "work")
+
+    def deliver(number, status):
+        records = change_records(change(status, "k", number, status=status), first=number)
+        return write_tables(tmp_path, entry_changes=records)
+
+    for number, status in enumerate(("PENDING", "WAITING")):
+        with patch.object(StreamJob, "table", side_effect=OSError), pytest.raises(OSError):
+            stream_launch_status_counts(spark, deliver(number, status), work)
+    for number, status in enumerate(("WINNER", "EXPIRED"), 2):
+        assert rows_of(stream_launch_status_counts(spark, deliver(number, status), work)) == [(None, status, 1, 0)]
+
+
+@pytest.mark.parametrize("begun_as", ["entry_places", "entry_updates"])
+def test_counts_are_right_after_every_batch_of_ties_copies_and_nulls(spark, tmp_path, begun_as):
+    (tmp_path / "work/checkpoints" / begun_as).mkdir(parents=True)
     # The broken payloads are made up for the test.
     unusable = [None, "", "{broken", change("keyless", None), change(None, "nameless")]
     paid = change("paid", "payer", launchId="a", status="WINNER", paymentStatus="PAID")
