log_extraction_loss: search full values from their key

Symptom: Comparing the two readings of the log took 980 CPU seconds a GB, nearly all in the JVM.
Evidence: The scan stage took 42 of 43 CPU seconds; the 14 full-value patterns began with an alternation, so each was tried at every position of a line.
Fix: Start each pattern with its key, look back for the comma and skip to the first closing bracket. One test per line sends lines with very wide gaps through the general search, so every value stays the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1010 -> 545 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 88 -> 43 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4924 -> 2055 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 169 -> 78 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 981 -> 398 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 84 -> 32 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,6 +11,9 @@ from drawlake.functions.text import delete_characters
 # A way to read the value of a key from a line.
 Reading = Callable[[Column, str], Column]
 
+# Over how much white space a key looks back for its comma. Without a bound, every false key would rescan the line.
+_LOOK_BACK = 16
+
 
 def log_line(payload: Column) -> Column:
     """A payload as one line: line feeds and tabs are deleted, carriage returns stay.
@@ -36,4 +39,8 @@ def full_value(line: Column, key: str) -> Column:
     followed by the next ``, word(`` or by the end of the line.
     """
     # The value is optional so that the search ends at the first opening. If that is never closed, no later one is.
-    return F.regexp_extract(line, rf"(?s)(?:\A|,\s*+){re.escape(key)}\((?:(.*?)\)(?=\s*+\z|,\s*+\w++\())?", 1)
+    opening, value = re.escape(key) + r"\(", r"(?:([^)]*+.*?)\)(?=\s*+\z|,\s*+\w++\())?"
+    # A pattern that starts with plain text skips through the line. Only wider gaps need one that tries every position.
+    from_key = F.regexp_extract(line, rf"(?s){opening}(?<=(?:\A|,\s{{0,{_LOOK_BACK}}}){opening}){value}", 1)
+    from_comma = F.regexp_extract(line, rf"(?s)(?:\A|,\s*+){opening}{value}", 1)
+    return F.when(line.rlike(rf",\s{{{_LOOK_BACK + 1}}}"), from_comma).otherwise(from_key)

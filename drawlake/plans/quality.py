@@ -153,14 +153,13 @@ def log_extraction_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log key, how often the lake's first-bracket reading keeps, loses, cuts or mistakes the value."""
     line, short, full = F.col("line"), F.col("short"), F.col("full")
     readings = [
-        F.struct(
-            F.lit(key).alias("log_key"), short_value(line, key).alias("short"), full_value(line, key).alias("full")
-        )
+        F.struct(F.lit(key).alias("log_key"), short_value(line, key).alias("short"), F.col(key).alias("full"))
         for key in LOG_KEYS
     ]
     outcome = F.when(short == full, "same").when(short == "", "lost").when(full.startswith(short), "cut")
     return (
         with_line(read_table(spark, data_dir, "firewall_log").where(F.col("value").isNotNull()))
+        .withColumns(log_fields(reading=full_value))
         .select(F.inline(F.array(*readings)))
         .withColumn("outcome", outcome.otherwise("wrong"))
         .groupBy("log_key")

@@ -1,5 +1,7 @@
 """Column functions on awkward input. All texts are made up for the tests, many corrupt on purpose."""
 
+import random
+import re
 import time
 from datetime import UTC, date, datetime
 
@@ -106,6 +108,28 @@ def test_the_two_readings_of_a_log_field(check):
     )
 
 
+def test_any_amount_of_white_space_may_stand_between_a_comma_and_its_key(check):
+    cases = {}
+    for gap in (" \r" * (width // 2) + " " * (width % 2) for width in (*range(1, 40), 5000)):
+        cases[f"a(1),{gap}status(first), status(second)"] = "first"
+        cases[f"a(1){gap}status(false), status(second)"] = "second"
+        cases[f"{gap}status(false),{gap}a(1)"] = ""
+    check(lambda line: full_value(line, "status"), cases)
+
+
+def test_the_strict_reading_follows_its_definition_on_scrambled_lines(check):
+    def by_definition(line):
+        opening = re.search(r"(\A|,\s*)status\(", line, re.ASCII)
+        rest = line[opening.end() :] if opening else ""
+        closing = re.search(r"\)(\s*\Z|,\s*\w+\()", rest, re.ASCII)
+        return rest[: closing.start()] if closing else ""
+
+    pieces = ["status(", ", status(", "), a(", *"(),, \r\f_x\x85\xa0雾😀", " " * 15]
+    draw = random.Random(0)
+    lines = ["".join(draw.choices(pieces, k=length % 20)) for length in range(20_000)]
+    check(lambda line: full_value(line, "status"), {line: by_definition(line) for line in lines} | {None: None})
+
+
 def test_cells_are_unquoted_but_not_trimmed(check):
     long_text = 'x\\"' * 50_000
     check(

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from drawlake.feeds.firewall import LOG_KEYS
 from drawlake.ingest.changes import flatten_changes
 from drawlake.ingest.firewall import flatten_entry_lines
 from drawlake.lake.scans import lake_day_range_query
@@ -45,6 +46,12 @@ def test_each_feed_is_scanned_once_and_nothing_is_cross_joined(spark, small, job
     assert not re.search("CartesianProduct|NestedLoopJoin", plan)
 
 
+def test_full_values_are_searched_from_their_key_in_one_projection(spark, small):
+    plan = final_plan(quality.log_extraction_loss(spark, small))
+    (projection,) = re.findall(r"Project \[.*regexp_extract.*", plan)
+    assert all(rf"(?s){key}\(" in projection for key in LOG_KEYS)
+
+
 def test_top_addresses_are_limited_before_the_shuffle(spark, small):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(launches.top_ips_per_launch(spark, small)))
 
