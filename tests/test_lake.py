@@ -131,6 +131,35 @@ def test_committed_publishing_survives_a_crash_and_then_changes_nothing(spark, z
     assert ids_in_sql(spark, published) == ["later", "lost", "new", "two\nlines"]
 
 
+def test_commit_logs_of_a_folder_are_not_joined_back_to_the_listing(spark, zones):
+    commit(zones[0], folder(1) + "a.csv.gz")
+    plan = final_plan(FolderLake(spark, *map(str, zones)).committed_keys)
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_only_readable_additions_in_stagings_own_logs_are_committed(spark, zones):
+    staging, published = zones
+
+    def committed():
+        return rows_of(FolderLake(spark, str(staging), str(published)).committed_keys)
+
+    def record(name, action="add"):
+        return json.dumps({"path": name and (staging / folder(1) / name).as_uri(), "action": action})
+
+    assert committed() == []
+    key = folder(1) + "twice.csv.gz"
+    commit(staging, key, key)
+    commit(staging, key)
+    # The broken and misplaced records are made up for the test.
+    log = Path("launch-entries/_spark_metadata")
+    (staging / log / "2").write_text("")
+    (staging / log / "3").write_text("\n".join(["v1", "", "{broken", record(None), record("idle.csv.gz", None)]))
+    (published / log).mkdir(parents=True)
+    (published / log / "0").write_text(record("published.csv.gz"))
+    put(staging, key, record("cell.csv.gz"))
+    assert committed() == [(key,)]
+
+
 def test_serving_again_adds_new_days_and_no_leftover(spark, tmp_path):
     data, work = tmp_path / "data", tmp_path / "my lake+1"
     entries_lake_to_sql(spark, write_tables(data, entry_changes=change_records(change("1", "a"))), str(work))
