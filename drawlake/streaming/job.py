stream_launch_status_counts: reserve no disk for state stores

Symptom: With a fourth state store the live counts took 0.30 GB of disk for 0.04 GB of input, and over 2.3 GB with 211 partitions.
Evidence: Disk followed the number of stores rather than their rows; RocksDB reserves space for each one, even while it is empty.
Fix: Turn that reservation off for all monitors, unless the session sets it itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2089 -> 842 s, shuffle 0.45 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.59 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9398 -> 1777 s, shuffle 2.71 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.41 GB, longest task 62 -> 36 s, peak JVM execution memory of a task 185 -> 151 MB; with hot keys, at 1 GB of input CPU 1914 -> 853 s, shuffle 0.45 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.59 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -18,6 +18,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each operator has a store in every partition, and each would reserve megabytes of disk even while empty.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 

@@ -10,7 +10,7 @@ from drawlake.checksql import statement
 from drawlake.sources.tables import stream_table
 from drawlake.streaming.clean import relay_revised_changes
 from drawlake.streaming.entries import count_statuses, stream_launch_status_counts, track_entries
-from drawlake.streaming.job import StreamJob
+from drawlake.streaming.job import StreamJob, each_batch
 from drawlake.streaming.matching import match_entries
 from drawlake.streaming.monitors import CHANGE_FIELDS, start_monitors
 from drawlake.streaming.state import fold_by_key
@@ -206,6 +206,18 @@ def test_a_continuous_job_picks_up_new_files(spark, tmp_path):
     assert not spark.streams.active
 
 
+def test_queries_run_without_reserving_disk_for_their_state(spark, tmp_path):
+    settings = []
+
+    def apply(batch, batch_id):
+        settings.append(batch.sparkSession.conf.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", None))
+        return False
+
+    records = stream_table(spark, write_tables(tmp_path), "entry_changes")
+    StreamJob(spark, str(tmp_path / "work")).run(shards=each_batch(records.groupBy("shard_id").count(), apply))
+    assert settings == ["false"]
+
+
 def test_a_flooded_checkout_is_spread_and_each_submission_stored_once(spark, tmp_path):
     def streamed(name, ids, *columns):
         rows = ids.selectExpr("'hot' AS checkout_id", *columns)
